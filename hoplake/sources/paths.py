@@ -1,0 +1,109 @@
+"""Files and folders on any store that Hadoop can reach: local disk, HDFS or an object store."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# The file that Spark leaves in a folder once a write to it has been committed.
+SUCCESS_MARKER = "_SUCCESS"
+
+# Writer option that produces this file even on clusters that switch it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+class StorePath:
+    """An absolute path that can be listed, created and marked, but not deleted."""
+
+    def __init__(self, spark: SparkSession, path: str | JavaObject, store: JavaObject | None = None) -> None:
+        """Resolve a path or URI. The class's own methods pass a Hadoop path and its store instead."""
+        if store is None:
+            given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+            store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            path = store.makeQualified(given)
+        self.spark, self._path, self._store = spark, path, store
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, relative: str) -> StorePath:
+        return StorePath(self.spark, self._path.suffix(f"/{relative}"), self._store)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> StorePath:
+        """The folder that holds this path."""
+        return StorePath(self.spark, self._path.getParent(), self._store)
+
+    def beside(self, purpose: str) -> StorePath:
+        """A hidden neighbour for notes about this folder that must outlast its replacement."""
+        return self.parent / f"_{self.name}_{purpose}"
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._store.exists(self._path)
+
+    def is_committed(self) -> bool:
+        """Whether a Spark write to this folder ran to its end."""
+        return (self / SUCCESS_MARKER).exists()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, sorted and relative to the folder."""
+        depth = len(pattern.split("/"))
+        matches = self._store.globStatus((self / pattern)._path) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, if they are missing."""
+        if not self._store.mkdirs(self._path):
+            raise OSError(f"cannot create {self}")
+
+    def move_to(self, target: StorePath) -> None:
+        """Rename a file to a path in an existing folder."""
+        if not self._store.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def touch(self) -> None:
+        """Create an empty marker file."""
+        self._store.create(self._path).close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that readers see whole or not at all."""
+        draft = self.parent / f".draft-{uuid4().hex}"
+        stream = self._store.create(draft._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._store.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+class OwnFolder(StorePath):
+    """A folder under a fresh random name. It is the only kind of path that the library deletes."""
+
+    def __init__(self, parent: StorePath, label: str) -> None:
+        fresh = parent / f"{label}-{uuid4().hex}"
+        super().__init__(fresh.spark, fresh._path, fresh._store)
+
+    def discard(self) -> None:
+        """Delete the folder with all it holds."""
+        self._store.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Create the folder now and delete it when the application ends."""
+        self.make_folder()
+        self._store.deleteOnExit(self._path)

@@ -1,0 +1,68 @@
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
+
+They are written as Parquet. That cuts the lineage, survives the loss of any executor, and tells
+the planner their true size before it considers a broadcast.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from hoplake.sources.paths import OwnFolder, StorePath
+
+
+def _shared_folder(spark: SparkSession) -> StorePath:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return StorePath(spark, shared)
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return StorePath(spark, tempfile.gettempdir())
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that lasts until the application ends."""
+    folder = OwnFolder(_shared_folder(spark), f"hoplake-{label}")
+    folder.discard_at_exit()
+    return str(folder)
+
+
+def _write_and_reopen(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and return them as a stored table."""
+    spark = rows.sparkSession
+    return _write_and_reopen(rows, scratch_folder(spark, "stage"), spark)
+
+
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage the rows and compute the named aggregates over them in the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return staged, observation.get
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage the rows and count them in the same pass."""
+    staged, measured = stage_measured(rows, row_count=F.count("*"))
+    return staged, measured["row_count"]
+
+
+@contextmanager
+def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage the rows for the length of a ``with`` block, for jobs that run on indefinitely.
+
+    The copy is read through ``spark`` rather than the rows' own session, because a stateful
+    stream hands out its batches in a session without adaptive execution.
+    """
+    folder = OwnFolder(_shared_folder(spark), "hoplake-stage")
+    try:
+        yield _write_and_reopen(rows, str(folder), spark)
+    finally:
+        folder.discard()
