@@ -16,6 +16,11 @@ ROWS_PER_PIECE = 10_000
 MAX_HOT_KEYS = 10_000
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null matches null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -40,7 +45,9 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    task_count = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash apart")
+    most_pieces = F.lit(4 * shuffle_width(facts))
     key_hash = F.xxhash64(*keys).alias("_key_hash")
 
     sample = facts.where(draw([*keys, *spread_by], rows_per_piece, seed=1) == 0)
@@ -49,7 +56,7 @@ def salted_join(
         .where(F.col("_sampled") > 1)
         .orderBy(F.desc("_sampled"), "_key_hash")
         .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.least("_sampled", F.lit(4 * task_count)).cast("int").alias("_pieces"))
+        .select("_key_hash", F.least("_sampled", most_pieces).cast("int").alias("_pieces"))
     )
 
     def with_pieces(side: DataFrame) -> DataFrame:
@@ -57,8 +64,6 @@ def salted_join(
         return matched.drop("_key_hash")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    # Equal keys hash alike only if their types are the same.
-    lookup = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType.toNullable()) for key in keys})
     dealt = with_pieces(facts).withColumn("_piece", draw(spread_by, pieces))
     repeated = with_pieces(lookup).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return null_safe_join(dealt, repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")

@@ -35,6 +35,18 @@ def with_next(
     return _look_ahead(rows, keys, order_by, rows_per_slice).drop(*_SLICE_COLUMNS)
 
 
+def with_close_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, rows_per_slice: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """Add the ``value`` of the rows ``before`` and ``after``, for callers that only want a good guess.
+
+    It is cheaper than ``with_next`` and keeps all rows, but either side is null at the edge of a slice.
+    """
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
+    beside = {"before": F.lag(value).over(in_slice), "after": F.lead(value).over(in_slice)}
+    return _slice(rows, keys, order_by, rows_per_slice).withColumns(beside).drop(*_SLICE_COLUMNS)
+
+
 def number_spells(
     rows: DataFrame,
     keys: Sequence[str],
