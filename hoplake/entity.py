@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from hoplake.functions.logic import all_present
-from hoplake.operators.cleaning import require
+from hoplake.operators.cleaning import flag_present, require
 from hoplake.operators.counting import count_by
 from hoplake.operators.dedup import keep_greatest
 from hoplake.sources.parquet_table import ParquetTable
@@ -33,6 +32,8 @@ class Entity:
         partition_by: The silver table's partition columns.
         dimensions: The columns that gold counts by.
         count_name: The name of gold's count column.
+        screen: Optionally, a cheap test of a raw record that tells whether it will have the required
+            values once cleaned. Spark would otherwise clean those columns a second time to filter.
     """
 
     record_schema: StructType
@@ -44,6 +45,7 @@ class Entity:
     partition_by: Sequence[str]
     dimensions: Sequence[str]
     count_name: str
+    screen: Callable[[], Column] | None = None
 
     @property
     def gold_schema(self) -> StructType:
@@ -51,12 +53,16 @@ class Entity:
         dimensions = [self.silver_schema[name] for name in self.dimensions]
         return StructType([*dimensions, StructField(self.count_name, LongType())])
 
-    def is_valid(self) -> Column:
-        """Whether a cleaned row has all required values."""
-        return all_present(self.required)
+    def clean_marked(self, records: DataFrame) -> DataFrame:
+        """Clean all the records, and tell in ``is_valid`` which have the required values."""
+        if self.screen:
+            return self.clean(records.withColumn("is_valid", self.screen()))
+        return flag_present(self.clean(records), {"is_valid": self.required})
 
     def clean_valid(self, records: DataFrame) -> DataFrame:
         """Clean the records and drop the incomplete ones."""
+        if self.screen:
+            return self.clean(records.where(self.screen()))
         return require(self.clean(records), self.required)
 
     def refine(self, records: DataFrame, precedence: Sequence[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = "'"
 
 
@@ -38,10 +38,11 @@ def _parse_whole(text: Column, value_type: str, seal_format: str) -> Column:
     """A one-element array with the parsed value, or null unless all of ``text`` is that one value.
 
     The text is parsed as the first element of a pair. The second is a seal made from the text's
-    own hash, and the parser reaches it intact only if nothing follows the value.
+    own hash, and the parser finds it in second place only if the text is exactly one value.
     """
     digest = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.format_string(f",{seal_format}]", digest))
+    opening, closing = seal_format.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), digest, F.lit(f"{closing}]"))
 
     def unseal(pair: Column) -> Column:
         is_intact = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(digest)
@@ -103,16 +104,20 @@ def field_types(text: Column) -> Column:
     text is exactly one well-formed object.
     """
 
+    def members_of(marked: Column) -> Column:
+        return _parse_whole(marked, "map<string, string>", '{"seal":%s}')[0]
+
     def last_of_each_name(members: Column) -> Column:
-        names, backwards = F.map_keys(members), F.reverse(F.map_entries(members))
-        lasts = F.filter(backwards, lambda entry, at: F.array_position(F.reverse(names), entry.key) == at + 1)
-        return F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), lasts).otherwise(backwards)
+        names, entries = F.map_keys(members), F.map_entries(members)
+        size = F.array_size(names)
+        lasts = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, size), entry.key))
+        return F.when(F.array_size(F.array_distinct(names)) < size, lasts).otherwise(entries)
 
     def describe(entry: Column) -> Column:
         name = F.substr(entry.key, F.lit(len(_STRING_MARK) + 1))
         return F.struct(name.alias("field_name"), _json_type(entry.value).alias("json_type"))
 
-    members = _parse_whole(_mark_strings(text), "map<string, string>", '{"seal":%s}')[0]
+    members = _using(_mark_strings(text), members_of)
     return F.transform(_using(members, last_of_each_name), describe)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.sphere import is_located
-from hoplake.listings import clean
+from hoplake.listings import clean, required_values
 from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.joins import salted_join
 from hoplake.sources.scratch import stage
@@ -51,7 +51,8 @@ def suggest_states(sightings: DataFrame, model: DataFrame) -> DataFrame:
     The ``confidence`` is the reliability of the winning state's best clue times its share of the votes.
     """
     sighting = ["sighting_id", "id", "country"]
-    stateless = clean(sightings).where(F.isnull("state_province") & F.isnotnull("country"))
+    has = required_values()
+    stateless = clean(sightings.where(has["country"] & ~has["state_province"]))
     stateless = stage(stateless.select(*sighting, _clues().alias("clues")).distinct())
     asked = stateless.select(*sighting, F.explode("clues").alias("clue"))
 

@@ -4,10 +4,12 @@ A *sighting* is one fetched copy of a listing: the record fields with a ``sighti
 ``fetched_at`` and a ``landed_at``. Rows with the same ``sighting_id`` are repeated deliveries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType
 
 from hoplake.entity import Entity, schema_of
+from hoplake.functions.logic import all_of
 from hoplake.operators import cleaning
 from hoplake.operators.dedup import keep_greatest
 
@@ -78,6 +80,22 @@ def clean(records: DataFrame) -> DataFrame:
     return cleaning.empty_to_null(normalise(records))
 
 
+def required_values() -> dict[str, Column]:
+    """For each field that silver requires, whether a raw record has a value that survives cleaning."""
+    values = {
+        "id": F.col("id"),
+        "name": F.col("name"),
+        "country": F.trim("country"),
+        "state_province": F.trim(F.coalesce("state_province", "state")),
+    }
+    return {name: value.isNotNull() & (value != "") for name, value in values.items()}
+
+
+def is_complete() -> Column:
+    """Whether a raw record will be valid once it is cleaned. Never null."""
+    return all_of(required_values().values())
+
+
 LISTINGS = Entity(
     record_schema=RECORD_SCHEMA,
     key=("id",),
@@ -88,12 +106,13 @@ LISTINGS = Entity(
     partition_by=STATE,
     dimensions=(*CITY, "brewery_type"),
     count_name="total_breweries",
+    screen=is_complete,
 )
 
 
 def identified(sightings: DataFrame) -> DataFrame:
     """The rows whose id is neither null nor empty."""
-    return sightings.where(sightings["id"] != "")
+    return sightings.where(F.col("id") != "")
 
 
 def latest_listings(sightings: DataFrame) -> DataFrame:
@@ -103,5 +122,5 @@ def latest_listings(sightings: DataFrame) -> DataFrame:
 
 def latest_valid_listings(sightings: DataFrame) -> DataFrame:
     """A stricter silver: blanks count as missing from the start, and only complete copies compete."""
-    complete = LISTINGS.clean_valid(cleaning.blank_to_null(sightings))
-    return keep_greatest(complete, LISTINGS.key, RECENCY).select(*SILVER_COLUMNS, "sighting_id")
+    complete = cleaning.blank_to_null(sightings).where(is_complete())
+    return clean(keep_greatest(complete, LISTINGS.key, RECENCY)).select(*SILVER_COLUMNS, "sighting_id")

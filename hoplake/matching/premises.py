@@ -54,7 +54,7 @@ def _evidence(listings: DataFrame) -> DataFrame:
 
 def _unify_names(evidence: DataFrame) -> DataFrame:
     """Give all variants of a name within a city the same spelling."""
-    names = stage(evidence.where(F.length("name") >= MIN_FUZZY_LENGTH).select(*CITY, "name").distinct())
+    names = evidence.where(F.length("name") >= MIN_FUZZY_LENGTH).select(*CITY, "name").distinct()
     ends = [F.struct(*CITY, F.col(f"text_{end}").alias("name")).alias(end) for end in ("a", "b")]
     variants = connected_components(similar_texts(names, CITY, "name", MAX_NAME_EDITS).select(*ends))
     spellings = variants.select("node.*", F.col("component.name").alias("spelling"))

@@ -20,7 +20,7 @@ from hoplake.operators.joins import salted_join
 from hoplake.sources.scratch import stage, stage_counted
 
 # A block in which more texts than this are filed is cut further instead of being searched.
-BLOCK_SIZE = 128
+BLOCK_SIZE = 512
 
 
 def similar_texts(
@@ -28,15 +28,17 @@ def similar_texts(
 ) -> DataFrame:
     """Every pair of different texts with equal ``keys`` that are at most ``max_edits`` edits apart.
 
-    ``texts`` should be a stored table with each text once per key. The result has the keys,
+    ``texts`` must hold each text once per key. The result has the keys,
     ``text_a``, the greater ``text_b`` and ``edits``, which counts code points.
     """
     # A looking entry's surplus is how much longer it is than the filed texts that it looks for.
     roles = [(True, 0), *((False, surplus) for surplus in range(max_edits + 1))]
+    texts = stage(texts.select(*keys, text, _character_parities(text).alias("parities")))
     entries = texts.select(
         F.struct(*keys).alias("keys"),
         F.col(text).alias("text"),
         F.col(text).alias("rest"),
+        "parities",
         F.inline(_constants(roles, "is_filed", "surplus")),
     ).withColumn("block", F.xxhash64("keys", _filed_length()))
 
@@ -59,6 +61,15 @@ def _constants(rows: Sequence[tuple], *names: str) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(row, names))) for row in rows))
 
 
+def _character_parities(text: str) -> Column:
+    """64 bits that each character flips one of. An edit changes at most two, which is very cheap to check."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.length(character).cast("bigint"), F.ascii(character)))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
+
+
 def _filed_length() -> Column:
     return F.length("rest") - F.col("surplus")
 
@@ -90,14 +101,17 @@ def _cut_segments(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _search_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
     """Measure each looking text against the texts filed in its block."""
-    looking = entries.where(~F.col("is_filed")).select("block", "keys", "text", "surplus")
-    filed = entries.where("is_filed").select("block", F.col("keys").alias("other_keys"), F.col("text").alias("other"))
+    looking = entries.where(~F.col("is_filed")).select("block", "keys", "text", "parities", "surplus")
+    filed = entries.where("is_filed").select("block", "keys", "text", "parities")
+    filed = filed.toDF("block", "other_keys", "other", "other_parities")
+    is_possible = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * max_edits
     # Texts of equal length find each other, and one of the two finds is enough.
     is_wanted = (F.col("surplus") > 0) | (F.col("other") < F.col("text"))
+    in_order = F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
     return (
         salted_join(looking, filed, ["block"], ["text"])
-        .where(is_wanted & (F.col("keys") == F.col("other_keys")))
+        .where(is_possible & is_wanted & (F.col("keys") == F.col("other_keys")))
         .withColumn("edits", F.levenshtein("text", "other", max_edits))
         .where(F.col("edits") > 0)
-        .select("keys.*", F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"), "edits")
+        .select("keys.*", *in_order, "edits")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import all_of, draw
 from hoplake.operators.counting import count_by
 
-# A key with many more rows than this is split into pieces of about this size.
+# A key with several times this many rows is split into pieces of about this size.
 ROWS_PER_PIECE = 10_000
 
 # The list of hot keys is broadcast, so its length is fixed. A key that does not make the list
@@ -38,32 +38,26 @@ def salted_join(
 ) -> DataFrame:
     """Join many facts per key to a few lookup rows per key, spreading each hot key over many tasks.
 
-    A thin sample of the facts reveals the hot keys. Their facts are dealt into pieces by the
-    ``spread_by`` columns, which should tell a key's rows apart, and their lookup rows are repeated
-    for each piece. The result is that of ``null_safe_join``. The facts are read twice, so they
-    should come straight from a table.
+    The call runs a job on a thin sample of the facts to find the hot keys, so the facts should be
+    cheap to read twice. A hot key's facts are dealt into pieces by the ``spread_by`` columns, which
+    should tell them apart, and its lookup rows are repeated for each piece. Whatever the sample
+    finds, the result is that of ``null_safe_join``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash apart")
-    most_pieces = F.lit(4 * shuffle_width(facts))
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
 
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     sample = facts.where(draw([*keys, *spread_by], rows_per_piece, seed=1) == 0)
-    hot_keys = (
-        count_by(sample, [key_hash], "_sampled")
-        .where(F.col("_sampled") > 1)
-        .orderBy(F.desc("_sampled"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.least("_sampled", most_pieces).cast("int").alias("_pieces"))
-    )
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        matched = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return matched.drop("_key_hash")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = with_pieces(facts).withColumn("_piece", draw(spread_by, pieces))
-    repeated = with_pieces(lookup).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return null_safe_join(dealt, repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")
+    frequent = count_by(sample, [key_hash], "_sampled").where(F.col("_sampled") > 1)
+    hottest = frequent.orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS).toArrow()
+    if not hottest.num_rows:
+        return null_safe_join(facts, lookup, keys, how)
+
+    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(hottest))
+    facts, lookup = (side.select("*", key_hash).join(hot_keys, "_key_hash", "left") for side in (facts, lookup))
+    pieces = F.least(F.coalesce("_sampled", F.lit(1)), F.lit(4 * shuffle_width(facts))).cast("int")
+    dealt = facts.withColumn("_piece", draw(spread_by, pieces))
+    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return null_safe_join(dealt, repeated, [*keys, "_piece"], how).drop("_key_hash", "_sampled", "_piece")

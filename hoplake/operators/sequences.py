@@ -3,24 +3,23 @@
 A window partitioned by a key sorts all of that key's rows in one task. The operators here first
 cut long sequences into slices at sampled rows and partition the window by key and slice. What a
 slice must know about its neighbours is tiny: the row that follows it, and the total before it.
-The sample only decides how the work is divided; results are exact and do not depend on it.
+The sample is drawn when the operator is called. It only decides how the work is divided.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import any_of, differs, draw
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import ROWS_PER_PIECE, null_safe_join
-
-_SEARCH_STEPS = 16
+from hoplake.sources.scratch import stage_measured
 
 # The cuts and the totals of their slices are broadcast, so their number is fixed. Past it, slices
 # grow beyond the size asked for, to about 1 / MAX_CUTS of the rows.
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+MAX_CUTS = 250_000
 
 _SLICE_COLUMNS = ("_slice", "_is_sliced", "_opens_slice")
 
@@ -42,9 +41,10 @@ def with_close_rows(
 
     It is cheaper than ``with_next`` and keeps all rows, but either side is null at the edge of a slice.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
+    rows = _slice(rows, keys, order_by, rows_per_slice)
+    in_slice = _in_slice(rows, keys).orderBy(*order_by)
     beside = {"before": F.lag(value).over(in_slice), "after": F.lead(value).over(in_slice)}
-    return _slice(rows, keys, order_by, rows_per_slice).withColumns(beside).drop(*_SLICE_COLUMNS)
+    return rows.withColumns(beside).drop(*_SLICE_COLUMNS)
 
 
 def number_spells(
@@ -90,7 +90,7 @@ def exact_quantiles(
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Number each row's slice: how many of its key's cuts lie at or before it."""
+    """Add ``_slice``, the number of the key's cuts at or before the row; nothing if no key needs cutting."""
     identity, place = [*keys, *order_by], F.struct(*order_by)
     cuts = (
         rows.select(*identity)
@@ -100,53 +100,66 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_p
         .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        .where(F.array_size("_cuts") > 1)
     )
+    cuts, measured = stage_measured(cuts, most=F.max(F.array_size("_cuts")))
+    if not measured["most"]:
+        return rows
+
     found = F.col("_slice")
     searched = null_safe_join(rows, F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays in generated code and never copies the array.
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+    for step in (2**power for power in reversed(range(measured["most"].bit_length()))):
         is_passed = F.get("_cuts", found + (step - 1)) <= place
         searched = searched.withColumn("_slice", found + F.when(is_passed, step).otherwise(0))
     flags = {"_is_sliced": F.isnotnull("_cuts"), "_opens_slice": F.get("_cuts", found - 1).eqNullSafe(place)}
     return searched.withColumns(flags).drop("_cuts")
 
 
+def _has_slices(rows: DataFrame) -> bool:
+    return "_slice" in rows.columns
+
+
+def _in_slice(rows: DataFrame, keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "_slice") if _has_slices(rows) else Window.partitionBy(*keys)
+
+
 def _look_ahead(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
     """Find each row's successor. The row that opens a slice is lent to the slice before as its last."""
-    roles = F.when(F.col("_opens_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
-    extended = (
-        _slice(rows, keys, order_by, rows_per_slice)
-        .withColumn("_lent", F.explode(roles))
-        .withColumn("_slice", F.col("_slice") - F.col("_lent"))
-    )
     carried = F.struct(*(name for name in rows.columns if name not in keys))
-    following = F.lead(carried).over(Window.partitionBy(*keys, "_slice").orderBy(*order_by))
+    rows = _slice(rows, keys, order_by, rows_per_slice).withColumn("_lent", F.lit(0))
+    if _has_slices(rows):
+        roles = F.when(F.col("_opens_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
+        rows = rows.withColumn("_lent", F.explode(roles)).withColumn("_slice", F.expr("_slice - _lent"))
+    following = F.lead(carried).over(_in_slice(rows, keys).orderBy(*order_by))
     is_last_copy = F.isnull("next") | any_of(differs(name, f"next.{name}") for name in order_by)
-    return extended.withColumn("next", following).where((F.col("_lent") == 0) & is_last_copy).drop("_lent")
+    return rows.withColumn("next", following).where((F.col("_lent") == 0) & is_last_copy).drop("_lent")
 
 
-def _running_total(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], weight: Column) -> DataFrame:
+def _running_total(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], weight: Column
+) -> DataFrame:
     """Add the key's sum of ``weight`` up to each row as ``_running``, and over all rows as ``_total``."""
-    in_key = Window.partitionBy(*keys).orderBy("_slice")
-    elsewhere = (
-        sliced.where("_is_sliced")
+    in_slice = _in_slice(rows, keys)
+    so_far = in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumns({"_running": F.sum(weight).over(so_far), "_total": F.sum(weight).over(in_slice)})
+    if not _has_slices(rows):
+        return local
+
+    in_key = Window.partitionBy(*keys)
+    slices = (
+        rows.where("_is_sliced")
         .groupBy(*keys, "_slice")
         .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *keys,
-            "_slice",
-            F.sum("_weight").over(in_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-            F.sum("_weight").over(Window.partitionBy(*keys)).alias("_overall"),
-        )
+        .withColumn("_before", F.sum("_weight").over(in_key.orderBy("_slice")) - F.col("_weight"))
+        .withColumn("_overall", F.sum("_weight").over(in_key))
     )
-    in_slice = Window.partitionBy(*keys, "_slice")
-    so_far = in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({"_running": F.sum(weight).over(so_far), "_total": F.sum(weight).over(in_slice)})
+    # Both branches read the same columns, ``_is_sliced`` included, so Spark shuffles the rows only once.
     totals = {
-        "_running": F.col("_running") + F.coalesce("_before", F.lit(0)),
-        "_total": F.coalesce("_overall", "_total"),
+        "_running": F.expr("if(_is_sliced, _before + _running, _running)"),
+        "_total": F.expr("if(_is_sliced, _overall, _total)"),
     }
-    joined = null_safe_join(local, F.broadcast(elsewhere), [*keys, "_slice"], "left")
-    return joined.withColumns(totals).drop("_before", "_overall", *_SLICE_COLUMNS)
+    joined = null_safe_join(local, F.broadcast(slices), [*keys, "_slice"], "left")
+    return joined.withColumns(totals).drop("_weight", "_before", "_overall", *_SLICE_COLUMNS)

@@ -20,7 +20,6 @@ from hoplake.listings import (
     RECORD_SCHEMA,
     SILVER_COLUMNS,
     STATE,
-    clean,
     latest_listings,
     latest_valid_listings,
 )
@@ -46,14 +45,14 @@ def _service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(load(spark, data_dir, "api_attempts"))
 
 
-def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose bronze layer holds the folder's ``bronze_lines`` as files."""
     lake = Lake.scratch(spark)
     append_lines(load(spark, data_dir, "bronze_lines"), lake.bronze)
     return lake
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> tuple[Lake, ParquetTable]:
+def _lake_with_silver(spark: SparkSession, data_dir: str) -> tuple[Lake, ParquetTable]:
     """A scratch lake and its silver table, which holds the folder's ``silver_snapshot``."""
     lake = Lake.scratch(spark)
     silver = LISTINGS.silver_table(spark, lake.silver)
@@ -114,7 +113,7 @@ def land_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let two bronze runs append to the same folders at once; count each day's lines before and after."""
-    lake, service = lake_with_bronze(spark, data_dir), _service(spark, data_dir)
+    lake, service = _lake_with_bronze(spark, data_dir), _service(spark, data_dir)
     before = stage(count_by(read_lines(spark, lake.bronze), ["folder_date"], "lines_before"))
     with ThreadPoolExecutor() as pool:
         list(pool.map(run_bronze, [service] * 2, [lake.bronze] * 2))
@@ -124,7 +123,7 @@ def bronze_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every non-blank bronze line as the 16 record fields. A broken line gives nulls, unless ``strict``."""
-    records = read_records(spark, lake_with_bronze(spark, data_dir).bronze, RECORD_SCHEMA, strict=strict)
+    records = read_records(spark, _lake_with_bronze(spark, data_dir).bronze, RECORD_SCHEMA, strict=strict)
     return records.select("folder_date", *RECORD_FIELDS)
 
 
@@ -157,7 +156,7 @@ def dedup_any_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sighting after the silver rules, with ``is_valid`` in place of the final filter."""
     sightings = load(spark, data_dir, "listing_sightings").select("sighting_id", *RECORD_FIELDS).distinct()
-    return clean(sightings).select("sighting_id", *SILVER_COLUMNS, LISTINGS.is_valid().alias("is_valid"))
+    return LISTINGS.clean_marked(sightings).select("sighting_id", *SILVER_COLUMNS, "is_valid")
 
 
 def latest_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +171,7 @@ def valid_first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on the bronze lines and return the table that it wrote."""
-    lake = lake_with_bronze(spark, data_dir)
+    lake = _lake_with_bronze(spark, data_dir)
     return run_silver(spark, lake.bronze, lake.silver, lake.silver_name).read()
 
 
@@ -180,13 +179,13 @@ def bronze_range_backfill(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 28), last_day: date = date(2025, 1, 3)
 ) -> DataFrame:
     """A separate silver table made from one range of bronze days, by default the week around New Year."""
-    lake = lake_with_bronze(spark, data_dir)
+    lake = _lake_with_bronze(spark, data_dir)
     return run_backfill(spark, lake.bronze, f"{lake.silver}_backfill", first_day, last_day).read()
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver snapshot after the sightings have been merged into it."""
-    lake, _ = lake_with_silver(spark, data_dir)
+    lake, _ = _lake_with_silver(spark, data_dir)
     return run_upsert(load(spark, data_dir, "listing_sightings"), lake.silver, name=None).read()
 
 
@@ -194,7 +193,7 @@ def silver_location_lookup(
     spark: SparkSession, data_dir: str, country: str = "Federated Marlands", state: str = "West Calvora"
 ) -> DataFrame:
     """The listings of one state, read from its partition of the stored silver snapshot."""
-    _, silver = lake_with_silver(spark, data_dir)
+    _, silver = _lake_with_silver(spark, data_dir)
     return listings_in_state(silver, country, state)
 
 
@@ -208,7 +207,7 @@ def gold_from_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job on the stored silver snapshot and return the table that it wrote."""
-    lake, _ = lake_with_silver(spark, data_dir)
+    lake, _ = _lake_with_silver(spark, data_dir)
     return run_gold(spark, lake.silver, lake.gold, lake.gold_name).read()
 
 
@@ -224,7 +223,7 @@ def gold_delta_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run on a lake that already holds the bronze lines, and return its gold table."""
-    lake = lake_with_bronze(spark, data_dir)
+    lake = _lake_with_bronze(spark, data_dir)
     run_refresh(spark, _service(spark, data_dir), lake)
     return LISTINGS.gold_table(spark, lake.gold).read()
 
@@ -241,7 +240,7 @@ def events_three_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver and gold, twice over as daily runs would, and describe their columns by name."""
-    lake, silver = lake_with_silver(spark, data_dir)
+    lake, silver = _lake_with_silver(spark, data_dir)
     gold = run_gold(spark, lake.silver, lake.gold, name=None)
     for table, name in [(silver, lake.silver_name), (gold, lake.gold_name)] * 2:
         catalog.publish(table, name)

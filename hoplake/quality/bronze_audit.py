@@ -1,15 +1,15 @@
-"""Audits of bronze lines. They take rows with a ``folder_date`` and a ``line_text``."""
+"""Audits of bronze lines. They take rows with a unique ``line_id``, a ``folder_date`` and a ``line_text``."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StructType
 
 from hoplake.functions.json_text import STANDARD_JSON, field_types, is_json
 from hoplake.functions.text import is_blank_line, null_if_empty
-from hoplake.listings import LISTINGS, RECORD_SCHEMA, clean, identified
+from hoplake.listings import LISTINGS, RECORD_SCHEMA, identified, is_complete
 from hoplake.operators.counting import fill_calendar
 from hoplake.operators.dedup import keep_greatest
 from hoplake.sources.parquet_table import ParquetTable, write_table
@@ -42,17 +42,21 @@ def rejected_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
     expected = F.map_from_arrays(
         F.lit(schema.names), F.lit([_expected_json_type(field.dataType) for field in schema])
     )
-    mistyped = F.filter(field_types(line), lambda field: ~field.json_type.isin("null", expected[field.field_name]))
+
+    def is_mistyped(field: Column) -> Column:
+        return (field.json_type != "null") & (field.json_type != expected[field.field_name])
+
+    bad_fields = F.array_join(F.sort_array(F.filter(field_types(line), is_mistyped).field_name), ",")
     reason = (
         F.when(F.isnotnull("bad_fields"), "wrong_type")
         .when(is_blank_line(line), "blank")
         .when(is_json(line), "not_object")
         .otherwise("malformed")
     )
-    # Exploding one value keeps the filter from being pushed down, which would parse each line again.
-    verdict = F.explode(F.array(F.array_join(F.sort_array(mistyped.field_name), ",")))
-    judged = lines.withColumn("bad_fields", verdict).where(~F.col("bad_fields").eqNullSafe(""))
-    return judged.select(*lines.columns, reason.alias("reason"), "bad_fields")
+    # Exploding the one value keeps the filter from being pushed down, which would parse each line twice.
+    judged = lines.withColumn("bad_fields", F.explode(F.array(bad_fields)))
+    rejected = judged.where(~F.col("bad_fields").eqNullSafe(""))
+    return rejected.select(*lines.columns, reason.alias("reason"), "bad_fields")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -103,10 +107,10 @@ def reconcile_with_silver(lines: DataFrame) -> DataFrame:
         F.count_if(is_blank).alias("blank"),
         F.count_if(~is_blank & null_if_empty("id").isNull()).alias("no_id"),
     )
-    survivors = clean(keep_greatest(identified(parse_lines(lines)), LISTINGS.key, LISTINGS.precedence))
+    survivors = keep_greatest(identified(parse_lines(lines)), LISTINGS.key, LISTINGS.precedence)
     kept = survivors.groupBy("folder_date").agg(
-        F.count_if(~LISTINGS.is_valid()).alias("incomplete"),
-        F.count_if(LISTINGS.is_valid()).alias("in_silver"),
+        F.count_if(~is_complete()).alias("incomplete"),
+        F.count_if(is_complete()).alias("in_silver"),
     )
     superseded = F.expr("line_count - blank - no_id - incomplete - in_silver").alias("superseded")
     days = landed.join(kept, "folder_date", "left").fillna(0)

@@ -5,29 +5,26 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import any_of, differs, names_where
 from hoplake.functions.text import place_name
-from hoplake.listings import CITY, LISTINGS, RECENCY, RECORD_FIELDS, clean, identified, normalise
-from hoplake.operators.cleaning import empty_to_null, string_columns
+from hoplake.listings import CITY, RECENCY, RECORD_FIELDS, identified, is_complete, normalise, required_values
+from hoplake.operators.cleaning import string_columns
 from hoplake.operators.counting import count_by, most_frequent
-from hoplake.operators.dedup import keep_greatest
-from hoplake.operators.joins import null_safe_join
 from hoplake.sources.parquet_table import ParquetTable, write_table
 
 
 def rule_impact(sightings: DataFrame) -> DataFrame:
     """Per fetch date, the number of distinct sightings that each cleaning rule changes or rejects."""
-    rows = normalise(sightings.withColumn("raw", F.struct(*RECORD_FIELDS)))
-    rows = empty_to_null(rows.withColumn("normal", F.struct(*string_columns(rows))))
-    raw, normal = F.col("raw"), F.col("normal")
-    unformatted = {name: raw[name] for name in CITY} | {"state_province": F.coalesce(raw.state_province, raw.state)}
+    rows = normalise(sightings.withColumns({"raw": F.struct(*RECORD_FIELDS), "is_valid": is_complete()}))
+    raw = F.col("raw")
+    places = {name: raw[name] for name in CITY} | {"state_province": F.coalesce(raw.state_province, raw.state)}
     effects = {
-        "type_lowered": differs(raw.brewery_type, normal.brewery_type),
-        "address_filled": raw.address_1.isNull() & normal.address_1.isNotNull(),
-        "state_filled": raw.state_province.isNull() & normal.state_province.isNotNull(),
-        "place_rewritten": any_of(differs(value, normal[name]) for name, value in unformatted.items()),
-        "phone_stripped": differs(raw.phone, normal.cleaned_phone),
-        "postal_stripped": differs(raw.postal_code, normal.cleaned_postal_code),
-        "emptied": F.array_contains(F.array("normal.*"), ""),
-        "rejected": ~LISTINGS.is_valid(),
+        "type_lowered": differs(raw.brewery_type, "brewery_type"),
+        "address_filled": raw.address_1.isNull() & raw.street.isNotNull(),
+        "state_filled": raw.state_province.isNull() & raw.state.isNotNull(),
+        "place_rewritten": any_of(differs(value, name) for name, value in places.items()),
+        "phone_stripped": differs(raw.phone, "cleaned_phone"),
+        "postal_stripped": differs(raw.postal_code, "cleaned_postal_code"),
+        "emptied": any_of(F.col(name).eqNullSafe("") for name in string_columns(rows)),
+        "rejected": ~F.col("is_valid"),
     }
     # Repeated deliveries are removed only now, when a sighting has shrunk to a few flags.
     flags = rows.withColumns({"fetch_date": F.to_date("fetched_at"), **effects})
@@ -38,16 +35,21 @@ def rule_impact(sightings: DataFrame) -> DataFrame:
 
 def rejected_listings(sightings: DataFrame) -> DataFrame:
     """The raw latest sighting of each id that silver drops, with what it lacks and the id's copy counts."""
-    missing = names_where({name: F.isnull(name) for name in LISTINGS.required})
-    judged = clean(sightings.withColumn("raw", F.struct("*"))).select("raw.*", missing.alias("missing_fields"))
-    is_complete = F.col("missing_fields") == ""
-    copies = (
-        judged.select("id", "sighting_id", is_complete.alias("is_complete"))
+    missing = names_where({name: ~is_there for name, is_there in required_values().items()})
+    verdicts = (
+        sightings.select("id", *RECENCY, is_complete().alias("is_valid"))
         .distinct()
         .groupBy("id")
-        .agg(F.count("*").alias("copies"), F.count_if("is_complete").alias("valid_copies"))
+        .agg(
+            F.max(F.struct(*RECENCY, "is_valid")).alias("latest"),
+            F.count("*").alias("copies"),
+            F.count_if("is_valid").alias("valid_copies"),
+        )
     )
-    return null_safe_join(keep_greatest(judged, LISTINGS.key, RECENCY).where(~is_complete), copies, ["id"])
+    dropped = verdicts.where(~F.col("latest.is_valid")).select("latest.sighting_id", "copies", "valid_copies")
+    # Only the few incomplete records are shuffled at their full width.
+    incomplete = sightings.where(~is_complete()).distinct()
+    return incomplete.withColumn("missing_fields", missing).join(dropped, "sighting_id")
 
 
 def run_rejects(sightings: DataFrame, quarantine_path: str) -> ParquetTable:

@@ -100,21 +100,19 @@ def read_records(
     *,
     days: tuple[date, date] | None = None,
     strict: bool = False,
-    non_finite: bool = False,
 ) -> DataFrame:
     """Parse the stored lines with a declared schema, adding each folder's keys and ``folder_date``.
 
     Blank lines are skipped and unknown fields ignored. A missing field, or a value that does not
-    fit its type, is null; a broken line is a row of nulls. A missing root is an error.
+    fit its type, is null; a broken line is a row of nulls. A line with an array of objects gives a
+    row for each of them. A missing root is an error.
 
     Args:
         days: The first and last day to read. Files of other days are not even listed.
         strict: Fail on a broken line or a value that does not fit.
-        non_finite: Accept ``NaN`` and ``Infinity`` as numbers, as lines made from typed rows may hold them.
     """
     stored = _with_folder_keys(schema.fields)
     reader = spark.read.schema(stored).options(**STANDARD_JSON, mode="FAILFAST" if strict else "PERMISSIVE")
-    reader = reader.option("allowNonNumericNumbers", non_finite)
     if days is None:
         records = reader.json(root)
     else:

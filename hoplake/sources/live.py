@@ -139,9 +139,10 @@ def _work_lane(
             yield pa.RecordBatch.from_pylist(list(attempt_request(client, request, options)), _LOG_SCHEMA)
 
 
-def numbered_requests(spark: SparkSession, count: int, run_id: int = 0) -> DataFrame:
-    """Plan ``count`` requests for one run."""
-    return spark.range(count).select(F.col("id").alias("request_id"), F.lit(run_id).alias("run_id"))
+def numbered_requests(spark: SparkSession, count: int, run_name: str) -> DataFrame:
+    """Plan ``count`` requests for one run. The ids are hashed from its name, so logs of runs can be pooled."""
+    run_id = F.xxhash64(F.lit(run_name))
+    return spark.range(count).select(F.xxhash64(run_id, "id").alias("request_id"), run_id.alias("run_id"))
 
 
 @dataclass(frozen=True)

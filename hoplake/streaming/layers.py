@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from hoplake.entity import Entity
 from hoplake.functions.json_text import array_elements
 from hoplake.functions.logic import differs
-from hoplake.listings import LISTINGS, RECENCY, SILVER_COLUMNS, SILVER_SCHEMA, STATE, clean, identified
+from hoplake.listings import (
+    LISTINGS,
+    RECENCY,
+    RECORD_FIELDS,
+    RECORD_SCHEMA,
+    SILVER_SCHEMA,
+    STATE,
+    clean,
+    identified,
+    is_complete,
+)
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.dedup import keep_greatest
 from hoplake.plans.gold import run_gold
@@ -62,17 +72,17 @@ class SilverUpsert(StreamJob):
         super().__init__(spark, root)
         columns = f"{SILVER_SCHEMA.toDDL()}, {_RECENCY_COLUMNS}"
         self.listings = BatchTable(spark, f"{root}/listings", columns, latest_by(LISTINGS.key, RECENCY))
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", columns)
-        self.listings.seed(snapshot.select(*SILVER_COLUMNS))
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{RECORD_SCHEMA.toDDL()}, {_RECENCY_COLUMNS}")
+        self.listings.seed(snapshot.select(*SILVER_SCHEMA.names))
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        """Clean each sighting."""
-        return clean(stream).select(*SILVER_COLUMNS, *RECENCY)
+        """Keep each sighting's record and what orders it among its copies."""
+        return stream.select(*RECORD_FIELDS, *RECENCY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's best row per id. The table resolves by recency, so a late row cannot win."""
-        self.listings.write(keep_greatest(batch.where(LISTINGS.is_valid()), LISTINGS.key, RECENCY), batch_id)
-        self.quarantine.write(batch.where(~LISTINGS.is_valid()), batch_id)
+        self.listings.write(clean(keep_greatest(batch.where(is_complete()), LISTINGS.key, RECENCY)), batch_id)
+        self.quarantine.write(batch.where(~is_complete()), batch_id)
 
 
 class GoldCounts(StreamJob):
@@ -91,8 +101,8 @@ class GoldCounts(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """Reduce each sighting to the group that it would count in; none if it is invalid."""
-        counted_in = F.when(LISTINGS.is_valid(), F.struct(*self.GROUP))
-        return clean(identified(stream)).select("id", *RECENCY, counted_in.alias("counted_in"))
+        counted_in = F.when(F.col("is_valid"), F.struct(*self.GROUP))
+        return LISTINGS.clean_marked(identified(stream)).select("id", *RECENCY, counted_in.alias("counted_in"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take each moved listing off its old group's count and add it to its new one's."""
@@ -140,15 +150,15 @@ class IncrementalRefresh(StreamJob):
         key, precedence = self.entity.key, self.entity.precedence
         others = [name for name in self.entity.record_schema.names if name not in (*key, *precedence)]
         winners = stream.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("winner"))
-        return self.entity.clean(winners.select(*key, "winner.*"))
+        return self.entity.clean_marked(winners.select(*key, "winner.*"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the touched keys' winners into silver; an incomplete winner removes its key."""
         if batch_id == 0:
-            with staged_briefly(self.spark, batch.where(self.entity.is_valid())) as everything:
+            with staged_briefly(self.spark, batch.where("is_valid")) as everything:
                 self._silver.replace(everything)
         else:
-            self._silver.merge(batch, self.entity.key, delete_where=~self.entity.is_valid())
+            self._silver.merge(batch, self.entity.key, delete_where=~F.col("is_valid"))
         self._follow_silver()
 
     def _follow_silver(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.dates import hour_start
-from hoplake.listings import CITY, LISTINGS, RECENCY, clean, identified
+from hoplake.listings import CITY, LISTINGS, RECENCY, identified, is_complete
 from hoplake.operators.joins import salted_join
 from hoplake.operators.sequences import number_spells
 from hoplake.sources.service import ATTEMPT_KEY, is_rate_limited, is_server_error
@@ -88,10 +88,10 @@ class HourlyQuality(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """Count each row under its sighting, to tell a new one, and under a null sighting for its hour."""
-        rows = clean(stream).select(
+        rows = stream.select(
             hour_start("fetched_at").alias("hour_start"),
             "sighting_id",
-            (~LISTINGS.is_valid()).alias("is_invalid"),
+            (~is_complete()).alias("is_invalid"),
             (F.col("landed_at") > F.col("fetched_at") + F.lit(self.late_after)).alias("is_late"),
         )
         return track_arrivals(

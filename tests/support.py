@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,3 +64,32 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that was used in the end."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def brute_force_groups(nodes: Iterable, edges: Iterable[tuple]) -> list[tuple]:
+    """Each node with the least node and the size of its connected group."""
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return [(node, min(group), len(group)) for node, group in groups.items()]
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The files that readers of a folder see, relative to it."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    return {str(file) for file in files if not any(part.startswith(("_", ".")) for part in file.parts)}

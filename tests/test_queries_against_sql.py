@@ -1,0 +1,38 @@
+"""Every query that has a plain SQL statement returns exactly that statement's columns and rows."""
+
+import json
+from importlib import import_module
+from pathlib import Path
+
+import pytest
+
+import hoplake
+from hoplake.plain_sql import plain_sql
+from hoplake.plans.queries import build_bronze, rest_source_records
+from tests.support import assert_matches_sql, in_order, open_tables
+
+# Their last column is JSON text, whose spacing and escapes may differ between engines.
+JSON_QUERIES = [build_bronze, rest_source_records]
+
+
+def stated_queries():
+    for statement in sorted(Path(hoplake.__file__).parent.glob("*/sql/*.sql")):
+        query = getattr(import_module(f"hoplake.{statement.parts[-3]}.queries"), statement.stem, None)
+        if query and query not in JSON_QUERIES:
+            yield query
+
+
+@pytest.mark.parametrize("query", list(stated_queries()))
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), plain_sql(query.__name__), data_dir)
+
+
+@pytest.mark.parametrize("query", JSON_QUERIES)
+def test_records_match_their_sql_as_json(spark, data_dir, query):
+    def canonical(rows):
+        return in_order((*row[:-1], json.dumps(json.loads(row[-1]))) for row in rows)
+
+    found = query(spark, data_dir)
+    expected = open_tables(data_dir).sql(plain_sql(query.__name__))
+    assert found.columns == expected.columns
+    assert canonical(found.collect()) == canonical(expected.fetchall())
