@@ -45,20 +45,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     misses no value that reaches it, and admits none below half of it.
     """
     tracked, most = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-
-    def sketches(function: str) -> list[Column]:
-        return [F.call_function(function, F.col(name), tracked).alias(name) for name in columns]
-
-    merged = (
-        rows.withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .groupBy("_merge_group")
-        .agg(F.count("*").alias("_rows"), *sketches("approx_top_k_accumulate"))
-        .agg(F.sum("_rows").alias("_rows"), *sketches("approx_top_k_combine"))
-    )
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        merged.withColumns({name: F.call_function("approx_top_k_estimate", F.col(name), most) for name in columns})
-        .unpivot("_rows", list(columns), "field_name", "items")
-        .select("_rows", "field_name", F.inline("items").alias("field_value", "approx_rows"))
+        rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(columns), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("_rows").alias("_rows"), F.call_function("approx_top_k_estimate", merged, most).alias("top"))
+        .select("_rows", "field_name", F.inline("top").alias("field_value", "approx_rows"))
         .where(F.col("approx_rows") >= 0.75 * share * F.col("_rows"))
         .drop("_rows")
     )

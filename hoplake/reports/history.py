@@ -69,11 +69,11 @@ def weekly_counts(sightings: DataFrame) -> DataFrame:
     next_week = F.lead("first_week").over(Window.partitionBy("id").orderBy("first_week"))
     spans = keep_greatest(dated, ["id", "first_week"], RECENCY).withColumn("last_week", F.date_sub(next_week, 7))
 
-    weeks = F.sequence("first_week", F.coalesce("last_week", final_week), F.expr("INTERVAL 7 DAYS"))
+    weeks = F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))
     return (
         count_by(LISTINGS.clean_valid(spans), [*group, "first_week", "last_week"], count)
-        .withColumn("weeks", weeks)
-        .withColumn("week_start", F.explode("weeks"))
+        .withColumn("last_week", F.coalesce("last_week", final_week))
+        .withColumn("week_start", F.explode(weeks))
         .groupBy("week_start", *group)
         .agg(F.sum(count).alias(count))
     )

@@ -83,7 +83,9 @@ def _with_folder_keys(fields: Sequence[StructField]) -> StructType:
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every stored line as ``line_text``, blank and broken ones too, with its folder's keys and date."""
     schema = _with_folder_keys([StructField("line_text", StringType())])
-    return spark.read.schema(schema).text(root, lineSep="\n").withColumn("folder_date", date_of_folder())
+    lines = spark.read.schema(schema).text(root, lineSep="\n").withColumn("folder_date", date_of_folder())
+    # Without any folder, Spark would take the folder keys for columns of the text and refuse to scan.
+    return lines if StorePath(spark, root).glob("year=*") else lines.where(F.lit(False))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def _cube_links(points: DataFrame, side: float, hop_km: float) -> DataFrame:
         parts = stage(_boxes(inside, side / _SPLIT**depth, "parent"))
         pairs = still_open.select("box_a", "box_b")
         for end in ("a", "b"):
-            pairs = pairs.join(parts.select(F.col("parent").alias(f"box_{end}"), F.struct("*").alias(end)), f"box_{end}")
+            by_parent = parts.select("parent", F.struct("*")).toDF(f"box_{end}", end)
+            pairs = pairs.join(by_parent, f"box_{end}")
 
 
 def _boxes(points: DataFrame, side: float, *carried: str) -> DataFrame:

@@ -63,7 +63,7 @@ def evaluate(spark: SparkSession, expression: Column, values: Sequence, value_ty
 def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that was used in the end."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from hoplake.events import EVENTS
 from hoplake.listings import RECORD_SCHEMA, SILVER_SCHEMA
@@ -49,7 +49,10 @@ _ORDINARY = {
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows with the schema of an input table. Columns that a row leaves out are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    schema = SCHEMAS[table]
+    return spark.createDataFrame(
+        pa.Table.from_pylist(rows, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    )
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

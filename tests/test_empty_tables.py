@@ -1,0 +1,19 @@
+"""Every query runs on tables without rows."""
+
+import pytest
+
+from hoplake.cli import named_queries
+
+# The rows that are there whatever the data: totals, and one row per field, check or column.
+FIXED_ROWS = {
+    "contact_coverage": 1,
+    "field_profile": 14,
+    "gold_rollup": 1,
+    "publish_catalog_tables": 24,
+    "silver_quality_gate": 7,
+}
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_query_on_empty_tables(spark, empty_dir, name):
+    assert len(named_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

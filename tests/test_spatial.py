@@ -22,8 +22,8 @@ def points():
     chance = random.Random(7)
 
     def around(latitude, longitude, km, count):
-        spots = [(latitude + chance.uniform(-km, km) * KM, longitude + chance.uniform(-km, km) * KM) for _ in range(count)]
-        return [(north, (east + 180) % 360 - 180) for north, east in spots]
+        shifts = [(chance.uniform(-km, km) * KM, chance.uniform(-km, km) * KM) for _ in range(count)]
+        return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in shifts]
 
     positions = [
         *around(45, 7, 0.2, 500),
