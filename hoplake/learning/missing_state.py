@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.sphere import is_located
-from hoplake.listings import clean, required_values
+from hoplake.functions.text import place_name
+from hoplake.listings import required_values
 from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.joins import salted_join
 from hoplake.sources.scratch import stage
@@ -25,7 +26,7 @@ def _clues() -> Column:
         return F.when(is_located(), F.concat_ws("/", row, column))
 
     # A code without any digit is a placeholder such as N/A.
-    code = F.when(F.isnotnull("cleaned_postal_code"), F.upper(F.trim("postal_code")))
+    code = F.when(F.col("postal_code").rlike("[0-9]"), F.upper(F.trim("postal_code")))
     clues = {
         "country": F.lit(""),
         "city": F.col("city"),
@@ -52,7 +53,8 @@ def suggest_states(sightings: DataFrame, model: DataFrame) -> DataFrame:
     """
     sighting = ["sighting_id", "id", "country"]
     has = required_values()
-    stateless = clean(sightings.where(has["country"] & ~has["state_province"]))
+    stateless = sightings.where(has["country"] & ~has["state_province"])
+    stateless = stateless.withColumns({name: place_name(name) for name in ("country", "city")})
     stateless = stage(stateless.select(*sighting, _clues().alias("clues")).distinct())
     asked = stateless.select(*sighting, F.explode("clues").alias("clue"))
 

@@ -1,12 +1,12 @@
 """Connected components, and groups of rows that are linked by shared values."""
 
-from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import ROWS_PER_PIECE, salted_join
+from hoplake.operators.joins import salted_join
 from hoplake.sources.scratch import stage, stage_counted
 
 
@@ -25,26 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, edge_count = stage_counted(_simple_edges(edges))
         if not edge_count:
             break
-        join = _join_for(edge_count)
-        renaming = stage(_lowest_within_two_steps(edges, pass_no, join))
-        renamings.append((renaming, join))
-        edges = _rename(_rename(edges, "a", renaming, join), "b", renaming, join)
-
+        arcs = edges.union(edges.select("b", "a"))
+        renamings.append(stage(_lowest_within_two_steps(arcs, seed=pass_no)))
+        edges = _contract(arcs, renamings[-1])
+    if not renamings:
+        return edges.toDF("node", "component")
     # Composed from the last and smallest renaming backwards, so that each is joined only once.
-    components = edges.toDF("node", "component")
-    for done, (renaming, join) in enumerate(reversed(renamings)):
-        components = _rename(renaming, "component", components, join) if done else renaming
-    return components
-
-
-type _Join = Callable[[DataFrame, DataFrame, str], DataFrame]
-
-
-def _join_for(edge_count: int) -> _Join:
-    """A left join on one column, salted if the graph is large enough to have a hot node."""
-    if edge_count <= ROWS_PER_PIECE:
-        return lambda rows, lookup, key: rows.join(lookup, key, "left")
-    return lambda rows, lookup, key: salted_join(rows, lookup, [key], rows.columns, "left")
+    return reduce(_compose, reversed(renamings))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -52,20 +39,24 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _lowest_within_two_steps(edges: DataFrame, seed: int, join: _Join) -> DataFrame:
+def _lowest_within_two_steps(arcs: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    arcs = edges.union(edges.select("b", "a"))
     one_step = arcs.groupBy("a").agg(F.least(F.min(ranked("b")), ranked("a")).alias("lowest"))
-    # A node is its neighbours' neighbour, but one-step results are kept too, for nodes of one edge.
-    offers = join(arcs, one_step, "a").select("b", "lowest").union(one_step).toDF("node", "lowest")
-    return offers.groupBy("node").agg(F.min("lowest").node.alias("component"))
+    offers = salted_join(arcs, one_step, ["a"], ["b"])
+    return offers.groupBy(F.col("b").alias("node")).agg(F.min("lowest").node.alias("component"))
+
+
+def _contract(arcs: DataFrame, renaming: DataFrame) -> DataFrame:
+    """The edges between the new names. An edge's two arcs each bring the new name of one end."""
+    ends = salted_join(arcs, renaming.toDF("a", "name"), ["a"], ["b"]).groupBy(F.least("a", "b"), F.greatest("a", "b"))
+    return ends.agg(F.min("name").alias("a"), F.max("name").alias("b"))
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame, join: _Join) -> DataFrame:
-    renamed = join(rows, renaming.select("node", "component").toDF(column, "_new_name"), column)
-    return renamed.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
+def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    both = salted_join(earlier, later.toDF("component", "final"), ["component"], ["node"], "left")
+    return both.select("node", F.coalesce("final", "component").alias("component"))
 
 
 def shared_value_edges(rows: DataFrame, key: str, values: Column) -> DataFrame:

@@ -15,12 +15,19 @@ ROWS_PER_PIECE = 10_000
 # holds at most about 1 / MAX_HOT_KEYS of the rows and is joined in one piece.
 MAX_HOT_KEYS = 10_000
 
+_TYPICAL_ROW_BYTES = 100
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_piece(rows: DataFrame, rows_per_piece: int) -> bool:
+    """Whether, by the planner's estimate, the rows are too few for any key to be worth splitting."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < rows_per_piece * _TYPICAL_ROW_BYTES
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null matches null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -47,6 +54,8 @@ def salted_join(
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash apart")
+    if fits_one_piece(facts, rows_per_piece):
+        return null_safe_join(facts, lookup, keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sample = facts.where(draw([*keys, *spread_by], rows_per_piece, seed=1) == 0)

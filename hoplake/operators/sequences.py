@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import any_of, differs, draw
 from hoplake.operators.counting import count_by
-from hoplake.operators.joins import ROWS_PER_PIECE, null_safe_join
+from hoplake.operators.joins import ROWS_PER_PIECE, fits_one_piece, null_safe_join
 from hoplake.sources.scratch import stage_measured
 
 # The cuts and the totals of their slices are broadcast, so their number is fixed. Past it, slices
@@ -91,6 +91,8 @@ def exact_quantiles(
 
 def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts at or before the row; nothing if no key needs cutting."""
+    if fits_one_piece(rows, rows_per_slice):
+        return rows
     identity, place = [*keys, *order_by], F.struct(*order_by)
     cuts = (
         rows.select(*identity)

@@ -7,6 +7,7 @@ they then read back from it.
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from hoplake.events import EVENTS
 from hoplake.functions.dates import FOLDER_KEYS, folder_keys, spread_date
 from hoplake.functions.json_text import text_fields
+from hoplake.functions.logic import draw
 from hoplake.listings import (
     LISTINGS,
     RECORD_FIELDS,
@@ -116,7 +118,7 @@ def bronze_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, service = _lake_with_bronze(spark, data_dir), _service(spark, data_dir)
     before = stage(count_by(read_lines(spark, lake.bronze), ["folder_date"], "lines_before"))
     with ThreadPoolExecutor() as pool:
-        list(pool.map(run_bronze, [service] * 2, [lake.bronze] * 2))
+        list(pool.map(inheritable_thread_target(spark)(run_bronze), [service] * 2, [lake.bronze] * 2))
     after = count_by(read_lines(spark, lake.bronze), ["folder_date"], "lines_after")
     return before.join(after, "folder_date", "right").fillna(0)
 
@@ -130,8 +132,11 @@ def bronze_schema_scan(spark: SparkSession, data_dir: str, strict: bool = False)
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines in several small files per day, compact them, and measure each day's folder."""
     lake = Lake.scratch(spark)
-    writers = max(spark.sparkContext.defaultParallelism, 2)
-    append_lines(load(spark, data_dir, "bronze_lines").repartition(writers, "line_id"), lake.bronze, gather=False)
+    tasks = spark.sparkContext.defaultParallelism
+    scattered = load(spark, data_dir, "bronze_lines").repartition(
+        max(tasks, 8), "folder_date", draw(["line_id"], max(tasks // 4, 4))
+    )
+    append_lines(scattered, lake.bronze, gather=False)
     run_compaction(spark, lake.bronze)
 
     copies = count_by(read_lines(spark, lake.bronze), ["folder_date", "line_text"], "copies")

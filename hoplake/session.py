@@ -1,6 +1,7 @@
 """Session settings that suit the jobs. They only affect speed: every job also runs on a plain session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,11 +9,31 @@ TUNING = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot partition
     # from the adaptive split that partitioned writes rely on.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Creating a file costs far more than a task does, so even a small write should use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Creating a file costs far more than a task does, so even a small partitioned write should use all cores.
+PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, apply those of the settings that the user has not made."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_settings:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
 
 def cluster_session(app_name: str) -> SparkSession:
     """Open a session on the master that ``spark-submit`` was given."""
@@ -24,6 +45,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

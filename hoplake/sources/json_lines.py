@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hoplake.functions.dates import FOLDER_KEYS, date_of_folder, folder_keys
 from hoplake.functions.json_text import STANDARD_JSON
+from hoplake.session import PARALLEL_WRITES, session_defaults
 from hoplake.sources.paths import OwnFolder, StorePath
 
 # Starts the name of every appended file, which tells it from a compacted one.
@@ -60,7 +61,8 @@ def _write_days(lines: DataFrame, folder: str, gather: bool) -> int:
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("lines"))
     keyed = rows.withColumns(folder_keys("folder_date")).drop("folder_date")
-    keyed.write.partitionBy(*FOLDER_KEYS).text(folder)
+    with session_defaults(lines.sparkSession, PARALLEL_WRITES):
+        keyed.write.partitionBy(*FOLDER_KEYS).text(folder)
     return written.get["lines"]
 
 

@@ -13,6 +13,7 @@ from hoplake.functions.logic import differs
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import null_safe_join
+from hoplake.session import PARALLEL_WRITES, session_defaults
 from hoplake.sources.paths import MARK_SUCCESS, StorePath
 from hoplake.sources.redo import RedoableOverwrite
 from hoplake.sources.scratch import staged_briefly
@@ -112,7 +113,13 @@ class ParquetTable:
             # Gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode=scope)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with session_defaults(rows.sparkSession, PARALLEL_WRITES if self.partition_by else {}):
+            writer.partitionBy(*self.partition_by).parquet(self.path)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. Unlike ``createDataFrame([])`` it needs no Python worker."""
+    return spark.read.schema(schema).parquet().where(F.lit(False))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetTable:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.session import is_local
 from hoplake.sources.paths import OwnFolder, StorePath
 
 
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> StorePath:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return StorePath(spark, shared)
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return StorePath(spark, tempfile.gettempdir())
 

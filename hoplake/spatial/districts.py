@@ -2,8 +2,9 @@
 
 Space is cut into cubes whose diagonal is one hop, so the points of a cube are connected as they
 are. Two cubes are linked as soon as one pair of their points is close enough. To find that out, a
-cube's points are summarised as a bounding *box* with one sample point. Close samples prove a link,
-and distant boxes rule one out. Only the pairs of boxes left open are split up and judged again.
+cube's points are summarised as a bounding *box* with a few sample points, which in most boxes are
+all of them. Close samples prove a link, and distant boxes or complete samples rule one out. The
+pairs of crowded boxes that this leaves open are split up and judged again until none is left.
 """
 
 import math
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from hoplake.functions import sphere
 from hoplake.functions.sphere import AXES, SLACK_KM
 from hoplake.operators.components import connected_components, name_groups
+from hoplake.operators.dedup import top_per_key
 from hoplake.operators.joins import salted_join
 from hoplake.sources.scratch import stage, stage_measured
 
+_SAMPLES_PER_BOX = 16
+
 # An open box is split into this many parts along each axis. A power of two keeps the parts exactly nested.
 _SPLIT = 4
 
@@ -40,29 +44,33 @@ def _cube_links(points: DataFrame, side: float, hop_km: float) -> DataFrame:
     links = []
     pairs = _nearby_pairs(stage(_boxes(points, side)), hop_km)
     for depth in count(1):
-        verdicts, counted = stage_measured(_judge(pairs, hop_km), open_pairs=F.count("box_a"))
-        links.append(verdicts.where(F.isnull("box_a")).select("a", "b"))
+        verdicts, counted = stage_measured(_judge(pairs, hop_km), open_pairs=F.count("open"))
+        links.append(verdicts.where(F.isnull("open")).select("a", "b"))
         if not counted["open_pairs"]:
             return reduce(DataFrame.union, links)
 
-        still_open = verdicts.where(F.isnotnull("box_a")).join(links[-1], ["a", "b"], "left_anti")
+        still_open = verdicts.join(links[-1], ["a", "b"], "left_anti").select("open.*")
         open_boxes = still_open.select(F.explode(F.array("box_a", "box_b")).alias("parent")).distinct()
         inside = points.withColumn("parent", sphere.grid_cell(side / _SPLIT ** (depth - 1)))
         inside = salted_join(inside, open_boxes, ["parent"], ["id"], "left_semi")
         parts = stage(_boxes(inside, side / _SPLIT**depth, "parent"))
-        pairs = still_open.select("box_a", "box_b")
+        pairs = still_open
         for end in ("a", "b"):
             by_parent = parts.select("parent", F.struct("*")).toDF(f"box_{end}", end)
             pairs = pairs.join(by_parent, f"box_{end}")
 
 
 def _boxes(points: DataFrame, side: float, *carried: str) -> DataFrame:
-    """Summarise the points of each grid cell by their bounds and one of their positions."""
-    return points.groupBy("cube", *carried, sphere.grid_cell(side).alias("box")).agg(
-        F.min(sphere.position()).alias("sample"),
+    """Summarise each grid cell by its points' bounds and ``samples``; ``is_whole`` if these leave out no position."""
+    keys, boxed = ["cube", *carried, "box"], points.withColumn("box", sphere.grid_cell(side))
+    width = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
+    bounds = boxed.groupBy(*keys).agg(
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
+        ((F.count("*") <= _SAMPLES_PER_BOX) | (width <= SLACK_KM)).alias("is_whole"),
     )
+    chosen = top_per_key(boxed, keys, [F.xxhash64("id")], _SAMPLES_PER_BOX, "pick_no")
+    return bounds.join(chosen.groupBy(*keys).agg(F.collect_list(sphere.position()).alias("samples")), keys)
 
 
 def _nearby_pairs(cubes: DataFrame, hop_km: float) -> DataFrame:
@@ -76,19 +84,16 @@ def _nearby_pairs(cubes: DataFrame, hop_km: float) -> DataFrame:
 
 
 def _judge(pairs: DataFrame, hop_km: float) -> DataFrame:
-    """The cubes of the box pairs that are linked, with null boxes, and of those that are left open."""
+    """The cubes of the box pairs that are linked, and of those left open; only these have ``open`` boxes."""
 
     def gap(axis: str) -> Column:
         return F.expr(f"greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)")
 
-    is_linked = sphere.distance_km(F.col("a.sample"), F.col("b.sample")) <= hop_km
+    def reaches_b(start: Column) -> Column:
+        return F.exists("b.samples", lambda end: sphere.distance_km(start, end) <= hop_km)
+
     is_in_reach = sum(F.pow(gap(axis), 2) for axis in AXES) <= (sphere.chord_km(hop_km) + SLACK_KM) ** 2
-    widths = [F.expr(f"{end}.high_{axis} - {end}.low_{axis}") for end in ("a", "b") for axis in AXES]
-    return (
-        pairs.where(is_in_reach & (is_linked | (F.greatest(*widths) > SLACK_KM)))
-        .select(
-            *(F.when(~is_linked, F.col(end).box).alias(f"box_{end}") for end in ("a", "b")),
-            *(F.col(end).cube.alias(end) for end in ("a", "b")),
-        )
-        .distinct()
-    )
+    boxes = F.struct(F.col("a.box").alias("box_a"), F.col("b.box").alias("box_b"))
+    is_settled = F.col("a.is_whole") & F.col("b.is_whole")
+    verdict = F.when(F.exists("a.samples", reaches_b), F.lit([None])).when(~is_settled, F.array(boxes))
+    return pairs.where(is_in_reach).select("a.cube", "b.cube", F.explode(verdict)).toDF("a", "b", "open").distinct()

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current across stops and restarts.
 
 No job has a watermark: a record counts however late it lands. What a job remembers therefore grows
-with the number of its keys, and on a cluster its state belongs in RocksDB (see ``hoplake.session``).
+with the number of its keys, and is kept on disk: in Parquet tables or, on a cluster, in RocksDB.
 """

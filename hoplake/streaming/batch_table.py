@@ -3,12 +3,13 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.operators.dedup import keep_greatest
+from hoplake.sources.parquet_table import no_rows
 from hoplake.sources.paths import MARK_SUCCESS, StorePath
 
 # Marks a batch folder that holds the whole table, so that readers need none of the folders before it.
@@ -69,16 +70,20 @@ class BatchTable:
         return self._scan(self._live_folders(before))
 
     def _scan(self, folders: Sequence[StorePath]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, batch_id bigint")
+        schema = f"{self.columns}, batch_id bigint"
         if not folders:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*map(str, folders))
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(str, folders))
+
+    @cached_property
+    def _root(self) -> StorePath:
+        return StorePath(self.spark, self.path)
 
     def _folder(self, batch_id: int) -> StorePath:
-        return StorePath(self.spark, f"{self.path}/batch_id={batch_id}")
+        return self._root / f"batch_id={batch_id}"
 
     def _batch_ids(self) -> list[int]:
-        return [int(name.split("=")[1]) for name in StorePath(self.spark, self.path).glob("batch_id=*")]
+        return [int(name.removeprefix("batch_id=")) for name in self._root.glob("batch_id=*")]
 
     def _live_folders(self, before: float) -> list[StorePath]:
         """The completely written folders, back to the last one that holds the whole table."""

@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoplake.session import is_local, session_defaults
+
+# On a cluster, state outgrows the executors' heaps, which is where Spark keeps it by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming plan with a batch writer. A new instance on the same ``root`` resumes the old one."""
@@ -26,7 +36,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        with session_defaults(self.spark, {} if is_local(self.spark) else STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -1,5 +1,7 @@
 """Streaming counterparts of the bronze, silver and gold jobs."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from hoplake.operators.dedup import keep_greatest
 from hoplake.plans.gold import run_gold
 from hoplake.plans.lake import Lake
 from hoplake.sources.catalog import publish
-from hoplake.sources.json_lines import append_lines, stream_records
+from hoplake.sources.json_lines import append_lines, list_files, stream_records
+from hoplake.sources.parquet_table import no_rows
 from hoplake.sources.paths import StorePath
 from hoplake.sources.scratch import staged_briefly
 from hoplake.sources.service import ATTEMPT_KEY, is_answered
@@ -46,6 +49,11 @@ class BronzeLanding(StreamJob):
         self.set_aside = BatchTable(spark, f"{root}/set_aside", f"{attempt}, body string")
         self._handled = BatchTable(spark, f"{root}/handled", attempt, resolve=lambda attempts: attempts)
         StorePath(spark, bronze).make_folder()
+        # Batches are numbered from 0 again in a root that was set up anew, so the root needs a name of its own.
+        identity = StorePath(spark, root) / "identity"
+        if not identity.exists():
+            identity.write_text(uuid4().hex)
+        self._identity = identity.read_text()
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """Keep the attempts that the service answered."""
@@ -59,7 +67,7 @@ class BronzeLanding(StreamJob):
         unhandled = batch.dropDuplicates(ATTEMPT_KEY).join(handled, ATTEMPT_KEY, "left_anti")
         with cached(unhandled.withColumn("records", array_elements(F.col("body")))) as answers:
             day, line = F.to_date("requested_at").alias("folder_date"), F.explode("records").alias("line_text")
-            append_lines(answers.select(day, line), self.bronze, once_as=f"{self.root}/batch_id={batch_id}")
+            append_lines(answers.select(day, line), self.bronze, once_as=f"{self._identity} batch {batch_id}")
             self.set_aside.write(answers.where(F.isnull("records")).drop("records"), batch_id)
             self._handled.write(answers.drop("body", "records"), batch_id)
 
@@ -140,9 +148,10 @@ class IncrementalRefresh(StreamJob):
     def run(self) -> None:
         """Take up the bronze files that have landed since the last run, then stop."""
         self.catch_up(stream_records(self.spark, self.lake.bronze, self.entity.record_schema))
-        if not StorePath(self.spark, self.lake.gold).exists():
-            # Bronze has no file yet, so there has been no batch to create the tables.
-            self._silver.replace(self.spark.read.schema(self.entity.silver_schema).parquet())
+        if not StorePath(self.spark, self.lake.silver).exists() and not list_files(self.spark, self.lake.bronze).head():
+            self._silver.replace(no_rows(self.spark, self.entity.silver_schema))
+        # Without new files there is no batch, which is what otherwise writes gold.
+        if not self.entity.gold_table(self.spark, self.lake.gold).is_complete():
             self._follow_silver()
 
     def plan(self, stream: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def _odd_sightings() -> list[dict]:
         seen("just fresh", 54.6),
         seen("just stale", 54.5999999),
         seen(None),
-        seen("", 3),
+        seen("", 3, state_province=None),
         # Half past two on this day does not exist in the time zone of the test session.
         seen(None, 68.6, **dict.fromkeys(_ORDINARY)),
     ]

@@ -44,11 +44,13 @@ def test_every_stateless_sighting_of_a_known_country_gets_one_of_its_states(spar
     predicted = predict_missing_state(spark, data_dir).withColumnRenamed("predicted_state", "state_province")
     plausible = predicted.join(load(spark, data_dir, "silver_snapshot"), ["country", "state_province"], "left_semi")
     wanted = f"""
-        SELECT sighting_id, country FROM ({plain_sql("cleaned_sightings")})
-        WHERE state_province IS NULL AND country IN (SELECT country FROM silver_snapshot)
+        SELECT DISTINCT sighting_id, raw.id, clean.country
+        FROM ({plain_sql("cleaned_sightings")}) AS clean JOIN listing_sightings AS raw USING (sighting_id)
+        WHERE clean.state_province IS NULL AND clean.country IN (SELECT country FROM silver_snapshot)
     """
     assert plausible.count() == predicted.count()
-    assert_matches_sql(plausible.where("confidence BETWEEN 0 AND 1").select("sighting_id", "country"), wanted, data_dir)
+    rated = plausible.where("confidence BETWEEN 0 AND 1")
+    assert_matches_sql(rated.select("sighting_id", "id", "country"), wanted, data_dir)
 
 
 def test_predicted_states_mostly_agree_with_the_stored_listing(spark, sample_dir):

@@ -1,6 +1,7 @@
 """The streaming jobs end in the same state whatever the order of arrival and wherever they are stopped."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from hoplake.sources.scratch import scratch_folder
 from hoplake.streaming import queries
 from hoplake.streaming.batch_table import BatchTable, latest_by
 from hoplake.streaming.layers import BronzeLanding, IncrementalRefresh, SilverUpsert
-from hoplake.streaming.monitors import ApiOutages, StaleListings
+from hoplake.streaming.monitors import ApiOutages, NewListings, StaleListings
 from tests.support import assert_matches_sql, assert_rows, data_files, open_tables, rows_of
 from tests.tables import NOON, batch, frame, line, listing, record, request, sighting
 
@@ -73,6 +74,15 @@ def test_each_unknown_listing_is_announced_once_from_one_valid_sighting(spark, d
     assert_rows(announced.select("id"), {row[:1] for row in eligible})
 
 
+def test_on_a_cluster_state_is_kept_in_rocksdb(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoplake.streaming.job.is_local", lambda spark: False)
+    job = NewListings(spark, f"{tmp_path}/job", frame(spark, "silver_snapshot", []))
+    for number in (1, 2):
+        deliver(job, tmp_path / "inbox", frame(spark, "listing_sightings", [sighting(number, "a")]))
+    assert_rows(job.announcements.read().select("id", "sighting_id"), [("a", 1)])
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
+
+
 def test_landing_sets_bad_answers_aside(spark, tmp_path):
     job = BronzeLanding(spark, f"{tmp_path}/job", f"{tmp_path}/bronze")
     for _ in range(2):
@@ -131,6 +141,14 @@ def test_incremental_refresh_follows_moves_and_losses_but_not_late_copies(spark)
     assert_rows(gold.select("state_province", LISTINGS.count_name), [("Stays", 2)])
 
 
+def test_incremental_refresh_restores_a_missing_gold_table_without_new_files(spark):
+    lake = Lake.scratch(spark).unpublished()
+    append_lines(frame(spark, "bronze_lines", [line(0, record("a"))]), lake.bronze)
+    for gold in (lake.gold, f"{lake.gold}_moved"):
+        IncrementalRefresh(spark, replace(lake, gold=gold)).run()
+        assert_rows(LISTINGS.gold_table(spark, gold).read().select(LISTINGS.count_name), [(1,)])
+
+
 def test_a_batch_table_folds_its_history_and_guards_against_a_foreign_checkpoint(spark, tmp_path):
     columns = "id string, size bigint"
     table = BatchTable(spark, str(tmp_path), columns, latest_by(["id"]), fold_after=3)
