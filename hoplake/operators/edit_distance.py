@@ -28,12 +28,12 @@ def similar_texts(
 ) -> DataFrame:
     """Every pair of different texts with equal ``keys`` that are at most ``max_edits`` edits apart.
 
-    ``texts`` must hold each text once per key. The result has the keys,
-    ``text_a``, the greater ``text_b`` and ``edits``, which counts code points.
+    ``texts`` must hold each text once per key. The result has the keys, ``text_a``, the greater
+    ``text_b`` and ``edits``, which counts code points.
     """
+    texts = stage(texts.select(*keys, text, _character_parities(text).alias("parities")))
     # A looking entry's surplus is how much longer it is than the filed texts that it looks for.
     roles = [(True, 0), *((False, surplus) for surplus in range(max_edits + 1))]
-    texts = stage(texts.select(*keys, text, _character_parities(text).alias("parities")))
     entries = texts.select(
         F.struct(*keys).alias("keys"),
         F.col(text).alias("text"),
@@ -65,7 +65,7 @@ def _character_parities(text: str) -> Column:
     """64 bits that each character flips one of. An edit changes at most two, which is very cheap to check."""
 
     def flip(bits: Column, character: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.length(character).cast("bigint"), F.ascii(character)))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character)))
 
     return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
 

@@ -8,11 +8,11 @@ statement includes a shared part as ``{{name}}``, or as ``{{name(x)}}`` to put `
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)(?:\((.*?)\))?\}\}")
 
 
 def plain_sql(name: str, argument: str = "") -> str:
     """The named statement with all its parts included."""
-    text = _FILES[name].read_text(encoding="utf-8").replace("$input", argument)
+    text = STATEMENTS[name].read_text(encoding="utf-8").replace("$input", argument)
     return _INCLUDE.sub(lambda part: f"(\n{plain_sql(part[1], part[2] or '')})", text)

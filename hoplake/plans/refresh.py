@@ -3,17 +3,22 @@
 import logging
 import time
 from collections.abc import Callable
+from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoplake.entity import Entity
+from hoplake.functions.json_text import text_fields
 from hoplake.listings import LISTINGS
+from hoplake.operators.counting import total
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.gold import run_gold
 from hoplake.plans.lake import Lake
 from hoplake.plans.silver import run_silver
+from hoplake.sources.json_lines import read_lines
 from hoplake.sources.paths import StorePath
 from hoplake.sources.records import RecordSource
 
@@ -87,3 +92,22 @@ def run_refresh(
                 log.warning("The %s stage failed and will be tried again: %s", stage, error)
                 time.sleep(retry_delay_seconds)
     return journal
+
+
+def measure_run(spark: SparkSession, lake: Lake, journal: RunJournal) -> DataFrame:
+    """One row per ``layer`` of a listings lake: its stage's ``tries``, and the stored rows and listings."""
+    stored = {
+        "bronze": (read_lines(spark, lake.bronze), F.count_distinct(text_fields("line_text", "id")["id"])),
+        "silver": (LISTINGS.silver_table(spark, lake.silver).read(), F.count_distinct("id")),
+        "gold": (LISTINGS.gold_table(spark, lake.gold).read(), total(LISTINGS.count_name)),
+    }
+    layers = [
+        rows.agg(
+            F.lit(layer).alias("layer"),
+            F.lit(journal.tries(layer)).alias("tries"),
+            F.count("*").alias("row_count"),
+            listings.alias("listings"),
+        )
+        for layer, (rows, listings) in stored.items()
+    ]
+    return reduce(DataFrame.union, layers)

@@ -95,5 +95,6 @@ def _judge(pairs: DataFrame, hop_km: float) -> DataFrame:
     is_in_reach = sum(F.pow(gap(axis), 2) for axis in AXES) <= (sphere.chord_km(hop_km) + SLACK_KM) ** 2
     boxes = F.struct(F.col("a.box").alias("box_a"), F.col("b.box").alias("box_b"))
     is_settled = F.col("a.is_whole") & F.col("b.is_whole")
+    # A pair that is ruled out explodes into no row. A filter would compare the samples a second time.
     verdict = F.when(F.exists("a.samples", reaches_b), F.lit([None])).when(~is_settled, F.array(boxes))
     return pairs.where(is_in_reach).select("a.cube", "b.cube", F.explode(verdict)).toDF("a", "b", "open").distinct()

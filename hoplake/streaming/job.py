@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These settings are on the shared session while a job starts, so one start must not undo another's.
+_ONE_START_AT_A_TIME = Lock()
+
 
 class StreamJob(ABC):
     """A streaming plan with a batch writer. A new instance on the same ``root`` resumes the old one."""
@@ -36,7 +40,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        with session_defaults(self.spark, {} if is_local(self.spark) else STATE_ON_DISK):
+        with _ONE_START_AT_A_TIME, session_defaults(self.spark, {} if is_local(self.spark) else STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

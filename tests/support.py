@@ -39,7 +39,12 @@ def _same_value(left: object, right: object) -> bool:
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """Check that a DataFrame holds exactly the expected rows, in any order."""
-    found, wanted = rows_of(frame), in_order(expected)
+    assert_same_rows(frame.collect(), expected)
+
+
+def assert_same_rows(rows: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Check that two collections hold the same rows, in any order."""
+    found, wanted = in_order(rows), in_order(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert len(found_row) == len(wanted_row), f"found {found_row}, expected {wanted_row}"
         assert all(map(_same_value, found_row, wanted_row)), f"found {found_row}, expected {wanted_row}"
