@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from importlib import import_module
 from urllib.parse import quote
 from uuid import uuid4
@@ -75,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("incremental", parents=[lake], help="update silver and gold from new bronze files")
 
     compact = jobs.add_parser("compact", parents=[lake], help="merge bronze's small files")
-    compact.add_argument("--before", type=date.fromisoformat, default=date.max, help="first day to leave alone")
+    today = datetime.now(UTC).date()
+    compact.add_argument("--before", type=date.fromisoformat, default=today, help="first day to leave alone (today)")
     backfill = jobs.add_parser("backfill", parents=[lake], help="build a separate silver from a range of days")
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.text import words
 from hoplake.operators.counting import count_by
-from hoplake.sources.scratch import stage_measured
+from hoplake.scratch import stage_measured
 
 log = logging.getLogger(__name__)
 

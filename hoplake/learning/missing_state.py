@@ -13,7 +13,7 @@ from hoplake.functions.text import place_name
 from hoplake.listings import required_values
 from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.joins import salted_join
-from hoplake.sources.scratch import stage
+from hoplake.scratch import stage
 
 # The numbers of leading characters that name ever smaller postal areas.
 POSTAL_AREA_LENGTHS = (2, 3, 5)

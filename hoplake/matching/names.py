@@ -9,7 +9,7 @@ from hoplake.listings import CITY
 from hoplake.operators.counting import count_by
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.joins import salted_join, shuffle_width
-from hoplake.sources.scratch import stage
+from hoplake.scratch import stage
 
 # The listings of one name are paired off in tiles of about this many.
 TILE_SIZE = 256

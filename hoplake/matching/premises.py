@@ -20,7 +20,7 @@ from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.joins import salted_join
 from hoplake.operators.linkage import learn_rules
-from hoplake.sources.scratch import stage
+from hoplake.scratch import stage
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from hoplake.matching.names import name_pairs
 from hoplake.matching.premises import count_premises, match_premises, merge_premises
 from hoplake.matching.spelling import canonical_cities, city_spellings, repair_cities
 from hoplake.operators.joins import salted_join
+from hoplake.scratch import stage
 from hoplake.sources.inputs import load
-from hoplake.sources.scratch import stage
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoplake.listings import CITY, LISTINGS, STATE
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.joins import salted_join
-from hoplake.sources.scratch import stage, stage_measured
+from hoplake.scratch import stage, stage_measured
 
 
 def city_spellings(sightings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import salted_join
-from hoplake.sources.scratch import stage, stage_counted
+from hoplake.scratch import stage, stage_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

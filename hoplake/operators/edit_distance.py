@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import salted_join
-from hoplake.sources.scratch import stage, stage_counted
+from hoplake.scratch import stage, stage_counted
 
 # A block in which more texts than this are filed is cut further instead of being searched.
 BLOCK_SIZE = 512

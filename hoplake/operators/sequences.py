@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import any_of, differs, draw
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import ROWS_PER_PIECE, fits_one_piece, null_safe_join
-from hoplake.sources.scratch import stage_measured
+from hoplake.scratch import stage_measured
 
 # The cuts and the totals of their slices are broadcast, so their number is fixed. Past it, slices
 # grow beyond the size asked for, to about 1 / MAX_CUTS of the rows.

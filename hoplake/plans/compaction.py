@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from hoplake.functions.dates import FOLDER_KEYS
 from hoplake.functions.logic import draw
 from hoplake.operators.joins import null_safe_join
+from hoplake.paths import StorePath
+from hoplake.scratch import stage_measured
 from hoplake.sources.json_lines import APPENDED_FILE_MARK, list_files, read_lines
-from hoplake.sources.paths import StorePath
 from hoplake.sources.redo import RedoableOverwrite
-from hoplake.sources.scratch import stage_measured
 
 TARGET_FILE_BYTES = 128 * 1024**2
 

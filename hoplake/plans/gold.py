@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from hoplake.entity import Entity
 from hoplake.listings import LISTINGS
 from hoplake.operators.changes import changed_rows, moved_counts
+from hoplake.paths import StorePath
 from hoplake.plans.lake import GOLD_NAME
 from hoplake.sources.catalog import TableName, publish
 from hoplake.sources.parquet_table import ParquetTable
-from hoplake.sources.paths import StorePath
 
 log = logging.getLogger(__name__)
 

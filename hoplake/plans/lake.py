@@ -7,8 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from hoplake.scratch import scratch_folder
 from hoplake.sources.catalog import TableName
-from hoplake.sources.scratch import scratch_folder
 
 SILVER_NAME = TableName("silver", "breweries")
 GOLD_NAME = TableName("gold", "breweries_distribution")

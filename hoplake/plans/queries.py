@@ -34,12 +34,12 @@ from hoplake.plans.ingest import summarise_runs
 from hoplake.plans.lake import Lake
 from hoplake.plans.refresh import run_refresh
 from hoplake.plans.silver import listings_in_state, run_backfill, run_silver, run_upsert
+from hoplake.scratch import stage
 from hoplake.sources import catalog
 from hoplake.sources.inputs import load
 from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records
 from hoplake.sources.parquet_table import ParquetTable
 from hoplake.sources.records import TableSource
-from hoplake.sources.scratch import stage
 from hoplake.sources.service import RecordedService
 
 

@@ -14,12 +14,12 @@ from hoplake.entity import Entity
 from hoplake.functions.json_text import text_fields
 from hoplake.listings import LISTINGS
 from hoplake.operators.counting import total
+from hoplake.paths import StorePath
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.gold import run_gold
 from hoplake.plans.lake import Lake
 from hoplake.plans.silver import run_silver
 from hoplake.sources.json_lines import read_lines
-from hoplake.sources.paths import StorePath
 from hoplake.sources.records import RecordSource
 
 log = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from hoplake.operators.cleaning import string_columns
 from hoplake.operators.profiling import frequent_values, profile_columns
 from hoplake.operators.sampling import stratified_sample
 from hoplake.quality import bronze_audit, cleaning_audit, silver_audit
+from hoplake.scratch import scratch_folder
 from hoplake.sources.inputs import load
-from hoplake.sources.scratch import scratch_folder
 
 # Bronze lines
 

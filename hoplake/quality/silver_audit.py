@@ -11,8 +11,8 @@ from hoplake.functions.sphere import in_range
 from hoplake.functions.text import code_shape
 from hoplake.listings import CITY
 from hoplake.operators.counting import count_by
+from hoplake.scratch import stage_measured
 from hoplake.sources.parquet_table import ParquetTable, write_table
-from hoplake.sources.scratch import stage_measured
 
 log = logging.getLogger(__name__)
 

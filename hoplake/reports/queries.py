@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.listings import LISTINGS, latest_listings
 from hoplake.reports import distribution, fetching, history
+from hoplake.scratch import scratch_folder
 from hoplake.sources.inputs import load
 from hoplake.sources.parquet_table import write_table
-from hoplake.sources.scratch import scratch_folder
 
 # Distribution
 

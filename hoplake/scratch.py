@@ -11,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.paths import OwnFolder, StorePath
 from hoplake.session import is_local
-from hoplake.sources.paths import OwnFolder, StorePath
 
 
 def _shared_folder(spark: SparkSession) -> StorePath:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoplake.paths import StorePath
 from hoplake.sources.parquet_table import ParquetTable
-from hoplake.sources.paths import StorePath
 
 DEFAULT_PROPERTIES = {"classification": "parquet"}
 

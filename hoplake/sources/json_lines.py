@@ -13,8 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hoplake.functions.dates import FOLDER_KEYS, date_of_folder, folder_keys
 from hoplake.functions.json_text import STANDARD_JSON
+from hoplake.paths import OwnFolder, StorePath
 from hoplake.session import PARALLEL_WRITES, session_defaults
-from hoplake.sources.paths import OwnFolder, StorePath
 
 # Starts the name of every appended file, which tells it from a compacted one.
 APPENDED_FILE_MARK = "landed-"

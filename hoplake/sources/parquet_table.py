@@ -13,10 +13,10 @@ from hoplake.functions.logic import differs
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import null_safe_join
+from hoplake.paths import MARK_SUCCESS, StorePath
+from hoplake.scratch import staged_briefly
 from hoplake.session import PARALLEL_WRITES, session_defaults
-from hoplake.sources.paths import MARK_SUCCESS, StorePath
 from hoplake.sources.redo import RedoableOverwrite
-from hoplake.sources.scratch import staged_briefly
 
 # Spark's names for overwriting a whole table, and only the partitions that the new rows fall in.
 _WHOLE_TABLE, _SOME_PARTITIONS = "static", "dynamic"

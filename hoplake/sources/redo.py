@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hoplake.sources.paths import OwnFolder, StorePath
+from hoplake.paths import OwnFolder, StorePath
 
 
 @dataclass(frozen=True)

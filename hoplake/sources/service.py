@@ -21,8 +21,8 @@ from hoplake.functions.text import whole_number
 from hoplake.operators.counting import total
 from hoplake.operators.dedup import top_per_key
 from hoplake.operators.landing import explode_batches
+from hoplake.scratch import stage_measured
 from hoplake.sources.records import Fetch
-from hoplake.sources.scratch import stage_measured
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,7 @@ from hoplake.functions.sphere import AXES, SLACK_KM
 from hoplake.operators.components import connected_components, name_groups
 from hoplake.operators.dedup import top_per_key
 from hoplake.operators.joins import salted_join
-from hoplake.sources.scratch import stage, stage_measured
+from hoplake.scratch import stage, stage_measured
 
 _SAMPLES_PER_BOX = 16
 

@@ -17,7 +17,7 @@ from hoplake.functions.sphere import AXES, SLACK_KM
 from hoplake.operators.dedup import top_per_key
 from hoplake.operators.joins import salted_join
 from hoplake.operators.sequences import with_close_rows
-from hoplake.sources.scratch import stage, stage_measured
+from hoplake.scratch import stage, stage_measured
 from hoplake.spatial.positions import COORDINATES
 
 # The side of a cell shrinks by this factor from one grid level to the next.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.operators.dedup import keep_greatest
+from hoplake.paths import MARK_SUCCESS, StorePath
 from hoplake.sources.parquet_table import no_rows
-from hoplake.sources.paths import MARK_SUCCESS, StorePath
 
 # Marks a batch folder that holds the whole table, so that readers need none of the folders before it.
 _WHOLE_MARKER = "_WHOLE"

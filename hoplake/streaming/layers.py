@@ -21,13 +21,13 @@ from hoplake.listings import (
 )
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.dedup import keep_greatest
+from hoplake.paths import StorePath
 from hoplake.plans.gold import run_gold
 from hoplake.plans.lake import Lake
+from hoplake.scratch import staged_briefly
 from hoplake.sources.catalog import publish
 from hoplake.sources.json_lines import append_lines, list_files, stream_records
 from hoplake.sources.parquet_table import no_rows
-from hoplake.sources.paths import StorePath
-from hoplake.sources.scratch import staged_briefly
 from hoplake.sources.service import ATTEMPT_KEY, is_answered
 from hoplake.streaming.batch_table import BatchTable, latest_by
 from hoplake.streaming.job import StreamJob, cached

@@ -4,20 +4,28 @@ Each replays a whole table as a stream, stopping and restarting its job between
 returns what the job has stored at the end.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.functions.json_text import text_fields
-from hoplake.listings import LISTINGS
+from hoplake.listings import LISTINGS, RECENCY, RECORD_FIELDS
 from hoplake.plans.lake import Lake
+from hoplake.scratch import scratch_folder
 from hoplake.sources.inputs import load
 from hoplake.sources.json_lines import append_lines, read_lines
-from hoplake.sources.scratch import scratch_folder
+from hoplake.streaming.job import StreamJob
 from hoplake.streaming.layers import BronzeLanding, GoldCounts, IncrementalRefresh, SilverUpsert
 from hoplake.streaming.monitors import ApiOutages, HourlyQuality, NewListings, StaleListings
 from hoplake.streaming.replay import replay, split_deliveries
 
 
+def _replay_sightings(job: StreamJob, data_dir: str, fields: Sequence[str] = RECORD_FIELDS) -> None:
+    sightings = load(job.spark, data_dir, "listing_sightings")
+    replay(job, sightings.select(*RECENCY, "landed_at", *fields), "landed_at")
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The gold table after silver and gold have followed the bronze lines from delivery to delivery."""
     lake = Lake.scratch(spark).unpublished()
@@ -40,35 +48,35 @@ def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver snapshot with each listing's latest valid sighting applied, and that sighting's number."""
     job = SilverUpsert(spark, scratch_folder(spark, "upsert"), load(spark, data_dir, "silver_snapshot"))
-    replay(job, load(spark, data_dir, "listing_sightings"), "landed_at")
+    _replay_sightings(job, data_dir)
     return job.listings.read().drop("fetched_at")
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live listing counts per state and type, with each listing where its latest sighting puts it."""
     job = GoldCounts(spark, scratch_folder(spark, "counts"))
-    replay(job, load(spark, data_dir, "listing_sightings"), "landed_at")
+    _replay_sightings(job, data_dir)
     return job.counts()
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each validly sighted listing that the silver snapshot does not hold."""
     job = NewListings(spark, scratch_folder(spark, "new"), load(spark, data_dir, "silver_snapshot"))
-    replay(job, load(spark, data_dir, "listing_sightings"), "landed_at")
+    _replay_sightings(job, data_dir)
     return job.announcements.read()
 
 
 def stream_stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings not sighted for 14 days, and those of the silver snapshot that were never sighted."""
     job = StaleListings(spark, scratch_folder(spark, "stale"), load(spark, data_dir, "silver_snapshot"))
-    replay(job, load(spark, data_dir, "listing_sightings"), "landed_at")
+    _replay_sightings(job, data_dir, ["id"])
     return job.stale()
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, distinct sightings, and invalid and late ones for each hour of fetching."""
     job = HourlyQuality(spark, scratch_folder(spark, "hourly"))
-    replay(job, load(spark, data_dir, "listing_sightings"), "landed_at")
+    _replay_sightings(job, data_dir, [*LISTINGS.required, "state"])
     return job.hours.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.dates import milliseconds_between
-from hoplake.sources.scratch import scratch_folder
+from hoplake.scratch import scratch_folder
 from hoplake.streaming.job import StreamJob
 
 

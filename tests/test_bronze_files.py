@@ -9,11 +9,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from hoplake.listings import RECORD_SCHEMA
+from hoplake.paths import StorePath
 from hoplake.plans import compaction
 from hoplake.plans.bronze import BronzeReport, run_bronze
 from hoplake.plans.compaction import run_compaction
 from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records
-from hoplake.sources.paths import StorePath
 from hoplake.sources.service import RecordedService
 from tests.support import assert_rows, data_files
 from tests.tables import batch, frame, record, request

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from hoplake.listings import LISTINGS
 from hoplake.plain_sql import plain_sql
 from hoplake.plans.lake import Lake
+from hoplake.scratch import scratch_folder
 from hoplake.sources.json_lines import append_lines
-from hoplake.sources.scratch import scratch_folder
 from hoplake.streaming import queries
 from hoplake.streaming.batch_table import BatchTable, latest_by
 from hoplake.streaming.layers import BronzeLanding, IncrementalRefresh, SilverUpsert
