@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import all_present
 from hoplake.functions.sphere import is_located
 from hoplake.functions.text import letters_and_digits, null_if_empty, url_site, usable_phone
-from hoplake.listings import CITY, LISTINGS
+from hoplake.listings import CITY, LISTINGS, STATE
 from hoplake.operators.components import connected_components, linked_groups, shared_value_edges
 from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.edit_distance import similar_texts
@@ -29,6 +29,9 @@ EVIDENCE = ("name", "address", "spot", "postal_code", "phone", "site")
 # The branches of a chain share names, phones and sites. A match must also agree on one of these.
 PLACE_EVIDENCE = frozenset({"address", "spot"})
 
+# These locate a listing on their own, so a rule with one of them also holds where the city is missing or misspelt.
+LOCATING_EVIDENCE = frozenset({"spot", "postal_code"})
+
 # The side of a spot, about 200 metres.
 SPOT_DEGREES = 0.002
 
@@ -49,42 +52,55 @@ def _evidence(listings: DataFrame) -> DataFrame:
         "site": url_site("website_url"),
     }
     columns = [null_if_empty(value).alias(kind) for kind, value in values.items()]
-    return stage(_unify_names(stage(listings.where(F.isnotnull("city")).select("id", *CITY, *columns))))
+    return stage(_unify_names(stage(listings.select("id", *CITY, *columns))))
 
 
 def _unify_names(evidence: DataFrame) -> DataFrame:
-    """Give all variants of a name within a city the same spelling."""
-    names = evidence.where(F.length("name") >= MIN_FUZZY_LENGTH).select(*CITY, "name").distinct()
+    """Give all variants of a name within a city the same spelling, and keep the listing's own as ``own_name``."""
+    names = evidence.where(F.length("name") >= MIN_FUZZY_LENGTH).select(*CITY, "name").dropna().distinct()
     ends = [F.struct(*CITY, F.col(f"text_{end}").alias("name")).alias(end) for end in ("a", "b")]
     variants = connected_components(similar_texts(names, CITY, "name", MAX_NAME_EDITS).select(*ends))
     spellings = variants.select("node.*", F.col("component.name").alias("spelling"))
     respelt = salted_join(evidence, spellings, [*CITY, "name"], ["id"], "left")
-    return respelt.withColumn("name", F.coalesce("spelling", "name")).drop("spelling")
+    return respelt.withColumns({"own_name": F.col("name"), "name": F.coalesce("spelling", "name")}).drop("spelling")
+
+
+def _simplest(rules: Sequence[frozenset[str]]) -> list[frozenset[str]]:
+    """Leave out each rule that asks for more than another one."""
+    return [rule for rule in rules if not any(other < rule for other in rules)]
 
 
 def _match_keys(rules: Sequence[frozenset[str]]) -> Column:
-    """One key per rule, equal for two listings exactly if the rule matches them."""
-    keys = [F.when(all_present(rule), F.to_json(F.struct(*CITY, *sorted(rule)))) for rule in rules]
+    """Keys of which two listings share one exactly if a rule matches them."""
+    in_city = [[*CITY, *sorted(rule)] for rule in _simplest(rules)]
+    in_state = [
+        [*STATE, *("own_name" if kind == "name" else kind for kind in sorted(rule))]
+        for rule in _simplest([rule for rule in rules if rule & LOCATING_EVIDENCE])
+    ]
+    keys = [F.when(all_present(columns), F.to_json(F.struct(*columns))) for columns in in_city + in_state]
     return F.array(*keys).cast("array<string>")
 
 
 def match_premises(listings: DataFrame, min_chance: float = 0.9) -> DataFrame:
     """Add to each listing its ``premises_id``, the least id at the premises, and ``premises_size``."""
     evidence = _evidence(listings)
-    learned = learn_rules(evidence, CITY, EVIDENCE, min_chance)
-    sound = [rule for rule in learned if rule & PLACE_EVIDENCE and len(rule) > 1]
-    rules = [rule for rule in sound if not any(other < rule for other in sound)]
-    log.info("Listings match if they agree on any of: %s", [sorted(rule) for rule in rules])
+    learned = learn_rules(evidence.where(F.isnotnull("city")), CITY, EVIDENCE, min_chance)
+    rules = [rule for rule in learned if rule & PLACE_EVIDENCE and len(rule) > 1]
+    log.info("Listings match if they agree on any of: %s", [sorted(rule) for rule in _simplest(rules)])
     matched = linked_groups(listings, "id", shared_value_edges(evidence, "id", _match_keys(rules)))
     return matched.withColumnsRenamed({"group_id": "premises_id", "group_size": "premises_size"})
 
 
 def merge_premises(matched: DataFrame) -> DataFrame:
-    """One row per premises, with its number of ``listings`` and the type that most of them give."""
-    votes = count_by(matched, ["premises_id", *CITY, "brewery_type"], "listings")
-    return votes.groupBy("premises_id", *CITY).agg(
-        most_frequent("brewery_type", "listings").alias("brewery_type"), F.sum("listings").alias("listings")
-    )
+    """One row per premises, with its number of ``listings`` and the city and type that most of them give."""
+    premises = ["premises_id", *STATE]
+
+    def elect(column: str) -> DataFrame:
+        votes = count_by(matched, [*premises, column], "votes")
+        winner = most_frequent(column, "votes").alias(column)
+        return votes.groupBy(*premises).agg(winner, F.sum("votes").alias("listings"))
+
+    return elect("city").drop("listings").join(elect("brewery_type"), premises)
 
 
 def count_premises(premises: DataFrame) -> DataFrame:

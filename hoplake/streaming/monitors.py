@@ -109,6 +109,7 @@ class HourlyQuality(StreamJob):
         additions = batch.select(
             "hour_start", "rows_so_far", *(holds.cast("bigint").alias(name) for name, holds in tallies.items())
         )
+        # The null sighting's running count covers its whole hour, so it is the greatest.
         hours = (
             additions.unionByName(self.hours.read(before=batch_id), allowMissingColumns=True)
             .groupBy("hour_start")

@@ -125,18 +125,20 @@ def planted_duplicates(tmp_path_factory):
     for number, head_office in enumerate(rows[100:115], start=500):
         shared = {name: head_office[name] for name in ("name", "city", "cleaned_phone", "website_url")}
         rows.append(premises(number) | shared)
+    rows += [rows[0] | {"id": "0000 typo", "city": "Prt Aldr"}, rows[70] | {"id": "0070 no city", "city": None}]
     rows += [listing("0900", city=None), listing("0901", name=" ")]
     return write_tables(tmp_path_factory.mktemp("duplicates"), silver_snapshot=rows)
 
 
 def test_matching_merges_duplicates_and_keeps_branches_apart(spark, planted_duplicates):
     matched = learned_listing_matching(spark, planted_duplicates).collect()
-    assert len(matched) == 507
+    assert len(matched) == 509
     assert [row.id for row in matched if row.premises_id != row.id[:4]] == []
     assert {row.brewery_type for row in matched} == {"micro"}
+    assert [row.id for row in matched if row.city is None] == ["0900"]
     assert sum(row.is_counted for row in matched) == 417
 
 
 def test_premises_are_counted_once(spark, planted_duplicates):
     totals = gold_distinct_premises(spark, planted_duplicates).agg(F.sum("total_premises"), F.sum("total_listings"))
-    assert_rows(totals, [(417, 507)])
+    assert_rows(totals, [(417, 509)])
