@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.sphere import is_located
 from hoplake.functions.text import place_name
-from hoplake.listings import required_values
+from hoplake.listings import LISTINGS, RECENCY, SILVER_COLUMNS, required_values
 from hoplake.operators.counting import count_by, most_frequent
+from hoplake.operators.dedup import keep_greatest
 from hoplake.operators.joins import salted_join
 from hoplake.scratch import stage
 
@@ -70,3 +71,13 @@ def suggest_states(sightings: DataFrame, model: DataFrame) -> DataFrame:
         winner.state.alias("predicted_state"),
         (winner.reliability * winner.votes / F.sum("votes")).alias("confidence"),
     )
+
+
+def rescue_listings(sightings: DataFrame, model: DataFrame, min_confidence: float) -> DataFrame:
+    """Silver rows for the listings whose latest sighting lacks nothing but a state that can be predicted."""
+    latest = keep_greatest(sightings, LISTINGS.key, RECENCY)
+    stateless = stage(latest.where(~required_values()["state_province"]))
+    trusted = suggest_states(stateless, model).where(F.col("confidence") >= min_confidence)
+    states = trusted.select("sighting_id", F.col("predicted_state").alias("state_province"), "confidence")
+    completed = stateless.drop("state_province").join(states, "sighting_id")
+    return LISTINGS.clean_valid(completed).select(*SILVER_COLUMNS, "confidence")

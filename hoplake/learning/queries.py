@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.learning.brewery_type import suggest_types
-from hoplake.learning.missing_state import learn_states, suggest_states
+from hoplake.learning.missing_state import learn_states, rescue_listings, suggest_states
 from hoplake.sources.inputs import load
 
 
@@ -16,3 +16,9 @@ def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested state for each sighting that silver would drop for the lack of one."""
     model = learn_states(load(spark, data_dir, "silver_snapshot"))
     return suggest_states(load(spark, data_dir, "listing_sightings"), model)
+
+
+def rescued_listings(spark: SparkSession, data_dir: str, min_confidence: float = 0.8) -> DataFrame:
+    """The silver rows that a confidently predicted state wins back from among the dropped listings."""
+    model = learn_states(load(spark, data_dir, "silver_snapshot"))
+    return rescue_listings(load(spark, data_dir, "listing_sightings"), model, min_confidence)

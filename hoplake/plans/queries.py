@@ -103,6 +103,16 @@ def spread_partition_dates(
     return sightings.withColumn("partition_date", day).withColumns(folder_keys("partition_date"))
 
 
+def spread_bronze_landing(
+    spark: SparkSession, data_dir: str, start_year: int = 2023, end_year: int = 2025
+) -> DataFrame:
+    """Run the bronze job with the records spread over a range of years; count each month's days and lines."""
+    lake = Lake.scratch(spark)
+    run_bronze(_service(spark, data_dir), lake.bronze, spread_years=(start_year, end_year))
+    months = read_lines(spark, lake.bronze).groupBy("year", "month")
+    return months.agg(F.count_distinct("day").alias("day_folders"), F.count("*").alias("line_count"))
+
+
 def land_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land typed sightings as JSON Lines and read them back, with the number of fields in each line."""
     lake, sightings = Lake.scratch(spark), load(spark, data_dir, "listing_sightings")

@@ -51,7 +51,7 @@ def _sample(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
     """The ``size`` distinct positions of lowest hash."""
     positions = points.select(*COORDINATES).distinct()
     lowest = positions.orderBy(F.xxhash64(F.lit(seed), *COORDINATES), *COORDINATES).limit(size)
-    return lowest.withColumns(sphere.cartesian(sphere.position())).toPandas().sort_values(COORDINATES)
+    return lowest.withColumns(sphere.cartesian(sphere.position())).toArrow().to_pandas().sort_values(COORDINATES)
 
 
 def _onto_sphere(vectors: np.ndarray, fallback: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 
 from hoplake.operators.sampling import stratified_sample
 from hoplake.plain_sql import plain_sql
-from hoplake.plans.queries import dedup_any_per_id, spread_partition_dates
+from hoplake.plans.queries import dedup_any_per_id, spread_bronze_landing, spread_partition_dates
 from hoplake.quality.queries import approx_frequent_values, stratified_review_sample
 from hoplake.reports.queries import approx_distinct_listings, approx_landing_delay
 from hoplake.sources.inputs import load
@@ -42,6 +42,13 @@ def test_spread_dates_are_even_and_depend_only_on_id_and_seed(spark, sample_dir,
     assert not set(rows_of(spread_partition_dates(spark, odd_dir, seed=1))) <= set(spread)
 
 
+def test_spread_landing_keeps_every_record_within_the_years(spark, odd_dir):
+    months = spread_bronze_landing(spark, odd_dir).collect()
+    assert sum(month.line_count for month in months) == len(open_tables(odd_dir).sql(plain_sql("fetched_records")))
+    assert len(months) > 2
+    assert {month.year for month in months} <= {"2023", "2024", "2025"}
+
+
 def test_frequent_values_are_all_found_and_well_counted(spark, data_dir, sightings):
     fields = ["id", "country", "state_province", "city", "phone"]
     exact, size = Counter((name, row[name]) for row in sightings for name in fields), len(sightings)

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.learning.brewery_type import suggest_types
-from hoplake.learning.queries import predict_brewery_type, predict_missing_state
+from hoplake.learning.queries import predict_brewery_type, predict_missing_state, rescued_listings
 from hoplake.plain_sql import plain_sql
 from hoplake.sources.inputs import load
 from tests.support import assert_matches_sql, assert_rows, rows_of
-from tests.tables import frame, listing
+from tests.tables import frame, listing, sighting, write_tables
 
 
 def test_every_untyped_and_held_out_listing_gets_a_type(spark, data_dir):
@@ -63,3 +63,21 @@ def test_predicted_states_mostly_agree_with_the_stored_listing(spark, sample_dir
     )
     assert len(known) > 50
     assert sum(row.predicted_state == row.state_province for row in known) >= 0.9 * len(known)
+
+
+def test_only_listings_that_lack_just_a_predictable_state_are_rescued(spark, tmp_path):
+    snapshot = [
+        listing(f"{city} {copy}", city=city, state_province=state)
+        for city, state in [("Port Alder", "North"), ("Elm-haven", "South")]
+        for copy in range(49)
+    ]
+    sightings = [
+        *[sighting(1, "rescued", city=" port ALDER", state_province="")] * 2,
+        sighting(2, "no clue", city=None, state_province=None, latitude=999.0),
+        sighting(3, "nameless too", name=None, state_province=None),
+        sighting(4, "complete by now", state_province=None),
+        sighting(5, "complete by now", days=1),
+    ]
+    rescued = rescued_listings(spark, write_tables(tmp_path, silver_snapshot=snapshot, listing_sightings=sightings))
+    expected = [("rescued", "Port Alder", "North", 0.98)]
+    assert_rows(rescued.select("id", "city", "state_province", "confidence"), expected)
