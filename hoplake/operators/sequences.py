@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import any_of, differs, draw
+from hoplake.functions.logic import any_of, differs
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import ROWS_PER_PIECE, fits_one_piece, null_safe_join
 from hoplake.scratch import stage_measured
@@ -21,6 +21,9 @@ from hoplake.scratch import stage_measured
 # grow beyond the size asked for, to about 1 / MAX_CUTS of the rows.
 MAX_CUTS = 250_000
 
+# A sample may hit this many copies of a row that has only a few.
+_CHANCE_COPIES = 3
+
 _SLICE_COLUMNS = ("_slice", "_is_sliced", "_opens_slice")
 
 
@@ -77,9 +80,8 @@ def exact_quantiles(
 
     Null values are ignored; ``value_count`` is the number of the others.
     """
-    frequencies = count_by(rows.where(F.isnotnull(value)), [*keys, value], "_rows")
-    sliced = _slice(frequencies, keys, [value], rows_per_slice)
-    ranked = _running_total(sliced, keys, [value], F.col("_rows"))
+    sliced = _slice(rows.where(F.isnotnull(value)).select(*keys, value), keys, [value], rows_per_slice)
+    ranked = _running_total(count_by(sliced, sliced.columns, "_rows"), keys, [value], F.col("_rows"))
 
     def quantile(share: Fraction) -> Column:
         is_reached = F.col("_running") * share.denominator >= F.col("_total") * share.numerator
@@ -89,29 +91,40 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*quantiles, F.max("_total").alias("value_count"))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Add ``_slice``, the number of the key's cuts at or before the row; nothing if no key needs cutting."""
-    if fits_one_piece(rows, rows_per_slice):
-        return rows
-    identity, place = [*keys, *order_by], F.struct(*order_by)
-    cuts = (
-        rows.select(*identity)
-        .where(draw(identity, rows_per_slice) == 0)
-        .distinct()
-        .orderBy(F.xxhash64(*identity), *identity)
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """For each key that a sample hits repeatedly, the sorted ``_cuts`` and the most ``_copies`` of one row hit."""
+    identity = [*keys, *order_by]
+    return (
+        count_by(rows.select(*identity).sample(1 / rows_per_slice, seed=0), identity, "_copies")
+        .orderBy(F.desc("_copies"), F.xxhash64(*identity))
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-        .where(F.array_size("_cuts") > 1)
+        .agg(F.sort_array(F.collect_list(F.struct(*order_by))).alias("_cuts"), F.max("_copies").alias("_copies"))
+        .where((F.array_size("_cuts") > 1) | (F.col("_copies") > _CHANCE_COPIES))
     )
-    cuts, measured = stage_measured(cuts, most=F.max(F.array_size("_cuts")))
-    if not measured["most"]:
+
+
+def _slice(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int, thin_copies: bool = False
+) -> DataFrame:
+    """Add ``_slice``, the number of the key's cuts at or before the row; nothing if no key needs cutting.
+
+    No cut can part the copies of one row. With ``thin_copies``, a shuffle is spent on removing
+    them first, but only if the sample shows that some row has very many.
+    """
+    if fits_one_piece(rows, rows_per_slice):
+        return rows
+    cuts = _choose_cuts(rows, keys, order_by, rows_per_slice)
+    cuts, most = stage_measured(cuts, cuts=F.max(F.array_size("_cuts")), copies=F.max("_copies"))
+    if not most["cuts"]:
         return rows
+    if thin_copies and most["copies"] > _CHANCE_COPIES:
+        rows = rows.distinct()
 
-    found = F.col("_slice")
-    searched = null_safe_join(rows, F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
+    found, place = F.col("_slice"), F.struct(*order_by)
+    searched = null_safe_join(rows, F.broadcast(cuts.drop("_copies")), keys, "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays in generated code and never copies the array.
-    for step in (2**power for power in reversed(range(measured["most"].bit_length()))):
+    for step in (2**power for power in reversed(range(most["cuts"].bit_length()))):
         is_passed = F.get("_cuts", found + (step - 1)) <= place
         searched = searched.withColumn("_slice", found + F.when(is_passed, step).otherwise(0))
     flags = {"_is_sliced": F.isnotnull("_cuts"), "_opens_slice": F.get("_cuts", found - 1).eqNullSafe(place)}
@@ -131,7 +144,7 @@ def _look_ahead(
 ) -> DataFrame:
     """Find each row's successor. The row that opens a slice is lent to the slice before as its last."""
     carried = F.struct(*(name for name in rows.columns if name not in keys))
-    rows = _slice(rows, keys, order_by, rows_per_slice).withColumn("_lent", F.lit(0))
+    rows = _slice(rows, keys, order_by, rows_per_slice, thin_copies=True).withColumn("_lent", F.lit(0))
     if _has_slices(rows):
         roles = F.when(F.col("_opens_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
         rows = rows.withColumn("_lent", F.explode(roles)).withColumn("_slice", F.expr("_slice - _lent"))

@@ -160,7 +160,7 @@ class ApiOutages(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the bursts of each run that failed again, since a late failure can join two of them."""
-        self._failures.write(batch, batch_id)
+        self._failures.write(batch.distinct(), batch_id)
         runs = batch.select("run_id").distinct()
         failures = salted_join(self._failures.read(), runs, ["run_id"], ATTEMPT_KEY, "left_semi")
         self.alerts.write(failure_bursts(failures, self.max_gap, self.min_failures), batch_id)

@@ -13,7 +13,7 @@ from hoplake.functions.logic import differs
 from hoplake.operators import sequences
 from hoplake.operators.joins import null_safe_join, salted_join
 from hoplake.operators.sequences import exact_quantiles, number_spells, with_next
-from tests.support import assert_rows, rows_of, session_settings
+from tests.support import assert_rows, executed_plan, rows_of, session_settings
 
 # Makes every shuffle real and keeps its partitions apart, as on a large input.
 AS_IF_LARGE = {
@@ -90,6 +90,14 @@ def test_with_next_spreads_the_hot_keys(spark, frame):
         assert largest_task_share(with_next(frame, ["key"], ["time"], rows_per_slice=20)) < 0.15
 
 
+def test_masses_of_copies_are_combined_before_they_are_shuffled(spark, frame, facts):
+    flooded = frame.union(spark.createDataFrame(facts[:1] * 2_000, frame.schema))
+    ordinary, thinned = (with_next(rows, ["key"], ["time"], rows_per_slice=20) for rows in (frame, flooded))
+    assert "HashAggregate" not in executed_plan(ordinary)
+    assert "HashAggregate" in executed_plan(thinned)
+    assert_rows(thinned, rows_of(ordinary))
+
+
 @pytest.mark.parametrize(("rows_per_slice", "max_cuts"), [(1, 10_000), (20, 10_000), (2, 7), (1_000_000, 7)])
 def test_spells_are_numbered_across_slices(frame, facts, monkeypatch, rows_per_slice, max_cuts):
     monkeypatch.setattr(sequences, "MAX_CUTS", max_cuts)
