@@ -21,7 +21,7 @@ LOSSLESS_JSON = {
 }
 
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_STRING_MARK = "'"
+_STRING_MARK = " "
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,7 +31,10 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _mark_strings(text: Column) -> Column:
     """Start every string with a mark, by which it is still known once its quotes are gone."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
+    by_literal = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
+    # Much faster, and as good where no quote is escaped: after a closing quote, the mark is mere white space.
+    by_quote = F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
+    return F.when(text.contains('\\"'), by_literal).otherwise(by_quote)
 
 
 def _parse_whole(text: Column, value_type: str, seal_format: str) -> Column:
