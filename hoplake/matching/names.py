@@ -15,9 +15,7 @@ from hoplake.scratch import stage
 TILE_SIZE = 256
 
 
-def name_pairs(
-    listings: DataFrame, max_edits: int = 2, min_length: int = 8, tile_size: int = TILE_SIZE
-) -> DataFrame:
+def name_pairs(listings: DataFrame, max_edits: int = 2, min_length: int = 8, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every pair of ids in one city whose names, ignoring case and punctuation, are few ``edits`` apart.
 
     The search runs on each city's different names, and ids are paired only where the pair is part

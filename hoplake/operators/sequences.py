@@ -139,9 +139,7 @@ def _in_slice(rows: DataFrame, keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_slice") if _has_slices(rows) else Window.partitionBy(*keys)
 
 
-def _look_ahead(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int
-) -> DataFrame:
+def _look_ahead(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
     """Find each row's successor. The row that opens a slice is lent to the slice before as its last."""
     carried = F.struct(*(name for name in rows.columns if name not in keys))
     rows = _slice(rows, keys, order_by, rows_per_slice, thin_copies=True).withColumn("_lent", F.lit(0))
@@ -153,9 +151,7 @@ def _look_ahead(
     return rows.withColumn("next", following).where((F.col("_lent") == 0) & is_last_copy).drop("_lent")
 
 
-def _running_total(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], weight: Column
-) -> DataFrame:
+def _running_total(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], weight: Column) -> DataFrame:
     """Add the key's sum of ``weight`` up to each row as ``_running``, and over all rows as ``_total``."""
     in_slice = _in_slice(rows, keys)
     so_far = in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -39,9 +39,7 @@ def rejected_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
     unknown fields are no fault.
     """
     line = F.col("line_text")
-    expected = F.map_from_arrays(
-        F.lit(schema.names), F.lit([_expected_json_type(field.dataType) for field in schema])
-    )
+    expected = F.map_from_arrays(F.lit(schema.names), F.lit([_expected_json_type(field.dataType) for field in schema]))
 
     def is_mistyped(field: Column) -> Column:
         return (field.json_type != "null") & (field.json_type != expected[field.field_name])

@@ -26,7 +26,7 @@ def _faults() -> dict[str, Column]:
         "phone_flag": F.col("has_phone") & F.isnull("cleaned_phone"),
         "website_flag": F.col("has_website") & F.isnull("website_url"),
         "coordinate_range": F.col("has_geolocation") & ~in_range(),
-        "hidden_white_space": F.concat_ws("", *CITY).rlike(r"[\t ]"),
+        "hidden_white_space": F.concat_ws("", *CITY).rlike(r"[\t\xA0]"),
     }
 
 

@@ -9,7 +9,9 @@ TUNING = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot partition
     # from the adaptive split that partitioned writes rely on.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative and streaming jobs repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,7 +2,7 @@
 
 Starting centres are fitted to a sample of fixed size, which saves most passes over the data. Each
 pass is then one aggregation that returns a row per centre. The sample is chosen by hash and the
-sums are exact, so the result does not depend on row order or partitioning, as MLlib's would.
+sums are exact, so unlike with MLlib's k-means, row order and partitioning do not change the result.
 """
 
 import numpy as np
@@ -35,9 +35,7 @@ def territories(points: DataFrame, count: int, tolerance: float = 0.002, seed: i
         x, y, z = centres.T
         degrees = np.degrees(np.column_stack([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))
 
-    latitude, longitude = (
-        F.lit(values.tolist()).cast("array<double>")[F.col("territory")] for values in degrees.T
-    )
+    latitude, longitude = (F.lit(values.tolist()).cast("array<double>")[F.col("territory")] for values in degrees.T)
     return _assign(placed, centres).select(
         "id",
         "territory",
@@ -97,6 +95,7 @@ def _fit_all(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.nda
         sums = np.zeros_like(centres)
         sums[[row.territory for row in summaries]] = np.array([row.sums for row in summaries]) * SLACK_KM
         moved = _onto_sphere(sums, centres)
+        # Shifts below the precision of the sums count as none, so that learning always ends.
         shifts = np.maximum(np.linalg.norm(moved - centres, axis=1) - 2 * SLACK_KM, 0)
         gain = np.linalg.norm(sums, axis=1) / EARTH_RADIUS_KM @ shifts**2
 

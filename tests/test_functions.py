@@ -21,7 +21,7 @@ TEXT_CASES = {
         "  ": "",
     },
     text.ascii_digits: {"+1 (555) 01": "155501", "Z0Q 4D1": "041", "５５５": ""},
-    text.letters_and_digits: {"Zoë's No. 5½, 초솔": "zoësno5초솔", "é": "e"},
+    text.letters_and_digits: {"Zoë's No. 5½, 초솔": "zoësno5초솔", "e\N{COMBINING ACUTE ACCENT}": "e"},
     text.code_shape: {"z0Q 4É１": "A9A 9É１"},
     text.whole_number: {"007": 7, "999999999": 999999999} | dict.fromkeys(["1234567890", "1\n", "-1", " 1", "１", ""]),
     text.url_host: {"HTTPS://www.A.example:80/x": "a.example", "www.www.a?b": "www.a", "soon/x.y": None},

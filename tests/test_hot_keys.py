@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date
 from fractions import Fraction
 from itertools import groupby
 
@@ -13,7 +14,9 @@ from hoplake.functions.logic import differs
 from hoplake.operators import sequences
 from hoplake.operators.joins import null_safe_join, salted_join
 from hoplake.operators.sequences import exact_quantiles, number_spells, with_next
-from tests.support import assert_rows, executed_plan, rows_of, session_settings
+from hoplake.sources.json_lines import append_lines
+from hoplake.sources.parquet_table import write_table
+from tests.support import assert_rows, data_files, executed_plan, rows_of, session_settings
 
 # Makes every shuffle real and keeps its partitions apart, as on a large input.
 AS_IF_LARGE = {
@@ -111,6 +114,17 @@ def test_spells_are_numbered_across_slices(frame, facts, monkeypatch, rows_per_s
     assert_rows(spells.select("key", "time", "spell_no"), expected)
 
 
+def test_a_hot_folder_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    day = F.when(F.col("id") < 8, F.lit(date(2024, 1, 1))).otherwise(F.lit(date(2025, 1, 1)))
+    lines = spark.range(0, 40_000, 1, 8).select(day.alias("folder_date"), F.md5(F.bin("id")).alias("line_text"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        append_lines(lines, f"{tmp_path}/lines")
+        write_table(lines, f"{tmp_path}/table", ["folder_date"])
+    for folder in ("lines", "table"):
+        files = Counter(file.split("=")[1][:4] for file in data_files(tmp_path / folder))
+        assert files["2024"] == 1 and files["2025"] >= 4
+
+
 @pytest.mark.parametrize("rows_per_slice", [10, 1_000_000])
 def test_quantiles_are_exact(frame, facts, rows_per_slice):
     shares = {"median": Fraction(1, 2), "p95": Fraction(95, 100), "greatest": Fraction(1)}

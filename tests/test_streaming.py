@@ -39,6 +39,9 @@ def crash_after_next_batch(job):
 
 def rough_replay(job, rows, arrived_at):
     """Deliver the rows in random order, which parts repeated rows, and crash in the second of three batches."""
+    # Lets the job's tables fold their history within so few batches.
+    tables = {name: table for name, table in vars(job).items() if isinstance(table, BatchTable)}
+    vars(job).update({name: replace(table, fold_after=2) for name, table in tables.items()})
     shuffled, inbox = rows_of(rows), scratch_folder(job.spark, "inbox")
     random.Random(8).shuffle(shuffled)
     first, second, third = (job.spark.createDataFrame(shuffled[start::3], rows.schema) for start in range(3))
