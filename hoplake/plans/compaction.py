@@ -11,7 +11,7 @@ from hoplake.functions.logic import draw
 from hoplake.operators.joins import null_safe_join
 from hoplake.paths import StorePath
 from hoplake.scratch import stage_measured
-from hoplake.sources.json_lines import APPENDED_FILE_MARK, list_files, read_lines
+from hoplake.sources.json_lines import APPENDED_FILE_MARK, closed_to_appends, list_files, read_lines
 from hoplake.sources.redo import RedoableOverwrite
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -23,25 +23,24 @@ def run_compaction(
     """Rewrite each day that has more files than its size calls for, and return those days.
 
     Every line is kept byte for byte. A compaction that was stopped is finished by the next one,
-    together with any lines appended in between. Nothing may be appended to a day *while* it is
-    being rewritten; use ``before`` to leave out the days that are still receiving records.
+    together with any lines appended in between. While it runs, appends to the days before ``before``
+    fail, so choose it to leave out the days that are still receiving records.
     """
     redo = RedoableOverwrite(StorePath(spark, root) / "_compaction", partial(_overwrite_days, root, target_bytes))
-    if redo.is_pending():
-        redo.run(_with_later_appends(redo.pending_rows(), root))
-
-    days = (
-        list_files(spark, root)
-        .where(F.col("folder_date") < before)
-        .groupBy("folder_date")
-        .agg((F.count("*") > F.ceil(F.sum("file_bytes") / target_bytes)).alias("is_fragmented"))
-    )
-    fragmented = _dates(days.where("is_fragmented"))
-    if fragmented:
-        redo.run(_lines_of(spark, root, fragmented))
+    with closed_to_appends(spark, root, date.max if redo.is_pending() else before):
+        if redo.is_pending():
+            redo.run(_with_later_appends(redo.pending_rows(), root))
+        fragmented = _fragmented_days(list_files(spark, root).where(F.col("folder_date") < before), target_bytes)
+        if fragmented:
+            redo.run(_lines_of(spark, root, fragmented))
     return fragmented
 
 
+def _fragmented_days(files: DataFrame, target_bytes: int) -> list[date]:
+    surplus = F.count("*") - F.ceil(F.sum("file_bytes") / target_bytes)
+    return _dates(files.groupBy("folder_date").agg(surplus.alias("surplus")).where(F.col("surplus") > 0))
+
+
 def _dates(days: DataFrame) -> list[date]:
     return sorted(row.folder_date for row in days.select("folder_date").distinct().collect())
 

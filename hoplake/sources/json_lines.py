@@ -1,8 +1,9 @@
 """JSON Lines files under ``year=YYYY/month=MM/day=DD``, the storage of the bronze layer."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from hashlib import sha256
 from posixpath import dirname
@@ -23,6 +24,10 @@ _DAY_FOLDERS = "year=*/month=*/day=*"
 _PARALLEL_MOVES = 16
 
 
+class DayClosedError(RuntimeError):
+    """An append met a day that is being rewritten. It added nothing and can be repeated afterwards."""
+
+
 def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gather: bool = True) -> int:
     """Append each ``line_text`` to the folder of its ``folder_date`` and return how many there were.
 
@@ -35,6 +40,9 @@ def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gat
             it was interrupted, and adds nothing if it was not.
         gather: Shuffle the lines into few files per day, splitting only large days. Without it,
             each input partition writes a file per day that it holds.
+
+    Raises:
+        DayClosedError: If one of the days is being compacted.
     """
     target = StorePath(lines.sparkSession, root)
     landing = target / "_landing"
@@ -72,11 +80,48 @@ def _move_in(private: StorePath, target: StorePath) -> None:
         (private / file).move_to(target / landed)
 
     files = private.glob(f"{_DAY_FOLDERS}/part-*")
+    days = {dirname(file) for file in files}
+    _refuse_closed_days(target, days)
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda day: (target / day).make_folder(), {dirname(file) for file in files}))
+        list(pool.map(lambda day: (target / day).make_folder(), days))
         list(pool.map(move, files))
 
 
+@contextmanager
+def closed_to_appends(spark: SparkSession, root: str, before: date) -> Iterator[None]:
+    """Within a ``with`` block, make appends to the days before ``before`` fail instead of being overwritten.
+
+    There is one holder at a time, so a lock that is still there was left by a killed job, and is lifted.
+    """
+    locks = _existing_root(spark, root) / "_locks"
+    for abandoned in locks.glob("before-*"):
+        (locks / abandoned / "lifted").touch()
+    lock = OwnFolder(locks, f"before-{before.toordinal()}")
+    lock.make_folder()
+    try:
+        yield
+    finally:
+        lock.discard()
+
+
+def _refuse_closed_days(root: StorePath, day_folders: set[str]) -> None:
+    for lock in root.glob("_locks/before-*"):
+        before = date.fromordinal(int(lock.split("-")[1]))
+        if any(day < _day_folder(before) for day in day_folders) and not (root / lock / "lifted").exists():
+            raise DayClosedError(f"the days before {before} in {root} are closed until a compaction has finished")
+
+
+def _day_folder(day: date) -> str:
+    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
+def _existing_root(spark: SparkSession, root: str) -> StorePath:
+    path = StorePath(spark, root)
+    if not path.exists():
+        raise FileNotFoundError(f"no bronze layer at {path}")
+    return path
+
+
 def _with_folder_keys(fields: Sequence[StructField]) -> StructType:
     """Declare the folder keys as text, which keeps their zero padding."""
     return StructType([*fields, *(StructField(key, StringType()) for key in FOLDER_KEYS)])
@@ -120,16 +165,14 @@ def read_records(
     if days is None:
         records = reader.json(root)
     else:
-        records = reader.option("basePath", root).json(_folders_between(StorePath(spark, root), *days))
+        records = reader.option("basePath", root).json(_folders_between(_existing_root(spark, root), *days))
     return records.withColumn("folder_date", date_of_folder())
 
 
 def _folders_between(root: StorePath, first_day: date, last_day: date) -> list[str]:
     if first_day > last_day:
         raise ValueError(f"first day {first_day} is after last day {last_day}")
-    if not root.exists():
-        raise FileNotFoundError(f"no bronze layer at {root}")
-    first, last = (f"year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in (first_day, last_day))
+    first, last = _day_folder(first_day), _day_folder(last_day)
     return [f"{root}/{folder}" for folder in root.glob(_DAY_FOLDERS) if first <= folder <= last]
 
 

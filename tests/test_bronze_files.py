@@ -13,7 +13,14 @@ from hoplake.paths import StorePath
 from hoplake.plans import compaction
 from hoplake.plans.bronze import BronzeReport, run_bronze
 from hoplake.plans.compaction import run_compaction
-from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records
+from hoplake.sources.json_lines import (
+    DayClosedError,
+    append_lines,
+    closed_to_appends,
+    list_files,
+    read_lines,
+    read_records,
+)
 from hoplake.sources.service import RecordedService
 from tests.support import assert_rows, data_files
 from tests.tables import batch, frame, record, request
@@ -142,3 +149,27 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, root, append, mon
             run_compaction(spark, root)
     run_compaction(spark, root)
     assert_rows(stored(spark, root), LINES * 3)
+
+
+def test_an_append_to_a_day_under_compaction_fails_and_can_be_repeated(spark, root, append, monkeypatch):
+    overwrite_days = compaction._overwrite_days
+
+    def append_meanwhile(*arguments):
+        append([(NEXT_DAY, "to an open day")])
+        with pytest.raises(DayClosedError):
+            append([(DAY, "to a closed day")], once_as="late run")
+        overwrite_days(*arguments)
+
+    append(LINES)
+    append(LINES)
+    monkeypatch.setattr(compaction, "_overwrite_days", append_meanwhile)
+    run_compaction(spark, root, before=NEXT_DAY)
+    append([(DAY, "to a closed day")], once_as="late run")
+    assert_rows(stored(spark, root), [*LINES, *LINES, (NEXT_DAY, "to an open day"), (DAY, "to a closed day")])
+
+
+def test_the_next_compaction_lifts_the_lock_of_a_killed_one(spark, root, append):
+    append(LINES)
+    with closed_to_appends(spark, root, NEXT_DAY):
+        run_compaction(spark, root)
+        assert append(LINES) == len(LINES)
