@@ -19,10 +19,17 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These settings are on the shared session while a job starts, so one start must not undo another's.
+# The defaults are on the shared session while a job starts, so one start must not undo another's.
 _ONE_START_AT_A_TIME = Lock()
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return STATE_ON_DISK
+    # Spark never merges the partitions of state, and each of its default 200 writes files in every batch.
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 class StreamJob(ABC):
     """A streaming plan with a batch writer. A new instance on the same ``root`` resumes the old one."""
 
@@ -40,7 +47,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        with _ONE_START_AT_A_TIME, session_defaults(self.spark, {} if is_local(self.spark) else STATE_ON_DISK):
+        with _ONE_START_AT_A_TIME, session_defaults(self.spark, _stream_defaults(self.spark)):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
