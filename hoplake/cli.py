@@ -23,6 +23,8 @@ from hoplake.sources.records import RecordSource
 from hoplake.sources.service import RecordedService, ServiceOptions
 from hoplake.streaming.layers import IncrementalRefresh
 
+log = logging.getLogger(__name__)
+
 QUERY_PACKAGES = ("plans", "quality", "reports", "streaming", "spatial", "matching", "learning")
 
 
@@ -96,6 +98,7 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> RecordSource:
+    log.info("This run can be resumed with --run-id %s", args.run_id)
     if args.recording:
         return RecordedService(spark.read.parquet(args.recording), ServiceOptions(requests=args.requests))
     requests = numbered_requests(spark, 1 if args.requests is None else args.requests, args.run_id)

@@ -68,6 +68,7 @@ def summarise_runs(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
 def run_live_ingest(runs: DataFrame, service: LiveService, target: str) -> DataFrame:
     """Land in bronze what the live service answers to the runs' requests, and summarise the runs.
 
+    Records go to the folder of the day they were fetched; a run's years and stores are only checked.
     The delivery is named after the service's log, so a rerun neither calls nor lands anything twice.
     """
     run_bronze(service, target, once_as=service.log_path)

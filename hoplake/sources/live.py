@@ -151,7 +151,8 @@ class LiveService:
 
     The lanes take turns without talking to each other: lane *i* starts *i* pauses late, and each
     waits ``lanes`` pauses between its requests. Together they never average more than one request
-    per pause, and a slow or retried request holds up only its own lane.
+    per pause, and a slow or retried request holds up only its own lane. A lost task repeats its
+    lane's calls, and so would a speculative one: keep ``spark.speculation`` off.
 
     Attributes:
         requests: One row per request, with a unique ``request_id`` and a ``run_id``.

@@ -148,9 +148,10 @@ class IncrementalRefresh(StreamJob):
     def run(self) -> None:
         """Take up the bronze files that have landed since the last run, then stop."""
         self.catch_up(stream_records(self.spark, self.lake.bronze, self.entity.record_schema))
-        if not StorePath(self.spark, self.lake.silver).exists() and not list_files(self.spark, self.lake.bronze).head():
+        # Without new files there is no batch, which is what otherwise writes the tables.
+        has_silver = StorePath(self.spark, self.lake.silver).exists()
+        if not has_silver and list_files(self.spark, self.lake.bronze).isEmpty():
             self._silver.replace(no_rows(self.spark, self.entity.silver_schema))
-        # Without new files there is no batch, which is what otherwise writes gold.
         if not self.entity.gold_table(self.spark, self.lake.gold).is_complete():
             self._follow_silver()
 
