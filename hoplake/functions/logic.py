@@ -1,7 +1,7 @@
 """Expressions that combine conditions or stand in for chance."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -44,3 +44,16 @@ def draw(columns: Iterable[Column | str], choices: Column | int, seed: int = 0)
     Unlike ``rand()``, it comes out the same when a lost task is computed again.
     """
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(choices)).cast("int")
+
+
+def fraction(columns: Iterable[Column | str], seed: int = 0) -> Column:
+    """Like ``draw``, but a number from 0 up to, and not including, 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The result of ``body`` on a value that is computed once per row.
+
+    Spark would otherwise compute the value again at each mention, and once per element inside a lambda.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -23,7 +23,7 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Keep the row of each key that is greatest in the ``order_by`` columns, with nulls lowest."""
     descending = [F.desc_nulls_last(name) for name in order_by]
     return top_per_key(rows, keys, descending, 1, "_rank").drop("_rank")

@@ -74,11 +74,15 @@ class StorePath:
         self._store.create(self._path).close()
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file that readers see whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self.parent / f".draft-{uuid4().hex}"
         stream = self._store.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
