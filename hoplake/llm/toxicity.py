@@ -1,12 +1,10 @@
 """Toxicity scores from sparse logistic regression over hashed word n-grams and skip-grams.
 
-The weights are learnt by FTRL-proximal (McMahan and others, "Ad Click Prediction: a View from the
-Trenches", 2013). Its rate for each feature lets rare insults learn as fast as common words, and
-its L1 term leaves all but a few weights exactly 0. The model is so small enough to send with every
+FTRL-proximal leaves all but a few weights exactly 0. The model is so small enough to send with every
 task, although its hash space is large enough for harmless words hardly ever to collide with it.
+Scoring shuffles nothing.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hoplake.llm.arrays import offsets_of, owners
 from hoplake.llm.batches import map_texts
+from hoplake.llm.ftrl import FtrlSettings, fit_ftrl, sigmoid
 from hoplake.llm.selection import balanced_sample, class_sizes
 from hoplake.llm.words import hashed_words
 from hoplake.scratch import stage
@@ -27,17 +26,6 @@ _MULTIPLIERS = np.random.default_rng(0).integers(0, 2**64, (len(TEMPLATES), 3),
 _SIEVE_BITS = 18
 
 
-@dataclass(frozen=True)
-class FtrlSettings:
-    """The rates ``alpha / (beta + sqrt(sum of squared gradients))``, the penalties, and the passes to make."""
-
-    alpha: float = 1.0
-    beta: float = 1.0
-    l1: float = 4.0
-    l2: float = 0.1
-    passes: int = 6
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted 32-bit features whose weight is not 0, those weights, and the log odds of a text without any."""
@@ -60,7 +48,7 @@ class ToxicityModel:
         sieve[self.features >> (32 - _SIEVE_BITS)] = True
         rows, features = _distinct_features(texts, sieve)
         found, entries = _look_up(features, self.features)
-        return _sigmoid(self.intercept + np.bincount(rows[found], self.weights[entries], len(texts)))
+        return sigmoid(self.intercept + np.bincount(rows[found], self.weights[entries], len(texts)))
 
 
 def train_toxicity_model(
@@ -74,71 +62,44 @@ def train_toxicity_model(
 
     FTRL is sequential, so it runs in one process, on a sample of at most ``max_rows`` whole texts with
     at most ``max_features`` features between them. The sample takes both labels evenly, and the
-    intercept makes up for that. Of an id's conflicting labels 1 wins, and a repeated row is learnt
-    from once. Null ids and other columns are ignored. Without examples, every score is below 0.5.
+    intercept makes up for that. Repeated rows and copies of a text are one example, which is toxic if
+    any of its labels says so. Null ids and other columns are ignored. Without examples, every score is 1/3.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = stage(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label")))
     sizes = class_sizes(verdicts)
-    chosen = F.broadcast(balanced_sample(verdicts, sizes, ["doc_id"], max_rows))
+    drawn = balanced_sample(verdicts, sizes, ["doc_id"], max_rows)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = chosen.groupBy("text").agg(F.min("turn").alias("turn"), F.max("label").alias("label"))
     features = map_texts("text", feature_lists, "array<int>").alias("features")
-    examples = stage(docs.select("doc_id", "text").join(chosen, "doc_id").distinct().select("turn", "label", features))
-    examples = examples.withColumn("tie", F.xxhash64("features", "turn"))
+    sample = _first_examples(stage(texts.select("turn", "label", features)), max_rows, max_features)
+
+    shuffled = np.argsort(sample["tie"].to_numpy())
+    examples = [sample["features"][row].values.to_numpy().view(np.uint32) for row in shuffled]
+    toxic = sample["label"].to_numpy()[shuffled]
+    shared = _repeated(np.concatenate([np.empty(0, np.uint32), *examples]))
+    numbered = [_look_up(example, shared)[1].astype(np.int32) for example in examples]
+    weights, intercept = fit_ftrl(numbered, toxic, len(shared), settings)
+
+    share_drawn = {label: (np.sum(toxic == label) + 1) / (sizes.get(label, 0) + 1) for label in (False, True)}
+    oversampling = np.log(share_drawn[True] / share_drawn[False]) if len(toxic) else 0.0
+    return ToxicityModel(shared[weights != 0], weights[weights != 0], intercept - oversampling)
 
+
+def _first_examples(examples: DataFrame, max_rows: int, max_features: int) -> pa.Table:
+    """The examples whose turns come first, as many as both bounds allow."""
+    examples = examples.withColumn("tie", F.xxhash64("features", "turn"))
     in_turn = examples.select("turn", "tie", F.size("features")).orderBy("turn", "tie").limit(max_rows).collect()
     fitting = in_turn[: np.searchsorted(np.cumsum([size for *_, size in in_turn]), max_features, "right")]
     last_turn, last_tie, _ = fitting[-1] if fitting else (-1, 0, 0)
-    is_in_time = (F.col("turn") < last_turn) | (F.col("turn") == last_turn) & (F.col("tie") <= last_tie)
-    sample = examples.where(is_in_time).toArrow()
-    rows = [row.values.to_numpy().view(np.uint32) for row in sample["features"]]
-    order = np.argsort(sample["tie"].to_numpy())
-    toxic = sample["label"].to_numpy()[order]
+    turn = F.col("turn")
+    return examples.where((turn < last_turn) | (turn == last_turn) & (F.col("tie") <= last_tie)).toArrow()
 
-    share_drawn = {label: (np.sum(toxic == label) + 1) / (sizes.get(label, 0) + 1) for label in (False, True)}
-    return fit_ftrl([rows[row] for row in order], toxic, settings, np.log(share_drawn[True] / share_drawn[False]))
 
-
-def fit_ftrl(
-    examples: Sequence[np.ndarray], labels: np.ndarray, settings: FtrlSettings, oversampling: float = 0.0
-) -> ToxicityModel:
-    """Fit to each example's distinct features. ``oversampling`` is what sampling added to the log odds of label 1."""
-    # A feature of a single example says nothing about any other, and most features are such.
-    everything = np.concatenate([np.empty(0, np.uint32), *examples])
-    everything.sort()
-    shared = np.unique(everything[1:][everything[1:] == everything[:-1]])
-    examples = [_look_up(features, shared)[1].astype(np.int32) for features in examples]
-
-    prior = np.log((np.sum(labels) + 1) / (np.sum(~labels) + 2))
-    weights = _Coordinates(len(shared), settings, settings.l1)
-    intercept, only = _Coordinates(1, settings, 0.0), np.zeros(1, int)
-    for _ in range(settings.passes):
-        for active, label in zip(examples, labels):
-            current, offset = weights.current(active), intercept.current(only)
-            gradient = _sigmoid(prior + offset[0] + current.sum()) - label
-            weights.learn(active, current, gradient)
-            intercept.learn(only, offset, gradient)
-
-    final = weights.current(np.arange(len(shared)))
-    kept = final != 0
-    return ToxicityModel(shared[kept], final[kept], float(prior + intercept.current(only)[0] - oversampling))
-
-
-class _Coordinates:
-    """The two sums that FTRL-proximal keeps for each weight, from which the weight follows in closed form."""
-
-    def __init__(self, size: int, settings: FtrlSettings, l1: float) -> None:
-        self.settings, self.l1 = settings, l1
-        self.pull, self.gradient_norm = np.zeros(size), np.zeros(size)
-
-    def current(self, active: np.ndarray) -> np.ndarray:
-        pull = self.pull[active]
-        stiffness = (self.settings.beta + self.gradient_norm[active]) / self.settings.alpha + self.settings.l2
-        return (pull.clip(-self.l1, self.l1) - pull) / stiffness
-
-    def learn(self, active: np.ndarray, weights: np.ndarray, gradient: float) -> None:
-        before = self.gradient_norm[active]
-        self.gradient_norm[active] = after = np.sqrt(before * before + gradient * gradient)
-        self.pull[active] += gradient - (after - before) / self.settings.alpha * weights
+def _repeated(features: np.ndarray) -> np.ndarray:
+    """The features of several examples. One of a single example says nothing about any other, and most are such."""
+    features.sort()
+    return np.unique(features[1:][features[1:] == features[:-1]])
 
 
 def feature_lists(texts: pa.Array) -> pa.ListArray:
@@ -170,7 +131,3 @@ def _look_up(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.nd
     found = entries < len(known)
     found[found] = known[entries[found]] == features[found]
     return found, entries[found]
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -log_odds))
