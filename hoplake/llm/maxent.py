@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hoplake.llm.arrays import mix, owners
+from hoplake.llm.arrays import mix
 from hoplake.llm.batches import utf8
 
 # The number of classes, and of slots in each.
@@ -61,7 +61,6 @@ def cells_of(words: pa.Array, commonest: pa.Array) -> np.ndarray:
 class Events:
     """The choices that the model makes for some texts: first the class of every token, then its slot."""
 
-    texts: np.ndarray
     rows: np.ndarray
     softmaxes: np.ndarray
     outcomes: np.ndarray
@@ -91,7 +90,6 @@ class MaxentModel:
         """The events for each text's words followed by an end."""
         offsets = words.offsets.to_numpy()
         cells = np.insert(cells_of(words.values, self.commonest), offsets[1:], END).astype(np.int64)
-        texts = owners(offsets + np.arange(len(offsets)))
 
         # Going back stops at the end of the text before, so no history reaches into it.
         earlier = [cells]
@@ -105,16 +103,21 @@ class MaxentModel:
         classes, slots = np.divmod(cells, WIDTH)
         softmaxes = np.concatenate((np.zeros_like(classes), 1 + classes))
         rows = (np.tile(mix(contexts.view(np.uint64)).view(np.int64), 2) + softmaxes) & (len(self.weights) - 1)
-        return Events(np.tile(texts, 2), rows, softmaxes, np.concatenate((classes, slots)))
+        return Events(rows, softmaxes, np.concatenate((classes, slots)))
 
-    def gains(self, words: pa.LargeListArray) -> np.ndarray:
-        """For each text, by how many nats its log probability exceeds that under the unigram model."""
+    def token_gains(self, words: pa.LargeListArray) -> np.ndarray:
+        """For each word and end, by how many nats its log probability exceeds that under the unigram model."""
         events = self.events(words)
         chances = np.empty(len(events.outcomes), np.float32)
         for batch in events.batches():
             odds, totals = self._odds(events, batch)
             chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / totals
-        return np.bincount(events.texts, np.log(chances) - self.priors[events.softmaxes, events.outcomes], len(words))
+        return (np.log(chances) - self.priors[events.softmaxes, events.outcomes]).reshape(2, -1).sum(axis=0)
+
+    def gains(self, words: pa.LargeListArray) -> np.ndarray:
+        """The sum of ``token_gains`` over each text."""
+        firsts = words.offsets.to_numpy()[:-1] + np.arange(len(words))
+        return np.add.reduceat(self.token_gains(words), firsts, dtype=np.float64)
 
     def learn(self, words: pa.LargeListArray, visits: np.ndarray, rate: float) -> None:
         """Take gradient steps over the texts, changing the weights and the count of ``visits`` to each row.

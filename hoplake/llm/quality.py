@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import let
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 17
 
 # Log ratios are whole numbers of these parts of a nat, so that sums are exact and verdicts repeatable.
 _PARTS_PER_NAT = 1000
@@ -90,7 +90,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_count: float = 2.0
+    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_count: float = 8.0
 ) -> QualityModel:
     """Count the n-grams of all texts of both corpora; null texts have none, and repeated ones count each time.
 
