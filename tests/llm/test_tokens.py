@@ -108,11 +108,17 @@ def test_pieces_tile_the_documents_and_the_sequences_in_order(spark, corpus_dir)
     assert order == sorted(order)
 
 
-def test_cuts_prefer_document_ends_and_then_sentence_ends(spark):
-    sentence = " the cat sat on the mat all day long."
-    rows = [(1, sentence * 2), (2, sentence * 2), (3, sentence * 5)]
-    pieces = pack_documents(frame(spark, rows), Vocabulary.read(PACKING_VOCABULARY), PackingRules(32, end_id=1))
-    expected = [(1, 0, 21, 0), (2, 0, 21, 1), (3, 0, 20, 2), (3, 20, 31, 3)]
+@pytest.mark.parametrize(
+    ("sentence_penalty", "expected"),
+    [
+        (31, [(1, 0, 21, 0), (2, 0, 10, 0), (2, 10, 11, 1), (3, 0, 20, 1), (3, 20, 31, 2)]),
+        (33, [(1, 0, 21, 0), (2, 0, 21, 1), (3, 0, 20, 2), (3, 20, 31, 3)]),
+    ],
+)
+def test_a_document_is_cut_at_a_sentence_end_only_if_that_saves_more_padding(spark, sentence_penalty, expected):
+    ten_tokens = " the cat sat on the mat all day long."
+    docs = frame(spark, [(1, ten_tokens * 2), (2, ten_tokens * 2), (3, ten_tokens * 5)])
+    pieces = pack_documents(docs, Vocabulary.read(PACKING_VOCABULARY), PackingRules(32, 1, sentence_penalty))
     assert_rows(pieces.select("doc_id", "start", "length", "sequence_id"), expected)
 
 
