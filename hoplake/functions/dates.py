@@ -20,20 +20,24 @@ def folder_keys(day: Column | str) -> dict[str, Column]:
     }
 
 
+def day_folder(day: date) -> str:
+    """The path of a date's folder below the root of its layer."""
+    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
 def date_of_folder() -> Column:
     """The date that a row's ``year``, ``month`` and ``day`` columns spell."""
     return F.make_date(*(F.col(key).cast("int") for key in FOLDER_KEYS))
 
 
 def spread_date(
-    identity: Iterable[Column | str], start_year: int = 2023, end_year: int = 2025, seed: int = 0
+    identity: Iterable[Column | str], start_year: Column | int = 2023, end_year: Column | int = 2025, seed: int = 0
 ) -> Column:
     """A repeatable date for a record that has none. Every day of the years given is equally likely."""
-    if start_year > end_year:
+    if isinstance(start_year, int) and isinstance(end_year, int) and start_year > end_year:
         raise ValueError(f"start year {start_year} is after end year {end_year}")
-    first_day = date(start_year, 1, 1)
-    day_count = (date(end_year, 12, 31) - first_day).days + 1
-    return F.date_add(F.lit(first_day), draw(identity, day_count, seed))
+    first_day, last_day = (F.make_date(*map(F.lit, parts)) for parts in ((start_year, 1, 1), (end_year, 12, 31)))
+    return F.date_add(first_day, draw(identity, F.datediff(last_day, first_day) + 1, seed))
 
 
 def week_start(moment: Column | str) -> Column:
@@ -49,3 +53,9 @@ def hour_start(moment: Column | str) -> Column:
 def milliseconds_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in whole milliseconds, floored."""
     return F.floor((end - start).cast("decimal(20, 6)") * 1000).cast("bigint")
+
+
+def microseconds_since_1970(moment: str) -> Column:
+    """A ``timestamp_ntz`` as a number, on which, unlike on the timestamp, Spark lets Parquet filter."""
+    elapsed = F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("bigint")

@@ -3,6 +3,7 @@
 ``from_json`` alone is too forgiving for that. It ignores whatever follows the first value, and
 when it reads values as text it returns the string ``"1"`` and the number ``1`` alike.
 ``parse_json`` tells them apart but refuses objects that repeat a name, which are well-formed.
+Both pass numbers through a double, so ``1.50`` comes back as ``1.5`` and ``1e999`` as infinity.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoplake.functions.logic import let
+
 # Parser options that switch off Spark's extensions to the JSON grammar.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,10 +26,13 @@ LOSSLESS_JSON = {
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = " "
 
+# Everything up to the next number that is a value outside any string, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+type Restore = Callable[[Column], Column]
 
 
 def _mark_strings(text: Column) -> Column:
@@ -37,6 +43,25 @@ def _mark_strings(text: Column) -> Column:
     return F.when(text.contains('\\"'), by_literal).otherwise(by_quote)
 
 
+def with_numbers_as_written(text: Column, body: Callable[[Column, Restore], Column]) -> Column:
+    """The result of ``body`` on JSON text whose numbers are hidden in strings, where no parser alters them.
+
+    The body also gets a function that brings the numbers back into any text that it takes from there.
+    They are marked by the text's own hash, which none of its strings holds.
+    """
+
+    def hide(mark: Column) -> Column:
+        opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+
+        def restore(part: Column) -> Column:
+            return F.replace(F.replace(F.replace(part, opening), closing), mark)
+
+        hidden = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+        return let(hidden, lambda bound: body(bound, restore))
+
+    return let(F.concat(F.lit("#"), F.hex(F.xxhash64(text))), hide)
+
+
 def _parse_whole(text: Column, value_type: str, seal_format: str) -> Column:
     """A one-element array with the parsed value, or null unless all of ``text`` is that one value.
 
@@ -51,7 +76,7 @@ def _parse_whole(text: Column, value_type: str, seal_format: str) -> Column:
         is_intact = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(digest)
         return F.when(is_intact, F.slice(pair, 1, 1))
 
-    return _using(F.from_json(sealed, f"array<{value_type}>", STANDARD_JSON), unseal)
+    return let(F.from_json(sealed, f"array<{value_type}>", STANDARD_JSON), unseal)
 
 
 def _array_values(text: Column) -> Column:
@@ -69,24 +94,30 @@ def array_length(text: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """Each element of a JSON array as JSON text on one line; null unless the array is well-formed."""
+    """Each element of a JSON array as JSON text on one line; null unless the array is well-formed.
+
+    Numbers stay exactly as they were written.
+    """
 
     def as_json(value: Column, marked: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
         return F.when(marked.startswith(_STRING_MARK), quoted).otherwise(F.coalesce(value, F.lit("null")))
 
-    def restore(values: Column) -> Column:
-        # Nearly all arrays hold only objects. A second parse is spent only where an element could be
-        # a string: it does not open with a brace, or some string in the text might.
-        may_hold_string = (
-            F.exists(values, lambda value: ~value.startswith("{"))
-            | text.contains('"{')
-            | text.contains('"\\u007')
-        )
-        marked = F.when(may_hold_string, F.from_json(_mark_strings(text), "array<string>"))
-        return F.zip_with(values, marked.otherwise(values), as_json)
+    def elements(array: Column, restore: Restore) -> Column:
+        def from_values(values: Column) -> Column:
+            # Nearly all arrays hold only objects. A second parse is spent only where an element could be
+            # a string: it does not open with a brace, or some string in the text might.
+            may_hold_string = (
+                F.exists(values, lambda value: ~value.startswith("{"))
+                | text.contains('"{')
+                | text.contains('"\\u007')
+            )
+            marked = F.when(may_hold_string, F.from_json(_mark_strings(array), "array<string>")).otherwise(values)
+            return F.zip_with(values, marked, lambda value, twin: restore(as_json(value, twin)))
+
+        return let(_array_values(array), from_values)
 
-    return _using(_array_values(text), restore)
+    return with_numbers_as_written(text, elements)
 
 
 def _json_type(marked: Column) -> Column:
@@ -120,8 +151,8 @@ def field_types(text: Column) -> Column:
         name = F.substr(entry.key, F.lit(len(_STRING_MARK) + 1))
         return F.struct(name.alias("field_name"), _json_type(entry.value).alias("json_type"))
 
-    members = _using(_mark_strings(text), members_of)
-    return F.transform(_using(members, last_of_each_name), describe)
+    members = let(_mark_strings(text), members_of)
+    return F.transform(let(members, last_of_each_name), describe)
 
 
 def text_fields(text: Column | str, *names: str) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The file that Spark leaves in a folder once a write to it has been committed.
@@ -59,6 +62,10 @@ class StorePath:
         matches = self._store.globStatus((self / pattern)._path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def file_count(self) -> int:
+        """How many files lie below this folder."""
+        return self._store.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""
         if not self._store.mkdirs(self._path):
@@ -89,7 +96,12 @@ class StorePath:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._store.open(self._path)
+        try:
+            stream = self._store.open(self._path)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise
+            raise FileNotFoundError(str(self)) from error
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -111,3 +123,14 @@ class OwnFolder(StorePath):
         """Create the folder now and delete it when the application ends."""
         self.make_folder()
         self._store.deleteOnExit(self._path)
+
+
+@contextmanager
+def marker(parent: StorePath, label: str) -> Iterator[OwnFolder]:
+    """A new folder that exists for the length of a ``with`` block, for other jobs to see."""
+    folder = OwnFolder(parent, label)
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder.discard()

@@ -1,21 +1,28 @@
 """Merging the small files that repeated appends leave in bronze."""
 
+import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.dates import FOLDER_KEYS
+from hoplake.functions.dates import FOLDER_KEYS, day_folder
 from hoplake.functions.logic import draw
 from hoplake.operators.joins import null_safe_join
 from hoplake.paths import StorePath
-from hoplake.scratch import stage_measured
-from hoplake.sources.json_lines import APPENDED_FILE_MARK, closed_to_appends, list_files, read_lines
+from hoplake.scratch import stage, stage_measured
+from hoplake.sources.day_locks import DayClosedError, closed_to_appends
+from hoplake.sources.json_lines import APPENDED_FILE_MARK, existing_root, list_files, read_lines, with_leading_marks
 from hoplake.sources.redo import RedoableOverwrite
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# A table of which files each compaction of a day has replaced.
+_HISTORY = "_compaction/replaced"
+
 
 def run_compaction(
     spark: SparkSession, root: str, before: date = date.max, target_bytes: int = TARGET_FILE_BYTES
@@ -23,19 +30,55 @@ def run_compaction(
     """Rewrite each day that has more files than its size calls for, and return those days.
 
     Every line is kept byte for byte. A compaction that was stopped is finished by the next one,
-    together with any lines appended in between. While it runs, appends to the days before ``before``
-    fail, so choose it to leave out the days that are still receiving records.
+    together with any lines appended in between. Days into which an append is just moving its files
+    are left for the next run. While it runs, new appends to the days before ``before`` fail, so
+    choose it to leave out the days that are still receiving records.
     """
-    redo = RedoableOverwrite(StorePath(spark, root) / "_compaction", partial(_overwrite_days, root, target_bytes))
-    with closed_to_appends(spark, root, date.max if redo.is_pending() else before):
+    layer = existing_root(spark, root)
+    redo = RedoableOverwrite(layer / "_compaction", partial(_overwrite_days, root, target_bytes))
+    with closed_to_appends(layer, date.max if redo.is_pending() else before) as busy:
+        if busy:
+            log.warning("Leaving out %s, which appends have claimed in %s/_locks", sorted(busy), root)
         if redo.is_pending():
+            if any(day_folder(day) in busy for day in _dates(redo.pending_rows())):
+                raise DayClosedError(f"the stopped compaction of {root} can be finished once the appends have ended")
             redo.run(_with_later_appends(redo.pending_rows(), root))
-        fragmented = _fragmented_days(list_files(spark, root).where(F.col("folder_date") < before), target_bytes)
+        files = stage(list_files(spark, root).where(F.col("folder_date") < before))
+        fragmented = [day for day in _fragmented_days(files, target_bytes) if day_folder(day) not in busy]
         if fragmented:
             redo.run(_lines_of(spark, root, fragmented))
+            _note_replacement(files.where(F.col("folder_date").isin(fragmented)), root)
     return fragmented
 
 
+def holds_nothing_new(root: str, taken_up: DataFrame) -> Column | None:
+    """A condition on ``_metadata`` for compacted files that only replace files whose ``path`` a reader has taken up."""
+    history = StorePath(taken_up.sparkSession, root) / _HISTORY
+    if not history.exists():
+        return None
+    replaced = taken_up.sparkSession.read.schema("rewrite string, file string").parquet(str(history))
+    unmet = replaced.join(taken_up.select(_rewrite_of("path").alias("rewrite")), "rewrite", "left_anti")
+    with_new_lines = unmet.join(taken_up.select(_file_in_layer("path").alias("file")), "file", "left_anti")
+    # At most one row for each day and compaction since the reader's last run.
+    needless = unmet.select("rewrite").subtract(with_new_lines.select("rewrite")).collect()
+    return _rewrite_of("_metadata.file_path").isin([row.rewrite for row in needless])
+
+
+def _file_in_layer(path: str) -> Column:
+    return F.substring_index(path, "/", -len(FOLDER_KEYS) - 1)
+
+
+def _rewrite_of(path: str) -> Column:
+    """What the files that one compaction wrote for one day have in common: their folder and the job's UUID."""
+    return F.regexp_replace(_file_in_layer(path), "part-[0-9]+-(.{36}).*", "$1")
+
+
+def _note_replacement(old_files: DataFrame, root: str) -> None:
+    rewrites = list_files(old_files.sparkSession, root).select("folder_date", _rewrite_of("path").alias("rewrite"))
+    replaced = old_files.join(rewrites.distinct(), "folder_date")
+    replaced.select("rewrite", _file_in_layer("path").alias("file")).write.mode("append").parquet(f"{root}/{_HISTORY}")
+
+
 def _fragmented_days(files: DataFrame, target_bytes: int) -> list[date]:
     surplus = F.count("*") - F.ceil(F.sum("file_bytes") / target_bytes)
     return _dates(files.groupBy("folder_date").agg(surplus.alias("surplus")).where(F.col("surplus") > 0))
@@ -47,12 +90,8 @@ def _dates(days: DataFrame) -> list[date]:
 
 def _lines_of(spark: SparkSession, root: str, days: list[date]) -> DataFrame:
     """The days' lines, each with its size and the place it was read from."""
-    return (
-        read_lines(spark, root)
-        .where(F.col("folder_date").isin(days))
-        .select("*", "_metadata.file_name", "_metadata.file_block_start")
-        .withColumn("line_bytes", F.octet_length("line_text") + 1)
-    )
+    lines = with_leading_marks(read_lines(spark, root).where(F.col("folder_date").isin(days)))
+    return lines.withColumn("line_bytes", F.octet_length("line_text") + 1)
 
 
 def _with_later_appends(saved: DataFrame, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ from hoplake.plans.silver import listings_in_state, run_backfill, run_silver, ru
 from hoplake.scratch import stage
 from hoplake.sources import catalog
 from hoplake.sources.inputs import load
-from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records
+from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records, with_leading_marks
 from hoplake.sources.parquet_table import ParquetTable
 from hoplake.sources.records import TableSource
 from hoplake.sources.service import RecordedService
@@ -75,7 +75,7 @@ def rest_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each request ended under the retry policy, with its attempts, records and planned waits."""
-    return _service(spark, data_dir).outcomes().drop("run_id", "attempt_no")
+    return _service(spark, data_dir).outcomes().drop("run_id", "attempt_no", "copies")
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     append_lines(scattered, lake.bronze, gather=False)
     run_compaction(spark, lake.bronze)
 
-    copies = count_by(read_lines(spark, lake.bronze), ["folder_date", "line_text"], "copies")
+    copies = count_by(with_leading_marks(read_lines(spark, lake.bronze)), ["folder_date", "line_text"], "copies")
     content = copies.groupBy("folder_date").agg(
         F.sum("copies").alias("line_count"),
         F.count("*").alias("distinct_lines"),

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StructType
 
-from hoplake.functions.json_text import STANDARD_JSON, field_types, is_json
+from hoplake.functions.json_text import field_types, is_json
 from hoplake.functions.text import is_blank_line, null_if_empty
 from hoplake.listings import LISTINGS, RECORD_SCHEMA, identified, is_complete
 from hoplake.operators.counting import fill_calendar
 from hoplake.operators.dedup import keep_greatest
+from hoplake.operators.parsing import parse_lines
+from hoplake.scratch import stage
 from hoplake.sources.parquet_table import ParquetTable, write_table
 
 log = logging.getLogger(__name__)
@@ -57,11 +59,6 @@ def rejected_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> Data
     return rejected.select(*lines.columns, reason.alias("reason"), "bad_fields")
 
 
-def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
-    """Add the declared fields to each line; all null for a line that is no JSON object."""
-    return lines.select("*", F.inline(F.array(F.from_json("line_text", schema, STANDARD_JSON))))
-
-
 @dataclass(frozen=True)
 class QuarantineReport:
     """The two tables that a strict pass over bronze wrote, and their sizes."""
@@ -97,15 +94,19 @@ def schema_drift(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFr
 
 
 def reconcile_with_silver(lines: DataFrame) -> DataFrame:
-    """Per day, how many lines reach silver and at which step each of the others is lost."""
-    is_blank = is_blank_line("line_text")
-    ids_only = parse_lines(lines, StructType([RECORD_SCHEMA["id"]]))
-    landed = ids_only.groupBy("folder_date").agg(
+    """Per day, how many lines reach silver and at which step each of the others is lost.
+
+    Lines are parsed once, by silver's own rule. A line with an id is either the one that is kept for
+    that id or superseded, so the superseded ones need not be brought together to be counted.
+    """
+    parsed = parse_lines(lines, RECORD_SCHEMA)
+    records = stage(parsed.select("folder_date", is_blank_line("line_text").alias("is_blank"), *RECORD_SCHEMA.names))
+    landed = records.groupBy("folder_date").agg(
         F.count("*").alias("line_count"),
-        F.count_if(is_blank).alias("blank"),
-        F.count_if(~is_blank & null_if_empty("id").isNull()).alias("no_id"),
+        F.count_if("is_blank").alias("blank"),
+        F.count_if(~F.col("is_blank") & null_if_empty("id").isNull()).alias("no_id"),
     )
-    survivors = keep_greatest(identified(parse_lines(lines)), LISTINGS.key, LISTINGS.precedence)
+    survivors = keep_greatest(identified(records), LISTINGS.key, LISTINGS.precedence)
     kept = survivors.groupBy("folder_date").agg(
         F.count_if(~is_complete()).alias("incomplete"),
         F.count_if(is_complete()).alias("in_silver"),

@@ -1,31 +1,29 @@
 """JSON Lines files under ``year=YYYY/month=MM/day=DD``, the storage of the bronze layer."""
 
 import json
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date
 from hashlib import sha256
-from posixpath import dirname
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from hoplake.functions.dates import FOLDER_KEYS, date_of_folder, folder_keys
-from hoplake.functions.json_text import STANDARD_JSON
+from hoplake.functions.dates import FOLDER_KEYS, date_of_folder, day_folder, folder_keys
+from hoplake.functions.text import is_blank_line
+from hoplake.operators.parsing import BYTE_ORDER_MARK, parse_lines
 from hoplake.paths import OwnFolder, StorePath
+from hoplake.scratch import stage_counted
 from hoplake.session import PARALLEL_WRITES, session_defaults
+from hoplake.sources.day_locks import appending_to
+from hoplake.sources.file_moves import move_files
 
 # Starts the name of every appended file, which tells it from a compacted one.
 APPENDED_FILE_MARK = "landed-"
 
 _DAY_FOLDERS = "year=*/month=*/day=*"
-_PARALLEL_MOVES = 16
 
-
-class DayClosedError(RuntimeError):
-    """An append met a day that is being rewritten. It added nothing and can be repeated afterwards."""
+# The folder keys are declared as text, which keeps their zero padding.
+_LINES = ", ".join(f"{name} string" for name in ("line_text", *FOLDER_KEYS))
 
 
 def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gather: bool = True) -> int:
@@ -75,71 +73,63 @@ def _write_days(lines: DataFrame, folder: str, gather: bool) -> int:
 
 
 def _move_in(private: StorePath, target: StorePath) -> None:
-    def move(file: str) -> None:
-        landed = file.replace("/part-", f"/{APPENDED_FILE_MARK}").replace(".txt", ".jsonl")
-        (private / file).move_to(target / landed)
-
-    files = private.glob(f"{_DAY_FOLDERS}/part-*")
-    days = {dirname(file) for file in files}
-    _refuse_closed_days(target, days)
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda day: (target / day).make_folder(), days))
-        list(pool.map(move, files))
-
-
-@contextmanager
-def closed_to_appends(spark: SparkSession, root: str, before: date) -> Iterator[None]:
-    """Within a ``with`` block, make appends to the days before ``before`` fail instead of being overwritten.
-
-    There is one holder at a time, so a lock that is still there was left by a killed job, and is lifted.
-    """
-    locks = _existing_root(spark, root) / "_locks"
-    for abandoned in locks.glob("before-*"):
-        (locks / abandoned / "lifted").touch()
-    lock = OwnFolder(locks, f"before-{before.toordinal()}")
-    lock.make_folder()
-    try:
-        yield
-    finally:
-        lock.discard()
+    days = private.glob(_DAY_FOLDERS)
+    with appending_to(target, days):
+        move_files(private, days, target, _landed_name)
 
 
-def _refuse_closed_days(root: StorePath, day_folders: set[str]) -> None:
-    for lock in root.glob("_locks/before-*"):
-        before = date.fromordinal(int(lock.split("-")[1]))
-        if any(day < _day_folder(before) for day in day_folders) and not (root / lock / "lifted").exists():
-            raise DayClosedError(f"the days before {before} in {root} are closed until a compaction has finished")
+def _landed_name(written_name: str) -> str:
+    return written_name.replace("part-", APPENDED_FILE_MARK).replace(".txt", ".jsonl")
 
 
-def _day_folder(day: date) -> str:
-    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
-
-
-def _existing_root(spark: SparkSession, root: str) -> StorePath:
+def existing_root(spark: SparkSession, root: str) -> StorePath:
+    """The root of a bronze layer, which must be there."""
     path = StorePath(spark, root)
     if not path.exists():
         raise FileNotFoundError(f"no bronze layer at {path}")
     return path
 
 
-def _with_folder_keys(fields: Sequence[StructField]) -> StructType:
-    """Declare the folder keys as text, which keeps their zero padding."""
-    return StructType([*fields, *(StructField(key, StringType()) for key in FOLDER_KEYS)])
-
+def read_lines(spark: SparkSession, root: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """Every stored line as ``line_text``, blank and broken ones too, with its folder's keys and date.
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored line as ``line_text``, blank and broken ones too, with its folder's keys and date."""
-    schema = _with_folder_keys([StructField("line_text", StringType())])
-    lines = spark.read.schema(schema).text(root, lineSep="\n").withColumn("folder_date", date_of_folder())
+    With ``days``, a first and a last one, files of other days are not even listed.
+    """
+    reader = spark.read.schema(_LINES).option("lineSep", "\n")
+    if days is None:
+        lines, folders = reader.text(root), StorePath(spark, root).glob("year=*")
+    else:
+        folders = _folders_between(existing_root(spark, root), *days)
+        lines = reader.option("basePath", root).text(folders)
     # Without any folder, Spark would take the folder keys for columns of the text and refuse to scan.
-    return lines if StorePath(spark, root).glob("year=*") else lines.where(F.lit(False))
+    return (lines if folders else lines.where(F.lit(False))).withColumn("folder_date", date_of_folder())
+
+
+def with_leading_marks(lines: DataFrame) -> DataFrame:
+    """Give back the byte order mark that Spark drops at the start of a file, for readers that need every byte.
+
+    ``lines`` are whole files from ``read_lines``. An extra pass finds those that are longer than their
+    lines explain. The result also tells each line's ``file_name`` and ``file_block_start``.
+    """
+    placed = lines.select("*", *(f"_metadata.file_{fact}" for fact in ("name", "block_start", "path", "size")))
+    unexplained = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
+    sizes = placed.groupBy("file_path").agg(unexplained.alias("bytes"), F.min("file_block_start").alias("start"))
+    marked, marked_count = stage_counted(sizes.where("bytes > 0").select("file_path", "start"))
+    if marked_count:
+        block = ["file_path", "file_block_start"]
+        marked = marked.toDF(*block)
+        starts = placed.withColumn("_place", F.monotonically_increasing_id()).join(marked, block, "left_semi")
+        mark = F.when(F.row_number().over(Window.partitionBy(*block).orderBy("_place")) == 1, BYTE_ORDER_MARK)
+        restored = starts.withColumn("line_text", F.concat_ws("", mark, "line_text")).drop("_place")
+        placed = placed.join(marked, block, "left_anti").unionByName(restored)
+    return placed.select(*lines.columns, "file_name", "file_block_start")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per data file, with its ``folder_date`` and ``file_bytes``. No file is opened."""
-    files = spark.read.format("binaryFile").load(root).select("path", "length")
+    """One row per data file, with its ``folder_date``, ``path`` and ``file_bytes``. No file is opened."""
+    files = spark.read.format("binaryFile").load(root).select("path", F.col("length").alias("file_bytes"))
     keys = {key: F.regexp_substr("path", F.lit(f"(?<=/{key}=)[0-9]+(?!.*/{key}=)")) for key in FOLDER_KEYS}
-    return files.withColumns(keys).select(date_of_folder().alias("folder_date"), files.length.alias("file_bytes"))
+    return files.withColumns(keys).select(date_of_folder().alias("folder_date"), "path", "file_bytes")
 
 
 def read_records(
@@ -150,34 +140,35 @@ def read_records(
     days: tuple[date, date] | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Parse the stored lines with a declared schema, adding each folder's keys and ``folder_date``.
+    """The record of each line that is not blank, by ``parse_lines``, with its folder's keys and ``folder_date``.
 
-    Blank lines are skipped and unknown fields ignored. A missing field, or a value that does not
-    fit its type, is null; a broken line is a row of nulls. A line with an array of objects gives a
-    row for each of them. A missing root is an error.
+    A missing root is an error.
 
     Args:
         days: The first and last day to read. Files of other days are not even listed.
         strict: Fail on a broken line or a value that does not fit.
     """
-    stored = _with_folder_keys(schema.fields)
-    reader = spark.read.schema(stored).options(**STANDARD_JSON, mode="FAILFAST" if strict else "PERMISSIVE")
-    if days is None:
-        records = reader.json(root)
-    else:
-        records = reader.option("basePath", root).json(_folders_between(_existing_root(spark, root), *days))
-    return records.withColumn("folder_date", date_of_folder())
+    return _records(read_lines(spark, root, days), schema, strict)
+
+
+def _records(lines: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
+    records = parse_lines(lines.where(~is_blank_line("line_text")), schema, strict)
+    return records.select(*schema.names, *FOLDER_KEYS, "folder_date")
 
 
 def _folders_between(root: StorePath, first_day: date, last_day: date) -> list[str]:
     if first_day > last_day:
         raise ValueError(f"first day {first_day} is after last day {last_day}")
-    first, last = _day_folder(first_day), _day_folder(last_day)
+    first, last = day_folder(first_day), day_folder(last_day)
     return [f"{root}/{folder}" for folder in root.glob(_DAY_FOLDERS) if first <= folder <= last]
 
 
-def stream_records(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of ``read_records`` as a stream that takes up each file once."""
-    reader = spark.readStream.schema(_with_folder_keys(schema.fields)).options(**STANDARD_JSON)
+def stream_records(spark: SparkSession, root: str, schema: StructType, skip: Column | None = None) -> DataFrame:
+    """The rows of ``read_records`` as a stream that takes up each file once.
+
+    Files for whose ``_metadata`` the condition ``skip`` holds are noted as taken up, but not opened.
+    """
     # By default Spark skips a file dated a week before the newest, such as one restored from a backup.
-    return reader.option("maxFileAge", "36500d").json(root).withColumn("folder_date", date_of_folder())
+    lines = spark.readStream.schema(_LINES).options(lineSep="\n", maxFileAge="36500d").text(root)
+    wanted = lines if skip is None else lines.where(~skip)
+    return _records(wanted.withColumn("folder_date", date_of_folder()), schema)

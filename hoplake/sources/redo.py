@@ -5,6 +5,7 @@ with it. So the new rows are first saved elsewhere, and the overwrite reads that
 the next run finds the copy still pending and simply overwrites again.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,18 +18,19 @@ from hoplake.paths import OwnFolder, StorePath
 class RedoableOverwrite:
     """An ``overwrite`` step whose input is kept in ``folder`` until the step has succeeded.
 
-    The folder holds numbered notes. The last one names the pending copy, or is empty.
+    The folder holds numbered notes. The last one names the pending copy and the step's further
+    arguments, one per line, or is empty.
     """
 
     folder: StorePath
-    overwrite: Callable[[DataFrame], None]
+    overwrite: Callable[..., None]
 
-    def run(self, rows: DataFrame) -> None:
+    def run(self, rows: DataFrame, *arguments: str) -> None:
         """Save the rows, overwrite from the saved copy, and discard it. Supersedes a pending copy."""
         copy = OwnFolder(self.folder, "rows")
         rows.write.parquet(str(copy))
-        self._add_note(copy.name)
-        self.overwrite(self.folder.spark.read.schema(rows.schema).parquet(str(copy)))
+        self._add_note("\n".join([copy.name, *map(json.dumps, arguments)]))
+        self.overwrite(self.folder.spark.read.schema(rows.schema).parquet(str(copy)), *arguments)
         self._add_note("")
         copy.discard()
 
@@ -38,12 +40,12 @@ class RedoableOverwrite:
 
     def pending_rows(self) -> DataFrame:
         """The rows that the unfinished overwrite was to write."""
-        return self.folder.spark.read.parquet(str(self.folder / self._last_note()))
+        return self.folder.spark.read.parquet(str(self.folder / self._last_note().splitlines()[0]))
 
     def finish(self) -> None:
         """Repeat the unfinished overwrite, if there is one."""
         if self.is_pending():
-            self.overwrite(self.pending_rows())
+            self.overwrite(self.pending_rows(), *map(json.loads, self._last_note().splitlines()[1:]))
             self._add_note("")
 
     def cancel(self) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.json_text import array_length
 from hoplake.functions.text import whole_number
-from hoplake.operators.counting import total
+from hoplake.operators.counting import count_by, total
 from hoplake.operators.dedup import top_per_key
 from hoplake.operators.landing import explode_batches
 from hoplake.scratch import stage_measured
@@ -72,6 +72,11 @@ def is_rate_limited() -> Column:
     return F.col("status_code") == RATE_LIMITED
 
 
+def retry_after_seconds() -> Column:
+    """How long the service asked a rate-limited caller to wait."""
+    return F.coalesce(whole_number(F.col("retry_after")), F.lit(DEFAULT_RETRY_AFTER))
+
+
 def is_refused() -> Column:
     """Whether an attempt met a client error that a retry would not cure."""
     return F.col("status_code").between(400, 499) & ~is_rate_limited()
@@ -93,10 +98,10 @@ class RecordedService:
         """One row per request: how it ended, what it brought and how long it was due to wait.
 
         ``outcome`` is ``ok``, ``refused``, ``exhausted``, or ``unfinished`` if the log stops early.
-        ``run_id`` is that of the first attempt and ``attempt_no`` that of the last one used.
+        ``run_id`` is that of the first attempt; ``attempt_no`` and its logged ``copies`` are of the last one used.
         """
         wait = F.when(is_rate_limited(), F.col("retry_after")).otherwise(F.pow(F.lit(2), F.col("try_no") - 1))
-        last = F.max_by(F.struct("attempt_no", "status_code", "records", "ending"), "try_no")
+        last = F.max_by(F.struct("attempt_no", "status_code", "records", "ending", "copies"), "try_no")
         requests = self._used_attempts().groupBy("request_id").agg(
             F.min_by("run_id", "try_no").alias("run_id"),
             F.max("try_no").alias("attempts"),
@@ -113,6 +118,7 @@ class RecordedService:
             "wait_seconds",
             "run_id",
             "last.attempt_no",
+            "last.copies",
         )
 
     def _used_attempts(self) -> DataFrame:
@@ -121,9 +127,10 @@ class RecordedService:
             *ATTEMPT_KEY,
             "run_id",
             "status_code",
-            F.coalesce(whole_number(F.col("retry_after")), F.lit(DEFAULT_RETRY_AFTER)).alias("retry_after"),
+            retry_after_seconds().alias("retry_after"),
             F.when(is_answered(), array_length(F.col("body"))).alias("records"),
-        ).distinct()
+        )
+        judged = count_by(judged, judged.columns, "copies")
         allowed = top_per_key(judged, ["request_id"], ["attempt_no"], self.options.max_attempts, "try_no")
         ending = F.when(F.isnotnull("records"), "ok").when(is_refused(), "refused")
         request = Window.partitionBy("request_id")
@@ -136,18 +143,19 @@ class RecordedService:
         )
 
     def fetch(self) -> Fetch:
-        """One row per record of each successful request, traceable by request, attempt and element."""
+        """One row per record of each successful request, traceable by run, request, attempt and element."""
         is_ok = F.col("outcome") == "ok"
         outcomes, counts = stage_measured(
-            self.outcomes().select(*ATTEMPT_KEY, "outcome"),
+            self.outcomes().select(*ATTEMPT_KEY, "outcome", "copies"),
             requests=F.count("*"),
             skipped_requests=F.count_if(~is_ok),
         )
         log.info("Skipped %(skipped_requests)d of %(requests)d requests", counts)
-        answers = (
-            self.attempts.where(is_answered())
-            .select(*ATTEMPT_KEY, F.to_date("requested_at").alias("record_date"), "body")
-            .dropDuplicates(ATTEMPT_KEY)
-            .join(outcomes.where(is_ok), ATTEMPT_KEY, "left_semi")
+        day = F.to_date("requested_at").alias("record_date")
+        answered = self.attempts.where(is_answered()).select(*ATTEMPT_KEY, "run_id", day, "body")
+        # The outcomes tell which few answers were logged twice, so the others' bodies need not be brought together.
+        single, repeated = (
+            answered.join(outcomes.where(is_ok & copies), ATTEMPT_KEY, "left_semi")
+            for copies in (F.col("copies") == 1, F.col("copies") > 1)
         )
-        return Fetch(explode_batches(answers, "body"), **counts)
+        return Fetch(explode_batches(single.union(repeated.dropDuplicates(ATTEMPT_KEY)), "body"), **counts)

@@ -13,17 +13,15 @@ from hoplake.paths import StorePath
 from hoplake.plans import compaction
 from hoplake.plans.bronze import BronzeReport, run_bronze
 from hoplake.plans.compaction import run_compaction
-from hoplake.sources.json_lines import (
-    DayClosedError,
-    append_lines,
-    closed_to_appends,
-    list_files,
-    read_lines,
-    read_records,
-)
+from hoplake.plans.queries import build_bronze, rest_source_records
+from hoplake.sources import file_moves, json_lines
+from hoplake.sources.day_locks import DayClosedError, closed_to_appends
+from hoplake.sources.json_lines import append_lines, list_files, read_lines, read_records, with_leading_marks
 from hoplake.sources.service import RecordedService
+from hoplake.streaming.layers import BronzeLanding
+from hoplake.streaming.replay import replay
 from tests.support import assert_rows, data_files
-from tests.tables import batch, frame, record, request
+from tests.tables import batch, frame, record, request, write_tables
 
 DAY, NEXT_DAY = date(2024, 8, 4), date(2024, 8, 5)
 LINES = [(DAY, '{"id": "é🍺"}'), (DAY, ""), (DAY, '{"id": '), (DAY, '{"id": '), (NEXT_DAY, " \t"), (None, "{}")]
@@ -91,9 +89,38 @@ def test_strict_reading_fails_on_a_broken_line(spark, root, append):
         read_records(spark, root, RECORD_SCHEMA, strict=True).collect()
 
 
-def test_a_line_with_an_array_gives_a_record_per_object(spark, root, append):
-    append([(DAY, '[{"id": "a", "year": "1999"}, {"id": 1.50}]')])
-    assert_rows(read_records(spark, root, RECORD_SCHEMA).select("id", "folder_date"), [("a", DAY), ("1.50", DAY)])
+def test_a_line_gives_one_record_with_its_numbers_as_written_or_else_nulls(spark, root, append):
+    records = {
+        '{"id": 1.50, "phone": {"a": [5551234567.0]}, "latitude": 1.50}': ("1.50", '{"a":[5551234567.0]}', 1.5),
+        '\ufeff{"id": -0, "phone": 1e999, "latitude": "14.3", "year": "1999"}': ("-0", "1e999", None),
+        '{"id": "b1", "name": "n", "phone": {"a": 1,}}': (None, None, None),
+        '[{"id": "a"}, {"id": "b"}]': (None, None, None),
+    }
+    append([(DAY, text) for text in records])
+    assert_rows(read_records(spark, root, RECORD_SCHEMA).select("id", "phone", "latitude"), records.values())
+
+
+def test_numbers_land_as_they_were_written(spark, root, tmp_path):
+    elements = ['{"n":[12345678901234567890.5,1e999],"phone":5551234567.0}', "1E+2"]
+    attempts = request(1, (200, f"[{', '.join(elements)}]"))
+    data_dir = write_tables(tmp_path, api_attempts=attempts)
+    replay(BronzeLanding(spark, f"{tmp_path}/job", root), frame(spark, "api_attempts", attempts), "requested_at")
+    for lines in (build_bronze(spark, data_dir), rest_source_records(spark, data_dir), stored(spark, root)):
+        assert_rows(lines.select(lines.columns[-1]), zip(elements))
+
+
+@pytest.mark.parametrize("arrow_has_access", [True, False])
+def test_many_files_are_moved_by_the_executors_if_they_can(spark, tmp_path, root, monkeypatch, arrow_has_access):
+    move_to, moved_here = StorePath.move_to, []
+    monkeypatch.setattr(StorePath, "move_to", lambda path, target: (moved_here.append(target), move_to(path, target)))
+    monkeypatch.setattr(file_moves, "FEW_FILES", 0)
+    # Only Hadoop knows where this mount point leads.
+    target = root if arrow_has_access else "viewfs://moves/mounted/a lake/bronze"
+    spark.conf.set("fs.viewfs.mounttable.moves.link./mounted", tmp_path.as_uri())
+    append_lines(spark.createDataFrame(LINES, "folder_date date, line_text string"), target)
+    assert_rows(stored(spark, root), LINES)
+    assert all(file.endswith(".jsonl") for file in data_files(root))
+    assert sum(path.name.endswith(".jsonl") for path in moved_here) == (0 if arrow_has_access else 3)
 
 
 def test_a_missing_root_is_an_error(spark, root):
@@ -170,6 +197,29 @@ def test_an_append_to_a_day_under_compaction_fails_and_can_be_repeated(spark, ro
 
 def test_the_next_compaction_lifts_the_lock_of_a_killed_one(spark, root, append):
     append(LINES)
-    with closed_to_appends(spark, root, NEXT_DAY):
+    with closed_to_appends(StorePath(spark, root), NEXT_DAY):
         run_compaction(spark, root)
         assert append(LINES) == len(LINES)
+
+
+def test_a_compaction_leaves_out_the_days_of_an_append_that_is_under_way(spark, root, append, monkeypatch):
+    def compact_first(*arguments):
+        assert run_compaction(spark, root) == [NEXT_DAY]
+        file_moves.move_files(*arguments)
+
+    append(LINES)
+    append(LINES)
+    monkeypatch.setattr(json_lines, "move_files", compact_first)
+    append([(DAY, "past its check of the locks")])
+    assert run_compaction(spark, root) == [DAY]
+    assert_rows(stored(spark, root), [*LINES, *LINES, (DAY, "past its check of the locks")])
+
+
+def test_compaction_keeps_byte_order_marks_wherever_they_stand(spark, root, append):
+    lines = [(DAY, "\ufeff{}"), (DAY, "\ufeff"), (DAY, "\ufeff\ufeffx"), (DAY, "\ufeffy"), (NEXT_DAY, "plain")]
+    append(lines[:1])
+    append(lines[1:])
+    assert run_compaction(spark, root) == [DAY]
+    on_disk = [text for file in data_files(root) for text in Path(root, file).read_bytes().decode().splitlines()]
+    assert sorted(on_disk) == sorted(text for _, text in lines)
+    assert_rows(with_leading_marks(read_lines(spark, root)).select("folder_date", "line_text"), lines)

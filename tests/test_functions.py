@@ -4,12 +4,16 @@ import json
 import math
 import random
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoplake.functions import dates, json_text, sphere, text
+from hoplake.plans.queries import build_silver
+from hoplake.quality.queries import layer_reconciliation
 from tests.support import evaluate
+from tests.tables import line, record, write_tables
 
 TEXT_CASES = {
     text.title_case: {
@@ -74,6 +78,8 @@ def json_texts():
         '[{"id": 1, "x": null}, null, "null", "{\\"id\\": 2}", "[é]\\\\", 3, [], true, ""]',
         '["\\u007b}", {"t": "🍺\\n"}]',
         " [ ] ",
+        '[1e999, {"n": [12345678901234567890.5, -0, 0.10], "s": "1.50 \\"2.0", "phone": 5551234567.0}, 1E+2]',
+        '{"id": 1.50, "name": "n", "country": "c", "state": "s", "latitude": "1", "phone": {"a": [1.0]}}',
         '{"s": "{", "t": "true", "u": "\\\\"}',
     ]
     odd = ["", " ", "null", '""', "NaN", "[NaN]", "{'a': 1}", "[1],[2]", "[1]] x", "{} {}", "1,2", '[1],["1"]] x']
@@ -87,7 +93,7 @@ def json_texts():
 
 def parse_strictly(document):
     try:
-        return json.loads(document, parse_constant=int)
+        return json.loads(document, parse_constant=int, parse_float=lambda number: Decimal(number).as_tuple())
     except ValueError as error:
         return error
 
@@ -102,7 +108,7 @@ def test_array_elements_agree_with_a_strict_parser(spark, json_texts):
     for document, (elements, length) in zip(json_texts, evaluate(spark, both, json_texts)):
         expected = parse_strictly(document)
         if isinstance(expected, list):
-            assert (list(map(json.loads, elements)), length) == (expected, len(expected)), document
+            assert (list(map(parse_strictly, elements)), length) == (expected, len(expected)), document
         else:
             assert (elements, length) == (None, None), document
 
@@ -116,3 +122,12 @@ def test_field_types_agree_with_a_strict_parser(spark, json_texts):
             assert sorted(fields) == sorted(types), document
         else:
             assert fields is None, document
+
+
+def test_reconciliation_adds_up_to_silver_on_damaged_lines(spark, json_texts, tmp_path):
+    contents = [*json_texts, record(1.5), record("1.5"), json.dumps([record("a"), record("b")]), "\ufeff"]
+    data_dir = write_tables(tmp_path, bronze_lines=[line(at, content, at % 40) for at, content in enumerate(contents)])
+    days = layer_reconciliation(spark, data_dir).collect()
+    assert all(min(classes) >= 0 and sum(classes) == line_count for _, line_count, *classes in days)
+    ids = [row.id for row in build_silver(spark, data_dir).collect()]
+    assert sum(day.in_silver for day in days) == len(ids) and {"1.5", "1.50"} <= set(ids)

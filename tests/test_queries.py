@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 
@@ -39,7 +40,10 @@ def runs(request, spark):
 
 
 def with_canonical_json(rows):
-    return [(*row[:-1], json.dumps(json.loads(row[-1]))) for row in rows]
+    def exactly(number):
+        return Decimal(number).as_integer_ratio()
+
+    return [(*row[:-1], json.dumps(json.loads(row[-1], parse_float=exactly))) for row in rows]
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name in STATEMENTS])
