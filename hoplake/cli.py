@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.compaction import run_compaction
 from hoplake.plans.gold import run_gold
+from hoplake.plans.ingest import plan_requests, run_live_ingest
 from hoplake.plans.lake import Lake
 from hoplake.plans.refresh import run_refresh
 from hoplake.plans.silver import run_backfill, run_silver
@@ -48,15 +49,20 @@ def _lake_options() -> argparse.ArgumentParser:
     return options
 
 
+def _call_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--pause", type=float, default=ServiceOptions.pause_seconds, help="seconds per request")
+    options.add_argument("--lanes", type=int, default=LiveService.lanes, help="tasks that call side by side")
+    options.add_argument("--run-id", default=uuid4().hex, help="repeat an id to resume its run")
+    return options
+
+
 def _fetch_options() -> argparse.ArgumentParser:
-    options, defaults = argparse.ArgumentParser(add_help=False), ServiceOptions()
+    options = argparse.ArgumentParser(add_help=False, parents=[_call_options()])
     origin = options.add_mutually_exclusive_group(required=True)
     origin.add_argument("--url", help="endpoint that answers with a JSON array of listings")
     origin.add_argument("--recording", help="Parquet log of attempts to replay instead")
     options.add_argument("--requests", type=int, help="requests to make (default: 1, or a whole recording)")
-    options.add_argument("--pause", type=float, default=defaults.pause_seconds, help="seconds per request")
-    options.add_argument("--lanes", type=int, default=1, help="tasks that call the service side by side")
-    options.add_argument("--run-id", default=uuid4().hex, help="repeat an id to resume its run")
     options.add_argument(
         "--spread-years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="date records evenly over these"
     )
@@ -71,6 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = jobs.add_parser("refresh", parents=[lake, fetch], help="run bronze, silver and gold in turn")
     refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a stage's retry")
     jobs.add_parser("bronze", parents=[lake, fetch], help="append fetched records to bronze")
+    ingest = jobs.add_parser("ingest", parents=[lake, _call_options()], help="carry out a table of planned runs")
+    ingest.add_argument("runs", help="Parquet table with each run's requests, years and stores")
+    ingest.add_argument("--url", required=True, help="endpoint that answers with a JSON array of listings")
+    ingest.add_argument("--s3-bronze", help="bronze layer of the runs whose target is s3; the others use the lake's")
     silver = jobs.add_parser("silver", parents=[lake], help="rebuild silver from all of bronze")
     silver.add_argument("--strict", action="store_true", help="fail on a line that does not fit the schema")
     jobs.add_parser("gold", parents=[lake], help="rebuild gold from silver")
@@ -98,10 +108,12 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> RecordSource:
-    log.info("This run can be resumed with --run-id %s", args.run_id)
     if args.recording:
         return RecordedService(spark.read.parquet(args.recording), ServiceOptions(requests=args.requests))
-    requests = numbered_requests(spark, 1 if args.requests is None else args.requests, args.run_id)
+    return _live_service(numbered_requests(spark, 1 if args.requests is None else args.requests, args.run_id), args)
+
+
+def _live_service(requests: DataFrame, args: argparse.Namespace) -> LiveService:
     log_path = f"{args.lake}/attempts/run-{quote(args.run_id, safe='')}"
     options = ServiceOptions(pause_seconds=args.pause)
     return LiveService(requests, HttpClient(args.url), log_path, options, args.lanes)
@@ -109,6 +121,8 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> RecordSource:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = _lake(args)
+    if "run_id" in args:
+        log.info("This run can be resumed with --run-id %s", args.run_id)
     match args.job:
         case "refresh":
             run_refresh(
@@ -121,6 +135,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             )
         case "bronze":
             run_bronze(_source(spark, args), lake.bronze, spread_years=args.spread_years, once_as=args.run_id)
+        case "ingest":
+            runs = spark.read.parquet(args.runs)
+            roots = {"local": lake.bronze} | ({"s3": args.s3_bronze} if args.s3_bronze else {})
+            run_live_ingest(runs, _live_service(plan_requests(runs), args), roots).show()
         case "silver":
             run_silver(spark, lake.bronze, lake.silver, lake.silver_name, strict=args.strict)
         case "gold":

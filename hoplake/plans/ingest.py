@@ -1,10 +1,15 @@
 """Ingest runs: checking their typed parameters, planning their requests and accounting for them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.dates import spread_date
 from hoplake.functions.text import null_if_empty, whole_number
-from hoplake.plans.bronze import run_bronze
+from hoplake.operators.joins import salted_join
+from hoplake.scratch import stage
+from hoplake.sources.json_lines import append_lines
 from hoplake.sources.live import LiveService
 
 # What a parameter that was left empty stands for.
@@ -24,10 +29,14 @@ def _parameter(name: str) -> Column:
     return F.coalesce(null_if_empty(name), F.lit(PARAMETER_DEFAULTS[name]))
 
 
+def _years() -> list[Column]:
+    return [whole_number(_parameter(name), 4, 4).alias(name) for name in ("start_year", "end_year")]
+
+
 def check_runs(runs: DataFrame) -> DataFrame:
     """Each run's ``planned_requests``, null if unreadable, and whether all its parameters are valid."""
     planned = whole_number(_parameter("num_requests"))
-    start_year, end_year = (whole_number(_parameter(name), 4, 4) for name in ("start_year", "end_year"))
+    start_year, end_year = _years()
     is_valid = (
         planned.isNotNull()
         & (start_year <= end_year).eqNullSafe(True)
@@ -65,11 +74,24 @@ def summarise_runs(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     return check_runs(runs).join(done, "run_id", "left").fillna(0, done.columns)
 
 
-def run_live_ingest(runs: DataFrame, service: LiveService, target: str) -> DataFrame:
+def run_live_ingest(runs: DataFrame, service: LiveService, roots: Mapping[str, str]) -> DataFrame:
     """Land in bronze what the live service answers to the runs' requests, and summarise the runs.
 
-    Records go to the folder of the day they were fetched; a run's years and stores are only checked.
-    The delivery is named after the service's log, so a rerun neither calls nor lands anything twice.
+    A run's records are spread evenly over its own years, in the bronze layer that ``roots`` gives
+    for its ``target_kind``. Deliveries are named after the service's log, so a rerun neither calls
+    nor lands anything twice.
     """
-    run_bronze(service, target, once_as=service.log_path)
-    return summarise_runs(runs, service.record().outcomes())
+    valid = runs.join(check_runs(runs).where("params_valid"), "run_id", "left_semi")
+    destinations = stage(valid.select("run_id", *_years(), _parameter("target_kind").alias("kind")))
+    kinds = sorted(kind for (kind,) in destinations.select("kind").distinct().collect())
+    if missing := set(kinds) - set(roots):
+        raise ValueError(f"some runs write to {sorted(missing)}, for which no bronze root is given")
+
+    recorded = service.record()
+    place = ["request_id", "element_no"]
+    records = salted_join(stage(recorded.fetch().records), destinations, ["run_id"], place)
+    day = spread_date(place, F.col("start_year"), F.col("end_year")).alias("folder_date")
+    for kind in kinds:
+        lines = records.where(F.col("kind") == kind).select(day, F.col("record_json").alias("line_text"))
+        append_lines(lines, roots[kind], once_as=f"{service.log_path} for {kind}")
+    return summarise_runs(runs, recorded.outcomes())

@@ -1,8 +1,8 @@
 """Calling the listing service from the executors.
 
 The service hands out random records, so a recomputed task would get other rows than the lost one.
-The calls therefore feed exactly one write, a log of every attempt, and all else is read from that
-log. This is the only place where Python runs on executors; they must be able to import ``hoplake``.
+The calls therefore feed nothing but a log of every attempt, and all else is read from that log.
+It is written in waves, each of which is committed before the next begins.
 """
 
 import json
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from http.client import HTTPException
+from math import ceil
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -24,9 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hoplake.functions.logic import draw
+from hoplake.shipping import ship_package
 from hoplake.sources.parquet_table import ParquetTable
 from hoplake.sources.records import Fetch
-from hoplake.sources.service import DEFAULT_RETRY_AFTER, RATE_LIMITED, RecordedService, ServiceOptions
+from hoplake.sources.service import (
+    DEFAULT_RETRY_AFTER,
+    RATE_LIMITED,
+    RecordedService,
+    ServiceOptions,
+    is_rate_limited,
+    retry_after_seconds,
+)
 
 _LOG_SCHEMA = pa.schema(
     {
@@ -129,8 +139,10 @@ def attempt_request(client: Client, request: Mapping, options: ServiceOptions) -
 
 
 def _work_lane(
-    client: Client, options: ServiceOptions, lanes: int, batches: Iterator[pa.RecordBatch]
+    client: Client, options: ServiceOptions, lanes: int, not_before: datetime | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    if not_before:
+        client.sleep(max(0.0, (not_before - client.now()).total_seconds()))
     turns_to_wait = TaskContext.get().partitionId()
     for batch in batches:
         for request in batch.to_pylist():
@@ -151,28 +163,55 @@ class LiveService:
 
     The lanes take turns without talking to each other: lane *i* starts *i* pauses late, and each
     waits ``lanes`` pauses between its requests. Together they never average more than one request
-    per pause, and a slow or retried request holds up only its own lane. A lost task repeats its
-    lane's calls, and so would a speculative one: keep ``spark.speculation`` off.
+    per pause. Within a wave, a slow or retried request holds up only its own lane. The next wave
+    starts, in all lanes, only when every ``Retry-After`` of this one has run out.
+
+    A stopped fetch repeats only its unfinished wave. A lost task repeats its lane's part of one
+    wave, and so would a speculative one: keep ``spark.speculation`` off.
 
     Attributes:
         requests: One row per request, with a unique ``request_id`` and a ``run_id``.
-        log_path: Where the attempts are stored. If a whole log is there, no call is made again.
+        log_path: Where the plan of the waves and their attempts are stored. A later try follows
+            the stored plan, and makes no call again whose wave is there.
+        calls_per_wave: About how many requests each lane makes in a wave.
     """
 
     requests: DataFrame
     client: Client
     log_path: str
     options: ServiceOptions = ServiceOptions()
-    lanes: int = 1
+    lanes: int = 4
+    calls_per_wave: int = 10
 
     def record(self) -> RecordedService:
-        """Make the calls, unless an earlier try of this run has, and return their log."""
-        schema = from_arrow_schema(_LOG_SCHEMA, prefer_timestamp_ntz=True)
-        attempts = ParquetTable(self.requests.sparkSession, self.log_path, schema)
-        if not attempts.is_complete():
-            work = partial(_work_lane, self.client, self.options, self.lanes)
-            attempts.replace(self.options.choose(self.requests).repartition(self.lanes).mapInArrow(work, schema))
-        return RecordedService(attempts.read(), self.options)
+        """Make the calls that no earlier try of this run has made, and return the log of all."""
+        spark, schema = self.requests.sparkSession, from_arrow_schema(_LOG_SCHEMA, prefer_timestamp_ntz=True)
+        ship_package(spark)
+        plan, logs = self._plan(), []
+        for (wave,) in sorted(plan.select("wave").distinct().collect()):
+            log = ParquetTable(spark, f"{self.log_path}/wave={wave}", schema)
+            if not log.is_complete():
+                not_before = self._quiet_until(logs[-1].read()) if logs else None
+                work = partial(_work_lane, self.client, self.options, self.lanes, not_before)
+                log.replace(plan.where(F.col("wave") == wave).repartition(self.lanes).mapInArrow(work, schema))
+            logs.append(log)
+        return RecordedService(spark.read.schema(schema).parquet(*(log.path for log in logs)), self.options)
+
+    def _plan(self) -> DataFrame:
+        """The requests with their ``wave``, stored so that each wave reads only its own."""
+        chosen = self.options.choose(self.requests)
+        schema = chosen.withColumn("wave", F.lit(0)).schema
+        plan = ParquetTable(chosen.sparkSession, f"{self.log_path}/_plan/requests", schema, ["wave"])
+        if not plan.is_complete():
+            waves = max(1, ceil(chosen.count() / (self.lanes * self.calls_per_wave)))
+            plan.replace(chosen.withColumn("wave", draw(["request_id"], waves)))
+        return plan.read()
+
+    def _quiet_until(self, attempts: DataFrame) -> datetime:
+        """When the pause after the last of the attempts, and every wait that the service asked for, is over."""
+        asked = F.when(is_rate_limited(), F.col("elapsed_ms") / 1000 + retry_after_seconds())
+        wait = F.make_dt_interval(secs=F.greatest(asked, F.lit(self.options.pause_seconds)))
+        return attempts.agg(F.max(F.col("requested_at") + wait)).first()[0]
 
     def fetch(self) -> Fetch:
         """The records that the calls brought."""

@@ -2,12 +2,10 @@
 
 import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-import hoplake
 from hoplake.session import local_session
 from tests.tables import odd_tables, write_tables
 
@@ -19,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.executorEnv.PYTHONPATH": str(Path(hoplake.__file__).parents[1]),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

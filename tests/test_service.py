@@ -1,12 +1,14 @@
 """The retry policy and the pace of live calls. The service is a made-up script; nothing is sent anywhere."""
 
 import io
+import sys
 from datetime import timedelta
 from email.message import Message
 from itertools import pairwise
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hoplake.plans.ingest import plan_requests, run_live_ingest
@@ -17,6 +19,9 @@ from hoplake.sources.service import RecordedService, ServiceOptions
 from tests.support import assert_rows
 from tests.tables import NOON, batch, frame, record, request
 
+# The Python workers cannot import the tests, so the scripted clients travel with their code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TWO_RECORDS, TIMEOUT = Answer(200, body='[{"id": "1"}, {"id": "2"}]'), Answer()
 
 
@@ -103,12 +108,53 @@ def test_http_client_turns_every_reaction_into_an_answer(monkeypatch, reaction,
 
 
 def test_lanes_share_one_pace(spark, tmp_path):
-    service = LiveService(numbered_requests(spark, 24, "run"), ScriptedClient(TWO_RECORDS), str(tmp_path), lanes=4)
+    requests = numbered_requests(spark, 24, "run")
+    service = LiveService(requests, ScriptedClient(TWO_RECORDS), str(tmp_path), lanes=4, calls_per_wave=3)
     times = sorted(row.requested_at for row in service.record().attempts.collect())
     assert len(times) == 24
     assert min(later - earlier for earlier, later in pairwise(times)) == timedelta(seconds=15)
 
 
+def test_a_rate_limit_in_one_lane_delays_the_next_wave_in_all(spark, tmp_path):
+    class LimitedOnce(ScriptedClient):
+        def get(self, request, attempt_no, options):
+            return Answer(429, "600") if self.now() == NOON else TWO_RECORDS
+
+    options = ServiceOptions(max_attempts=1)
+    LiveService(numbered_requests(spark, 24, "run").coalesce(1), LimitedOnce(), str(tmp_path), options, 4, 3).record()
+    waves = spark.read.parquet(str(tmp_path)).groupBy("wave")
+    limited = F.count_if(F.col("status_code") == 429)
+    assert_rows(waves.agg(F.min("requested_at"), limited), [(0, NOON, 1), (1, NOON + timedelta(seconds=600), 0)])
+
+
+def test_a_stopped_fetch_repeats_only_its_last_wave(spark, tmp_path):
+    class StopsInThirdWave(ScriptedClient):
+        def get(self, request, attempt_no, options):
+            assert request["wave"] < 2, "lost power"
+            return Answer(200, body="[]")
+
+    def attempts(client):
+        service = LiveService(numbered_requests(spark, 24, "run"), client, str(tmp_path), calls_per_wave=2)
+        return service.record().attempts
+
+    with pytest.raises(Exception, match="lost power"):
+        attempts(StopsInThirdWave())
+    assert attempts(ScriptedClient(TWO_RECORDS)).count() == 24
+    bodies = spark.read.parquet(str(tmp_path)).select("wave", "body").distinct()
+    assert_rows(bodies, [(0, "[]"), (1, "[]"), (2, TWO_RECORDS.body)])
+
+
+def test_records_land_within_their_runs_years_under_their_runs_target(spark, tmp_path):
+    given = [{"start_year": "2001", "end_year": "2002", "target_kind": "s3"}, {"start_year": "2025"}]
+    runs = frame(spark, "ingest_runs", [{"run_id": at, "num_requests": "9", **run} for at, run in enumerate(given)])
+    service = LiveService(plan_requests(runs), ScriptedClient(TWO_RECORDS), f"{tmp_path}/log")
+    with pytest.raises(ValueError, match="s3"):
+        run_live_ingest(runs, service, {"local": f"{tmp_path}/here"})
+    run_live_ingest(runs, service, {"local": f"{tmp_path}/here", "s3": f"{tmp_path}/there"})
+    for root, expected in {"here": (18, "2025", "2025"), "there": (18, "2001", "2002")}.items():
+        assert_rows(read_lines(spark, f"{tmp_path}/{root}").agg(F.count("*"), F.min("year"), F.max("year")), [expected])
+
+
 def test_long_runs_are_planned_whole_and_invalid_ones_not_at_all(spark):
     typed = {1: "25001", 2: "0", 3: "ten", 4: None}
     runs = frame(spark, "ingest_runs", [{"run_id": run, "num_requests": text} for run, text in typed.items()])
@@ -121,6 +167,6 @@ def test_a_repeated_ingest_neither_calls_nor_lands_again(spark, tmp_path):
     # The second client has no answers, so any call to it would fail.
     for client in (ScriptedClient(Answer(502), TWO_RECORDS), ScriptedClient()):
         service = LiveService(plan_requests(runs), client, f"{tmp_path}/log", lanes=2)
-        summary = run_live_ingest(runs, service, f"{tmp_path}/bronze")
+        summary = run_live_ingest(runs, service, {"local": f"{tmp_path}/bronze"})
         assert_rows(summary, [(1, 3, True, 3, 0, 6), (2, 1, False, 0, 0, 0)])
         assert read_lines(spark, f"{tmp_path}/bronze").count() == 6
