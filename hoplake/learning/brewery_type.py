@@ -1,33 +1,35 @@
-"""Suggesting a brewery type from the words of a listing's name and the details that it has or lacks."""
+"""Suggesting a brewery type from the words of a listing's name and the details that it has or lacks.
+
+The model is naive Bayes, kept as a table with a row for each clue and type that occur together, and
+applied by a join. It so knows every type and every clue of the training set, however many they are.
+"""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import words
-from hoplake.operators.counting import count_by
-from hoplake.scratch import stage_measured
+from hoplake.operators.counting import count_by, most_frequent, total
+from hoplake.operators.joins import salted_join
+from hoplake.scratch import stage, stage_measured
 
 log = logging.getLogger(__name__)
 
 # Typed listings whose id ends in one of these are kept out of training, to measure the model on.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# The model goes to every task, so it knows only the commonest types and clues.
-MAX_TYPES = 64
-MAX_CLUES = 2**15
-
-# Rarer clues, mostly proper names, are noise.
-MIN_CLUE_COUNT = 10
+# Every clue starts with so many imagined listings of the usual mix of types, which quiets rare ones like proper names.
+PRIOR_LISTINGS = 30
 
+# All listings have this clue, which carries the size of each type.
+_EVERY_LISTING = "is a listing"
 _DETAILS = ("address_1", "cleaned_phone", "website_url", "latitude")
 
+# Log odds are whole numbers of such parts, so that their sums do not depend on the order of addition.
+_PARTS = 10**6
+
 
 @dataclass(frozen=True)
 class TypeSuggestions:
@@ -41,34 +43,37 @@ class TypeSuggestions:
 def suggest_types(listings: DataFrame) -> TypeSuggestions:
     """Train naive Bayes on most typed listings, and predict the held-out and the untyped ones."""
     details = [F.when(F.isnull(name), f"no {name}").otherwise(f"has {name}") for name in _DETAILS]
-    clues = F.concat(words("name"), F.array(F.lit("is a listing"), *details))
-    described = listings.select("id", F.col("brewery_type").alias("actual_type"), clues.alias("clues"))
+    clues = F.array_union(words("name"), F.array(F.lit(_EVERY_LISTING), *details))
+    described = listings.select("id", F.col("brewery_type").alias("actual_type"), F.explode(clues).alias("clue"))
     is_training = F.isnotnull("actual_type") & ~F.right("id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    training, unseen = described.where(is_training), described.where(~is_training)
 
-    ranking = count_by(training, ["actual_type"], "listings").orderBy(F.desc("listings"), "actual_type")
-    type_sizes = dict(ranking.take(MAX_TYPES))
-    commonest = F.lit(next(iter(type_sizes), None))
+    together = count_by(described.where(is_training), ["clue", F.col("actual_type").alias("type")], "listings")
+    type_size = F.when(F.col("clue") == _EVERY_LISTING, F.col("listings"))
+    together, training = stage_measured(together, size=total(type_size), commonest=most_frequent("type", "listings"))
     predictions, scores = stage_measured(
-        _predict(training, unseen, type_sizes),
+        _predict(described.where(~is_training), _log_odds(together, training["size"])),
         accuracy=F.avg((F.col("actual_type") == F.col("predicted_type")).cast("int")),
-        commonest_accuracy=F.avg((F.col("actual_type") == commonest).cast("int")),
+        commonest_accuracy=F.avg((F.col("actual_type") == F.lit(training["commonest"])).cast("int")),
     )
     log.info("Held-out accuracy %(accuracy)s, against %(commonest_accuracy)s for the commonest type", scores)
     return TypeSuggestions(predictions, **scores)
 
 
-def _predict(training: DataFrame, unseen: DataFrame, type_sizes: dict[str, int]) -> DataFrame:
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if type_sizes:
-        types = F.lit(list(type_sizes))
-        labelled = training.withColumn("label", F.array_position(types, F.col("actual_type")) - 1)
-        min_count = min(MIN_CLUE_COUNT, sum(type_sizes.values()))
-        counter = CountVectorizer(
-            inputCol="clues", outputCol="features", vocabSize=MAX_CLUES, minDF=min_count, binary=True
-        )
-        unseen = Pipeline(stages=[counter, NaiveBayes()]).fit(labelled.where("label >= 0")).transform(unseen)
-        predicted = types[F.col("prediction").cast("int")]
-        # The last digits depend on the order of the vocabulary, which may differ between runs.
-        confidence = F.round(F.array_max(vector_to_array("probability")), 6)
-    return unseen.select("id", "actual_type", predicted.alias("predicted_type"), confidence.alias("confidence"))
+def _log_odds(together: DataFrame, training_size: int) -> DataFrame:
+    """By how much a clue favours each type that it was seen with over those that it was not."""
+    is_size = F.col("clue") == _EVERY_LISTING
+    shares = together.where(is_size).select("type", (F.col("listings") / training_size).alias("share"))
+    odds = F.when(is_size, F.col("share")).otherwise(1 + F.col("listings") / (PRIOR_LISTINGS * F.col("share")))
+    weighed = salted_join(together, shares, ["type"], ["clue"])
+    return stage(weighed.select("clue", "type", F.floor(_PARTS * F.log(odds)).alias("log_odds")))
+
+
+def _predict(clues: DataFrame, model: DataFrame) -> DataFrame:
+    listing = ["id", "actual_type"]
+    evidence = salted_join(clues, model, ["clue"], ["id"], "left")
+    types = evidence.groupBy(*listing, "type").agg(F.sum("log_odds").alias("log_odds"))
+    behind_best = F.col("log_odds") - F.max("log_odds").over(Window.partitionBy(*listing))
+    relative = types.withColumn("odds", F.floor(_PARTS * F.exp(behind_best / _PARTS)))
+    return relative.groupBy(*listing).agg(
+        most_frequent("type", "log_odds").alias("predicted_type"), (_PARTS / F.sum("odds")).alias("confidence")
+    )

@@ -1,22 +1,26 @@
 """Compact territories by k-means on the sphere.
 
-Starting centres are fitted to a sample of fixed size, which saves most passes over the data. Each
-pass is then one aggregation that returns a row per centre. The sample is chosen by hash and the
-sums are exact, so unlike with MLlib's k-means, row order and partitioning do not change the result.
+Starting centres are found by k-means|| (Bahmani and others, "Scalable K-Means++", 2012): a few
+passes over all points each draw candidates by their squared distance from those so far, so that even
+a handful of remote points is found. Every later pass is one aggregation that returns a row per
+centre. Draws are made by hash and sums are exact, so row order and partitioning do not change the result.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions import sphere
+from hoplake.functions.logic import fraction
 from hoplake.functions.sphere import AXES, EARTH_RADIUS_KM, SLACK_KM
+from hoplake.operators.counting import count_by
+from hoplake.scratch import stage
 from hoplake.spatial.positions import COORDINATES
 
-SAMPLE_SIZE = 2_000
-_SAMPLE_STARTS = 4
-_SAMPLE_PASSES = 30
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_CENTRE = 2
+_REDUCING_STARTS = 8
+_REDUCING_STEPS = 20
 
 
 def territories(points: DataFrame, count: int, tolerance: float = 0.002, seed: int = 0) -> DataFrame:
@@ -26,12 +30,12 @@ def territories(points: DataFrame, count: int, tolerance: float = 0.002, seed: i
     the sum of squared distances by at most the ``tolerance`` share.
     """
     placed = points.withColumns(sphere.cartesian(sphere.position()))
-    sample = _sample(points, max(SAMPLE_SIZE, 10 * count), seed)
-    if len(sample) <= count:
-        centres, degrees = sample[list(AXES)].to_numpy(), sample[COORDINATES].to_numpy()
-    else:
-        centres = _fit_sample(sample[list(AXES)].to_numpy(), count, np.random.default_rng(seed))
-        centres = _fit_all(placed, centres, tolerance)
+    candidates = _draw_candidates(placed, _CANDIDATES_PER_CENTRE * count, seed)
+    centres, degrees = np.hsplit(candidates, [len(AXES)])
+    if len(candidates) > count:
+        sizes = dict(count_by(_assign(placed, centres), ["territory"], "points").collect())
+        weights = np.array([sizes.get(number, 0) for number in range(len(centres))])
+        centres = _fit_all(placed, _reduce(centres, weights, count, np.random.default_rng(seed)), tolerance)
         x, y, z = centres.T
         degrees = np.degrees(np.column_stack([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))
 
@@ -45,11 +49,17 @@ def territories(points: DataFrame, count: int, tolerance: float = 0.002, seed: i
     )
 
 
-def _sample(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    """The ``size`` distinct positions of lowest hash."""
-    positions = points.select(*COORDINATES).distinct()
-    lowest = positions.orderBy(F.xxhash64(F.lit(seed), *COORDINATES), *COORDINATES).limit(size)
-    return lowest.withColumns(sphere.cartesian(sphere.position())).toArrow().to_pandas().sort_values(COORDINATES)
+def _draw_candidates(points: DataFrame, per_pass: int, seed: int) -> np.ndarray:
+    """Distinct positions, as rows of axes and degrees. If there are at most ``per_pass``, these are all."""
+    columns = [*AXES, *COORDINATES]
+    positions = stage(count_by(points, columns, "points"))
+    candidates = np.empty((0, len(columns)))
+    for pass_no in range(_SEEDING_PASSES):
+        gaps = _assign(positions, candidates[:, : len(AXES)]).fillna({"squared_gap": 1.0}).where("squared_gap > 0")
+        # The first to end of exponential waits with these rates are a sample in proportion to the rates.
+        wait = -F.log1p(-fraction([F.lit(pass_no), *COORDINATES], seed)) / (F.col("points") * F.col("squared_gap"))
+        candidates = np.vstack([candidates, *gaps.orderBy(wait, *COORDINATES).select(*columns).take(per_pass)])
+    return candidates
 
 
 def _onto_sphere(vectors: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -58,24 +68,25 @@ def _onto_sphere(vectors: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     return np.divide(vectors * EARTH_RADIUS_KM, lengths, out=fallback.copy(), where=lengths > 0)
 
 
-def _fit_sample(sample: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
-    """The best of a few runs of k-means++ on the sample."""
+def _reduce(candidates: np.ndarray, weights: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
+    """The best of a few runs of k-means++ on the candidates, each of which stands for the points nearest to it."""
 
     def squared_gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((candidates[:, None] - centres) ** 2).sum(axis=2)
 
     def run() -> np.ndarray:
-        centres = chance.choice(sample, 1)
+        centres = chance.choice(candidates, 1, p=weights / weights.sum())
         while len(centres) < count:
-            odds = squared_gaps(centres).min(axis=1) + SLACK_KM**2
-            centres = np.vstack([centres, chance.choice(sample, p=odds / odds.sum())])
-        for _ in range(_SAMPLE_PASSES):
+            odds = weights * squared_gaps(centres).min(axis=1) + SLACK_KM**2
+            centres = np.vstack([centres, chance.choice(candidates, p=odds / odds.sum())])
+        for _ in range(_REDUCING_STEPS):
             sums = np.zeros_like(centres)
-            np.add.at(sums, squared_gaps(centres).argmin(axis=1), sample)
+            np.add.at(sums, squared_gaps(centres).argmin(axis=1), weights[:, None] * candidates)
             centres = _onto_sphere(sums, centres)
         return centres
 
-    return min((run() for _ in range(_SAMPLE_STARTS)), key=lambda centres: squared_gaps(centres).min(axis=1).sum())
+    runs = (run() for _ in range(_REDUCING_STARTS))
+    return min(runs, key=lambda centres: weights @ squared_gaps(centres).min(axis=1))
 
 
 def _fit_all(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:

@@ -40,6 +40,20 @@ def test_type_model_with_next_to_nothing_to_learn_from(spark, training, expected
     assert_rows(suggest_types(listings).predictions, [("0", "bar", *expected)])
 
 
+def test_type_model_knows_every_type_and_every_clue(spark):
+    def word(number):
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    # Each of 40,000 words tells one of 100 types, and a held-out listing has nothing but one of them.
+    training = [
+        listing(f"{kind} {copy} x", name=" ".join(map(word, range(kind, 40_000, 100))), brewery_type=str(kind))
+        for kind in range(100)
+        for copy in range(3)
+    ]
+    held_out = [listing(f"{number} 0", name=word(number), brewery_type=str(number % 100)) for number in range(40_000)]
+    assert suggest_types(frame(spark, "silver_snapshot", training + held_out)).accuracy == 1
+
+
 def test_every_stateless_sighting_of_a_known_country_gets_one_of_its_states(spark, data_dir):
     predicted = predict_missing_state(spark, data_dir).withColumnRenamed("predicted_state", "state_province")
     plausible = predicted.join(load(spark, data_dir, "silver_snapshot"), ["country", "state_province"], "left_semi")

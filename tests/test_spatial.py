@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hoplake.functions.logic import fraction
 from hoplake.functions.sphere import EARTH_RADIUS_KM
 from hoplake.spatial import territories as k_means
 from hoplake.spatial.districts import hop_groups
@@ -96,8 +98,14 @@ def test_territories_of_the_listings_are_settled(spark, data_dir):
     assert_settled(listing_territories(spark, data_dir), located, min(20, len({point[1:] for point in located})))
 
 
-def test_territories_settle_from_a_poor_sample_whatever_the_row_order(spark, points, monkeypatch):
-    monkeypatch.setattr(k_means, "SAMPLE_SIZE", 1)
+def test_a_few_remote_points_among_very_many_get_a_centre_near_them(spark):
+    is_remote = (F.col("id") < 10).cast("int")
+    latitude, longitude = 45 - 80 * is_remote + 5 * fraction(["id"]), 5 + 140 * is_remote + 5 * fraction(["id"], 1)
+    crowd = spark.range(100_010).withColumns({"latitude": latitude, "longitude": longitude})
+    assert k_means.territories(crowd, 20).agg(F.max("distance_km")).first()[0] < 600
+
+
+def test_territories_settle_whatever_the_row_order(spark, points):
     crowded = points + [(f"copy {number}", 46.0, 8.0) for number in range(700)]
     result = k_means.territories(spark.createDataFrame(crowded, POINT), 6)
     assert_settled(result, crowded, 6)
@@ -106,5 +114,5 @@ def test_territories_settle_from_a_poor_sample_whatever_the_row_order(spark, poi
 
 
 def test_a_centre_without_members_is_given_some(spark, points, monkeypatch):
-    monkeypatch.setattr(k_means, "_fit_sample", lambda sample, count, chance: sample[[0] * count])
+    monkeypatch.setattr(k_means, "_reduce", lambda candidates, weights, count, chance: candidates[[0] * count])
     assert_settled(k_means.territories(spark.createDataFrame(points, POINT), 3), points, 3)
