@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import all_present
-from hoplake.functions.sphere import is_located
-from hoplake.functions.text import letters_and_digits, null_if_empty, url_site, usable_phone
+from hoplake.functions.sphere import cartesian, is_located, position
+from hoplake.functions.text import letters_and_digits, null_if_empty, url_site, usable_phone, words
 from hoplake.listings import CITY, LISTINGS, STATE
 from hoplake.operators.components import connected_components, linked_groups, shared_value_edges
 from hoplake.operators.counting import count_by, most_frequent
@@ -32,21 +32,53 @@ PLACE_EVIDENCE = frozenset({"address", "spot"})
 # These locate a listing on their own, so a rule with one of them also holds where the city is missing or misspelt.
 LOCATING_EVIDENCE = frozenset({"spot", "postal_code"})
 
-# The side of a spot, about 200 metres.
-SPOT_DEGREES = 0.002
+# A spot is a cube of this side in any of four grids, each shifted by a quarter of it along all axes. Each axis
+# can part two close positions in only one grid, so those within a quarter of the side always share a spot.
+SPOT_KM = 0.24
+_SPOTS = ("spot", "spot_1", "spot_2", "spot_3")
+
+# The usual abbreviations of the words in street addresses.
+ADDRESS_ABBREVIATIONS = {
+    "avenue": "ave",
+    "boulevard": "blvd",
+    "court": "ct",
+    "drive": "dr",
+    "highway": "hwy",
+    "lane": "ln",
+    "place": "pl",
+    "road": "rd",
+    "square": "sq",
+    "street": "st",
+    "suite": "ste",
+    "north": "n",
+    "east": "e",
+    "south": "s",
+    "west": "w",
+}
 
 # Names of at least this length agree if a chain of such small typing errors joins them.
 MIN_FUZZY_LENGTH = 8
 MAX_NAME_EDITS = 2
 
 
+def _spot(shift: float) -> Column:
+    cube = (F.floor(axis / SPOT_KM + shift) for axis in cartesian(position()).values())
+    return F.when(is_located(), F.concat_ws("/", *cube))
+
+
+def _address_key(address: str) -> Column:
+    """An address as its numbers and then its abbreviated words, so that ``12 Main Street`` equals ``Main St., 12``."""
+    short = F.create_map(*(F.lit(word) for pair in ADDRESS_ABBREVIATIONS.items() for word in pair))
+    numbers = F.array_join(F.regexp_extract_all(address, F.lit(r"\p{Nd}+"), 0), " ")
+    return F.concat(numbers, F.array_join(F.transform(words(address), lambda word: F.coalesce(short[word], word)), ""))
+
+
 def _evidence(listings: DataFrame) -> DataFrame:
     """Each listing's evidence, in a form in which agreement is equality."""
-    spot = F.concat_ws("/", *(F.floor(F.col(name) / SPOT_DEGREES) for name in ("latitude", "longitude")))
     values = {
         "name": letters_and_digits(F.regexp_replace("name", r"(?i)\A\s*the\s", "")),
-        "address": letters_and_digits("address_1"),
-        "spot": F.when(is_located(), spot),
+        "address": _address_key("address_1"),
+        **{name: _spot(shift=grid / len(_SPOTS)) for grid, name in enumerate(_SPOTS)},
         "postal_code": F.when(F.isnotnull("cleaned_postal_code"), letters_and_digits("postal_code")),
         "phone": usable_phone(F.col("cleaned_phone")),
         "site": url_site("website_url"),
@@ -77,7 +109,12 @@ def _match_keys(rules: Sequence[frozenset[str]]) -> Column:
         [*STATE, *("own_name" if kind == "name" else kind for kind in sorted(rule))]
         for rule in _simplest([rule for rule in rules if rule & LOCATING_EVIDENCE])
     ]
-    keys = [F.when(all_present(columns), F.to_json(F.struct(*columns))) for columns in in_city + in_state]
+    in_any_grid = [
+        [spot if name == "spot" else name for name in columns]
+        for columns in in_city + in_state
+        for spot in (_SPOTS if "spot" in columns else _SPOTS[:1])
+    ]
+    keys = [F.when(all_present(columns), F.to_json(F.struct(*columns))) for columns in in_any_grid]
     return F.array(*keys).cast("array<string>")
 
 

@@ -5,8 +5,9 @@ nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So each text
 *block* per segment, and looks into the few blocks that a partner no longer than itself could be in.
 
 A common segment, such as "brewingcompany", makes a crowded block. Its texts are at most k edits
-apart only if they still are without that segment, so the same cut is applied to what remains of
-them, again and again, until no block is crowded.
+apart only if they still are without that segment, and without the beginning and the end that all
+of them share. The same cut is applied to what remains, until no block is crowded. A stem that a
+chain's branches have in common so goes in one step, however long it is.
 """
 
 from collections.abc import Sequence
@@ -31,43 +32,40 @@ def similar_texts(
     ``texts`` must hold each text once per key. The result has the keys, ``text_a``, the greater
     ``text_b`` and ``edits``, which counts code points.
     """
-    texts = stage(texts.select(*keys, text, _character_parities(text).alias("parities")))
+    # Entries carry a number in place of the text; staging makes the numbers final.
+    number = F.monotonically_increasing_id().alias("number")
+    texts = stage(texts.select(number, F.struct(*keys).alias("keys"), F.col(text).alias("text"), _parities(text)))
     # A looking entry's surplus is how much longer it is than the filed texts that it looks for.
     roles = [(True, 0), *((False, surplus) for surplus in range(max_edits + 1))]
-    entries = texts.select(
-        F.struct(*keys).alias("keys"),
-        F.col(text).alias("text"),
-        F.col(text).alias("rest"),
-        "parities",
-        F.inline(_constants(roles, "is_filed", "surplus")),
-    ).withColumn("block", F.xxhash64("keys", _filed_length()))
-
-    matches = []
+    entries = texts.withColumnRenamed("text", "rest").select("*", F.inline(_constants(roles, "is_filed", "surplus")))
+    entries = entries.withColumn("block", F.xxhash64("keys", _filed_length())).drop("keys")
+
+    candidates = []
     while True:
         entries = _cut_segments(entries, max_edits)
         divisible = entries.where(F.col("is_filed") & (F.length("rest") > max_edits))
         sizes = count_by(divisible, ["block"], "texts")
         crowded, crowded_count = stage_counted(sizes.where(F.col("texts") > block_size).select("block"))
         if not crowded_count:
-            matches.append(_search_blocks(entries, max_edits))
-            return reduce(DataFrame.union, matches).distinct()
+            candidates.append(_search_blocks(entries, max_edits))
+            return _measure(reduce(DataFrame.union, candidates).distinct(), texts, max_edits)
         is_crowded = crowded.withColumn("is_crowded", F.lit(True))
-        marked = stage(salted_join(entries, is_crowded, ["block"], ["text"], "left"))
-        matches.append(_search_blocks(marked.where(F.isnull("is_crowded")), max_edits))
-        entries = marked.where("is_crowded").drop("is_crowded")
+        marked = stage(salted_join(entries, is_crowded, ["block"], ["number"], "left"))
+        candidates.append(_search_blocks(marked.where(F.isnull("is_crowded")), max_edits))
+        entries = _trim_shared_ends(marked.where("is_crowded").drop("is_crowded"))
 
 
 def _constants(rows: Sequence[tuple], *names: str) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(row, names))) for row in rows))
 
 
-def _character_parities(text: str) -> Column:
+def _parities(text: str) -> Column:
     """64 bits that each character flips one of. An edit changes at most two, which is very cheap to check."""
 
     def flip(bits: Column, character: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character)))
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip).alias("parities")
 
 
 def _filed_length() -> Column:
@@ -99,18 +97,45 @@ def _cut_segments(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _shared_length(texts: Column) -> Column:
+    """Aggregate: how many leading characters all texts share, which is how many the least and the greatest do."""
+    is_equal = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), lambda a, b: F.equal_null(a, b))
+    return F.least(F.array_position(F.array_append(is_equal, False), False) - 1, F.min(F.length(texts))).cast("int")
+
+
+def _trim_shared_ends(entries: DataFrame) -> DataFrame:
+    """Take from each ``rest`` the beginning and the end that its whole block shares. No distance changes by that."""
+    rest, head = F.col("rest"), F.col("head")
+    shared = entries.groupBy("block").agg(
+        _shared_length(rest).alias("head"),
+        F.least(_shared_length(F.reverse(rest)), F.min(F.length(rest)) - _shared_length(rest)).alias("tail"),
+    )
+    middle = F.substr(rest, head + 1, F.length(rest) - head - F.col("tail"))
+    return salted_join(entries, shared, ["block"], ["number"]).withColumn("rest", middle).drop("head", "tail")
+
+
 def _search_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Measure each looking text against the texts filed in its block."""
-    looking = entries.where(~F.col("is_filed")).select("block", "keys", "text", "parities", "surplus")
-    filed = entries.where("is_filed").select("block", "keys", "text", "parities")
-    filed = filed.toDF("block", "other_keys", "other", "other_parities")
+    """The numbers ``a`` and ``b`` of each looking text and text filed in its block whose rests are close enough."""
+    looking = entries.where(~F.col("is_filed")).select("block", "number", "rest", "parities", "surplus")
+    filed = entries.where("is_filed").select("block", "number", "rest", "parities")
+    filed = filed.toDF("block", "other", "other_rest", "other_parities")
     is_possible = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * max_edits
     # Texts of equal length find each other, and one of the two finds is enough.
-    is_wanted = (F.col("surplus") > 0) | (F.col("other") < F.col("text"))
+    is_wanted = (F.col("surplus") > 0) | (F.col("other") < F.col("number"))
+    return (
+        salted_join(looking, filed, ["block"], ["number"])
+        .where(is_possible & is_wanted & (F.levenshtein("rest", "other_rest", max_edits) >= 0))
+        .select(F.col("number").alias("a"), F.col("other").alias("b"))
+    )
+
+
+def _measure(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Fetch the texts of each candidate pair and keep the pairs that really are close."""
+    texts = texts.drop("parities")
+    both = pairs.join(texts.toDF("a", "keys", "text"), "a").join(texts.toDF("b", "other_keys", "other"), "b")
     in_order = F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
     return (
-        salted_join(looking, filed, ["block"], ["text"])
-        .where(is_possible & is_wanted & (F.col("keys") == F.col("other_keys")))
+        both.where(F.col("keys") == F.col("other_keys"))
         .withColumn("edits", F.levenshtein("text", "other", max_edits))
         .where(F.col("edits") > 0)
         .select("keys.*", *in_order, "edits")

@@ -13,6 +13,7 @@ from hoplake.matching.spelling import canonical_cities
 from hoplake.operators.components import linked_groups, shared_value_edges
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.linkage import count_patterns
+from hoplake.scratch import stage_counted
 from tests.support import assert_rows, brute_force_groups
 from tests.tables import frame, listing, write_tables
 
@@ -71,6 +72,28 @@ def test_similar_texts_finds_every_pair(spark, max_edits, block_size):
     assert_rows(similar_texts(rows, ["city"], "name", max_edits, block_size), expected)
 
 
+def test_a_long_shared_stem_loses_no_pair_and_stages_no_more_rows(spark, monkeypatch):
+    chance = random.Random(7)
+    branches = {"".join(chance.choices("abcdefgh", k=8)) for _ in range(600)}
+    branches |= {mistype(branch, chance) for branch in sorted(branches)[:40]}
+    close = [(a, b, edits) for a, b in combinations(branches, 2) if (edits := edit_distance(a, b)) <= 2]
+    staged_rows = Counter()
+
+    def counted_stage(rows):
+        staged, row_count = stage_counted(rows)
+        staged_rows[length] += row_count
+        return staged
+
+    monkeypatch.setattr("hoplake.operators.edit_distance.stage", counted_stage)
+    for length in (60, 3_000):
+        stem, places = "".join(chance.choices("ijklmnop", k=length)), (0, length // 2, length)
+        names = {(at, branch): stem[:at] + branch + stem[at:] for at in places for branch in branches}
+        rows = spark.createDataFrame([(at, name) for (at, _), name in names.items()], "city int, name string")
+        expected = [(at, *sorted([names[at, a], names[at, b]]), edits) for at in places for a, b, edits in close]
+        assert_rows(similar_texts(rows, ["city"], "name", 2), expected)
+    assert staged_rows[3_000] <= staged_rows[60] < 100 * len(branches)
+
+
 def test_a_name_with_many_listings_gives_each_pair_once(spark):
     names = {f"id {number}": name for number, name in enumerate(["alderbrewing"] * 120 + ["alderbrewin"] * 9)}
     rows = frame(spark, "silver_snapshot", [listing(key, name=name) for key, name in names.items()])
@@ -125,6 +148,10 @@ def planted_duplicates(tmp_path_factory):
     for number, head_office in enumerate(rows[100:115], start=500):
         shared = {name: head_office[name] for name in ("name", "city", "cleaned_phone", "website_url")}
         rows.append(premises(number) | shared)
+    for original in rows[200:250]:
+        nearby = {"latitude": original["latitude"] + 0.0003, "longitude": original["longitude"] - 0.0003}
+        respelt = original["address_1"].replace("St", "Street") if chance.random() < 0.5 else None
+        rows.append(original | nearby | {"id": f"{original['id']} 47 m away", "address_1": respelt})
     rows += [rows[0] | {"id": "0000 typo", "city": "Prt Aldr"}, rows[70] | {"id": "0070 no city", "city": None}]
     rows += [listing("0900", city=None), listing("0901", name=" ")]
     return write_tables(tmp_path_factory.mktemp("duplicates"), silver_snapshot=rows)
@@ -132,7 +159,7 @@ def planted_duplicates(tmp_path_factory):
 
 def test_matching_merges_duplicates_and_keeps_branches_apart(spark, planted_duplicates):
     matched = learned_listing_matching(spark, planted_duplicates).collect()
-    assert len(matched) == 509
+    assert len(matched) == 559
     assert [row.id for row in matched if row.premises_id != row.id[:4]] == []
     assert {row.brewery_type for row in matched} == {"micro"}
     assert [row.id for row in matched if row.city is None] == ["0900"]
@@ -141,4 +168,4 @@ def test_matching_merges_duplicates_and_keeps_branches_apart(spark, planted_dupl
 
 def test_premises_are_counted_once(spark, planted_duplicates):
     totals = gold_distinct_premises(spark, planted_duplicates).agg(F.sum("total_premises"), F.sum("total_listings"))
-    assert_rows(totals, [(417, 509)])
+    assert_rows(totals, [(417, 559)])
