@@ -6,13 +6,11 @@ stream is first divided at document ends into runs of about equal bytes, at the
 window per run. Texts are shuffled once and tokenised once.
 """
 
-import struct
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import fraction
 from hoplake.llm.arrays import offsets_of, unroll
 from hoplake.llm.batches import map_batches, map_values, text_slices, whole_text
+from hoplake.llm.token_ids import worker_tokenizer
 from hoplake.llm.vocabulary import Vocabulary
 from hoplake.scratch import stage_counted
 
@@ -32,12 +31,8 @@ MAX_RUNS = 50_000
 
 _MARKS_PER_RUN = 8
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 2 << 20
-
-# A task cuts this many tokens at a time, and remembers the ids of this many short pre-tokens.
+_SLICE_BYTES = 5 << 20
 _TOKENS_AT_ONCE = 6 << 20
-_REMEMBERED = 500_000
-_LONGEST_REMEMBERED = 32
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -191,35 +186,9 @@ def _stretches(
         yield run, doc_ids, documents
 
 
-@cache
-def _remembered_ids(vocabulary: Vocabulary) -> dict[str, bytes]:
-    return {}
-
-
-def _ids_of_pre_tokens(pre_tokens: list[str], vocabulary: Vocabulary) -> list[bytes]:
-    """The packed ids of each pre-token. Only those that this worker has not met lately reach the tokenizer."""
-    remembered = _remembered_ids(vocabulary)
-    packed = list(map(remembered.get, pre_tokens))
-    if len(remembered) > _REMEMBERED:
-        remembered.clear()
-        remembered.update(entry for entry in zip(pre_tokens, packed) if entry[1])
-    for places in batched([place for place, ids in enumerate(packed) if ids is None], 1000):
-        unmet = [pre_tokens[place] for place in places]
-        for place, pre_token, ids in zip(places, unmet, vocabulary.encode(unmet)):
-            packed[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(pre_token) <= _LONGEST_REMEMBERED:
-                remembered[pre_token] = packed[place]
-    return packed
-
-
 def _tokenise(texts: pa.Array, vocabulary: Vocabulary, end_id: int) -> list[np.ndarray]:
-    pre_tokens = vocabulary.pre_tokens(texts)
-    coded = pre_tokens.values.dictionary_encode()
-    packed = _ids_of_pre_tokens(coded.dictionary.to_pylist(), vocabulary)
-    distinct_offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // _ID.itemsize
-    ids = pa.LargeListArray.from_arrays(distinct_offsets, np.frombuffer(b"".join(packed), _ID)).take(coded.indices)
-    ends = ids.offsets.to_numpy()[pre_tokens.offsets.to_numpy()[1:]]
-    return np.split(np.insert(ids.values.to_numpy(), ends, end_id), ends[:-1] + np.arange(1, len(ends)))
+    ids, offsets = worker_tokenizer(vocabulary).tokenise(texts)
+    return np.split(np.insert(ids, offsets[1:], end_id), offsets[1:-1] + np.arange(1, len(texts)))
 
 
 @cache

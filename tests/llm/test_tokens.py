@@ -5,7 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from hoplake.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents
 from hoplake.llm.queries import COUNTING_VOCABULARY, PACKING_VOCABULARY, packed_pieces, token_counts
 from hoplake.llm.token_counts import count_tokens
+from hoplake.llm.token_ids import RememberingTokenizer
 from hoplake.llm.vocabulary import Vocabulary
 from tests.llm.corpus import frame, prose, read_documents
 from tests.support import assert_rows, rows_of
@@ -39,9 +40,10 @@ def test_pre_tokens_give_the_ids_of_the_whole_text(name):
     chance = random.Random(0)
     fragments = [*"    \n\n\r\t\x1c\x85  　▁.;'é—😀7", "the", "'s", "ing", "<s>", "<|endoftext|>"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 20))) for _ in range(3_000)]
-    vocabulary = Vocabulary.read(name)
-    for text, pre_tokens in zip(texts, vocabulary.pre_tokens(pa.array(texts)).to_pylist(), strict=True):
-        assert sum(vocabulary.encode(pre_tokens), []) == library_encoder(name)(text), repr(text)
+    tokenizer = RememberingTokenizer(Vocabulary.read(name), memory_bytes=20_000)
+    for some in [[""], *batched(texts, 100)]:
+        ids, offsets = tokenizer.tokenise(pa.array(some))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_encoder(name), some))
 
 
 def test_a_tokenizer_that_cannot_work_word_by_word_is_refused(tmp_path):
