@@ -6,6 +6,8 @@ and the data folder that holds ``labels`` and ``benchmark``. All but the last re
 were given, whatever those are named, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from hoplake.llm.pii import without_personal_data
 from hoplake.llm.queries import checksummed_pieces, labelled_quality_model
 from hoplake.llm.simhash import drop_near_duplicates
 from hoplake.scratch import stage
+from hoplake.session import cluster_session
 from hoplake.sources.inputs import load
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(cluster_session("hoplake corpus"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

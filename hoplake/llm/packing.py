@@ -7,7 +7,7 @@ window per run. Texts are shuffled once and tokenised once.
 """
 
 from bisect import bisect_left, bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -92,8 +92,8 @@ def pack_documents(
     """
     keyed = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("key", _order_key())
     borders = _run_borders(keyed, run_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(borders)
-    in_runs = keyed.withColumn("run", map_values("key", lambda keys: _runs_of(keys, shared.value), "int"))
+    shared, dealt = docs.sparkSession.sparkContext.broadcast(borders), Counter()
+    in_runs = keyed.withColumn("run", map_values("key", lambda keys: _runs_of(keys, shared.value, dealt), "int"))
     ordered = in_runs.repartitionById(len(borders) + 1, "run").sortWithinPartitions("key").drop("key")
     return map_batches(ordered, lambda batches: _pack_run(batches, vocabulary, rules), _PIECES)
 
@@ -132,12 +132,18 @@ def _run_borders(keyed: DataFrame, run_bytes: int) -> list[str]:
     return sorted(keys)[_MARKS_PER_RUN::_MARKS_PER_RUN]
 
 
-def _runs_of(keys: pa.Array, borders: list[str]) -> pa.Array:
-    """The run of each key. Equal rows whose key is several borders are dealt out among those runs."""
+def _runs_of(keys: pa.Array, borders: list[str], dealt: Counter[str]) -> pa.Array:
+    """The run of each key. Equal rows whose key is several borders go to those runs in turn.
+
+    ``dealt`` counts them over the whole task, so each run gets as many in whatever order they come.
+    """
     runs = []
-    for turn, key in enumerate(keys.to_pylist()):
-        last = bisect_right(borders, key)
-        runs.append(last - turn % max(1, last - bisect_left(borders, key)))
+    for key in keys.to_pylist():
+        run = bisect_right(borders, key)
+        if (choices := run - bisect_left(borders, key)) > 1:
+            dealt[key] += 1
+            run -= dealt[key] % choices
+        runs.append(run)
     return pa.array(runs, pa.int32())
 
 
