@@ -23,10 +23,14 @@ def changed_rows(
 
 
 def moved_counts(counts: DataFrame, moves: DataFrame, count: str) -> DataFrame:
+    """The rows of ``counts_after`` for the groups that a row entered or left."""
+    return counts_after(counts, moves, count).where(F.col("gained") + F.col("lost") > 0)
+
+
+def counts_after(counts: DataFrame, moves: DataFrame, count: str) -> DataFrame:
     """Apply moves from an ``old`` to a ``new`` group to the stored ``counts`` of those groups.
 
-    Returns the groups that a row entered or left, with ``old_total``, ``gained``, ``lost`` and the
-    new ``count``, which may be 0.
+    Returns every group with ``old_total``, ``gained``, ``lost`` and the new ``count``, which may be 0.
     """
     dimensions = moves.schema["new"].dataType.names
     parts = (
@@ -35,8 +39,7 @@ def moved_counts(counts: DataFrame, moves: DataFrame, count: str) -> DataFrame:
         .groupBy(*dimensions)
         .agg(*(total(name).alias(name) for name in ("old_total", "gained", "lost")))
     )
-    new_total = F.col("old_total") + F.col("gained") - F.col("lost")
-    return parts.where(F.col("gained") + F.col("lost") > 0).withColumn(count, new_total)
+    return parts.withColumn(count, F.col("old_total") + F.col("gained") - F.col("lost"))
 
 
 def _departures_and_arrivals(moves: DataFrame) -> DataFrame:

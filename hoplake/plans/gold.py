@@ -3,14 +3,15 @@
 import logging
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.entity import Entity
 from hoplake.listings import LISTINGS
-from hoplake.operators.changes import changed_rows, moved_counts
+from hoplake.operators.changes import changed_rows, counts_after, moved_counts
 from hoplake.paths import StorePath
 from hoplake.plans.lake import GOLD_NAME
+from hoplake.scratch import staged_briefly
 from hoplake.sources.catalog import TableName, publish
 from hoplake.sources.parquet_table import ParquetTable
 
@@ -32,6 +33,20 @@ def run_gold(
     return gold
 
 
+def move_gold(gold: ParquetTable, moves: DataFrame, entity: Entity = LISTINGS) -> None:
+    """Take each ``old`` silver row off the stored counts and add each ``new`` one, without reading silver.
+
+    Unlike ``run_gold_update`` this keeps no notes, so a caller must count anew after a failure.
+    """
+
+    def group(side: str) -> Column:
+        return F.when(F.isnotnull(side), F.struct(*(f"{side}.{name}" for name in entity.dimensions))).alias(side)
+
+    counts = counts_after(gold.read(), moves.select(group("old"), group("new")), entity.count_name)
+    with staged_briefly(gold.spark, counts.where(F.col(entity.count_name) > 0)) as staged:
+        gold.replace(staged)
+
+
 def run_gold_update(
     before: DataFrame, updates: DataFrame, target: str, update_id: str, entity: Entity = LISTINGS
 ) -> DataFrame:

@@ -1,17 +1,16 @@
 """Plain Parquet tables that any engine can read, with full replacement and merges by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake.functions.json_text import LOSSLESS_JSON
 from hoplake.functions.logic import differs
-from hoplake.operators.changes import moved_counts
-from hoplake.operators.counting import count_by
+from hoplake.operators.counting import count_by, total
 from hoplake.operators.joins import null_safe_join
 from hoplake.paths import MARK_SUCCESS, StorePath
 from hoplake.scratch import staged_briefly
@@ -38,7 +37,7 @@ class ParquetTable:
     def is_complete(self) -> bool:
         """Whether the table exists and no write to it has been left half done."""
         is_committed = StorePath(self.spark, self.path).is_committed()
-        return is_committed and not any(redo.is_pending() for redo in self._redos().values())
+        return is_committed and not self._redo().is_pending()
 
     def read(self) -> DataFrame:
         """The rows, with columns in schema order.
@@ -53,59 +52,79 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, leaving no partition of an earlier write behind."""
         self._overwrite(_WHOLE_TABLE, rows)
-        for redo in self._redos().values():
-            redo.cancel()
+        self._redo().cancel()
 
     def recover(self) -> None:
         """Finish a merge that an earlier run left half done, if there is one."""
-        for redo in self._redos().values():
-            redo.finish()
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
+        self._redo().finish()
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        delete_where: Column | None = None,
+        follow: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Insert or replace whole rows by key; ``changes`` may hold each key once.
 
-        A change for which ``delete_where`` is true removes its key instead. Only partitions whose
-        content really changes are rewritten, including those that a row moves out of. Spark can
-        drop a partition only by replacing the table, so a merge that empties one rewrites all.
-        Repeating a merge changes nothing, and finishes it if it was stopped.
+        A change for which ``delete_where`` is true removes its key instead. Of the whole table only
+        the keys are read. Partitions that hold a changed key are read in full, and only those whose
+        content really changes are rewritten. Repeating a merge changes nothing, and finishes it if
+        it was stopped. If anything has changed, ``follow`` gets the ``old`` and ``new`` row of each
+        such key, with null for a missing side.
         """
         self.recover()
-        stored = self.read()
-        is_delete = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        requested = changes.select(*self.schema.names, is_delete.alias("_is_delete"))
-        with staged_briefly(self.spark, requested) as staged:
-            sizes = self._sizes_after(stored, staged, keys)
-            if not sizes:
-                return
-            kept = null_safe_join(stored, staged.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(staged.where(~F.col("_is_delete")).drop("_is_delete"))
-            if self.partition_by and all(sizes.values()):
-                self._redos()[_SOME_PARTITIONS].run(merged.where(self._partition_label().isin(*sizes)))
-            else:
-                self._redos()[_WHOLE_TABLE].run(merged)
-
-    def _sizes_after(self, stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-        """The future row count of each partition that the changes alter: one entry per folder at most."""
-        row, label = F.struct(*self.schema.names), self._partition_label()
-        place = F.struct(label.alias("partition"))
-        stays = ~F.col("_is_delete")
-        before = null_safe_join(stored, changes.select(*keys), keys, "left_semi")
-        moves = null_safe_join(
-            changes.select(*keys, F.when(stays, row).alias("new_row"), F.when(stays, place).alias("new")),
-            before.select(*keys, row.alias("old_row"), place.alias("old")),
-            keys,
-            "left",
-        ).where(differs("old_row", "new_row"))
-        sizes = count_by(stored, self.partition_by, "_rows").withColumn("partition", label)
-        return dict(moved_counts(sizes, moves, "_rows").select("partition", "_rows").collect())
-
-    def _partition_label(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by), LOSSLESS_JSON)
-
-    def _redos(self) -> dict[str, RedoableOverwrite]:
-        folder = StorePath(self.spark, self.path).beside("redo")
-        scopes = (_WHOLE_TABLE, _SOME_PARTITIONS)
-        return {scope: RedoableOverwrite(folder / scope, partial(self._overwrite, scope)) for scope in scopes}
+        stored, row = self.read(), F.struct(*self.schema.names)
+        stays = F.lit(True) if delete_where is None else ~delete_where.eqNullSafe(True)
+        with staged_briefly(self.spark, changes.select(*keys, F.when(stays, row).alias("new"))) as requested:
+            places = self._places(requested, keys) if self.partition_by else []
+            holding = self._within(stored, [place.label for place in places if place.file])
+            moves = null_safe_join(requested, holding.select(*keys, row.alias("old")), keys, "left")
+            with staged_briefly(self.spark, moves.where(differs("old", "new"))) as moves:
+                emptied = [self._folder_of(place.file) for place in places if not place.rows]
+                if self._apply(stored, moves, keys, emptied) and follow:
+                    follow(moves.select("old", "new"))
+
+    def _apply(self, stored: DataFrame, moves: DataFrame, keys: Sequence[str], emptied: Sequence[str]) -> bool:
+        """Rewrite the partitions that rows enter, leave or change in, and tell whether there were any."""
+        sides = F.array(*(F.when(F.isnotnull(side), self._label(f"{side}.")) for side in ("old", "new")))
+        altered = [label for (label,) in moves.select(F.explode(sides)).dropna().distinct().collect()]
+        if altered:
+            kept = null_safe_join(self._within(stored, altered), moves.select(*keys), keys, "left_anti")
+            self._redo().run(kept.unionByName(moves.where(F.isnotnull("new")).select("new.*")), *emptied)
+        return bool(altered)
+
+    def _places(self, requested: DataFrame, keys: Sequence[str]) -> list[Row]:
+        """For each partition its ``label``, its future ``rows``, and a ``file`` with a requested key if it has one."""
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        placed = stored.select(*dict.fromkeys([*keys, *self.partition_by]), "_metadata.file_path")
+        met = null_safe_join(placed, requested.select(*keys, F.lit(True).alias("is_met")), keys, "left")
+        file = F.when(F.col("is_met"), F.col("file_path")).alias("file")
+        arriving = requested.where(F.isnotnull("new")).select(*(f"new.{name}" for name in self.partition_by))
+        everything = met.select(*self.partition_by, file).unionByName(arriving, allowMissingColumns=True)
+        places = count_by(everything, everything.columns, "rows").groupBy(self._label().alias("label"))
+        future_rows = total(F.when(F.isnull("file"), F.col("rows")))
+        return places.agg(future_rows.alias("rows"), F.max("file").alias("file")).collect()
+
+    def _label(self, struct: str = "") -> Column:
+        """A name for the partition of a row, or of a struct in it."""
+        return F.to_json(F.struct(*(f"{struct}{name}" for name in self.partition_by)), LOSSLESS_JSON)
+
+    def _within(self, stored: DataFrame, labels: Collection[str]) -> DataFrame:
+        return stored.where(self._label().isin(list(labels))) if self.partition_by else stored
+
+    def _folder_of(self, file_uri: str) -> str:
+        return unquote("/".join(file_uri.split("/")[-len(self.partition_by) - 1 : -1]))
+
+    def _redo(self) -> RedoableOverwrite:
+        return RedoableOverwrite(StorePath(self.spark, self.path).beside("redo"), self._replace_partitions)
+
+    def _replace_partitions(self, rows: DataFrame, *emptied_folders: str) -> None:
+        self._overwrite(_SOME_PARTITIONS if self.partition_by else _WHOLE_TABLE, rows)
+        for folder in emptied_folders:
+            # Spark replaces only the partitions that get rows, so an emptied one is replaced as a table of its own.
+            partition = ParquetTable(self.spark, f"{self.path}/{folder}", self.schema, self.partition_by)
+            partition.replace(no_rows(self.spark, self.schema))
 
     def _overwrite(self, scope: str, rows: DataFrame) -> None:
         rows = rows.select(*self.schema.names)

@@ -1,6 +1,5 @@
 """A Parquet table that a stream can update at the cost of the update, not of the table."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,6 +15,12 @@ from hoplake.sources.parquet_table import no_rows
 _WHOLE_MARKER = "_WHOLE"
 _SEED_BATCH = -1
 
+# Up to so many keys are handed to the scan as a filter. More would leave few pages unread anyway.
+MAX_PUSHED_KEYS = 1_000
+
+# Parquet skips whole pages by their least and greatest values, so small pages make lookups cheap.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def latest_by(keys: Sequence[str], order_by: Sequence[str] = ("batch_id",)) -> Callable[[DataFrame], DataFrame]:
     """The usual way to resolve a table: each key's greatest row, by default that of the last batch."""
@@ -32,6 +37,8 @@ class BatchTable:
             Without it the table only grows, and is plain partitioned Parquet to any reader.
         fold_after: With ``resolve``, a batch that finds this many folders to read stores the whole
             table. Earlier folders are not read again and may be expired.
+        sort_by: A column by which the files are ordered, so that a filter on it reads only the
+            pages that it concerns.
     """
 
     spark: SparkSession
@@ -39,33 +46,40 @@ class BatchTable:
     columns: str
     resolve: Callable[[DataFrame], DataFrame] | None = None
     fold_after: int = 64
+    sort_by: str | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that has no content yet the rows that it starts from."""
-        if not self._live_folders(math.inf):
+        if not self._folder(_SEED_BATCH).is_committed() and not self._live_folders(None):
             self.write(rows, _SEED_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows that a batch adds or changes."""
-        if any(stored > batch_id for stored in self._batch_ids()):
+        if self._folder(batch_id + 1).exists() or batch_id == 0 and self._next_batch() > 1:
             raise RuntimeError(f"{self.path} is past batch {batch_id}: it belongs to another checkpoint")
         earlier = self._live_folders(batch_id) if self.resolve else []
         is_whole = len(earlier) >= self.fold_after
         if is_whole:
             rows = self.resolve(self._scan(earlier).unionByName(rows.withColumn("batch_id", F.lit(batch_id))))
-        folder = self._folder(batch_id)
-        rows.drop("batch_id").write.mode("overwrite").options(**MARK_SUCCESS).parquet(str(folder))
+        if self.sort_by:
+            rows = (rows.repartitionByRange(self.sort_by) if is_whole else rows).sortWithinPartitions(self.sort_by)
+        folder, options = self._folder(batch_id), MARK_SUCCESS | (_SMALL_PAGES if self.sort_by else {})
+        rows.drop("batch_id").write.mode("overwrite").options(**options).parquet(str(folder))
         if is_whole:
             (folder / _WHOLE_MARKER).touch()
 
-    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
-        """The table's content, or what it was ``before`` a batch. ``only`` narrows it to a frame of keys."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table's content, or what it was ``before`` a batch. ``only`` narrows it to a column of keys."""
         rows = self.unresolved(before)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            [key], few = only.columns, [value for (value,) in only.take(MAX_PUSHED_KEYS + 1)]
+            if len(few) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(key).isin(few))
+            else:
+                rows = rows.join(only, key, "left_semi").select(*rows.columns)
         return (self.resolve(rows) if self.resolve else rows).drop("batch_id")
 
-    def unresolved(self, before: float = math.inf) -> DataFrame:
+    def unresolved(self, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch_id``, superseded ones included. This needs no shuffle."""
         return self._scan(self._live_folders(before))
 
@@ -82,15 +96,18 @@ class BatchTable:
     def _folder(self, batch_id: int) -> StorePath:
         return self._root / f"batch_id={batch_id}"
 
-    def _batch_ids(self) -> list[int]:
-        return [int(name.removeprefix("batch_id=")) for name in self._root.glob("batch_id=*")]
+    def _next_batch(self) -> int:
+        return 1 + max((int(name.removeprefix("batch_id=")) for name in self._root.glob("batch_id=*")), default=-1)
+
+    def _live_folders(self, before: int | None) -> list[StorePath]:
+        """The completely written folders, back to the last one that holds the whole table.
 
-    def _live_folders(self, before: float) -> list[StorePath]:
-        """The completely written folders, back to the last one that holds the whole table."""
+        A batch knows its own number and counts down from there, so it never lists the older folders.
+        """
         live = []
-        for batch_id in sorted(self._batch_ids(), reverse=True):
+        for batch_id in reversed(range(_SEED_BATCH, self._next_batch() if before is None else before)):
             folder = self._folder(batch_id)
-            if batch_id < before and folder.is_committed():
+            if folder.is_committed():
                 live.append(folder)
                 if (folder / _WHOLE_MARKER).exists():
                     break

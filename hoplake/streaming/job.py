@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoplake.paths import StorePath
 from hoplake.session import is_local, session_defaults
 
 # On a cluster, state outgrows the executors' heaps, which is where Spark keeps it by default.
@@ -54,6 +55,11 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def files_taken_up(self) -> DataFrame:
+        """The ``path`` of every file that a job on one file source has met, from the log that Spark keeps of them."""
+        log = StorePath(self.spark, f"{self.root}/checkpoint/sources/0")
+        return self.spark.read.schema("path string").json([str(log)] if log.exists() else []).dropna()
+
 
 def track_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by key, adding ``is_new``: whether the current batch is the first to hold the key.

@@ -1,5 +1,6 @@
 """Streaming counterparts of the bronze, silver and gold jobs."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from hoplake.listings import (
 )
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.dedup import keep_greatest
-from hoplake.paths import StorePath
-from hoplake.plans.gold import run_gold
+from hoplake.paths import OwnFolder, StorePath
+from hoplake.plans.compaction import holds_nothing_new
+from hoplake.plans.gold import move_gold, run_gold
 from hoplake.plans.lake import Lake
 from hoplake.scratch import staged_briefly
 from hoplake.sources.catalog import publish
@@ -102,7 +104,7 @@ class GoldCounts(StreamJob):
         super().__init__(spark, root)
         group = ", ".join(f"{name} string" for name in self.GROUP)
         member = f"id string, {_RECENCY_COLUMNS}, counted_in struct<{group}>"
-        self._members = BatchTable(spark, f"{root}/members", member, latest_by(["id"], RECENCY))
+        self._members = BatchTable(spark, f"{root}/members", member, latest_by(["id"], RECENCY), sort_by="id")
         self._counts = BatchTable(
             spark, f"{root}/counts", f"{group}, {LISTINGS.count_name} bigint", latest_by(self.GROUP)
         )
@@ -143,17 +145,24 @@ class IncrementalRefresh(StreamJob):
     def __init__(self, spark: SparkSession, lake: Lake, entity: Entity = LISTINGS) -> None:
         super().__init__(spark, str(StorePath(spark, lake.silver).beside("stream")))
         self.lake, self.entity = lake, entity
-        self._silver = entity.silver_table(spark, lake.silver)
+        self._silver, self._gold = entity.silver_table(spark, lake.silver), entity.gold_table(spark, lake.gold)
 
     def run(self) -> None:
-        """Take up the bronze files that have landed since the last run, then stop."""
-        self.catch_up(stream_records(self.spark, self.lake.bronze, self.entity.record_schema))
+        """Take up the bronze files that have landed since the last run, then stop.
+
+        A compacted file is read only if it replaces a file that had not been taken up yet.
+        """
+        skip = holds_nothing_new(self.lake.bronze, self.files_taken_up())
+        self.catch_up(stream_records(self.spark, self.lake.bronze, self.entity.record_schema, skip))
         # Without new files there is no batch, which is what otherwise writes the tables.
         has_silver = StorePath(self.spark, self.lake.silver).exists()
         if not has_silver and list_files(self.spark, self.lake.bronze).isEmpty():
             self._silver.replace(no_rows(self.spark, self.entity.silver_schema))
-        if not self.entity.gold_table(self.spark, self.lake.gold).is_complete():
-            self._follow_silver()
+        if not self._gold.is_complete():
+            self._recount_gold()
+        for table, name in ((self._silver, self.lake.silver_name), (self._gold, self.lake.gold_name)):
+            if name:
+                publish(table, name)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """Keep the record of highest precedence for each key."""
@@ -163,15 +172,24 @@ class IncrementalRefresh(StreamJob):
         return self.entity.clean_marked(winners.select(*key, "winner.*"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the touched keys' winners into silver; an incomplete winner removes its key."""
+        """Merge the touched keys' winners into silver, and move gold by the differences.
+
+        An incomplete winner removes its key. Gold is marked while it may lag behind silver. A batch
+        that finds the mark of a failed try cannot know the differences any more, and counts anew.
+        """
+        gold_folder = StorePath(self.spark, self.lake.gold)
+        is_in_step = batch_id > 0 and self._gold.is_complete() and not gold_folder.glob("_behind-*")
+        behind = OwnFolder(gold_folder, "_behind")
+        behind.make_folder()
         if batch_id == 0:
             with staged_briefly(self.spark, batch.where("is_valid")) as everything:
                 self._silver.replace(everything)
         else:
-            self._silver.merge(batch, self.entity.key, delete_where=~F.col("is_valid"))
-        self._follow_silver()
-
-    def _follow_silver(self) -> None:
-        if self.lake.silver_name:
-            publish(self._silver, self.lake.silver_name)
-        run_gold(self.spark, self.lake.silver, self.lake.gold, self.lake.gold_name, self.entity)
+            follow = partial(move_gold, self._gold, entity=self.entity) if is_in_step else None
+            self._silver.merge(batch, self.entity.key, ~F.col("is_valid"), follow)
+        if not is_in_step:
+            self._recount_gold()
+        behind.discard()
+
+    def _recount_gold(self) -> None:
+        run_gold(self.spark, self.lake.silver, self.lake.gold, None, self.entity)

@@ -5,17 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.dates import hour_start
+from hoplake.functions.dates import hour_start, microseconds_since_1970
 from hoplake.listings import CITY, LISTINGS, RECENCY, identified, is_complete
 from hoplake.operators.joins import salted_join
 from hoplake.operators.sequences import number_spells
+from hoplake.scratch import staged_briefly
 from hoplake.sources.service import ATTEMPT_KEY, is_rate_limited, is_server_error
 from hoplake.streaming.batch_table import BatchTable, latest_by
 from hoplake.streaming.job import StreamJob, cached, track_arrivals
 
 
 class NewListings(StreamJob):
-    """Appends to ``announcements`` each listing that ``known`` lacks, once, with its first valid sighting."""
+    """Appends to ``announcements`` each listing that ``known`` lacks, once, with its first valid sighting.
+
+    The known ids are stored on the first run, in order, so that a batch looks up only its own.
+    """
 
     DETAILS = ("name", *CITY, "brewery_type")
 
@@ -23,7 +27,8 @@ class NewListings(StreamJob):
         super().__init__(spark, root)
         details = ", ".join(f"{name} string" for name in self.DETAILS)
         self.announcements = BatchTable(spark, f"{root}/announcements", f"id string, sighting_id bigint, {details}")
-        self._known_ids = known.select("id")
+        self._known = BatchTable(spark, f"{root}/known", "id string", sort_by="id")
+        self._known.seed(known.select("id"))
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """Let an id through only in the first batch that holds a valid sighting of it."""
@@ -33,13 +38,20 @@ class NewListings(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Announce the first-time ids that are not known already."""
-        self.announcements.write(batch.join(self._known_ids, "id", "left_anti"), batch_id)
+        with staged_briefly(self.spark, batch) as arrived:
+            known = self._known.read(before=0, only=arrived.select("id"))
+            self.announcements.write(arrived.join(known, "id", "left_anti"), batch_id)
+
+
+def _latest_time(clocks: DataFrame) -> DataFrame:
+    return clocks.agg(F.max("micros").alias("micros"))
 
 
 class StaleListings(StreamJob):
     """Lists the listings that the service has not shown for ``patience``, or never since ``known`` was made.
 
-    Time is measured by the latest ``fetched_at`` seen so far, not by the wall clock.
+    Time is measured by the latest ``fetched_at`` seen so far, not by the wall clock. Ids are stored both
+    in their own order and, while fresh, in order of time, so a batch reads only those that it concerns.
     """
 
     def __init__(
@@ -48,7 +60,11 @@ class StaleListings(StreamJob):
         super().__init__(spark, root)
         columns = "id string, last_seen_at timestamp_ntz, in_silver boolean, is_stale boolean"
         self.patience = patience
-        self._presence = BatchTable(spark, f"{root}/presence", columns, latest_by(["id"]))
+        self._presence = BatchTable(spark, f"{root}/presence", columns, latest_by(["id"]), sort_by="id")
+        self._by_time = BatchTable(
+            spark, f"{root}/by_time", "id string, seen_micros bigint", latest_by(["id"]), sort_by="seen_micros"
+        )
+        self._clock = BatchTable(spark, f"{root}/clock", "micros bigint", _latest_time)
         self._presence.seed(known.select("id", F.lit(True).alias("in_silver"), F.lit(True).alias("is_stale")))
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -57,20 +73,29 @@ class StaleListings(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew only the ids that were sighted, and those that the advancing clock has passed."""
-        earlier = self._presence.unresolved(before=batch_id).select("id", "last_seen_at", "in_silver")
+        seen_micros = microseconds_since_1970("last_seen_at")
         with cached(batch.groupBy("id").agg(F.max("fetched_at").alias("last_seen_at"))) as sighted:
-            everything = earlier.unionByName(sighted.withColumn("in_silver", F.lit(False)))
-            is_stale = self._is_stale_among(everything)
-            expired = earlier.where(is_stale & ~self._is_stale_among(earlier))
+            old_limit, limit = self._advance_clock(sighted.select(seen_micros.alias("micros")), batch_id)
+            passed = (F.col("seen_micros") >= F.lit(old_limit)) & (F.col("seen_micros") < F.lit(limit))
+            expired = self._by_time.unresolved(before=batch_id).where(passed)
+            earlier = self._presence.read(before=batch_id, only=sighted.select("id").union(expired.select("id")))
             judged = (
-                everything.join(sighted.select("id").union(expired.select("id")), "id", "left_semi")
+                earlier.drop("is_stale")
+                .unionByName(sighted.withColumn("in_silver", F.lit(False)))
                 .groupBy("id")
                 .agg(F.max("last_seen_at").alias("last_seen_at"), F.bool_or("in_silver").alias("in_silver"))
             )
-            self._presence.write(judged.withColumn("is_stale", is_stale), batch_id)
-
-    def _is_stale_among(self, rows: DataFrame) -> Column:
-        return F.col("last_seen_at") < rows.select(F.max("last_seen_at") - F.lit(self.patience)).scalar()
+            with cached(judged.withColumn("is_stale", seen_micros < F.lit(limit))) as verdicts:
+                self._presence.write(verdicts, batch_id)
+                fresh = verdicts.where(~F.col("is_stale"))
+                self._by_time.write(fresh.select("id", seen_micros.alias("seen_micros")), batch_id)
+
+    def _advance_clock(self, times: DataFrame, batch_id: int) -> list[int | None]:
+        """Store the latest time so far, and return before when a sighting was stale until now and is from now on."""
+        before = self._clock.read(before=batch_id).withColumn("before", F.col("micros"))
+        clocks = before.unionByName(times, allowMissingColumns=True).agg(F.max("before"), F.max("micros")).first()
+        self._clock.write(self.spark.sql("SELECT CAST(? AS bigint) AS micros", [clocks[1]]), batch_id)
+        return [None if clock is None else clock - self.patience // timedelta(microseconds=1) for clock in clocks]
 
     def stale(self) -> DataFrame:
         """The stored list: each stale id, when it was last seen if ever, and whether it is ``known``."""
@@ -162,5 +187,5 @@ class ApiOutages(StreamJob):
         """Replace the bursts of each run that failed again, since a late failure can join two of them."""
         self._failures.write(batch.distinct(), batch_id)
         runs = batch.select("run_id").distinct()
-        failures = salted_join(self._failures.read(), runs, ["run_id"], ATTEMPT_KEY, "left_semi")
+        failures = salted_join(self._failures.read(before=batch_id + 1), runs, ["run_id"], ATTEMPT_KEY, "left_semi")
         self.alerts.write(failure_bursts(failures, self.max_gap, self.min_failures), batch_id)

@@ -6,14 +6,14 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.dates import milliseconds_between
+from hoplake.functions.dates import microseconds_since_1970
 from hoplake.scratch import scratch_folder
 from hoplake.streaming.job import StreamJob
 
 
 def split_deliveries(rows: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
     """Divide all the rows into ``count`` consecutive periods of about equal volume."""
-    moment = milliseconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(arrived_at))
+    moment = microseconds_since_1970(arrived_at)
     shares = [number / count for number in range(1, count)]
     ends = rows.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
     delivery_no = reduce(add, (F.when(moment > end, 1).otherwise(0) for end in ends), F.lit(0))

@@ -71,6 +71,15 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a DataFrame without adaptive execution and count the rows that its scans produce."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some settings for the length of a ``with`` block."""

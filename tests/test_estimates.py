@@ -42,11 +42,15 @@ def test_spread_dates_are_even_and_depend_only_on_id_and_seed(spark, sample_dir,
     assert not set(rows_of(spread_partition_dates(spark, odd_dir, seed=1))) <= set(spread)
 
 
-def test_spread_landing_keeps_every_record_within_the_years(spark, odd_dir):
-    months = spread_bronze_landing(spark, odd_dir).collect()
-    assert sum(month.line_count for month in months) == len(open_tables(odd_dir).sql(plain_sql("fetched_records")))
-    assert len(months) > 2
-    assert {month.year for month in months} <= {"2023", "2024", "2025"}
+def test_spread_landing_keeps_every_record_and_fills_all_months_evenly(spark, sample_dir):
+    months = spread_bronze_landing(spark, sample_dir).collect()
+    records = len(open_tables(sample_dir).sql(plain_sql("fetched_records")))
+    assert sum(month.line_count for month in months) == records
+    assert len(months) == 36 and {month.year for month in months} == {"2023", "2024", "2025"}
+    for year, month, day_folders, line_count in months:
+        days = calendar.monthrange(int(year), int(month))[1]
+        assert day_folders >= 0.8 * days
+        assert abs(line_count - records * days / 1096) <= 5 * math.sqrt(records * days / 1096)
 
 
 def test_frequent_values_are_all_found_and_well_counted(spark, data_dir, sightings):

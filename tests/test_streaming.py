@@ -2,20 +2,23 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hoplake.listings import LISTINGS
 from hoplake.plain_sql import plain_sql
+from hoplake.plans.compaction import run_compaction
 from hoplake.plans.lake import Lake
 from hoplake.scratch import scratch_folder
 from hoplake.sources.json_lines import append_lines
 from hoplake.streaming import queries
 from hoplake.streaming.batch_table import BatchTable, latest_by
-from hoplake.streaming.layers import BronzeLanding, IncrementalRefresh, SilverUpsert
+from hoplake.streaming.layers import BronzeLanding, GoldCounts, IncrementalRefresh, SilverUpsert
 from hoplake.streaming.monitors import ApiOutages, NewListings, StaleListings
-from tests.support import assert_matches_sql, assert_rows, data_files, open_tables, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_files, open_tables, rows_of, rows_scanned
 from tests.tables import NOON, batch, frame, line, listing, record, request, sighting
 
 
@@ -144,6 +147,45 @@ def test_incremental_refresh_follows_moves_and_losses_but_not_late_copies(spark)
     assert_rows(gold.select("state_province", LISTINGS.count_name), [("Stays", 2)])
 
 
+def test_incremental_refresh_moves_gold_without_recounting_and_skips_compacted_history(spark, monkeypatch):
+    lake = Lake.scratch(spark).unpublished()
+    job = IncrementalRefresh(spark, lake)
+
+    def land(*lines):
+        append_lines(frame(spark, "bronze_lines", list(lines)), lake.bronze)
+
+    land(line(0, record("a")), line(0, record("b"), 1))
+    land(line(0, record("c")), line(0, '{"id": "d", "name": "n", "country": "c", "state": "s", "phone": {"a": 1,}}'))
+    job.run()
+    land(line(0, record("a", city="Elm"), 1))
+    assert len(run_compaction(spark, lake.bronze)) == 2
+
+    # A record that is smuggled into the first day's compacted file would show if that were opened.
+    [known] = Path(lake.bronze.removeprefix("file:")).glob("*/*/day=30/part-*")
+    known.write_text(line(0, record("smuggled"))["line_text"])
+    monkeypatch.setattr(job, "_recount_gold", None)
+    job.run()
+    gold = LISTINGS.gold_table(spark, lake.gold).read()
+    assert_rows(gold.select("city", LISTINGS.count_name), [("Elm", 1), ("Port Alder", 2)])
+
+
+@pytest.mark.parametrize("kind", [GoldCounts, NewListings, StaleListings])
+def test_a_batch_of_one_row_reads_few_of_the_stored_ids(spark, tmp_path, monkeypatch, kind):
+    one = frame(spark, "listing_sightings", [sighting(0, "77777 new", days=1)])
+    many = one.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")))
+    job = kind(spark, f"{tmp_path}/job", *([] if kind is GoldCounts else [many]))
+    deliver(job, tmp_path / "inbox", many)
+    read, lookups = BatchTable.read, []
+
+    def noted_read(*arguments, **options):
+        lookups.append(read(*arguments, **options))
+        return lookups[-1]
+
+    monkeypatch.setattr(BatchTable, "read", noted_read)
+    deliver(job, tmp_path / "inbox", one)
+    assert 0 < sum(map(rows_scanned, lookups)) < 10_000
+
+
 def test_incremental_refresh_restores_a_missing_gold_table_without_new_files(spark):
     lake = Lake.scratch(spark).unpublished()
     append_lines(frame(spark, "bronze_lines", [line(0, record("a"))]), lake.bronze)

@@ -58,10 +58,17 @@ def test_merge_inserts_updates_moves_and_spares_other_partitions(table, rows):
     assert data_files(table.path) == files
 
 
-def test_merge_removes_the_partitions_that_it_empties(table, rows):
+def test_merge_removes_the_partitions_that_it_empties_and_spares_the_others(table, rows):
+    [spared] = (file for file in data_files(table.path) if "untouched" in file)
     table.merge(rows(("c", "007", 3), ("d", None, 0), ("absent", None, 0)), ["id"], F.col("size") == 0)
     assert_rows(table.read(), [*ROWS[:2], ("c", "007", 3), ROWS[4]])
     assert {file.split("/")[0] for file in data_files(table.path)} == {"place=007", "place=untouched"}
+    assert spared in data_files(table.path)
+
+    table.merge(table.read(), ["id"], F.lit(True))
+    assert_rows(table.read(), [])
+    table.merge(rows(*ROWS), ["id"])
+    assert_rows(table.read(), ROWS)
 
 
 def stop_merge_midway(table, changes, monkeypatch):
