@@ -10,7 +10,8 @@ exactly one step. Texts are never shuffled, and the weights have a fixed size.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil, log, log10
+from itertools import groupby
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +22,28 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import draw
 from hoplake.llm.arrays import offsets_of
 from hoplake.llm.batches import map_batches, map_texts, text_slices, whole_text
-from hoplake.llm.maxent import CELLS, END, OWN_CELL_WORDS, WIDTH, MaxentModel, cells_of
+from hoplake.llm.maxent import CELLS, END, OWN_CELL_WORDS, MaxentModel, cells_of
 from hoplake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
 from hoplake.scratch import stage
 
-_ROWS_AT_ONCE = 16_384
-_COLUMNS = [f"weight_{column}" for column in range(WIDTH)]
+# The table is averaged in this many parts, each by one task.
+_BLOCKS = 256
+_CHANGES = "block long, visits binary, change binary"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The table has ``2 ** table_bits`` rows of 128 bytes. Each of the ``steps`` reads the corpus once.
 
-    Every task sends its changed rows into the shuffle, so partitions are merged until a task has
-    about ``tokens_per_task`` to learn from in a step.
+    Every task sends its changes to the table into the shuffle, so partitions are merged until a task
+    has at least about ``tokens_per_task`` to learn from in a step, and there are at most ``max_tasks``.
     """
 
     table_bits: int = 17
     steps: int = 3
     rate: float = 0.4
-    tokens_per_task: int = 3_000_000
+    tokens_per_task: int = 1_200_000
+    max_tasks: int = 8_192
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     maxent = MaxentModel.unigram(commonest, tokens + types + 1, settings.table_bits)
 
     n_tokens = int(tokens.sum())
-    tasks = max(1, ceil(n_tokens / settings.steps / settings.tokens_per_task))
+    tasks = min(1 + n_tokens // (settings.steps * settings.tokens_per_task), settings.max_tasks)
     visits = np.zeros(len(maxent.weights), np.int64)
     for step in range(settings.steps):
         texts = docs.where(draw(["doc_id", "text"], settings.steps) == step).select(whole_text().alias("text"))
@@ -119,15 +122,12 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
 def _take_step(texts: DataFrame, maxent: MaxentModel, visits: np.ndarray, rate: float) -> None:
     """Move each row of the weights by the tasks' mean change, weighted by how often each task visited it."""
     shared = texts.sparkSession.sparkContext.broadcast((maxent, visits))
-    schema = ", ".join(["row long", "visits long", *(f"{column} float" for column in _COLUMNS)])
-    changes = map_batches(texts, lambda batches: _descend(batches, *shared.value, rate), schema)
-    means = [(F.sum(F.col(column) * F.col("visits")) / F.sum("visits")).cast("float") for column in _COLUMNS]
-    merged = changes.groupBy("row").agg(F.max("visits").alias("visits"), F.array(*means).alias("change")).toArrow()
+    changes = map_batches(texts, lambda batches: _descend(batches, *shared.value, rate), _CHANGES)
+    merged = map_batches(changes.repartition("block").sortWithinPartitions("block"), _average, _CHANGES).collect()
     shared.destroy()
-
-    rows = merged["row"].to_numpy()
-    maxent.weights[rows] += pc.list_flatten(merged["change"]).to_numpy().reshape(-1, WIDTH)
-    visits[rows] += merged["visits"].to_numpy()
+    for block, most_visits, change in merged:
+        maxent.weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float16)
+        visits.reshape(_BLOCKS, -1)[block] += np.frombuffer(most_visits, np.int64)
 
 
 def _descend(
@@ -137,8 +137,21 @@ def _descend(
     for batch in batches:
         for texts in text_slices(batch[0]):
             local.learn(split_words(texts), visits, rate)
-    visited = np.flatnonzero(visits > earlier_visits)
-    for first in range(0, len(visited), _ROWS_AT_ONCE):
-        rows = visited[first : first + _ROWS_AT_ONCE]
-        changes = local.weights[rows] - start.weights[rows]
-        yield pa.record_batch([rows, visits[rows] - earlier_visits[rows], *changes.T], ["row", "visits", *_COLUMNS])
+    blocks = zip(np.split(visits - earlier_visits, _BLOCKS), np.split(local.weights - start.weights, _BLOCKS))
+    yield from (_changed_block(number, *block) for number, block in enumerate(blocks) if block[0].any())
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for block, of_tasks in groupby(rows, key=lambda row: row[0].as_py()):
+        weighted_changes = all_visits = most_visits = 0
+        for _, packed_visits, change in of_tasks:
+            visits = np.frombuffer(packed_visits.as_buffer(), np.int64)[:, None]
+            weighted_changes += visits * np.frombuffer(change.as_buffer(), np.float16).reshape(len(visits), -1)
+            all_visits, most_visits = all_visits + visits, np.maximum(most_visits, visits)
+        yield _changed_block(block, most_visits, weighted_changes / np.maximum(all_visits, 1))
+
+
+def _changed_block(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    packed = {"block": block, "visits": visits.tobytes(), "change": change.astype(np.float16).tobytes()}
+    return pa.RecordBatch.from_pylist([packed])

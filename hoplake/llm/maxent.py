@@ -36,7 +36,8 @@ OWN_CELL_WORDS = CELLS // 2 - 1
 TEMPLATES = ((1,), (1, 2), (2,))
 
 _REACH = max(map(max, TEMPLATES))
-_BATCH_EVENTS = 2048
+_BATCH_EVENTS = 1024
+_RUNNING_SUMS = np.tri(WIDTH, dtype=np.float32)
 _BYTE_PAIR_HASHES = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(WIDTH)).astype(np.int32)
 
 # No sum of such weights overflows an exponential in single precision.
@@ -110,8 +111,8 @@ class MaxentModel:
         events = self.events(words)
         chances = np.empty(len(events.outcomes), np.float32)
         for batch in events.batches():
-            odds, totals = self._odds(events, batch)
-            chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / totals
+            odds = self._odds(events, batch)
+            chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / (odds @ _RUNNING_SUMS[-1])
         return (np.log(chances) - self.priors[events.softmaxes, events.outcomes]).reshape(2, -1).sum(axis=0)
 
     def gains(self, words: pa.LargeListArray) -> np.ndarray:
@@ -122,32 +123,31 @@ class MaxentModel:
     def learn(self, words: pa.LargeListArray, visits: np.ndarray, rate: float) -> None:
         """Take gradient steps over the texts, changing the weights and the count of ``visits`` to each row.
 
+        The gradient raises the outcome that occurred and lowers all by their probabilities. One outcome
+        drawn from the model is an unbiased stand-in for the second part, and makes the step sparse.
         A row's step falls with the root of its visits. A batch never moves a row by more than its mean
         gradient, so a text that repeats one word cannot throw it off.
         """
         events = self.events(words)
-        # Read as complex numbers, neighbouring weights are scattered two at a time.
-        paired_weights, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        in_batch = np.zeros_like(visits)
+        chance = np.random.default_rng(visits.sum()).random(len(events.outcomes), np.float32)
+        weights, in_batch = self.weights.ravel(), np.zeros_like(visits)
         for batch in events.batches():
-            ascent, totals = self._odds(events, batch)
-            ascent /= -totals[:, None]
-            ascent[np.arange(len(ascent)), events.outcomes[batch]] += 1
+            running_odds = _RUNNING_SUMS @ self._odds(events, batch).T
+            drawn = (running_odds < chance[batch] * running_odds[-1]).sum(axis=0, dtype=np.uint8)
 
-            rows = events.rows[:, batch]
+            rows = np.ascontiguousarray(events.rows[:, batch])
             np.add.at(in_batch, rows.ravel(), 1)
             repeats = in_batch[rows]
             visits[rows] = visited = visits[rows] + repeats
             in_batch[rows] = 0
-            steps = np.minimum(rate / np.sqrt(visited), 1 / repeats).astype(np.float32)
-            changes = (steps[:, :, None] * ascent).view(np.complex64)
-            np.add.at(paired_weights, (rows[:, :, None] * len(columns) + columns).ravel(), changes.ravel())
+            steps = np.minimum(rate / np.sqrt(visited, dtype=np.float32), 1 / repeats.astype(np.float32)).ravel()
+            np.add.at(weights, (rows * WIDTH + events.outcomes[batch]).ravel(), steps)
+            np.subtract.at(weights, (rows * WIDTH + drawn).ravel(), steps)
         self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
-    def _odds(self, events: Events, batch: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalised probabilities of every outcome of each event, and their sums."""
+    def _odds(self, events: Events, batch: slice) -> np.ndarray:
+        """The unnormalised probabilities of every outcome of each event."""
         logits = self.priors.take(events.softmaxes[batch], axis=0)
         for rows in events.rows[:, batch]:
             logits += self.weights.take(rows, axis=0)
-        odds = np.exp(logits, out=logits)
-        return odds, odds @ np.ones(WIDTH, np.float32)
+        return np.exp(logits, out=logits)
