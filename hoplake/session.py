@@ -1,5 +1,6 @@
 """Session settings that suit the jobs. They only affect speed: every job also runs on a plain session."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,17 @@ TUNING = {
 # Creating a file costs far more than a task does, so even a small partitioned write should use all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Without its native library, Hadoop starts a process for each local file that it creates or renames.
+# These settings make that cheaper, and leave out the checksum files that would double the count.
+_CHEAP_LOCAL_FILES = {
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
@@ -52,4 +64,4 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("hoplake")
-    return builder.config(map={**TUNING, **local, **(settings or {})}).getOrCreate()
+    return builder.config(map={**TUNING, **_CHEAP_LOCAL_FILES, **local, **(settings or {})}).getOrCreate()
