@@ -1,6 +1,7 @@
 """The choice of documents to learn from: folds, lists of ids, and bounded samples."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,4 +42,16 @@ def balanced_sample(rows: DataFrame, sizes: dict, identity: Sequence[str], max_r
         return rows.withColumn("turn", F.lit(0.0))
     size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("label")]
     drawn = rows.withColumn("turn", fraction(identity) * size)
-    return drawn.where(F.col("turn") < max_rows).orderBy("turn", "label").limit(max_rows)
+    # Without this filter, every partition would send its own first rows to be ranked.
+    likely = drawn.where(F.col("turn") < _fair_share(sizes.values(), 2 * max_rows))
+    return likely.orderBy("turn", "label").limit(max_rows)
+
+
+def _fair_share(sizes: Collection[int], rows: int) -> float:
+    """How many of the rows each class may have, when small classes leave what they cannot use to the others."""
+    for served, size in enumerate(sorted(sizes)):
+        share = rows / (len(sizes) - served)
+        if size > share:
+            return share
+        rows -= size
+    return math.inf
