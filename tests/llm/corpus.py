@@ -45,9 +45,9 @@ AWKWARD_TEXTS = [
     "one",
     "Two Words",
     "a\n\nb \n c\r\nd  e\n",
-    "no break   thin  　 wide line\x85next \x1c end",
+    "no\xa0break \xa0 thin\u2009 \u3000 wide\u2028line\x85next \x1c end",
     "ÉCOLE École école İstanbul ǅ ß ﬁ",
-    "漢字かな交じり文。😀 é \x00 ﻿",
+    "漢字かな交じり文。😀 e\u0301 \x00 \ufeff",
     "▁mark▁ ▁ <s> </s> <unk> <|endoftext|> it's  'll",
     "12345 !!! ...",
     "same line\nsame line\n \n \nsame line \na b c a b c d",
@@ -61,7 +61,8 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     """Ids and texts with nulls, extremes, repeated rows, and an id that has two texts."""
     repeated = prose(random.Random(1), 80)
     others = [(100, repeated), (100, repeated), (101, repeated), (100, "other words under one id")]
-    return [*enumerate(AWKWARD_TEXTS), *others, (None, "no id at all"), (None, None), (-(2**63), "least"), (2**63 - 1, "most")]
+    odd_ids = [(None, "no id at all"), (None, None), (-(2**63), "least"), (2**63 - 1, "most")]
+    return [*enumerate(AWKWARD_TEXTS), *others, *odd_ids]
 
 
 def table(name: str, rows: Iterable[Sequence]) -> pa.Table:

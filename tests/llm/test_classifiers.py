@@ -47,7 +47,8 @@ def test_held_out_answers_have_no_influence(spark, tmp_path_factory):
             documents.append((number, text, "false" if number in falsified else language))
             labels.append((number, 1, 1 - toxic if number in falsified else toxic))
         data_dir = write_corpus(tmp_path_factory.mktemp("labelled"), documents=documents, labels=labels)
-        return toxicity_scores(spark, data_dir).join(document_languages(spark, data_dir), ["doc_id", "held_out"]).collect()
+        scores, languages = toxicity_scores(spark, data_dir), document_languages(spark, data_dir)
+        return scores.join(languages, ["doc_id", "held_out"]).collect()
 
     honest = results(set())
     assert_same_rows(results({row.doc_id for row in honest if row.held_out}), honest)

@@ -26,7 +26,7 @@ def least_distance(item, text):
 def edited(chance, item, edits):
     item = list(item)
     for _ in range(edits):
-        place, (removed, added) = chance.randrange(len(item)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        place, (removed, added) = chance.randrange(len(item) or 1), chance.choice([(1, 1), (0, 1), (1, 0)])
         item[place : place + removed] = words(chance, added)
     return item
 
@@ -50,11 +50,8 @@ def test_edited_passages_are_found_at_the_target_recall_and_nothing_else():
     chance = random.Random(0)
     items = [words(chance, length) for length in [*range(8, 70, 2), 100, 150]]
     cases = [(number, len(item) // 5 + extra) for number, item in enumerate(items) for extra in (0,) * 8 + (3, 8)]
-    texts = [
-        words(chance, chance.choice([0, 20])) + edited(chance, items[number], edits - 1 + (edits < len(items[number])))
-        + words(chance, chance.choice([0, 20]))
-        for number, edits in cases
-    ]
+    margins = iter(words(chance, length) for length in chance.choices([0, 20], k=2 * len(cases)))
+    texts = [next(margins) + edited(chance, items[number], edits) + next(margins) for number, edits in cases]
     index = ItemIndex(list(range(len(items))), pa.array(map(" ".join, items), pa.string()), LeakSearch())
     found = index.matches(pa.array(map(" ".join, texts), pa.string())).to_pylist()
 
@@ -69,7 +66,8 @@ def test_every_verbatim_passage_of_the_samples_is_found(spark, sample_dir):
     def plain(text):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
-    items = [(item["item_id"], plain(item["text"])) for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
+    benchmark = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
+    items = [(item["item_id"], plain(item["text"])) for item in benchmark]
     documents = [(doc_id, plain(text)) for doc_id, text in read_documents(sample_dir)]
     expected = [(doc_id, item_id) for doc_id, text in documents for item_id, item in items if item in text]
     assert expected

@@ -49,7 +49,8 @@ def test_the_probabilities_of_all_next_words_sum_to_one(spark):
     assert len(maxent.commonest) == OWN_CELL_WORDS
 
     unseen = [f"{chr(a)}{chr(b)}#{chr(c)}{chr(a)}" for a in range(35, 60) for b in range(35, 60) for c in range(35, 60)]
-    one_per_cell = dict(zip(cells_of(pa.array([*unseen, *counts], pa.large_string()), maxent.commonest), [*unseen, *counts]))
+    spellings = [*unseen, *counts]
+    one_per_cell = dict(zip(cells_of(pa.array(spellings, pa.large_string()), maxent.commonest), spellings))
     assert len(one_per_cell) == CELLS - 1
     choices = [("", model.n_texts + 1), *((word, n + 1) for word, n in counts.items())]
     choices += [(word, 1) for word in one_per_cell.values()]

@@ -58,7 +58,10 @@ def scanner():
 
 @pytest.mark.parametrize(
     ("report", "plain", "kinds"),
-    [(personal_data_report, plain_personal_data, PATTERN_KINDS), (secret_report, plain_secrets, ("assign", "access", "hex"))],
+    [
+        (personal_data_report, plain_personal_data, ("email", "ip", "card", "phone")),
+        (secret_report, plain_secrets, ("assign", "access", "hex")),
+    ],
 )
 def test_reports_list_the_plain_matches_and_add_nothing_to_prose(spark, corpus_dir, report, plain, kinds):
     def expected(doc_id, text):

@@ -38,7 +38,7 @@ def ids_of(packed):
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, PACKING_VOCABULARY, "word_bpe_49k.json"])
 def test_pre_tokens_give_the_ids_of_the_whole_text(name):
     chance = random.Random(0)
-    fragments = [*"    \n\n\r\t\x1c\x85  　▁.;'é—😀7", "the", "'s", "ing", "<s>", "<|endoftext|>"]
+    fragments = [*"    \n\n\r\t\x1c\x85\xa0\u2003\u3000▁.;'é—😀7", "the", "'s", "ing", "<s>", "<|endoftext|>"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 20))) for _ in range(3_000)]
     tokenizer = RememberingTokenizer(Vocabulary.read(name), memory_bytes=20_000)
     for some in [[""], *batched(texts, 100)]:
