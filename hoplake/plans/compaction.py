@@ -14,14 +14,16 @@ from hoplake.paths import StorePath
 from hoplake.scratch import stage, stage_measured
 from hoplake.sources.day_locks import DayClosedError, closed_to_appends
 from hoplake.sources.json_lines import APPENDED_FILE_MARK, existing_root, list_files, read_lines, with_leading_marks
-from hoplake.sources.redo import RedoableOverwrite
+from hoplake.sources.redo import Notes, RedoableOverwrite
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+_WORK_FOLDER = "_compaction"
+
 # A table of which files each compaction of a day has replaced.
-_HISTORY = "_compaction/replaced"
+_HISTORY = f"{_WORK_FOLDER}/replaced"
 
 
 def run_compaction(
@@ -35,7 +37,7 @@ def run_compaction(
     choose it to leave out the days that are still receiving records.
     """
     layer = existing_root(spark, root)
-    redo = RedoableOverwrite(layer / "_compaction", partial(_overwrite_days, root, target_bytes))
+    redo = RedoableOverwrite(layer / _WORK_FOLDER, partial(_overwrite_days, root, target_bytes))
     with closed_to_appends(layer, date.max if redo.is_pending() else before) as busy:
         if busy:
             log.warning("Leaving out %s, which appends have claimed in %s/_locks", sorted(busy), root)
@@ -46,17 +48,28 @@ def run_compaction(
         files = stage(list_files(spark, root).where(F.col("folder_date") < before))
         fragmented = [day for day in _fragmented_days(files, target_bytes) if day_folder(day) not in busy]
         if fragmented:
+            began_at = compaction_progress(spark, root)
             redo.run(_lines_of(spark, root, fragmented))
-            _note_replacement(files.where(F.col("folder_date").isin(fragmented)), root)
+            _note_replacement(files.where(F.col("folder_date").isin(fragmented)), root, began_at)
     return fragmented
 
 
-def holds_nothing_new(root: str, taken_up: DataFrame) -> Column | None:
-    """A condition on ``_metadata`` for compacted files that only replace files whose ``path`` a reader has taken up."""
+def compaction_progress(spark: SparkSession, root: str) -> int:
+    """A number that rises before any compaction replaces a file."""
+    return Notes(StorePath(spark, root) / _WORK_FOLDER).count()
+
+
+def holds_nothing_new(root: str, taken_up: DataFrame, read_by: int) -> Column:
+    """A condition on ``_metadata`` for compacted files that only replace files whose ``path`` a reader has taken up.
+
+    ``read_by`` is the ``compaction_progress`` at which the reader had finished. Only later compactions
+    count, since an earlier one may have taken a file away between its listing and its reading.
+    """
     history = StorePath(taken_up.sparkSession, root) / _HISTORY
     if not history.exists():
-        return None
-    replaced = taken_up.sparkSession.read.schema("rewrite string, file string").parquet(str(history))
+        return F.lit(False)
+    reader = taken_up.sparkSession.read.schema("rewrite string, file string, began_at int")
+    replaced = reader.parquet(str(history)).where(F.col("began_at") >= read_by)
     unmet = replaced.join(taken_up.select(_rewrite_of("path").alias("rewrite")), "rewrite", "left_anti")
     with_new_lines = unmet.join(taken_up.select(_file_in_layer("path").alias("file")), "file", "left_anti")
     # At most one row for each day and compaction since the reader's last run.
@@ -73,10 +86,12 @@ def _rewrite_of(path: str) -> Column:
     return F.regexp_replace(_file_in_layer(path), "part-[0-9]+-(.{36}).*", "$1")
 
 
-def _note_replacement(old_files: DataFrame, root: str) -> None:
+def _note_replacement(old_files: DataFrame, root: str, began_at: int) -> None:
     rewrites = list_files(old_files.sparkSession, root).select("folder_date", _rewrite_of("path").alias("rewrite"))
-    replaced = old_files.join(rewrites.distinct(), "folder_date")
-    replaced.select("rewrite", _file_in_layer("path").alias("file")).write.mode("append").parquet(f"{root}/{_HISTORY}")
+    replaced = old_files.join(rewrites.distinct(), "folder_date").select(
+        "rewrite", _file_in_layer("path").alias("file"), F.lit(began_at).alias("began_at")
+    )
+    replaced.write.mode("append").parquet(f"{root}/{_HISTORY}")
 
 
 def _fragmented_days(files: DataFrame, target_bytes: int) -> list[date]:

@@ -14,6 +14,29 @@ from pyspark.sql import DataFrame
 from hoplake.paths import OwnFolder, StorePath
 
 
+@dataclass(frozen=True)
+class Notes:
+    """A short text that changes over time, kept as numbered files so that none is ever replaced."""
+
+    folder: StorePath
+
+    def count(self) -> int:
+        """The number of the last note, or 0."""
+        return max((int(note.removeprefix("note-")) for note in self.folder.glob("note-*")), default=0)
+
+    def last(self) -> str:
+        """The present text, which is empty at first."""
+        number = self.count()
+        return self._note(number).read_text() if number else ""
+
+    def add(self, text: str) -> None:
+        """Make this the present text."""
+        self._note(self.count() + 1).write_text(text)
+
+    def _note(self, number: int) -> StorePath:
+        return self.folder / f"note-{number:09}"
+
+
 @dataclass(frozen=True)
 class RedoableOverwrite:
     """An ``overwrite`` step whose input is kept in ``folder`` until the step has succeeded.
@@ -29,34 +52,26 @@ class RedoableOverwrite:
         """Save the rows, overwrite from the saved copy, and discard it. Supersedes a pending copy."""
         copy = OwnFolder(self.folder, "rows")
         rows.write.parquet(str(copy))
-        self._add_note("\n".join([copy.name, *map(json.dumps, arguments)]))
+        Notes(self.folder).add("\n".join([copy.name, *map(json.dumps, arguments)]))
         self.overwrite(self.folder.spark.read.schema(rows.schema).parquet(str(copy)), *arguments)
-        self._add_note("")
+        Notes(self.folder).add("")
         copy.discard()
 
     def is_pending(self) -> bool:
         """Whether an overwrite has begun and not finished."""
-        return bool(self._last_note())
+        return bool(Notes(self.folder).last())
 
     def pending_rows(self) -> DataFrame:
         """The rows that the unfinished overwrite was to write."""
-        return self.folder.spark.read.parquet(str(self.folder / self._last_note().splitlines()[0]))
+        return self.folder.spark.read.parquet(str(self.folder / Notes(self.folder).last().splitlines()[0]))
 
     def finish(self) -> None:
         """Repeat the unfinished overwrite, if there is one."""
         if self.is_pending():
-            self.overwrite(self.pending_rows(), *map(json.loads, self._last_note().splitlines()[1:]))
-            self._add_note("")
+            self.overwrite(self.pending_rows(), *map(json.loads, Notes(self.folder).last().splitlines()[1:]))
+            Notes(self.folder).add("")
 
     def cancel(self) -> None:
         """Give up an unfinished overwrite, because its target has since been rebuilt."""
         if self.is_pending():
-            self._add_note("")
-
-    def _last_note(self) -> str:
-        notes = self.folder.glob("note-*")
-        return (self.folder / notes[-1]).read_text() if notes else ""
-
-    def _add_note(self, text: str) -> None:
-        numbers = [int(note.removeprefix("note-")) for note in self.folder.glob("note-*")]
-        (self.folder / f"note-{max(numbers, default=0) + 1:09}").write_text(text)
+            Notes(self.folder).add("")

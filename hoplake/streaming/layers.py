@@ -23,13 +23,14 @@ from hoplake.listings import (
 from hoplake.operators.changes import moved_counts
 from hoplake.operators.dedup import keep_greatest
 from hoplake.paths import OwnFolder, StorePath
-from hoplake.plans.compaction import holds_nothing_new
+from hoplake.plans.compaction import compaction_progress, holds_nothing_new
 from hoplake.plans.gold import move_gold, run_gold
 from hoplake.plans.lake import Lake
 from hoplake.scratch import staged_briefly
 from hoplake.sources.catalog import publish
 from hoplake.sources.json_lines import append_lines, list_files, stream_records
 from hoplake.sources.parquet_table import no_rows
+from hoplake.sources.redo import Notes
 from hoplake.sources.service import ATTEMPT_KEY, is_answered
 from hoplake.streaming.batch_table import BatchTable, latest_by
 from hoplake.streaming.job import StreamJob, cached
@@ -150,10 +151,16 @@ class IncrementalRefresh(StreamJob):
     def run(self) -> None:
         """Take up the bronze files that have landed since the last run, then stop.
 
-        A compacted file is read only if it replaces a file that had not been taken up yet.
+        A compacted file is not opened if the last run ended well and had read all the files that it replaces.
         """
-        skip = holds_nothing_new(self.lake.bronze, self.files_taken_up())
-        self.catch_up(stream_records(self.spark, self.lake.bronze, self.entity.record_schema, skip))
+        bronze, endings = self.lake.bronze, Notes(StorePath(self.spark, self.root) / "endings")
+        last_ending, skip = endings.last(), None
+        if last_ending and int(last_ending) < compaction_progress(self.spark, bronze):
+            skip = holds_nothing_new(bronze, self.files_taken_up(), int(last_ending))
+        endings.add("")
+        self.catch_up(stream_records(self.spark, bronze, self.entity.record_schema, skip))
+        endings.add(str(compaction_progress(self.spark, bronze)))
+
         # Without new files there is no batch, which is what otherwise writes the tables.
         has_silver = StorePath(self.spark, self.lake.silver).exists()
         if not has_silver and list_files(self.spark, self.lake.bronze).isEmpty():

@@ -49,7 +49,8 @@ def test_spread_landing_keeps_every_record_and_fills_all_months_evenly(spark, sa
     assert len(months) == 36 and {month.year for month in months} == {"2023", "2024", "2025"}
     for year, month, day_folders, line_count in months:
         days = calendar.monthrange(int(year), int(month))[1]
-        assert day_folders >= 0.8 * days
+        empty_days = days * math.exp(-records / 1096)
+        assert days - day_folders <= empty_days + 5 * math.sqrt(empty_days)
         assert abs(line_count - records * days / 1096) <= 5 * math.sqrt(records * days / 1096)
 
 

@@ -67,7 +67,10 @@ EXPECTED = {
         ("X", "North", "bar", 1, 1 / 3, 0.25, 4 / 3),
         ("X", "South", "micro", 1, 1.0, 0.75, 4 / 3),
     ],
-    reports.top_cities_per_state: [("X", "North", 1, "Ash", 2, 2 / 3, "bar"), ("X", "South", 1, "Elm", 1, 1.0, "micro")],
+    reports.top_cities_per_state: [
+        ("X", "North", 1, "Ash", 2, 2 / 3, "bar"),
+        ("X", "South", 1, "Elm", 1, 1.0, "micro"),
+    ],
     reports.contact_coverage: [
         ("all", None, None, 4, 2, 2, 1, 1, 0.25),
         ("country", "X", None, 4, 2, 2, 1, 1, 0.25),

@@ -169,6 +169,20 @@ def test_incremental_refresh_moves_gold_without_recounting_and_skips_compacted_h
     assert_rows(gold.select("city", LISTINGS.count_name), [("Elm", 1), ("Port Alder", 2)])
 
 
+def test_lines_of_a_failed_batch_are_not_lost_to_a_compaction(spark):
+    lake = Lake.scratch(spark).unpublished()
+    job = IncrementalRefresh(spark, lake)
+    append_lines(frame(spark, "bronze_lines", [line(0, record("a"))]), lake.bronze)
+    job.run()
+    append_lines(frame(spark, "bronze_lines", [line(0, record("b"))]), lake.bronze)
+    job.write_batch = lambda rows, batch_id: None
+    with crash_after_next_batch(job):
+        job.run()
+    run_compaction(spark, lake.bronze)
+    IncrementalRefresh(spark, lake).run()
+    assert_rows(LISTINGS.silver_table(spark, lake.silver).read().select("id"), [("a",), ("b",)])
+
+
 @pytest.mark.parametrize("kind", [GoldCounts, NewListings, StaleListings])
 def test_a_batch_of_one_row_reads_few_of_the_stored_ids(spark, tmp_path, monkeypatch, kind):
     one = frame(spark, "listing_sightings", [sighting(0, "77777 new", days=1)])
