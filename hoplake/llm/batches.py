@@ -32,7 +32,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of at most ``slice_bytes`` unless it is a single text."""
     texts = texts.cast(pa.large_string())
-    return (texts[run] for run in bounded_runs(utf8(texts)[1], slice_bytes))
+    for run in bounded_runs(utf8(texts)[1], slice_bytes):
+        yield texts[run]
+    # A worker serves many operators in turn, and Arrow would otherwise keep the peak of each for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def map_values(column: Column | str, function: ArrayFunction, returns: str) -> Column:

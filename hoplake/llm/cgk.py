@@ -20,6 +20,7 @@ _KEYS_PER_WALK = 4
 _PLACES_PER_KEY = 4
 _TRIALS = 400
 _WALKS_PER_TRY = 8
+_SYMBOLS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class WalkHash:
     def keys(self, sequences: np.ndarray) -> np.ndarray:
         """One row of keys for each row of symbols."""
         walks = np.arange(len(self.coins))[:, None, None]
-        rows_at_once = max(1, (1 << 20) // self.coins.size)
+        rows_at_once = max(1, _SYMBOLS_AT_ONCE // self.coins.size)
         keys = np.empty((len(sequences), len(walks) * _KEYS_PER_WALK), np.uint64)
         for first in range(0, len(sequences), rows_at_once):
             rows = slice(first, first + rows_at_once)

@@ -30,7 +30,6 @@ _LONGEST_WINDOW = 64
 
 _WINDOWS_AT_ONCE = 8192
 _PAIR_BITS = 20
-_SLICE_BYTES = 2 << 20
 _KEY_BYTES_PER_CHARACTER = 20
 _KEY_BYTES_PER_ITEM = 500
 _MATCH = pa.struct(dict.fromkeys(("item_id", "start", "end", "distance"), pa.int64()))
@@ -86,7 +85,7 @@ def _matches_by_block(benchmark: DataFrame, search: LeakSearch) -> Iterator[Colu
         table = items.where(draw(["item_id", "text"], blocks) == block).toArrow()
         index = ItemIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), search)
         shared = benchmark.sparkSession.sparkContext.broadcast(index)
-        yield map_texts("text", lambda texts, shared=shared: shared.value.matches(texts), _MATCHES, _SLICE_BYTES)
+        yield map_texts("text", lambda texts, shared=shared: shared.value.matches(texts), _MATCHES)
 
 
 class ItemIndex:

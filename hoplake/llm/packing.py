@@ -31,8 +31,8 @@ MAX_RUNS = 50_000
 
 _MARKS_PER_RUN = 8
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 5 << 20
-_TOKENS_AT_ONCE = 6 << 20
+_SLICE_BYTES = 3 << 20
+_TOKENS_AT_ONCE = 2 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 

@@ -28,7 +28,7 @@ SHINGLE_WORDS = 3
 BLOCK_SIZE = 512
 
 _HASH_SEED = 42
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -5,18 +5,20 @@ bounded size, so only new ones reach the tokenizer, or become Python objects at
 """
 
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hoplake.llm.batches import text_slices
 from hoplake.llm.vocabulary import Vocabulary
 
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 40 << 20
 
 _IDS = pa.large_list(pa.uint32())
-_BYTES_PER_CALL = 1 << 14
+
+# The tokenizer's own results are bulky, so only a few exist at a time.
+_PRE_TOKENS_PER_CALL = 100
 
 
 class RememberingTokenizer:
@@ -41,8 +43,8 @@ class RememberingTokenizer:
 
         unmet = distinct.filter(pa.array(entries < 0))
         entries[entries < 0] = len(self._ids) + np.arange(len(unmet))
-        encoded = (self.vocabulary.encode(some.to_pylist()) for some in text_slices(unmet, _BYTES_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(some, _IDS) for some in encoded)])
+        calls = map(list, batched(unmet.to_numpy(zero_copy_only=False), _PRE_TOKENS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *(pa.array(self.vocabulary.encode(some), _IDS) for some in calls)])
         self._pre_tokens = pa.concat_arrays([self._pre_tokens, unmet])
 
         ids = self._ids.take(entries)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import regex
 
 from hoplake.llm.arrays import mix, offsets_of
-from hoplake.llm.batches import utf8
+from hoplake.llm.batches import SLICE_BYTES, utf8
 
 # Any odd number would do, because each has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -47,7 +47,7 @@ def hashed_words(texts: pa.Array) -> Words:
     starts, ends = np.flatnonzero(in_word & ~joined[:-1]), 1 + np.flatnonzero(in_word & ~joined[1:])
 
     # A word's part of one polynomial over all texts, divided by the power at its start, depends on the word alone.
-    powers, inverses = _powers(max(len(folded).bit_length(), 21))
+    powers, inverses = _powers((max(len(folded), SLICE_BYTES) - 1).bit_length())
     running = np.cumsum(folded * powers[: len(folded)])
     hashes = mix(np.diff(running[ends - 1], prepend=np.uint64(0)) * inverses[starts]) | np.uint64(1)
     return Words(hashes, np.searchsorted(starts, text_starts), starts, ends, text_starts)
