@@ -16,6 +16,7 @@ ROWS_PER_PIECE = 10_000
 MAX_HOT_KEYS = 10_000
 
 _TYPICAL_ROW_BYTES = 100
+_SMALL_SCAN_BYTES = 32 << 20
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -25,7 +26,18 @@ def shuffle_width(rows: DataFrame) -> int:
 
 def fits_one_piece(rows: DataFrame, rows_per_piece: int) -> bool:
     """Whether, by the planner's estimate, the rows are too few for any key to be worth splitting."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < rows_per_piece * _TYPICAL_ROW_BYTES
+    return _estimated_bytes(rows) < rows_per_piece * _TYPICAL_ROW_BYTES
+
+
+def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that are costly to process but too few for their scan to occupy the cluster."""
+    if _estimated_bytes(rows) >= _SMALL_SCAN_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

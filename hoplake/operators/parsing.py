@@ -30,25 +30,22 @@ def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> D
 
     # Nearly every line is settled by this one reading. Exploding it keeps Spark from repeating it for each use.
     read = lines.withColumn("_read", F.explode(F.array(first_reading)))
-    fields = {name: F.col("_read")[name] for name in schema.names}
+    fields = {name: f"_read.`{name}`" for name in schema.names}
     texts = [field.name for field in schema if field.dataType == StringType()]
 
-    def with_exact_texts(hidden: Column, restore: Restore) -> Column:
-        def combine(again: Column) -> Column:
-            return _struct(fields | {name: restore(again[name]) for name in texts})
+    def exact_texts(hidden: Column, restore: Restore) -> Column:
+        again = F.from_json(hidden, StructType([schema[name] for name in texts]), STANDARD_JSON)
+        return F.transform(let(again, lambda found: F.array(*(found[name] for name in texts))), restore)
 
-        return let(F.from_json(hidden, StructType([schema[name] for name in texts]), STANDARD_JSON), combine)
+    def with_texts(exact: Column) -> Column:
+        return F.struct(*(fields | {name: exact[place].alias(name) for place, name in enumerate(texts)}).values())
 
     # After a misfit Spark keeps the other fields, whether the fault was a value's type or the line's syntax.
     is_broken = F.col("_read")[_MISFIT].isNotNull() & ~is_json(text)
     may_be_inexact = F.concat_ws("\n", F.lit(""), *(fields[name] for name in texts), F.lit("")).rlike(_MAYBE_REWRITTEN)
     record = (
         F.when(is_broken, None)
-        .when(may_be_inexact, with_numbers_as_written(text, with_exact_texts))
-        .otherwise(_struct(fields))
+        .when(may_be_inexact, let(with_numbers_as_written(text, exact_texts), with_texts))
+        .otherwise(F.col("_read").dropFields(_MISFIT))
     )
     return read.select(*lines.columns, F.inline(F.array(record)))
-
-
-def _struct(fields: dict[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -20,6 +20,7 @@ from hoplake.functions.json_text import array_length
 from hoplake.functions.text import whole_number
 from hoplake.operators.counting import count_by, total
 from hoplake.operators.dedup import top_per_key
+from hoplake.operators.joins import over_all_cores
 from hoplake.operators.landing import explode_batches
 from hoplake.scratch import stage_measured
 from hoplake.sources.records import Fetch
@@ -153,6 +154,7 @@ class RecordedService:
         log.info("Skipped %(skipped_requests)d of %(requests)d requests", counts)
         day = F.to_date("requested_at").alias("record_date")
         answered = self.attempts.where(is_answered()).select(*ATTEMPT_KEY, "run_id", day, "body")
+        answered = over_all_cores(answered, ATTEMPT_KEY)
         # The outcomes tell which few answers were logged twice, so the others' bodies need not be brought together.
         single, repeated = (
             answered.join(outcomes.where(is_ok & copies), ATTEMPT_KEY, "left_semi")
