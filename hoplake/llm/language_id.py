@@ -81,8 +81,11 @@ def train_language_classifier(
     languages, classes = np.unique(np.array(table["label"].to_pylist(), object), return_inverse=True)
     rows, windows = byte_windows(table["excerpt"].combine_chunks(), max(settings.widths))
     telling = _count_letters(windows) > 0
-    network = train_cnn(windows[telling], classes[rows[telling]], len(languages), settings)
-    return LanguageClassifier(tuple(languages), network)
+    rows, windows = rows[telling], windows[telling]
+    # Every third window is cut to a random length, so that the network also learns to judge a few words.
+    lengths = 4 * (WINDOW_BYTES / 4) ** np.random.default_rng(settings.seed).random((len(windows) // 3, 1))
+    windows[2::3][np.arange(WINDOW_BYTES) >= lengths] = _PADDING
+    return LanguageClassifier(tuple(languages), train_cnn(windows, classes[rows], len(languages), settings))
 
 
 def byte_windows(texts: pa.Array, filter_width: int) -> tuple[np.ndarray, np.ndarray]:
