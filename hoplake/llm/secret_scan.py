@@ -44,10 +44,14 @@ _KNOWN_FORMS = re.compile(
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 _NAME_PART = re.compile(r"[0-9]*+(?:[A-Z]++|[a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+)*+[A-Z]{0,3})[0-9]*+")
 
+# Random letters of one case look like a word, so a longer part has to prove itself by its tokens.
+_LONGEST_NAME_PART = 23
+
 
 def _is_identifier(run: str) -> bool:
     """Whether a run is made of UUIDs, numbers, and words in one case or camel case, as names and paths are."""
-    return all(_NAME_PART.fullmatch(part) for part in re.split("[+/_-]", _UUID.sub("", run)))
+    parts = re.split("[+/_-]", _UUID.sub("", run))
+    return all(part.isdigit() or len(part) <= _LONGEST_NAME_PART and _NAME_PART.fullmatch(part) for part in parts)
 
 
 @dataclass(frozen=True)

@@ -122,6 +122,7 @@ def test_random_strings_are_found_by_their_token_efficiency(scanner):
     keys = ["".join(chance.choices(alphabet, k=chance.randint(28, 64))) for alphabet in alphabets * 200]
     caught = sum(found_in(f"é use {key} here", scanner.scan) == [("random", key)] for key in keys)
     assert caught >= 0.97 * len(keys)
+    assert found_in("xqzjvkwpfbnmdghtrlcsyzqkxvjw", scanner.scan)
 
 
 @pytest.mark.parametrize(
