@@ -10,13 +10,18 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hoplake.listings import LISTINGS
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.compaction import run_compaction
+from hoplake.plans.erasure import run_erasure
+from hoplake.plans.evolution import run_evolution
 from hoplake.plans.gold import run_gold
 from hoplake.plans.ingest import plan_requests, run_live_ingest
 from hoplake.plans.lake import Lake
 from hoplake.plans.refresh import run_refresh
+from hoplake.plans.retention import run_retention
 from hoplake.plans.silver import run_backfill, run_silver
 from hoplake.session import cluster_session
 from hoplake.sources.live import HttpClient, LiveService, numbered_requests
@@ -93,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
     backfill.add_argument("target", help="where to write the table")
+    archive = jobs.add_parser("archive", parents=[lake], help="move out the old bronze lines that silver does not need")
+    archive.add_argument("cutoff", type=date.fromisoformat, help="first day to leave alone")
+    archive.add_argument("target", help="root of the archive")
+    erase = jobs.add_parser("erase", parents=[lake], help="remove listings from all three layers for good")
+    erase.add_argument("ids", help="Parquet table with the column id")
+    widen = jobs.add_parser("widen", parents=[lake], help="add columns to published silver and fill them from bronze")
+    widen.add_argument("columns", help="names and types, such as 'county string, tags array<string>'")
 
     query = jobs.add_parser("query", help="run a named query on a data folder")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -149,6 +161,16 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             run_compaction(spark, lake.bronze, args.before)
         case "backfill":
             run_backfill(spark, lake.bronze, args.target, args.first_day, args.last_day)
+        case "archive":
+            run_retention(spark, lake.bronze, args.target, args.cutoff)
+        case "erase":
+            account = run_erasure(spark.read.parquet(args.ids), lake)
+            account.groupBy("layer").sum("rows_before", "rows_after").show()
+        case "widen":
+            if not lake.silver_name:
+                raise ValueError("the catalog records the added columns, so widen cannot run with --no-catalog")
+            silver = LISTINGS.silver_table(spark, lake.silver)
+            run_evolution(lake.bronze, silver, lake.silver_name, StructType.fromDDL(args.columns))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -20,6 +20,12 @@ def folder_keys(day: Column | str) -> dict[str, Column]:
     }
 
 
+def folder_of_date(day: str) -> Column:
+    """The folder of each date in a column, relative to its layer. A null date has Spark's default partition."""
+    values = (F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__")) for value in folder_keys(day).values())
+    return F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in zip(FOLDER_KEYS, values)))
+
+
 def day_folder(day: date) -> str:
     """The path of a date's folder below the root of its layer."""
     return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"

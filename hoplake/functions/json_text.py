@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
 from hoplake.functions.logic import let
 
@@ -155,6 +156,37 @@ def field_types(text: Column) -> Column:
     return F.transform(let(members, last_of_each_name), describe)
 
 
+def _if_of_type(marked: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType():
+            json_type, value = "string", F.substr(marked, F.lit(len(_STRING_MARK) + 1))
+        case BooleanType():
+            json_type, value = "boolean", marked == "true"
+        case NumericType():
+            # The parser puts quotes around a number that overflows to infinity.
+            json_type, value = "number", F.btrim(marked, F.lit('"')).try_cast(data_type)
+        case ArrayType(elementType=element_type):
+            elements = F.transform(F.from_json(marked, "array<string>"), lambda one: _if_of_type(one, element_type))
+            json_type, value = "array", let(elements, lambda found: F.when(F.forall(found, F.isnotnull), found))
+        case _:
+            raise TypeError(f"no JSON type corresponds to {data_type.simpleString()}")
+    return F.when(_json_type(marked) == json_type, value)
+
+
+def typed_fields(text: Column, schema: StructType) -> Column:
+    """The declared top-level fields of a JSON object, each null unless its value has just that JSON type.
+
+    Nothing is converted: ``"4.5"`` is no number, ``7`` is no string, and an array counts only if all
+    its elements do. The result is null unless the text is exactly one well-formed value.
+    """
+
+    def typed(members: Column) -> Column:
+        return F.struct(*(_if_of_type(members[_STRING_MARK + f.name], f.dataType).alias(f.name) for f in schema))
+
+    members = text_fields(_mark_strings(text), *(_STRING_MARK + name for name in schema.names))
+    return F.when(is_json(text), let(members, typed))
+
+
 def text_fields(text: Column | str, *names: str) -> Column:
     """The named top-level fields of a JSON object, as a struct of text. Absent fields are null."""
     return F.from_json(text, ", ".join(f"`{name}` string" for name in names), STANDARD_JSON)

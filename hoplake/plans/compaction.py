@@ -1,19 +1,30 @@
-"""Merging the small files that repeated appends leave in bronze."""
+"""Rewriting bronze days in place: to merge the small files that appends leave, or to take lines out."""
 
 import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.dates import FOLDER_KEYS, day_folder
+from hoplake.functions.dates import FOLDER_KEYS, day_folder, folder_of_date
 from hoplake.functions.logic import draw
 from hoplake.operators.joins import null_safe_join
 from hoplake.paths import StorePath
 from hoplake.scratch import stage, stage_measured
 from hoplake.sources.day_locks import DayClosedError, closed_to_appends
-from hoplake.sources.json_lines import APPENDED_FILE_MARK, existing_root, list_files, read_lines, with_leading_marks
+from hoplake.sources.json_lines import (
+    APPENDED_FILE_MARK,
+    append_lines,
+    existing_root,
+    list_files,
+    read_lines,
+    with_leading_marks,
+)
+from hoplake.sources.parquet_table import no_rows
 from hoplake.sources.redo import Notes, RedoableOverwrite
 
 log = logging.getLogger(__name__)
@@ -26,6 +37,98 @@ _WORK_FOLDER = "_compaction"
 _HISTORY = f"{_WORK_FOLDER}/replaced"
 
 
+@dataclass(frozen=True)
+class DayRewriter:
+    """Replaces whole day folders of a bronze layer. Get one from ``rewriting_days``.
+
+    Days are named by their folders, as ``days_of`` gives them. Appends have claimed those in ``busy``.
+    """
+
+    layer: StorePath
+    busy: Collection[str]
+    target_bytes: int
+
+    def lines(self, days: Collection[str]) -> DataFrame:
+        """The days' lines byte for byte, each with the place it was read from."""
+        lines = read_lines(self.layer.spark, str(self.layer))
+        return with_leading_marks(lines.where(is_within(days)))
+
+    def replace(self, days: Collection[str], lines: DataFrame, archive: str | None = None) -> None:
+        """Leave in the days only those of their ``lines`` for which the column ``stays`` is true.
+
+        The others move to the same days under ``archive``. Without an archive they are written nowhere.
+
+        Raises:
+            DayClosedError: If an append has claimed one of the days. Nothing is changed then.
+        """
+        if not days:
+            return
+        self._refuse_busy(days)
+        spark, root = self.layer.spark, str(self.layer)
+        old_files = stage(list_files(spark, root).where(is_within(days)))
+        text = F.col("line_text") if archive else F.when(F.col("stays"), F.col("line_text"))
+        origin = (*FOLDER_KEYS, "folder_date", "file_name", "file_block_start")
+        saved = lines.where(is_within(days)).select(*origin, "stays", text.alias("line_text"))
+        began_at = compaction_progress(spark, root)
+        self._redo().run(saved, *([str(StorePath(spark, archive)), uuid4().hex] if archive else []))
+        _note_replacement(old_files, root, began_at)
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped, keeping the lines that have been appended since."""
+        redo = self._redo()
+        if not redo.is_pending():
+            return
+        saved = redo.pending_rows()
+        days = days_of(saved)
+        self._refuse_busy(days)
+        appended = self.lines(days).where(F.col("file_name").startswith(APPENDED_FILE_MARK))
+        unseen = appended.join(saved.select("file_name").distinct(), "file_name", "left_anti")
+        redo.run(saved.unionByName(unseen.withColumn("stays", F.lit(True))), *redo.pending_arguments())
+
+    def _refuse_busy(self, days: Collection[str]) -> None:
+        if claimed := sorted(set(days) & set(self.busy)):
+            raise DayClosedError(f"{claimed} in {self.layer} can be rewritten once their appends have ended")
+
+    def _redo(self) -> RedoableOverwrite:
+        return RedoableOverwrite(self.layer / _WORK_FOLDER, self._overwrite)
+
+    def _overwrite(self, lines: DataFrame, archive: str | None = None, delivery: str | None = None) -> None:
+        if archive:
+            append_lines(lines.where(~F.col("stays")), archive, once_as=delivery)
+        fates = lines.groupBy("folder_date").agg(F.bool_or("stays").alias("stays"))
+        keeps_lines = dict(fates.select(folder_of_date("folder_date"), "stays").collect())
+        if any(keeps_lines.values()):
+            _overwrite_days(str(self.layer), self.target_bytes, lines.where("stays"))
+        # Spark replaces only the days that get lines. A partitioned write of nothing leaves a folder without files.
+        nothing = no_rows(self.layer.spark, "line_text string, part string").write.partitionBy("part")
+        for day in (day for day, keeps in keeps_lines.items() if not keeps):
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").text(str(self.layer / day))
+
+
+@contextmanager
+def rewriting_days(
+    spark: SparkSession, root: str, before: date = date.max, target_bytes: int = TARGET_FILE_BYTES
+) -> Iterator[DayRewriter]:
+    """Close the days before ``before`` to appends for a ``with`` block, and first finish any stopped rewrite."""
+    layer = existing_root(spark, root)
+    was_stopped = bool(Notes(layer / _WORK_FOLDER).last())
+    with closed_to_appends(layer, date.max if was_stopped else before) as busy:
+        rewriter = DayRewriter(layer, busy, target_bytes)
+        rewriter.recover()
+        yield rewriter
+
+
+def days_of(rows: DataFrame) -> list[str]:
+    """The folders of the days that occur in ``folder_date``, in order."""
+    dates = rows.select("folder_date").distinct()
+    return sorted(day for (day,) in dates.select(folder_of_date("folder_date")).collect())
+
+
+def is_within(days: Collection[str]) -> Column:
+    """Whether ``folder_date`` belongs to one of these folders."""
+    return folder_of_date("folder_date").isin(list(days))
+
+
 def run_compaction(
     spark: SparkSession, root: str, before: date = date.max, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[date]:
@@ -36,21 +139,13 @@ def run_compaction(
     are left for the next run. While it runs, new appends to the days before ``before`` fail, so
     choose it to leave out the days that are still receiving records.
     """
-    layer = existing_root(spark, root)
-    redo = RedoableOverwrite(layer / _WORK_FOLDER, partial(_overwrite_days, root, target_bytes))
-    with closed_to_appends(layer, date.max if redo.is_pending() else before) as busy:
-        if busy:
-            log.warning("Leaving out %s, which appends have claimed in %s/_locks", sorted(busy), root)
-        if redo.is_pending():
-            if any(day_folder(day) in busy for day in _dates(redo.pending_rows())):
-                raise DayClosedError(f"the stopped compaction of {root} can be finished once the appends have ended")
-            redo.run(_with_later_appends(redo.pending_rows(), root))
-        files = stage(list_files(spark, root).where(F.col("folder_date") < before))
-        fragmented = [day for day in _fragmented_days(files, target_bytes) if day_folder(day) not in busy]
-        if fragmented:
-            began_at = compaction_progress(spark, root)
-            redo.run(_lines_of(spark, root, fragmented))
-            _note_replacement(files.where(F.col("folder_date").isin(fragmented)), root, began_at)
+    with rewriting_days(spark, root, before, target_bytes) as rewriter:
+        if rewriter.busy:
+            log.warning("Leaving out %s, which appends have claimed in %s/_locks", sorted(rewriter.busy), root)
+        files = list_files(spark, root).where((F.col("folder_date") < before) & ~is_within(rewriter.busy))
+        fragmented = _fragmented_days(files, target_bytes)
+        if days := [day_folder(day) for day in fragmented]:
+            rewriter.replace(days, rewriter.lines(days).withColumn("stays", F.lit(True)))
     return fragmented
 
 
@@ -96,29 +191,13 @@ def _note_replacement(old_files: DataFrame, root: str, began_at: int) -> None:
 
 def _fragmented_days(files: DataFrame, target_bytes: int) -> list[date]:
     surplus = F.count("*") - F.ceil(F.sum("file_bytes") / target_bytes)
-    return _dates(files.groupBy("folder_date").agg(surplus.alias("surplus")).where(F.col("surplus") > 0))
-
-
-def _dates(days: DataFrame) -> list[date]:
-    return sorted(row.folder_date for row in days.select("folder_date").distinct().collect())
-
-
-def _lines_of(spark: SparkSession, root: str, days: list[date]) -> DataFrame:
-    """The days' lines, each with its size and the place it was read from."""
-    lines = with_leading_marks(read_lines(spark, root).where(F.col("folder_date").isin(days)))
-    return lines.withColumn("line_bytes", F.octet_length("line_text") + 1)
-
-
-def _with_later_appends(saved: DataFrame, root: str) -> DataFrame:
-    """Add the lines of appended files that a stopped compaction never saw."""
-    stored = _lines_of(saved.sparkSession, root, _dates(saved))
-    appended = stored.where(F.col("file_name").startswith(APPENDED_FILE_MARK))
-    return saved.unionByName(appended.join(saved.select("file_name").distinct(), "file_name", "left_anti"))
+    fragmented = files.groupBy("folder_date").agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
+    return sorted(row.folder_date for row in fragmented.collect())
 
 
 def _overwrite_days(root: str, target_bytes: int, lines: DataFrame) -> None:
     """Replace the lines' day folders, giving each new file a task of its own."""
-    files = F.ceil(F.sum("line_bytes") / target_bytes).cast("int")
+    files = F.ceil(F.sum(F.octet_length("line_text") + 1) / target_bytes).cast("int")
     first_task = F.sum("files").over(Window.orderBy("folder_date")) - F.col("files")
     per_day = lines.groupBy("folder_date").agg(files.alias("files")).withColumn("first_task", first_task)
     per_day, planned = stage_measured(per_day, tasks=F.sum("files"))

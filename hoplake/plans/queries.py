@@ -10,7 +10,7 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hoplake.events import EVENTS
 from hoplake.functions.dates import FOLDER_KEYS, folder_keys, spread_date
@@ -29,10 +29,13 @@ from hoplake.operators.counting import count_by
 from hoplake.operators.dedup import keep_any
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.compaction import run_compaction
+from hoplake.plans.erasure import run_erasure
+from hoplake.plans.evolution import run_evolution
 from hoplake.plans.gold import run_gold, run_gold_update
 from hoplake.plans.ingest import summarise_runs
 from hoplake.plans.lake import Lake
 from hoplake.plans.refresh import run_refresh
+from hoplake.plans.retention import run_retention
 from hoplake.plans.silver import listings_in_state, run_backfill, run_silver, run_upsert
 from hoplake.scratch import stage
 from hoplake.sources import catalog
@@ -159,6 +162,19 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.join(files, "folder_date").withColumn("file_count", F.col("file_count").cast("int"))
 
 
+def bronze_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)) -> DataFrame:
+    """Archive the lines before ``cutoff`` that silver does not need; return every line with the store it lies in."""
+    bronze = _lake_with_bronze(spark, data_dir).bronze
+    archive = f"{bronze}_archive"
+    run_retention(spark, bronze, archive, cutoff)
+
+    def stored(store: str, root: str) -> DataFrame:
+        lines = with_leading_marks(read_lines(spark, root))
+        return lines.select(F.lit(store).alias("store"), "folder_date", "line_text")
+
+    return stored("bronze", bronze).union(stored("archive", archive))
+
+
 # Silver
 
 
@@ -250,6 +266,15 @@ def events_three_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return EVENTS.gold_table(spark, lake.gold).read()
 
 
+def erase_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the snapshot's closed listings from all three layers; count each part's rows before and after."""
+    lake, _ = _lake_with_silver(spark, data_dir)
+    append_lines(load(spark, data_dir, "bronze_lines"), lake.bronze)
+    run_gold(spark, lake.silver, lake.gold, name=None)
+    closed = load(spark, data_dir, "silver_snapshot").where(F.col("brewery_type") == "closed")
+    return run_erasure(closed.select("id"), lake.unpublished())
+
+
 # The catalog
 
 
@@ -275,3 +300,26 @@ def sync_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.replace(load(spark, data_dir, "silver_snapshot"))
     actions = catalog.sync_and_report(spark, name)
     return actions.join(count_by(spark.table(str(name)), STATE, "listings"), list(STATE), "left").fillna(0)
+
+
+def evolve_silver_schema(
+    spark: SparkSession,
+    data_dir: str,
+    columns: str = "county string, rating double, verified boolean, tags array<string>",
+) -> DataFrame:
+    """Add the service's newer fields to the published silver snapshot, and query the widened table by name.
+
+    An array is shown as ``NAME_text``, with its elements joined by commas.
+    """
+    lake, silver = _lake_with_silver(spark, data_dir)
+    append_lines(load(spark, data_dir, "bronze_lines"), lake.bronze)
+    catalog.publish(silver, lake.silver_name)
+    added = StructType.fromDDL(columns)
+    run_evolution(lake.bronze, silver, lake.silver_name, added)
+    shown = (
+        F.array_join(field.name, ",").alias(f"{field.name}_text")
+        if isinstance(field.dataType, ArrayType)
+        else field.name
+        for field in added
+    )
+    return spark.table(str(lake.silver_name)).select("id", "name", *STATE, *shown)

@@ -1,5 +1,6 @@
 """Publishing Parquet folders as external tables, in whichever metastore the session is connected to."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import batched
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from hoplake.paths import StorePath
 from hoplake.sources.parquet_table import ParquetTable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PROPERTIES = {"classification": "parquet"}
 
 _PARTITIONS_PER_STATEMENT = 100
@@ -81,13 +84,24 @@ def _check_definition(table: ParquetTable, name: TableName) -> None:
         (field.name, field.dataType.simpleString(), field.name in table.partition_by)
         for field in _catalog_order(table)
     ]
-    if found != wanted:
+    # ``add_columns`` puts its columns between the earlier ones and the partition columns.
+    added = found[len(wanted) - len(table.partition_by) : len(found) - len(table.partition_by)]
+    if [column for column in found if column not in added or column[2]] != wanted:
         raise TableConflictError(f"{name} has the columns {found}, not {wanted}")
+    if added:
+        log.warning("%s also has the columns %s, which are null in files written without them", name, added)
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     if str(StorePath(spark, details["Location"])) != str(StorePath(spark, table.path)):
         raise TableConflictError(f"{name} points to {details['Location']}, not to {table.path}")
 
 
+def add_columns(spark: SparkSession, name: TableName, columns: StructType) -> None:
+    """Add those of the columns that the table lacks. Its name, properties and partitions stay."""
+    present = spark.table(str(name)).columns
+    if missing := [column for column in columns if column.name not in present]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(missing).toNullable().toDDL()})")
+
+
 def sync_partitions(spark: SparkSession, name: TableName) -> None:
     """Register the partition folders that the catalog lacks, and forget those that are gone."""
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

@@ -24,7 +24,9 @@ def appending_to(root: StorePath, day_folders: Collection[str]) -> Iterator[None
         (claim / "days").write_text("\n".join(day_folders))
         for lock in root.glob("_locks/before-*"):
             before = date.fromordinal(int(lock.split("-")[1]))
-            if any(day < day_folder(before) for day in day_folders) and not (root / lock / "lifted").exists():
+            # A lock on all days also covers the folder of undated lines, which sorts after them.
+            is_closed = any(before == date.max or day < day_folder(before) for day in day_folders)
+            if is_closed and not (root / lock / "lifted").exists():
                 raise DayClosedError(f"the days before {before} in {root} are closed until a compaction has finished")
         yield
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -85,6 +86,34 @@ class ParquetTable:
                 if self._apply(stored, moves, keys, emptied) and follow:
                     follow(moves.select("old", "new"))
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with these distinct keys, and leave no folder of a partition without rows.
+
+        Such a folder goes when Spark overwrites the smallest one around it that still holds rows. That
+        costs more than ``merge``, which leaves the folder empty.
+        """
+        changes = no_rows(self.spark, self.schema).unionByName(keys, allowMissingColumns=True)
+        self.merge(changes, keys.columns, delete_where=F.lit(True))
+        if self.partition_by:
+            self._shed_empty_partitions()
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in. Unlike for ``replace``, they may be read from this table."""
+        self._redo().run(rows)
+
+    def _shed_empty_partitions(self) -> None:
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        files = stored.groupBy(*self.partition_by).agg(F.max("_metadata.file_path").alias("file"))
+        filled = {
+            PurePosixPath(self._folder_of(file)): label for file, label in files.select("file", self._label()).collect()
+        }
+        in_use = {PurePosixPath(), *(parent for folder in filled for parent in folder.parents)}
+        present = StorePath(self.spark, self.path).glob("/".join(f"{name}=*" for name in self.partition_by))
+        empty = set(map(PurePosixPath, present)) - filled.keys()
+        if around := {next(parent for parent in folder.parents if parent in in_use) for folder in empty}:
+            labels = [label for folder, label in filled.items() if around.intersection(folder.parents)]
+            self._redo().run(self._within(self.read(), labels), *("/".join(folder.parts) for folder in around))
+
     def _apply(self, stored: DataFrame, moves: DataFrame, keys: Sequence[str], emptied: Sequence[str]) -> bool:
         """Rewrite the partitions that rows enter, leave or change in, and tell whether there were any."""
         sides = F.array(*(F.when(F.isnotnull(side), self._label(f"{side}.")) for side in ("old", "new")))
@@ -120,11 +149,11 @@ class ParquetTable:
         return RedoableOverwrite(StorePath(self.spark, self.path).beside("redo"), self._replace_partitions)
 
     def _replace_partitions(self, rows: DataFrame, *emptied_folders: str) -> None:
-        self._overwrite(_SOME_PARTITIONS if self.partition_by else _WHOLE_TABLE, rows)
         for folder in emptied_folders:
             # Spark replaces only the partitions that get rows, so an emptied one is replaced as a table of its own.
             partition = ParquetTable(self.spark, f"{self.path}/{folder}", self.schema, self.partition_by)
-            partition.replace(no_rows(self.spark, self.schema))
+            partition._overwrite(_WHOLE_TABLE, no_rows(self.spark, self.schema))
+        self._overwrite(_SOME_PARTITIONS if self.partition_by else _WHOLE_TABLE, rows)
 
     def _overwrite(self, scope: str, rows: DataFrame) -> None:
         rows = rows.select(*self.schema.names)

@@ -65,10 +65,14 @@ class RedoableOverwrite:
         """The rows that the unfinished overwrite was to write."""
         return self.folder.spark.read.parquet(str(self.folder / Notes(self.folder).last().splitlines()[0]))
 
+    def pending_arguments(self) -> list[str]:
+        """The further arguments of the unfinished overwrite."""
+        return [json.loads(line) for line in Notes(self.folder).last().splitlines()[1:]]
+
     def finish(self) -> None:
         """Repeat the unfinished overwrite, if there is one."""
         if self.is_pending():
-            self.overwrite(self.pending_rows(), *map(json.loads, Notes(self.folder).last().splitlines()[1:]))
+            self.overwrite(self.pending_rows(), *self.pending_arguments())
             Notes(self.folder).add("")
 
     def cancel(self) -> None:
