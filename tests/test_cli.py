@@ -12,6 +12,8 @@ def test_the_daily_run_publishes_under_the_default_names_and_single_jobs_agree(s
     main(["refresh", "--lake", f"{tmp_path}/daily", *recording])
     assert_rows(spark.table("silver.breweries").select("id"), [("a",), ("12",)])
     gold = rows_of(spark.table("gold.breweries_distribution"))
+    main(["widen", "--lake", f"{tmp_path}/daily", "county string"])
+    assert_rows(spark.table("silver.breweries").select("id", "county"), [("a", None), ("12", None)])
 
     lake, options = Lake.under(f"{tmp_path}/single"), ["--lake", f"{tmp_path}/single", "--no-catalog"]
     for job in [["bronze", *recording], ["bronze", *recording], ["compact"], ["silver"], ["gold"]]:
@@ -25,6 +27,15 @@ def test_the_daily_run_publishes_under_the_default_names_and_single_jobs_agree(s
     assert spark.read.parquet(f"{tmp_path}/backfill").count() == 2
 
 
+def test_a_lake_is_archived_and_erased(spark, odd_dir, tmp_path):
+    lake, options = Lake.under(f"{tmp_path}/lake"), ["--lake", f"{tmp_path}/lake", "--no-catalog"]
+    main(["refresh", *options, "--recording", f"{odd_dir}/api_attempts.parquet"])
+    spark.sql("SELECT 'a' AS id").write.parquet(f"{tmp_path}/ids")
+    for job in [["archive", "2030-01-01", f"{tmp_path}/archive"], ["erase", f"{tmp_path}/ids"], ["silver"]]:
+        main([*job, *options])
+    assert_rows(spark.read.parquet(lake.silver).select("id"), [("12",)])
+
+
 def test_a_query_is_printed_or_written(spark, odd_dir, tmp_path, capsys):
     main(["query", "website_chains", odd_dir])
     assert "alder.example" in capsys.readouterr().out
