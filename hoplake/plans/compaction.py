@@ -82,7 +82,9 @@ class DayRewriter:
         days = days_of(saved)
         self._refuse_busy(days)
         appended = self.lines(days).where(F.col("file_name").startswith(APPENDED_FILE_MARK))
-        unseen = appended.join(saved.select("file_name").distinct(), "file_name", "left_anti")
+        # One append can give its files in several days the same name.
+        file = ["folder_date", "file_name"]
+        unseen = null_safe_join(appended, saved.select(*file).distinct(), file, "left_anti")
         redo.run(saved.unionByName(unseen.withColumn("stays", F.lit(True))), *redo.pending_arguments())
 
     def _refuse_busy(self, days: Collection[str]) -> None:

@@ -223,3 +223,22 @@ def test_compaction_keeps_byte_order_marks_wherever_they_stand(spark, root, appe
     on_disk = [text for file in data_files(root) for text in Path(root, file).read_bytes().decode().splitlines()]
     assert sorted(on_disk) == sorted(text for _, text in lines)
     assert_rows(with_leading_marks(read_lines(spark, root)).select("folder_date", "line_text"), lines)
+
+
+def test_recovery_keeps_a_late_file_that_has_a_namesake_in_another_day(spark, root, append, monkeypatch):
+    def land(day, text):
+        Path(root, f"year=2024/month=08/day={day.day:02}/landed-namesake.jsonl").write_text(f"{text}\n")
+
+    def stop(*_):
+        raise InterruptedError
+
+    lines = [(DAY, "a"), (NEXT_DAY, "b")]
+    append(lines)
+    append(lines)
+    land(DAY, "early")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(compaction, "_overwrite_days", stop)
+        run_compaction(spark, root)
+    land(NEXT_DAY, "late")
+    run_compaction(spark, root)
+    assert_rows(stored(spark, root), [*lines, *lines, (DAY, "early"), (NEXT_DAY, "late")])
