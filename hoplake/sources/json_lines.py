@@ -35,7 +35,8 @@ def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gat
 
     Args:
         once_as: A name for this delivery. Repeating an append under the same name finishes it if
-            it was interrupted, and adds nothing if it was not.
+            it was interrupted, and adds nothing if it was not. An append without a name that fails
+            while moving its files in gets one, which a note on the error tells.
         gather: Shuffle the lines into few files per day, splitting only large days. Without it,
             each input partition writes a file per day that it holds.
 
@@ -44,7 +45,7 @@ def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gat
     """
     target = StorePath(lines.sparkSession, root)
     landing = target / "_landing"
-    receipt = landing / f"receipt-{sha256(once_as.encode()).hexdigest()}.json" if once_as else None
+    receipt = _receipt(landing, once_as) if once_as else None
     if receipt and receipt.exists():
         earlier = json.loads(receipt.read_text())
         _move_in(landing / earlier["folder"], target)
@@ -52,13 +53,24 @@ def append_lines(lines: DataFrame, root: str, *, once_as: str | None = None, gat
 
     private = OwnFolder(landing, "append")
     line_count = _write_days(lines, str(private), gather)
+    written = json.dumps({"folder": private.name, "lines": line_count})
     if receipt:
-        receipt.write_text(json.dumps({"folder": private.name, "lines": line_count}))
-    _move_in(private, target)
+        receipt.write_text(written)
+    try:
+        _move_in(private, target)
+    except Exception as error:
+        if not receipt:
+            _receipt(landing, private.name).write_text(written)
+            error.add_note(f"To finish without landing a line twice, repeat the append with once_as={private.name!r}")
+        raise
     private.discard()
     return line_count
 
 
+def _receipt(landing: StorePath, delivery: str) -> StorePath:
+    return landing / f"receipt-{sha256(delivery.encode()).hexdigest()}.json"
+
+
 def _write_days(lines: DataFrame, folder: str, gather: bool) -> int:
     rows = lines.select("folder_date", "line_text")
     if gather:

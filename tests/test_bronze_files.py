@@ -53,7 +53,8 @@ def test_appends_add_files_and_leave_earlier_ones_alone(spark, root, append):
     assert_rows(stored(spark, root), LINES[:1] + LINES)
 
 
-def test_a_named_append_lands_once_even_if_it_was_interrupted(spark, root, append, monkeypatch):
+@pytest.mark.parametrize("name", ["run 1", None])
+def test_an_interrupted_append_lands_once_under_its_own_name_or_the_one_it_gets(spark, root, append, monkeypatch, name):
     move_to = StorePath.move_to
 
     def fail_for_next_day(path, target):
@@ -61,10 +62,11 @@ def test_a_named_append_lands_once_even_if_it_was_interrupted(spark, root, appen
             raise OSError("store unavailable")
         move_to(path, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(OSError) as failure:
         patch.setattr(StorePath, "move_to", fail_for_next_day)
-        append(LINES, once_as="run 1")
-    assert [append(LINES, once_as="run 1") for _ in range(2)] == [len(LINES)] * 2
+        append(LINES, once_as=name)
+    name = name or failure.value.__notes__[0].split("'")[1]
+    assert [append(LINES, once_as=name) for _ in range(2)] == [len(LINES)] * 2
     assert_rows(stored(spark, root), LINES)
 
 
