@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import any_of, differs
 from hoplake.operators.counting import count_by
 from hoplake.operators.joins import ROWS_PER_PIECE, fits_one_piece, null_safe_join
-from hoplake.scratch import stage_measured
+from hoplake.scratch import stage, stage_measured
 
 # The cuts and the totals of their slices are broadcast, so their number is fixed. Past it, slices
 # grow beyond the size asked for, to about 1 / MAX_CUTS of the rows.
@@ -91,6 +91,17 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*quantiles, F.max("_total").alias("value_count"))
 
 
+def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` rows that sort first. Unlike ``limit``, this does not gather them in one task."""
+    numbers = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    numbered = stage(rows.orderBy(*order_by).withColumns(numbers))
+    for _, first_place, size in sorted(numbered.groupBy("_part").agg(F.min("_place"), F.count("*")).collect()):
+        if count <= size:
+            return numbered.where(F.col("_place") < first_place + count).drop(*numbers)
+        count -= size
+    return numbered.drop(*numbers)
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
     """For each key that a sample hits repeatedly, the sorted ``_cuts`` and the most ``_copies`` of one row hit."""
     identity = [*keys, *order_by]

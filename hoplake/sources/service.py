@@ -22,6 +22,7 @@ from hoplake.operators.counting import count_by, total
 from hoplake.operators.dedup import top_per_key
 from hoplake.operators.joins import over_all_cores
 from hoplake.operators.landing import explode_batches
+from hoplake.operators.sequences import first_rows
 from hoplake.scratch import stage_measured
 from hoplake.sources.records import Fetch
 
@@ -60,7 +61,7 @@ class ServiceOptions:
 
     def choose(self, requests: DataFrame) -> DataFrame:
         """Of one row per request, those that the ``requests`` option allows."""
-        return requests if self.requests is None else requests.orderBy("request_id").limit(self.requests)
+        return requests if self.requests is None else first_rows(requests, ["request_id"], self.requests)
 
 
 def is_answered() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import differs
 from hoplake.operators import sequences
 from hoplake.operators.joins import null_safe_join, salted_join
-from hoplake.operators.sequences import exact_quantiles, number_spells, with_next
+from hoplake.operators.sequences import exact_quantiles, first_rows, number_spells, with_next
 from hoplake.sources.json_lines import append_lines
 from hoplake.sources.parquet_table import write_table
 from tests.support import assert_rows, data_files, executed_plan, rows_of, session_settings
@@ -63,6 +63,14 @@ def test_salted_join_equals_the_plain_one(spark, frame, how):
     assert_rows(salted, rows_of(plain))
 
 
+@pytest.mark.parametrize("count", [0, 1, 2_000, 3_600, 5_000])
+def test_first_rows_are_those_of_a_full_sort(spark, frame, facts, count):
+    with session_settings(spark, AS_IF_LARGE):
+        first = first_rows(frame, ["time"], count)
+        assert_rows(first, sorted(facts, key=lambda row: row[1])[:count])
+        assert count <= 1 or largest_task_share(first) < 1
+
+
 def test_salted_join_spreads_the_hot_keys(spark, frame):
     with session_settings(spark, AS_IF_LARGE):
         lookup = frame.groupBy("key").agg(F.max("time").alias("last"))
