@@ -36,6 +36,12 @@ def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def _gets_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under the session's threshold, so that the planner joins them without a shuffle."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
@@ -60,13 +66,14 @@ def salted_join(
     The call runs a job on a thin sample of the facts to find the hot keys, so the facts should be
     cheap to read twice. A hot key's facts are dealt into pieces by the ``spread_by`` columns, which
     should tell them apart, and its lookup rows are repeated for each piece. Whatever the sample
-    finds, the result is that of ``null_safe_join``.
+    finds, the result is that of ``null_safe_join``. A lookup that Spark broadcasts needs no sample,
+    because the facts then stay where they are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash apart")
-    if fits_one_piece(facts, rows_per_piece):
+    if fits_one_piece(facts, rows_per_piece) or _gets_broadcast(lookup):
         return null_safe_join(facts, lookup, keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")

@@ -63,6 +63,15 @@ def test_salted_join_equals_the_plain_one(spark, frame, how):
     assert_rows(salted, rows_of(plain))
 
 
+def test_a_lookup_that_is_broadcast_needs_no_salt(spark, frame):
+    lookup = spark.range(1).select(F.lit("hot").alias("key"), "id")
+    joined = salted_join(frame, lookup, ["key"], ["time"], "left", rows_per_piece=20)
+    assert_rows(joined, rows_of(null_safe_join(frame, lookup, ["key"], "left")))
+    assert "_piece" not in executed_plan(joined) and "hashpartitioning" not in executed_plan(joined)
+    with session_settings(spark, AS_IF_LARGE):
+        assert "_piece" in executed_plan(salted_join(frame, lookup, ["key"], ["time"], "left", rows_per_piece=20))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2_000, 3_600, 5_000])
 def test_first_rows_are_those_of_a_full_sort(spark, frame, facts, count):
     with session_settings(spark, AS_IF_LARGE):
