@@ -22,7 +22,7 @@ from hoplake.operators.components import connected_components
 from hoplake.operators.counting import count_by
 from hoplake.operators.dedup import keep_greatest
 from hoplake.operators.joins import salted_join, shuffle_width
-from hoplake.scratch import stage
+from hoplake.scratch import stage, stage_measured
 
 SHINGLE_WORDS = 3
 BLOCK_SIZE = 512
@@ -100,20 +100,29 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_
         raise ValueError(f"Golay keys find distances from 0 to {MAX_DISTANCE}, not {max_distance}")
     keyed = distinct.select("fingerprint", F.explode(map_values("fingerprint", fuzzy_keys, "array<long>")).alias("key"))
     shared = count_by(keyed, ["key"], "size").where(F.col("size") > 1)
-    divided = shared.select("key", F.ceil(F.col("size") / block_size).cast("int").alias("blocks"))
+    divided = stage(shared.select("key", F.ceil(F.col("size") / block_size).cast("int").alias("blocks")))
     meeting = salted_join(keyed, divided, ["key"], ["fingerprint"])
     block = draw(["fingerprint"], F.col("blocks")).alias("block")
-    blocks = stage(meeting.groupBy("key", "blocks", block).agg(F.collect_list("fingerprint").alias("members")))
+    gathered = meeting.groupBy("key", "blocks", block).agg(F.collect_list("fingerprint").alias("members"))
+    blocks, measured = stage_measured(gathered, crowded=F.count_if(F.col("blocks") > 1))
+
+    tiles = blocks.select(F.col("members").alias("left"), F.col("members").alias("right"))
+    if measured["crowded"]:
+        tiles = tiles.union(_pairs_of_blocks(blocks.where(F.col("blocks") > 1)))
+    return map_batches(tiles, lambda batches: _verify(batches, max_distance), "a long, b long")
+
+
+def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The members ``left`` and ``right`` of each two different blocks of a key, dealt over all tasks."""
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
         copies = blocks.select("key", row.alias("row"), column.alias("column"), F.col("members").alias(name))
-        return copies.repartition(shuffle_width(blocks), "key", "row", "column")
+        return copies.where(F.col("row") < F.col("column")).repartition(shuffle_width(blocks), "key", "row", "column")
 
     own = F.col("block")
     left = side("left", own, F.explode(F.sequence(own, F.col("blocks") - 1)))
     right = side("right", F.explode(F.sequence(F.lit(0), own)), own)
-    tiles = left.join(right, ["key", "row", "column"]).select("left", "right")
-    return map_batches(tiles, lambda batches: _verify(batches, max_distance), "a long, b long")
+    return left.join(right.hint("merge"), ["key", "row", "column"]).select("left", "right")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
