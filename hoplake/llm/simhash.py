@@ -18,6 +18,7 @@ from hoplake.functions.logic import draw
 from hoplake.llm.arrays import bounded_runs, offsets_of, unroll
 from hoplake.llm.batches import map_batches, map_texts, map_values
 from hoplake.llm.golay import MAX_DISTANCE, fuzzy_keys
+from hoplake.llm.selection import MAX_BROADCAST_IDS
 from hoplake.operators.components import connected_components
 from hoplake.operators.counting import count_by
 from hoplake.operators.dedup import keep_greatest
@@ -69,20 +70,35 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    max_broadcast: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the one with the least id; null ids come last. Among rows with the same id, hashes of the
     text and then of the other columns decide, so reruns agree.
+
+    Up to ``max_broadcast`` rows to drop are named to all executors, and the texts stay where they lie.
+    If there are more, or a row that stays is repeated, the texts are shuffled once, to the same result.
     """
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")).alias("identity")
     prints = stage(docs.select("doc_id", identity, fingerprint("text", shingle_words).alias("fingerprint")))
     _, groups = _group(prints, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity"), max_distance)
 
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    distinct = keep_greatest(rows, ["identity"], [F.xxhash64(F.to_json(F.col("row").dropFields("text")))])
-    return distinct.join(groups.select("least.identity"), "identity", "left_semi").select("row.*")
+    survivors = groups.select("least.identity", F.lit(True).alias("stays"))
+    fates = count_by(prints, ["identity"], "copies").join(survivors, "identity", "left")
+    surplus, measured = stage_measured(
+        fates.where(F.isnull("stays") | (F.col("copies") > 1)), size=F.count("*"), staying=F.count("stays")
+    )
+
+    rows, dropped = docs.select(identity, F.struct("*").alias("row")), surplus.where(F.isnull("stays"))
+    if measured["size"] <= max_broadcast and not measured["staying"]:
+        dropped = F.broadcast(dropped)
+    else:
+        rows = keep_greatest(rows, ["identity"], [F.xxhash64(F.to_json(F.col("row").dropFields("text")))])
+    return rows.join(dropped, "identity", "left_anti").select("row.*")
 
 
 def _group(prints: DataFrame, rank: Column, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from hoplake.llm.golay import fuzzy_keys, nearby_codewords
 from hoplake.llm.queries import near_duplicates
 from hoplake.llm.simhash import drop_near_duplicates, spanning_links
 from tests.llm.corpus import frame, prose, read_documents
-from tests.support import assert_rows, assert_same_rows, brute_force_groups
+from tests.support import assert_rows, assert_same_rows, brute_force_groups, executed_plan
 
 
 @cache
@@ -73,3 +73,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), staying)
+
+
+@pytest.mark.parametrize(("max_broadcast", "shuffles_texts"), [(2, False), (1, True)])
+def test_only_a_long_list_of_dropped_rows_costs_a_shuffle_of_the_texts(spark, max_broadcast, shuffles_texts):
+    text, other = (prose(random.Random(seed), 100) for seed in range(2))
+    docs = frame(spark, [(1, text), (2, text), (2, text), (3, other), (None, other)])
+    kept = drop_near_duplicates(docs, max_broadcast=max_broadcast).select("doc_id", "text")
+    assert_rows(kept, [(1, text), (3, other)])
+    assert ("hashpartitioning" in executed_plan(kept)) == shuffles_texts
