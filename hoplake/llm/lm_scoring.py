@@ -5,7 +5,8 @@ Tokens are the runs of anything but ASCII white space, with A to Z in lower case
 Training mixes parameters (McDonald, Hall and Mann, "Distributed Training Strategies for the
 Structured Perceptron", 2010). Each step broadcasts the weights, tasks descend the gradient on their
 part of that step's texts, and Spark averages the changes to each row. Every text is learnt from in
-exactly one step. Texts are never shuffled, and the weights have a fixed size.
+exactly one step. Texts are never shuffled, and the weights have a fixed size and travel in half
+precision. The tree of words that is broadcast with them grows with the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import draw
 from hoplake.llm.arrays import offsets_of
 from hoplake.llm.batches import map_batches, map_texts, text_slices, whole_text
-from hoplake.llm.maxent import CELLS, END, OWN_CELL_WORDS, MaxentModel, cells_of
+from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, MaxentModel, WordTree, keys_of
 from hoplake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
 from hoplake.scratch import stage
 
@@ -31,6 +32,22 @@ _BLOCKS = 256
 _CHANGES = "block long, visits binary, change binary"
 
 
+class _Packed:
+    """A compressed array that is unpickled as one of ``dtype``. Every machine keeps a broadcast's pickle on disk."""
+
+    def __init__(self, values: np.ndarray, dtype: type) -> None:
+        compressed = pa.compress(values.view(np.uint8), "zstd", asbytes=True)
+        self._parts = compressed, values.nbytes, values.dtype, values.shape, dtype
+
+    def __reduce__(self) -> tuple:
+        return _unpack, self._parts
+
+
+def _unpack(compressed: bytes, size: int, stored: np.dtype, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    values = np.frombuffer(pa.decompress(compressed, size, "zstd", asbytes=True), stored)
+    return values.reshape(shape).astype(dtype, copy=False)
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """The table has ``2 ** table_bits`` rows of 128 bytes. Each of the ``steps`` reads the corpus once.
@@ -39,10 +56,10 @@ class TrainingSettings:
     has at least about ``tokens_per_task`` to learn from in a step, and there are at most ``max_tasks``.
     """
 
-    table_bits: int = 17
+    table_bits: int = 20
     steps: int = 3
     rate: float = 0.4
-    tokens_per_task: int = 1_200_000
+    tokens_per_task: int = 4_800_000
     max_tasks: int = 8_192
 
 
@@ -65,7 +82,8 @@ class LanguageModel:
         Every row gives one row, even if it is repeated or its id is null, and an empty table gives
         none. A null or empty text is an end alone. Other columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.maxent)
+        packed = replace(self.maxent, weights=_Packed(np.float16(self.maxent.weights), np.float32))
+        shared = docs.sparkSession.sparkContext.broadcast(packed)
         gain = map_texts("text", lambda texts: pa.array(shared.value.gains(split_words(texts))), "double")
         table = self.word_counts.withColumn("value", F.log10(F.col("occurrences") + 1))
         sums = sum_over_terms(docs, ["doc_id", gain.alias("gain")], split_words, table, broadcast_bytes)
@@ -103,25 +121,30 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     ranked = word_counts.orderBy(F.desc("occurrences"), "term").limit(OWN_CELL_WORDS)
     commonest = pa.array([row.term for row in ranked.collect()], pa.large_string())
 
-    cell = map_texts("term", lambda words: pa.array(cells_of(words, commonest), pa.int32()), "int")
-    tokens, types = np.zeros((2, CELLS), np.int64)
-    for row in word_counts.groupBy(cell).agg(F.sum("occurrences"), F.count("*")).collect():
-        tokens[row[0]], types[row[0]] = row[1:]
-    tokens[END] = n_texts
-    maxent = MaxentModel.unigram(commonest, tokens + types + 1, settings.table_bits)
+    tree, n_words, n_types = _grow_tree(word_counts, commonest, n_texts)
+    maxent = MaxentModel.unigram(commonest, tree, settings.table_bits)
 
-    n_tokens = int(tokens.sum())
+    n_tokens = n_words + n_texts
     tasks = min(1 + n_tokens // (settings.steps * settings.tokens_per_task), settings.max_tasks)
     visits = np.zeros(len(maxent.weights), np.int64)
     for step in range(settings.steps):
         texts = docs.where(draw(["doc_id", "text"], settings.steps) == step).select(whole_text().alias("text"))
         _take_step(texts.coalesce(tasks), maxent, visits, settings.rate)
-    return LanguageModel(word_counts, n_texts, n_tokens, int(types.sum()) + min(n_texts, 1), maxent)
+    return LanguageModel(word_counts, n_texts, n_tokens, n_types + min(n_texts, 1), maxent)
+
+
+def _grow_tree(word_counts: DataFrame, commonest: pa.Array, n_texts: int) -> tuple[WordTree, int, int]:
+    """The tree of all counted words, with the number of their occurrences and their own."""
+    key = map_texts("term", lambda words: pa.array(keys_of(words, commonest).view(np.int64)), "long")
+    keys, occurrences = (column.to_numpy() for column in word_counts.select(key, "occurrences").toArrow().columns)
+    pa.default_memory_pool().release_unused()
+    return WordTree.grow(keys.view(np.uint64), occurrences, n_texts), int(occurrences.sum()), len(keys)
 
 
 def _take_step(texts: DataFrame, maxent: MaxentModel, visits: np.ndarray, rate: float) -> None:
     """Move each row of the weights by the tasks' mean change, weighted by how often each task visited it."""
-    shared = texts.sparkSession.sparkContext.broadcast((maxent, visits))
+    packed = replace(maxent, weights=_Packed(np.float16(maxent.weights), np.float16))
+    shared = texts.sparkSession.sparkContext.broadcast((packed, _Packed(visits, np.int64)))
     changes = map_batches(texts, lambda batches: _descend(batches, *shared.value, rate), _CHANGES)
     merged = map_batches(changes.repartition("block").sortWithinPartitions("block"), _average, _CHANGES).collect()
     shared.destroy()
@@ -133,11 +156,12 @@ def _take_step(texts: DataFrame, maxent: MaxentModel, visits: np.ndarray, rate:
 def _descend(
     batches: Iterator[pa.RecordBatch], start: MaxentModel, earlier_visits: np.ndarray, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    local, visits = replace(start, weights=start.weights.copy()), earlier_visits.copy()
+    local, visits = replace(start, weights=start.weights.astype(np.float32)), earlier_visits.copy()
     for batch in batches:
         for texts in text_slices(batch[0]):
             local.learn(split_words(texts), visits, rate)
-    blocks = zip(np.split(visits - earlier_visits, _BLOCKS), np.split(local.weights - start.weights, _BLOCKS))
+    change = np.subtract(local.weights, start.weights, out=local.weights)
+    blocks = zip(np.split(visits - earlier_visits, _BLOCKS), np.split(change, _BLOCKS))
     yield from (_changed_block(number, *block) for number, block in enumerate(blocks) if block[0].any())
 
 

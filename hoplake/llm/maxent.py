@@ -1,27 +1,29 @@
 """A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | class, slot)
+    P(word | history) = P(class | history) * P(slot | class, history) * P(word | class, slot, history)
 
-The first two factors are softmaxes over the unigram log probabilities plus one row of weights for
-each n-gram and skip feature of the history. Features are hashed to the rows of one table of fixed
-size (Mikolov and others, "Strategies for Training Large Scale Neural Network Language Models",
+Each factor is made of softmaxes over the unigram log probabilities plus one row of weights for each
+n-gram and skip feature of the history's whole words. Features are hashed to the rows of one table of
+fixed size (Mikolov and others, "Strategies for Training Large Scale Neural Network Language Models",
 2011; Goodman, "Classes for Fast Maximum Entropy Training", 2001).
 
 A class and a slot make a *cell*. The commonest words have a cell each. Any other word shares one
-with those that begin and end alike, and the last factor is its share of that cell's count. A token
-so costs two short softmaxes however large the vocabulary is, and probabilities still sum to 1.
+with those that begin and end alike, and a tree of further softmaxes chooses among them. It has a
+leaf for every training word of the cell and one for all unseen ones. The cost of a token so grows
+with the logarithm of the vocabulary, and probabilities sum to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hoplake.llm.arrays import mix
+from hoplake.llm.arrays import mix, unroll
 from hoplake.llm.batches import utf8
 
 # The number of classes, and of slots in each.
@@ -35,7 +37,12 @@ OWN_CELL_WORDS = CELLS // 2 - 1
 # How far back each kind of feature looks: a bigram, a trigram, and a bigram that skips a word.
 TEMPLATES = ((1,), (1, 2), (2,))
 
-_REACH = max(map(max, TEMPLATES))
+# Further features see only the cells of those words, and so still tell something after a rare or unseen one.
+CELL_TEMPLATES = ((1,), (2,))
+
+_REACH = max(map(max, TEMPLATES + CELL_TEMPLATES))
+_CELL_BITS = (CELLS - 1).bit_length()
+_HASH_BITS = 64 - _CELL_BITS
 _BATCH_EVENTS = 1024
 _RUNNING_SUMS = np.tri(WIDTH, dtype=np.float32)
 _BYTE_PAIR_HASHES = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(WIDTH)).astype(np.int32)
@@ -58,10 +65,92 @@ def cells_of(words: pa.Array, commonest: pa.Array) -> np.ndarray:
     return np.where(rank >= 0, END + 1 + rank, shared)
 
 
+def keys_of(words: pa.Array, commonest: pa.Array) -> np.ndarray:
+    """A number that stands for each non-empty word: its cell, followed by a hash of all its bytes."""
+    data, offsets = utf8(words)
+    _, places = unroll(np.diff(offsets))
+    hashes = np.add.reduceat(mix(((places + 1) << 8 | data).view(np.uint64)), offsets[:-1])
+    return cells_of(words, commonest).astype(np.uint64) << _HASH_BITS | hashes >> _CELL_BITS
+
+
+@dataclass(frozen=True)
+class WordTree:
+    """The softmaxes that lead to each word, in about 16 bytes a word. A *branch* is ``softmax * WIDTH + outcome``.
+
+    Attributes:
+        keys: The keys of the end and of all training words, in order.
+        leaves: The last branch on the way to each key.
+        unseen: The last branch on the way to an unseen word of each cell.
+        parents: The branch that leads to each softmax. The first softmax is the root, and chooses the class.
+        priors: The unigram log probabilities of each softmax's outcomes.
+    """
+
+    keys: np.ndarray
+    leaves: np.ndarray
+    unseen: np.ndarray
+    parents: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def grow(cls, keys: np.ndarray, occurrences: np.ndarray, n_texts: int) -> WordTree:
+        """The tree for the training words. Each of them gets one more count, and so does each cell."""
+        keys = np.append(keys, np.uint64(END))
+        counts = np.append(occurrences + 1, n_texts)[keys.argsort()]
+        keys.sort()
+        starts = [*np.searchsorted(keys, np.arange(CELLS, dtype=np.uint64) << _HASH_BITS), len(keys)]
+
+        unseen, cell_counts = WIDTH + np.arange(CELLS), np.ones(CELLS, np.int64)
+        leaves = np.repeat(unseen.astype(np.uint32), np.diff(starts))
+        parents, priors, next_branch = [np.arange(-1, WIDTH)], [], WIDTH + CELLS
+        for cell, (start, stop) in enumerate(pairwise(starts)):
+            cell_counts[cell] += counts[start:stop].sum()
+            if cell <= OWN_CELL_WORDS or start == stop:
+                continue
+            ranked = start + np.argsort(-counts[start:stop], kind="stable")
+            below = _complete_tree(np.append(counts[ranked], 1))
+            inner, outer = np.split(next_branch + np.arange(below.size), [len(below) - 1])
+            leaves[ranked], unseen[cell] = outer[: len(ranked)], outer[len(ranked)]
+            parents.append(np.append(WIDTH + cell, inner))
+            priors.append(_log_shares(below))
+            next_branch += below.size
+
+        by_class = cell_counts.reshape(WIDTH, WIDTH)
+        top = _log_shares(np.vstack((by_class.sum(axis=1), by_class)))
+        return cls(keys, leaves, unseen, np.concatenate(parents), np.vstack((top, *priors)))
+
+    def paths(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a key's position and a branch on the way to it."""
+        distinct, which = np.unique(keys, return_inverse=True)
+        places = np.searchsorted(self.keys, distinct, "right") - 1
+        leaves = np.where(self.keys[places] == distinct, self.leaves[places], self.unseen[distinct >> _HASH_BITS])
+        tokens, branches = [np.arange(len(keys))], [leaves[which]]
+        while (below_root := branches[-1] >= WIDTH).any():
+            tokens.append(tokens[-1][below_root])
+            branches.append(self.parents[branches[-1][below_root] // WIDTH])
+        return np.concatenate(tokens), np.concatenate(branches)
+
+
+def _complete_tree(leaf_counts: np.ndarray) -> np.ndarray:
+    """The counts under the outcomes of each softmax, level by level. The first leaves lie nearest to the root."""
+    inner = -((1 - len(leaf_counts)) // (WIDTH - 1))
+    nodes = np.zeros(1 + inner * WIDTH, np.int64)
+    nodes[inner : inner + len(leaf_counts)] = leaf_counts
+    children = nodes[1:].reshape(inner, WIDTH)
+    while nodes[0] < leaf_counts.sum():
+        nodes[:inner] = children.sum(axis=1)
+    return children
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return np.log(shares, out=np.full_like(shares, -np.inf), where=counts > 0).astype(np.float32)
+
+
 @dataclass
 class Events:
-    """The choices that the model makes for some texts: first the class of every token, then its slot."""
+    """The choices that the model makes for some texts, each on the way to the word of one of their tokens."""
 
+    tokens: np.ndarray
     rows: np.ndarray
     softmaxes: np.ndarray
     outcomes: np.ndarray
@@ -73,38 +162,42 @@ class Events:
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """The words with a cell of their own, the unigram log probabilities for each softmax, and the weights."""
+    """The words with a cell of their own, the tree of all words, and the weights."""
 
     commonest: pa.Array
-    priors: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, commonest: pa.Array, cell_counts: np.ndarray, table_bits: int) -> MaxentModel:
+    def unigram(cls, commonest: pa.Array, tree: WordTree, table_bits: int) -> MaxentModel:
         """The model before training, which ignores the history."""
-        by_class = cell_counts.reshape(WIDTH, WIDTH)
-        counts = np.vstack((by_class.sum(axis=1), by_class))
-        priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(commonest, priors, np.zeros((1 << table_bits, WIDTH), np.float32))
+        return cls(commonest, tree, np.zeros((1 << table_bits, WIDTH), np.float32))
 
     def events(self, words: pa.LargeListArray) -> Events:
         """The events for each text's words followed by an end."""
-        offsets = words.offsets.to_numpy()
-        cells = np.insert(cells_of(words.values, self.commonest), offsets[1:], END).astype(np.int64)
+        encoded = words.values.dictionary_encode()
+        keys = keys_of(encoded.dictionary, self.commonest)[encoded.indices.to_numpy()]
+        keys = np.insert(keys, words.offsets.to_numpy()[1:], END)
 
         # Going back stops at the end of the text before, so no history reaches into it.
-        earlier = [cells]
+        earlier = [keys]
         for distance in range(1, _REACH + 1):
-            shifted = np.concatenate(([END], earlier[-1][:-1]))
+            shifted = np.insert(earlier[-1][:-1], 0, END)
             earlier.append(shifted if distance == 1 else np.where(earlier[-1] == END, END, shifted))
-        contexts = np.empty((len(TEMPLATES), len(cells)), np.int64)
-        for kind, template in enumerate(TEMPLATES):
-            contexts[kind] = kind + len(TEMPLATES) * sum(earlier[back] * CELLS**n for n, back in enumerate(template))
-
-        classes, slots = np.divmod(cells, WIDTH)
-        softmaxes = np.concatenate((np.zeros_like(classes), 1 + classes))
-        rows = (np.tile(mix(contexts.view(np.uint64)).view(np.int64), 2) + softmaxes) & (len(self.weights) - 1)
-        return Events(rows, softmaxes, np.concatenate((classes, slots)))
+        kinds = [[earlier[back] for back in template] for template in TEMPLATES]
+        kinds += [[earlier[back] >> _HASH_BITS for back in template] for template in CELL_TEMPLATES]
+        contexts = np.empty((len(kinds), len(keys)), np.uint64)
+        for kind, parts in enumerate(kinds):
+            contexts[kind] = (1 + kind) * CELLS
+            for part in parts:
+                contexts[kind] = mix(contexts[kind] + part)
+
+        tokens, branches = self.tree.paths(keys)
+        softmaxes, outcomes = np.divmod(branches, WIDTH)
+        rows = contexts.view(np.int64).take(tokens, axis=1)
+        rows += softmaxes
+        rows &= len(self.weights) - 1
+        return Events(tokens, rows, softmaxes, outcomes)
 
     def token_gains(self, words: pa.LargeListArray) -> np.ndarray:
         """For each word and end, by how many nats its log probability exceeds that under the unigram model."""
@@ -113,7 +206,7 @@ class MaxentModel:
         for batch in events.batches():
             odds = self._odds(events, batch)
             chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / (odds @ _RUNNING_SUMS[-1])
-        return (np.log(chances) - self.priors[events.softmaxes, events.outcomes]).reshape(2, -1).sum(axis=0)
+        return np.bincount(events.tokens, np.log(chances) - self.tree.priors[events.softmaxes, events.outcomes])
 
     def gains(self, words: pa.LargeListArray) -> np.ndarray:
         """The sum of ``token_gains`` over each text."""
@@ -147,7 +240,7 @@ class MaxentModel:
 
     def _odds(self, events: Events, batch: slice) -> np.ndarray:
         """The unnormalised probabilities of every outcome of each event."""
-        logits = self.priors.take(events.softmaxes[batch], axis=0)
+        logits = self.tree.priors.take(events.softmaxes[batch], axis=0)
         for rows in events.rows[:, batch]:
             logits += self.weights.take(rows, axis=0)
         return np.exp(logits, out=logits)

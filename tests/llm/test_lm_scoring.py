@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from hoplake.llm.lm_scoring import TrainingSettings, split_words, train_language_model
-from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, cells_of
+from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WordTree, cells_of, keys_of
 from hoplake.llm.queries import language_model_scores
 from hoplake.plain_sql import plain_sql
 from tests.llm.corpus import frame, prose
@@ -42,6 +42,30 @@ def test_several_tasks_learn_a_rule_that_skips_a_word(spark):
     assert obeying.score > breaking.score + 30 and abs(obeying.base_score - breaking.base_score) < 3
 
 
+@pytest.mark.parametrize("pattern", ["aa{0}zz close{1}", "open{0} aa{1}zz", "aa{0}zz gap bb{1}yy"])
+def test_words_of_one_cell_differ_as_history_and_as_outcome(spark, pattern):
+    commoner = " ".join(f"common{number}" for number in range(OWN_CELL_WORDS))
+    texts = [commoner] * 101 + [pattern.format(kind, kind) for kind in range(40)] * 100
+    model = train_language_model(frame(spark, enumerate(texts)), TrainingSettings(table_bits=16, steps=2))
+    assert not any(word.startswith(("aa", "bb")) for word in model.maxent.commonest.to_pylist())
+
+    def score(shift):
+        pairs = pa.array([pattern.format(kind, (kind + shift) % 40) for kind in range(40)], pa.large_string())
+        return model.maxent.gains(split_words(pairs))
+
+    assert (score(0) > score(10) + 1).all()
+
+
+def test_every_word_of_a_crowded_cell_has_its_own_leaf_and_its_share_of_the_counts():
+    words = pa.array([f"aa{number}zz" for number in range(40_000)], pa.large_string())
+    keys, counts = keys_of(words, words[:0]), 1 + np.arange(len(words)) % 7
+    tree = WordTree.grow(keys, counts, n_texts=5)
+    assert len(set(tree.leaves)) == len(words) + 1
+    tokens, branches = tree.paths(keys)
+    shares = (counts + 1) / ((counts + 1).sum() + 5 + CELLS)
+    assert np.allclose(np.bincount(tokens, tree.priors.ravel()[branches]), np.log(shares))
+
+
 def test_the_probabilities_of_all_next_words_sum_to_one(spark):
     docs = frame(spark, [(number, prose(random.Random(number), 300)) for number in range(30)])
     model = train_language_model(docs, TrainingSettings(table_bits=12, steps=1))
@@ -49,7 +73,7 @@ def test_the_probabilities_of_all_next_words_sum_to_one(spark):
     assert len(maxent.commonest) == OWN_CELL_WORDS
 
     unseen = [f"{chr(a)}{chr(b)}#{chr(c)}{chr(a)}" for a in range(35, 60) for b in range(35, 60) for c in range(35, 60)]
-    spellings = [*unseen, *counts]
+    spellings = [*counts, *unseen]
     one_per_cell = dict(zip(cells_of(pa.array(spellings, pa.large_string()), maxent.commonest), spellings))
     assert len(one_per_cell) == CELLS - 1
     choices = [("", model.n_texts + 1), *((word, n + 1) for word, n in counts.items())]
