@@ -2,8 +2,8 @@
 
 A BPE vocabulary spells language and code in tokens of three or four characters, but has no long
 tokens for random strings. So a long run of key-like characters that needs a token for every one or
-two characters is a secret, unless it is a digest or an identifier, which are as dense but public.
-Rows are independent: nothing is shuffled.
+two characters is a secret, unless it is a digest or an id of a known format, which are as dense but
+public. Rows are independent: nothing is shuffled.
 """
 
 import re
@@ -27,7 +27,8 @@ _WITHIN_RUNS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"
 # With every key character turned into "k", a long run is a literal, which is many times faster to search for.
 _KEY_CHARACTERS = (string.ascii_letters + string.digits + "+/_-").encode()
 _AS_K = bytes.maketrans(_KEY_CHARACTERS, b"k" * len(_KEY_CHARACTERS))
-_LONG_RUN = re.compile(b"k" * 20 + b"k*={0,2}")
+_SHORTEST_RUN = 20
+_LONG_RUN = re.compile(b"k" * _SHORTEST_RUN + b"k*={0,2}")
 
 _DIGEST_NAME = r"(?:md5|sha-?(?:1|224|256|384|512)|blake[23][bs]?|checksum|digest|commit|etag|integrity)(?:sum)?"
 _DIGEST_CUE = re.compile(rf"\b{_DIGEST_NAME}\W{{1,4}}\Z", re.I)
@@ -43,15 +44,10 @@ _KNOWN_FORMS = re.compile(
 )
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 _NAME_PART = re.compile(r"[0-9]*+(?:[A-Z]++|[a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+)*+[A-Z]{0,3})[0-9]*+")
+_SEPARATOR = re.compile("[+/_-]")
 
-# Random letters of one case look like a word, so a longer part has to prove itself by its tokens.
-_LONGEST_NAME_PART = 23
-
-
-def _is_identifier(run: str) -> bool:
-    """Whether a run is made of UUIDs, numbers, and words in one case or camel case, as names and paths are."""
-    parts = re.split("[+/_-]", _UUID.sub("", run))
-    return all(part.isdigit() or len(part) <= _LONGEST_NAME_PART and _NAME_PART.fullmatch(part) for part in parts)
+# A run that has less than this without its separators is mostly made of them, like the rule of a table.
+_SHORTEST_JOINED = _SHORTEST_RUN // 2
 
 
 @dataclass(frozen=True)
@@ -60,6 +56,8 @@ class SecretScanner:
 
     A run of 20 or more key characters is random if the vocabulary, best one of tiktoken, gets at most
     ``max_chars_per_token`` out of it. Random Base64 gives about 1.3, and words and names 2.5 or more.
+    A run that is shaped like a name or a path is tested without its separators, since each of them
+    costs a token. UUIDs within a run count neither for its length nor for its tokens.
 
     Within a kind the leftmost match wins. Spans of different kinds may overlap, but a random span is
     left out if others cover it. Texts are read whole, and a null or empty one has no spans. No
@@ -90,11 +88,15 @@ class SecretScanner:
 
     def _is_random(self, text: str, start: int, end: int) -> bool:
         run = text[start:end].rstrip("=")
-        if _is_identifier(run) or _KNOWN_FORMS.fullmatch(run):
+        if _KNOWN_FORMS.fullmatch(run) or _DIGEST_CUE.search(text, max(0, start - _LONGEST_CUE), start):
             return False
-        if _DIGEST_CUE.search(text, max(0, start - _LONGEST_CUE), start):
+        run = _UUID.sub("", run)
+        if len(run) < _SHORTEST_RUN:
             return False
-        return len(run) <= self.max_chars_per_token * len(self.vocabulary.encode([run])[0])
+        parts = _SEPARATOR.split(run)
+        if all(map(_NAME_PART.fullmatch, parts)):
+            run = "".join(parts)
+        return _SHORTEST_JOINED <= len(run) <= self.max_chars_per_token * len(self.vocabulary.encode([run])[0])
 
 
 def _pattern_spans(text: str, long_runs: list[tuple[int, int]]) -> Iterator[Span]:

@@ -125,6 +125,21 @@ def test_random_strings_are_found_by_their_token_efficiency(scanner):
     assert found_in("xqzjvkwpfbnmdghtrlcsyzqkxvjw", scanner.scan)
 
 
+# These keys are made up for the test.
+@pytest.mark.parametrize(
+    "key",
+    [
+        "qzvk-xjwp-mbfr-tkdl-hgsn-wqxz",
+        "QZVKX_JWPMB_FRTKD_LHGSN",
+        "xqzjvkwpfbnmdghtrlcs",
+        "qzVkxJwpMbfrTkdlHgsn",
+        "3f2b8c1e-9d4a-4e7b-b6c5-0a1d2e3f4a5b/qzvk-xjwp-mbfr-tkdl-hgsn",
+    ],
+)
+def test_random_keys_in_the_shape_of_words_are_found(scanner, key):
+    assert found_in(f"use {key} here", scanner.scan) == [("random", key)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -135,6 +150,7 @@ def test_random_strings_are_found_by_their_token_efficiency(scanner):
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         "getHTTPResponseCodeForRequest2 MAX_RETRY_COUNT_PER_HOST /usr/lib/x86_64-linux-gnu/libssl3",
         "Donaudampfschifffahrtsgesellschaft ------------------------",
+        "logs/2024/01/15/part-00001 +---+---+---+---+---+x",
     ],
 )
 def test_digests_and_identifiers_are_no_secrets(scanner, text):
