@@ -3,23 +3,29 @@
 Word unigrams and bigrams are hashed into buckets, and each corpus gives a multinomial over them
 (Xie and others, "Data Selection for Language Models via Importance Resampling", 2023). A text's
 score is the mean log ratio of the two over its n-grams. Everything is a built-in Spark expression:
-counting shuffles one row per bucket and task, and scoring shuffles nothing.
+counting shuffles a hash per text, the repeated texts and one row per bucket and task, and scoring
+shuffles nothing.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import let
+from hoplake.functions.logic import differs, let
+from hoplake.llm.selection import distinct_texts
+from hoplake.scratch import stage
 
 BUCKETS = 1 << 17
 
 # Log ratios are whole numbers of these parts of a nat, so that sums are exact and verdicts repeatable.
 _PARTS_PER_NAT = 1000
 
+# However alike the trusted texts are, a text may score so many nats below their median.
+_LEAST_TOLERANCE = 0.15
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
@@ -30,20 +36,20 @@ _LOW_HALF = 0xFFFFFFFF
 class QualityRules:
     """A text is kept if it has enough words, few enough of them repeat, and it scores ``min_score`` or more.
 
-    A score of 0 means that both corpora explain the text equally well. Clean texts scatter around
-    that when the raw corpus is itself clean, so the threshold lies below it.
+    Without a ``min_score``, the threshold is the one that the model derived from its trusted texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.15
+    min_score: float | None = None
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each bucket, the log ratio of its probability in the trusted corpus to that in the raw one."""
+    """Each bucket's log ratio of trusted to raw probability, and the least score that is usual for a good text."""
 
     log_ratios: tuple[int, ...] = field(repr=False)
+    min_score: float
 
     def assess(self, text: Column | str = "text", rules: QualityRules = QualityRules()) -> Column:
         """A struct with the measures of each whole text and the verdict on it.
@@ -58,6 +64,7 @@ class QualityModel:
         column or row matters, so repeated rows get equal verdicts.
         """
         text = F.coalesce(text, F.lit(""))
+        min_score = self.min_score if rules.min_score is None else rules.min_score
 
         def measure(words: Column, hashes: Column) -> Column:
             counts = {
@@ -73,14 +80,13 @@ class QualityModel:
         def judge(measures: Column) -> Column:
             repetitive = 100 * measures.n_repeat_words > rules.max_repeat_percent * measures.n_words
             failed = (measures.n_words < rules.min_words) | repetitive
-            kept = ~failed & (measures.score >= rules.min_score)
+            kept = ~failed & (measures.score >= min_score)
             return measures.withField("base_failed", failed).withField("kept", kept)
 
         return let(let(_words(text), lambda words: let(_hashes(words), lambda hashes: measure(words, hashes))), judge)
 
     def _score(self, hashes: Column) -> Column:
-        # One string, which the optimiser folds into one array; a literal per bucket would swamp the planner.
-        log_ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
+        log_ratios = _long_array(self.log_ratios)
         total = F.aggregate(
             _n_grams(hashes),
             F.lit(0).cast("long"),
@@ -92,23 +98,65 @@ class QualityModel:
 def fit_quality_model(
     trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_count: float = 8.0
 ) -> QualityModel:
-    """Count the n-grams of all texts of both corpora; null texts have none, and repeated ones count each time.
+    """Count the n-grams of both corpora, and derive the threshold from the scores of all trusted texts.
+
+    Null texts have no n-grams. A repeated text counts once in each corpus, so copies change no verdict.
 
     Raw counts are scaled to the size of the trusted corpus, and both then get ``prior_count`` in
     every bucket. A bucket that is rare in both so has a ratio near 1, however unequal the corpora
     are in size. If either corpus has no words, every score is 0 and only the other rules reject.
     """
+    trusted, raw = stage(distinct_texts(trusted)), distinct_texts(raw)
     texts = trusted.select("text", F.lit(1).alias("trusted")).union(raw.select("text", F.lit(0)))
     grams = texts.select("trusted", F.explode(let(_hashes(_words(F.col("text"))), _n_grams)).alias("gram"))
     by_bucket = grams.groupBy(F.pmod("gram", buckets)).agg(F.sum("trusted"), F.count("*") - F.sum("trusted"))
-    counts = by_bucket.collect()
-
-    n_trusted, n_raw = (sum(row[side] for row in counts) for side in (1, 2))
-    log_ratios = [0] * buckets
-    for bucket, in_trusted, in_raw in counts if n_raw else []:
-        ratio = (in_trusted + prior_count) / (in_raw * n_trusted / n_raw + prior_count)
-        log_ratios[bucket] = round(_PARTS_PER_NAT * math.log(ratio))
-    return QualityModel(tuple(log_ratios))
+    in_trusted, in_raw = [0] * buckets, [0] * buckets
+    for bucket, *counts in by_bucket.collect():
+        in_trusted[bucket], in_raw[bucket] = counts
+    if not any(in_trusted) or not any(in_raw):
+        return QualityModel((0,) * buckets, min_score=0.0)
+
+    scale = sum(in_trusted) / sum(in_raw)
+    ratios = ((ours + prior_count) / (theirs * scale + prior_count) for ours, theirs in zip(in_trusted, in_raw))
+    scores = trusted.select(_held_out_score(in_trusted, in_raw, prior_count).alias("score"))
+    return QualityModel(tuple(round(_PARTS_PER_NAT * math.log(ratio)) for ratio in ratios), _threshold(scores))
+
+
+def _held_out_score(in_trusted: Sequence[int], in_raw: Sequence[int], prior_count: float) -> Column:
+    """The score that a trusted text would get if it alone were not trusted; null if it has no words.
+
+    Its own n-grams would otherwise lift it above equally good texts that nobody has labelled.
+    """
+    trusted_counts, raw_counts = _long_array(in_trusted), _long_array(in_raw)
+
+    def mean_log_ratio(ordered: Column) -> Column:
+        scale = (F.lit(sum(in_trusted)) - F.size(ordered)) / sum(in_raw)
+        places = F.transform(ordered, lambda bucket, place: F.when(differs(bucket, F.get(ordered, place + 1)), place))
+
+        def add_run(so_far: Column, last: Column) -> Column:
+            bucket, own = F.get(ordered, last), last - so_far["last"]
+            ours, theirs = F.get(trusted_counts, bucket) - own, F.get(raw_counts, bucket) * scale
+            total = so_far["total"] + own * F.ln((ours + prior_count) / (theirs + prior_count))
+            return F.struct(last.alias("last"), total.alias("total"))
+
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+        return F.try_divide(F.aggregate(F.array_compact(places), start, add_run)["total"], F.size(ordered))
+
+    grams = let(_hashes(_words(F.col("text"))), _n_grams)
+    return let(F.sort_array(F.transform(grams, lambda gram: F.pmod(gram, len(in_raw)))), mean_log_ratio)
+
+
+def _threshold(scores: DataFrame) -> float:
+    """Tukey's lower fence for outliers among the scores, and at least ``_LEAST_TOLERANCE`` below their median."""
+    # Rounded scores have few distinct values, so their exact quartiles take little memory.
+    quartiles = F.percentile(F.round(F.col("score") * _PARTS_PER_NAT), [0.25, 0.5, 0.75])
+    lower, median, upper = (parts / _PARTS_PER_NAT for parts in scores.agg(quartiles).first()[0])
+    return min(lower - 1.5 * (upper - lower), median - _LEAST_TOLERANCE)
+
+
+def _long_array(values: Sequence[int]) -> Column:
+    # One string, which the optimiser folds into one array; a literal per bucket would swamp the planner.
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _words(text: Column) -> Column:

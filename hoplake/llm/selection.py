@@ -1,4 +1,4 @@
-"""The choice of documents to learn from: folds, lists of ids, and bounded samples."""
+"""The choice of documents to learn from: folds, lists of ids, distinct texts, and bounded samples."""
 
 import math
 from collections.abc import Collection, Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import fraction
 from hoplake.operators.counting import count_by
+from hoplake.scratch import stage_counted
 
 MAX_BROADCAST_IDS = 1_000_000
 MAX_CLASSES = 4096
@@ -24,6 +25,17 @@ def among(docs: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_ID
     return docs.join(F.broadcast(ids) if ids.count() <= max_broadcast else ids.distinct(), "doc_id", "left_semi")
 
 
+def distinct_texts(docs: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Each ``text`` once. While few hashes repeat, they are broadcast and only their texts are shuffled."""
+    texts, text_hash = docs.select("text"), F.xxhash64("text")
+    copies = count_by(texts.select(text_hash.alias("hash")), ["hash"], "copies")
+    repeated, n_repeated = stage_counted(copies.where(F.col("copies") > 1).select("hash"))
+    if n_repeated > max_broadcast:
+        return texts.distinct()
+    alone, alike = (texts.join(F.broadcast(repeated), text_hash == F.col("hash"), how) for how in ("anti", "semi"))
+    return alone.union(alike.distinct())
+
+
 def class_sizes(rows: DataFrame) -> dict:
     """How many rows have each ``label``."""
     sizes = dict(count_by(rows, ["label"], "size").orderBy("label").limit(MAX_CLASSES + 1).collect())

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hoplake.llm.quality import QualityRules, fit_quality_model
 from hoplake.llm.queries import labelled_quality_model, quality_verdicts
-from hoplake.llm.selection import among, in_fold
+from hoplake.llm.selection import among, distinct_texts, in_fold
 from hoplake.plain_sql import plain_sql
 from hoplake.sources.inputs import load
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import frame, prose, words
 from tests.support import assert_matches_sql, assert_rows, evaluate, executed_plan
 
 
@@ -56,6 +56,36 @@ def test_a_clean_corpus_is_kept_whole(spark, n_trusted):
     assert docs.where(model.assess()["kept"]).count() == 100
 
 
+def mixed_texts():
+    """Sixty clean texts, then six with symbols stuck to many words. This corruption is made up for the test."""
+    chance = random.Random(0)
+    junk = [" ".join(word + "$$$" * (chance.random() < 0.9) for word in words(chance, 400)) for _ in range(6)]
+    return [prose(chance, 400) for _ in range(60)] + junk
+
+
+@pytest.mark.parametrize("copied", [0, 50, 60], ids=["trusted", "unlabelled", "junk"])
+def test_copies_that_hold_a_third_of_the_rows_change_no_verdict(spark, copied):
+    rows = list(enumerate(mixed_texts()))
+    plain, skewed = frame(spark, rows), frame(spark, rows + [rows[copied]] * (len(rows) // 2))
+    model, skewed_model = (fit_quality_model(docs.where("doc_id < 40"), docs, 1 << 14) for docs in (plain, skewed))
+    assert {row.doc_id for row in skewed.where(skewed_model.assess()["kept"]).collect()} == set(range(60))
+    assert skewed_model == model
+
+
+def test_the_threshold_rises_with_the_scores_when_near_copies_fill_the_raw_corpus(spark):
+    # The spam is made up for the test.
+    docs = frame(spark, enumerate(mixed_texts() + [f"{'buy now ' * 200}{number}" for number in range(33)]))
+    model = fit_quality_model(docs.where("doc_id < 40"), docs)
+    assert {row.doc_id for row in docs.where(model.assess()["kept"]).collect()} == set(range(60))
+    assert model.min_score > -0.1
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_distinct_texts_are_the_same_with_and_without_a_broadcast(spark, max_broadcast):
+    docs = frame(spark, enumerate(["a", "a", "A", "", None, None]))
+    assert_rows(distinct_texts(docs, max_broadcast), [("a",), ("A",), ("",), (None,)])
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_listed_documents_are_the_same_with_and_without_a_broadcast(spark, max_broadcast):
     docs, ids = frame(spark, [(1,), (1,), (2,), (None,)]), frame(spark, [(1,), (1,), (3,), (None,)], "labels")
