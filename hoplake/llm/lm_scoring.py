@@ -6,7 +6,8 @@ Training mixes parameters (McDonald, Hall and Mann, "Distributed Training Strate
 Structured Perceptron", 2010). Each step broadcasts the weights, tasks descend the gradient on their
 part of that step's texts, and Spark averages the changes to each row. Every text is learnt from in
 exactly one step. Texts are never shuffled, and the weights have a fixed size and travel in half
-precision. The tree of words that is broadcast with them grows with the vocabulary.
+precision, compressed. A step's changes leave the disk when it ends. The tree of words grows with the
+vocabulary and is broadcast once.
 """
 
 from collections.abc import Iterator
@@ -17,35 +18,25 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import draw
 from hoplake.llm.arrays import offsets_of
 from hoplake.llm.batches import map_batches, map_texts, text_slices, whole_text
-from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, MaxentModel, WordTree, keys_of
+from hoplake.llm.compression import Packed, compress, decompress
+from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WIDTH, MaxentModel, WordTree, keys_of
 from hoplake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
-from hoplake.scratch import stage
+from hoplake.scratch import stage, staged_briefly
+from hoplake.session import PROMPT_SHUFFLE_CLEANUP, session_defaults
 
 # The table is averaged in this many parts, each by one task.
 _BLOCKS = 256
 _CHANGES = "block long, visits binary, change binary"
 
-
-class _Packed:
-    """A compressed array that is unpickled as one of ``dtype``. Every machine keeps a broadcast's pickle on disk."""
-
-    def __init__(self, values: np.ndarray, dtype: type) -> None:
-        compressed = pa.compress(values.view(np.uint8), "zstd", asbytes=True)
-        self._parts = compressed, values.nbytes, values.dtype, values.shape, dtype
-
-    def __reduce__(self) -> tuple:
-        return _unpack, self._parts
-
-
-def _unpack(compressed: bytes, size: int, stored: np.dtype, shape: tuple[int, ...], dtype: type) -> np.ndarray:
-    values = np.frombuffer(pa.decompress(compressed, size, "zstd", asbytes=True), stored)
-    return values.reshape(shape).astype(dtype, copy=False)
+# The averages are collected in this many parts, since collecting holds several copies of a result at once.
+_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -65,13 +56,20 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored counts of all training words, the numbers of training texts, tokens and types, and the weights."""
+    """The stored counts of all training words, the numbers of training texts, tokens and types, and the model."""
 
     word_counts: DataFrame
     n_texts: int
     n_tokens: int
     n_types: int
-    maxent: MaxentModel
+    commonest: pa.Array
+    tree: Broadcast[WordTree]
+    weights: np.ndarray
+
+    @property
+    def maxent(self) -> MaxentModel:
+        """The model for use in this process."""
+        return MaxentModel(self.commonest, self.tree.value, self.weights)
 
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score`` for each whole text.
@@ -82,9 +80,13 @@ class LanguageModel:
         Every row gives one row, even if it is repeated or its id is null, and an empty table gives
         none. A null or empty text is an end alone. Other columns are ignored.
         """
-        packed = replace(self.maxent, weights=_Packed(np.float16(self.maxent.weights), np.float32))
-        shared = docs.sparkSession.sparkContext.broadcast(packed)
-        gain = map_texts("text", lambda texts: pa.array(shared.value.gains(split_words(texts))), "double")
+        commonest, tree = self.commonest, self.tree
+        shared = docs.sparkSession.sparkContext.broadcast(Packed(self.weights, np.float16))
+
+        def gains(texts: pa.Array) -> pa.Array:
+            return pa.array(MaxentModel(commonest, tree.value, shared.value).gains(split_words(texts)))
+
+        gain = map_texts("text", gains, "double")
         table = self.word_counts.withColumn("value", F.log10(F.col("occurrences") + 1))
         sums = sum_over_terms(docs, ["doc_id", gain.alias("gain")], split_words, table, broadcast_bytes)
         shared.destroy()
@@ -117,20 +119,27 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     The counts are exact, and equally common words are ranked by their spelling. The weights depend a
     little on how the texts are partitioned. From an empty table, all cells are equally likely.
     """
+    with session_defaults(docs.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+        model = _unigram_model(docs, settings.table_bits)
+        tasks = min(1 + model.n_tokens // (settings.steps * settings.tokens_per_task), settings.max_tasks)
+        visits = np.zeros(len(model.weights), np.int64)
+        for step in range(settings.steps):
+            texts = docs.where(draw(["doc_id", "text"], settings.steps) == step).select(whole_text().alias("text"))
+            _take_step(texts.coalesce(tasks), model, visits, settings.rate)
+    return model
+
+
+def _unigram_model(docs: DataFrame, table_bits: int) -> LanguageModel:
+    """The model before training, which ignores the history."""
     word_counts, n_texts = stage(count_terms(docs, split_words)), docs.count()
     ranked = word_counts.orderBy(F.desc("occurrences"), "term").limit(OWN_CELL_WORDS)
     commonest = pa.array([row.term for row in ranked.collect()], pa.large_string())
 
     tree, n_words, n_types = _grow_tree(word_counts, commonest, n_texts)
-    maxent = MaxentModel.unigram(commonest, tree, settings.table_bits)
-
-    n_tokens = n_words + n_texts
-    tasks = min(1 + n_tokens // (settings.steps * settings.tokens_per_task), settings.max_tasks)
-    visits = np.zeros(len(maxent.weights), np.int64)
-    for step in range(settings.steps):
-        texts = docs.where(draw(["doc_id", "text"], settings.steps) == step).select(whole_text().alias("text"))
-        _take_step(texts.coalesce(tasks), maxent, visits, settings.rate)
-    return LanguageModel(word_counts, n_texts, n_tokens, n_types + min(n_texts, 1), maxent)
+    shared = docs.sparkSession.sparkContext.broadcast(WordTree(*map(Packed, vars(tree).values())))
+    pa.default_memory_pool().release_unused()
+    weights = np.zeros((1 << table_bits, WIDTH), np.float32)
+    return LanguageModel(word_counts, n_texts, n_words + n_texts, n_types + min(n_texts, 1), commonest, shared, weights)
 
 
 def _grow_tree(word_counts: DataFrame, commonest: pa.Array, n_texts: int) -> tuple[WordTree, int, int]:
@@ -141,16 +150,22 @@ def _grow_tree(word_counts: DataFrame, commonest: pa.Array, n_texts: int) -> tup
     return WordTree.grow(keys.view(np.uint64), occurrences, n_texts), int(occurrences.sum()), len(keys)
 
 
-def _take_step(texts: DataFrame, maxent: MaxentModel, visits: np.ndarray, rate: float) -> None:
+def _take_step(texts: DataFrame, model: LanguageModel, visits: np.ndarray, rate: float) -> None:
     """Move each row of the weights by the tasks' mean change, weighted by how often each task visited it."""
-    packed = replace(maxent, weights=_Packed(np.float16(maxent.weights), np.float16))
-    shared = texts.sparkSession.sparkContext.broadcast((packed, _Packed(visits, np.int64)))
-    changes = map_batches(texts, lambda batches: _descend(batches, *shared.value, rate), _CHANGES)
-    merged = map_batches(changes.repartition("block").sortWithinPartitions("block"), _average, _CHANGES).collect()
-    shared.destroy()
-    for block, most_visits, change in merged:
-        maxent.weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float16)
-        visits.reshape(_BLOCKS, -1)[block] += np.frombuffer(most_visits, np.int64)
+    spark, commonest, tree = texts.sparkSession, model.commonest, model.tree
+    shared = spark.sparkContext.broadcast((Packed(model.weights, np.float16, np.float16), Packed(visits)))
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, earlier_visits = shared.value
+        return _descend(batches, MaxentModel(commonest, tree.value, weights), earlier_visits, rate)
+
+    changes = map_batches(texts, descend, _CHANGES).repartition("block").sortWithinPartitions("block")
+    with staged_briefly(spark, map_batches(changes, _average, _CHANGES)) as merged:
+        shared.destroy()
+        for part in range(_PARTS):
+            for block, most_visits, change in merged.where(F.col("block") % _PARTS == part).collect():
+                model.weights.reshape(_BLOCKS, -1)[block] += decompress(change, np.float16)
+                visits.reshape(_BLOCKS, -1)[block] += decompress(most_visits, np.int64)
 
 
 def _descend(
@@ -170,12 +185,12 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, of_tasks in groupby(rows, key=lambda row: row[0].as_py()):
         weighted_changes = all_visits = most_visits = 0
         for _, packed_visits, change in of_tasks:
-            visits = np.frombuffer(packed_visits.as_buffer(), np.int64)[:, None]
-            weighted_changes += visits * np.frombuffer(change.as_buffer(), np.float16).reshape(len(visits), -1)
+            visits = decompress(packed_visits.as_py(), np.int64)[:, None]
+            weighted_changes += visits * decompress(change.as_py(), np.float16).reshape(len(visits), -1)
             all_visits, most_visits = all_visits + visits, np.maximum(most_visits, visits)
         yield _changed_block(block, most_visits, weighted_changes / np.maximum(all_visits, 1))
 
 
 def _changed_block(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    packed = {"block": block, "visits": visits.tobytes(), "change": change.astype(np.float16).tobytes()}
+    packed = {"block": block, "visits": compress(visits), "change": compress(change.astype(np.float16))}
     return pa.RecordBatch.from_pylist([packed])

@@ -168,11 +168,6 @@ class MaxentModel:
     tree: WordTree
     weights: np.ndarray
 
-    @classmethod
-    def unigram(cls, commonest: pa.Array, tree: WordTree, table_bits: int) -> MaxentModel:
-        """The model before training, which ignores the history."""
-        return cls(commonest, tree, np.zeros((1 << table_bits, WIDTH), np.float32))
-
     def events(self, words: pa.LargeListArray) -> Events:
         """The events for each text's words followed by an end."""
         encoded = words.values.dictionary_encode()
@@ -223,19 +218,18 @@ class MaxentModel:
         """
         events = self.events(words)
         chance = np.random.default_rng(visits.sum()).random(len(events.outcomes), np.float32)
-        weights, in_batch = self.weights.ravel(), np.zeros_like(visits)
+        weights = self.weights.ravel()
         for batch in events.batches():
             running_odds = _RUNNING_SUMS @ self._odds(events, batch).T
             drawn = (running_odds < chance[batch] * running_odds[-1]).sum(axis=0, dtype=np.uint8)
 
-            rows = np.ascontiguousarray(events.rows[:, batch])
-            np.add.at(in_batch, rows.ravel(), 1)
-            repeats = in_batch[rows]
-            visits[rows] = visited = visits[rows] + repeats
-            in_batch[rows] = 0
-            steps = np.minimum(rate / np.sqrt(visited, dtype=np.float32), 1 / repeats.astype(np.float32)).ravel()
-            np.add.at(weights, (rows * WIDTH + events.outcomes[batch]).ravel(), steps)
-            np.subtract.at(weights, (rows * WIDTH + drawn).ravel(), steps)
+            rows, starts = events.rows[:, batch].ravel(), events.rows[:, batch] * WIDTH
+            earlier = visits.take(rows)
+            np.add.at(visits, rows, 1)
+            visited = visits.take(rows)
+            steps = np.minimum(rate / np.sqrt(visited, dtype=np.float32), 1 / (visited - earlier).astype(np.float32))
+            np.add.at(weights, (starts + events.outcomes[batch]).ravel(), steps)
+            np.subtract.at(weights, (starts + drawn.astype(np.int64)).ravel(), steps)
         self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
     def _odds(self, events: Events, batch: slice) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Listings of one city are compared on six kinds of evidence. Which combinations of agreement make a
 match is learned from the table itself. Each learned combination is then applied as an equality, so
-matching takes a few aggregations and no comparison of pairs, however large a city is.
+matching takes a few aggregations and no comparison of pairs, however large a city is. Every match
+shares an address or a spot, so listings meet there, and more rules do not mean more to shuffle.
 """
 
 import logging
@@ -15,7 +16,7 @@ from hoplake.functions.logic import all_present
 from hoplake.functions.sphere import cartesian, is_located, position
 from hoplake.functions.text import letters_and_digits, null_if_empty, url_site, usable_phone, words
 from hoplake.listings import CITY, LISTINGS, STATE
-from hoplake.operators.components import connected_components, linked_groups, shared_value_edges
+from hoplake.operators.components import connected_components, linked_groups, shared_value_edges_by_block
 from hoplake.operators.counting import count_by, most_frequent
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.joins import salted_join
@@ -102,20 +103,36 @@ def _simplest(rules: Sequence[frozenset[str]]) -> list[frozenset[str]]:
     return [rule for rule in rules if not any(other < rule for other in rules)]
 
 
+def _at_each_place(evidence: DataFrame) -> DataFrame:
+    """Each listing once for every ``place`` that it has: its address, and its spot in each grid."""
+    address = F.struct(F.col("address").alias("place"), F.lit(False).alias("is_spot"))
+    spots = [
+        F.struct(F.concat(F.lit(f"{grid}:"), name).alias("place"), F.lit(True).alias("is_spot"))
+        for grid, name in enumerate(_SPOTS)
+    ]
+    return evidence.select("*", F.inline(F.array(address, *spots))).where(F.isnotnull("place")).drop(*_SPOTS)
+
+
 def _match_keys(rules: Sequence[frozenset[str]]) -> Column:
-    """Keys of which two listings share one exactly if a rule matches them."""
-    in_city = [[*CITY, *sorted(rule)] for rule in _simplest(rules)]
+    """Keys of which two listings share one, at one of their places, exactly if a rule matches them."""
+    in_city = [rule.union(CITY) for rule in rules]
     in_state = [
-        [*STATE, *("own_name" if kind == "name" else kind for kind in sorted(rule))]
-        for rule in _simplest([rule for rule in rules if rule & LOCATING_EVIDENCE])
-    ]
-    in_any_grid = [
-        [spot if name == "spot" else name for name in columns]
-        for columns in in_city + in_state
-        for spot in (_SPOTS if "spot" in columns else _SPOTS[:1])
+        frozenset("own_name" if kind == "name" else kind for kind in rule).union(STATE)
+        for rule in rules
+        if rule & LOCATING_EVIDENCE
     ]
-    keys = [F.when(all_present(columns), F.to_json(F.struct(*columns))) for columns in in_any_grid]
-    return F.array(*keys).cast("array<string>")
+
+    def key(agreed: frozenset[str]) -> Column:
+        columns = ["place" if name == "spot" else name for name in sorted(agreed)]
+        applies = F.col("is_spot") == ("spot" in agreed)
+        return F.when(applies & all_present(columns), F.to_json(F.struct(*columns)))
+
+    return F.array(*map(key, _simplest(in_city + in_state))).cast("array<string>")
+
+
+def _match_edges(evidence: DataFrame, rules: Sequence[frozenset[str]]) -> DataFrame:
+    """Edges that connect all listings that the rules match. Each rule must ask for an address or a spot."""
+    return shared_value_edges_by_block(_at_each_place(evidence), "id", [*STATE, "place"], _match_keys(rules))
 
 
 def match_premises(listings: DataFrame, min_chance: float = 0.9) -> DataFrame:
@@ -124,7 +141,7 @@ def match_premises(listings: DataFrame, min_chance: float = 0.9) -> DataFrame:
     learned = learn_rules(evidence.where(F.isnotnull("city")), CITY, EVIDENCE, min_chance)
     rules = [rule for rule in learned if rule & PLACE_EVIDENCE and len(rule) > 1]
     log.info("Listings match if they agree on any of: %s", [sorted(rule) for rule in _simplest(rules)])
-    matched = linked_groups(listings, "id", shared_value_edges(evidence, "id", _match_keys(rules)))
+    matched = linked_groups(listings, "id", _match_edges(evidence, rules))
     return matched.withColumnsRenamed({"group_id": "premises_id", "group_size": "premises_size"})
 
 

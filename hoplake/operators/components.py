@@ -1,12 +1,13 @@
 """Connected components, and groups of rows that are linked by shared values."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import salted_join
+from hoplake.operators.joins import ROWS_PER_PIECE, hot_keys, salted_join
 from hoplake.scratch import stage, stage_counted
 
 
@@ -69,6 +70,28 @@ def shared_value_edges(rows: DataFrame, key: str, values: Column) -> DataFrame:
     return salted_join(held, hubs.where(F.col("holders") > 1), ["value"], ["a"]).select("a", "b")
 
 
+def shared_value_edges_by_block(
+    rows: DataFrame, key: str, block: Sequence[str], values: Column, rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
+    """Like ``shared_value_edges``, where all holders of a value are known to agree on the ``block`` columns.
+
+    A row is shuffled once, however many values it has, and its values are made and compared where
+    it arrives. Only the rows of blocks that are too crowded for one task are shuffled value by value.
+    """
+    crowded = hot_keys(rows, block, [key], rows_per_piece)
+    rows = rows.withColumn("_key_hash", F.xxhash64(*block))
+    if crowded is None:
+        return _edges_in_place(rows, key, "_key_hash", values)
+    ordinary, crowds = (rows.join(crowded, "_key_hash", how) for how in ("left_anti", "left_semi"))
+    return _edges_in_place(ordinary, key, "_key_hash", values).union(shared_value_edges(crowds, key, values))
+
+
+def _edges_in_place(rows: DataFrame, key: str, block: str, values: Column) -> DataFrame:
+    together = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(block))).where(F.col("_rows") > 1)
+    held = together.select(block, F.col(key).alias("a"), F.explode(values).alias("value")).where(F.isnotnull("value"))
+    return held.select("a", F.min("a").over(Window.partitionBy(block, "value")).alias("b")).where("a != b")
+
+
 def name_groups(members: DataFrame, key: str) -> DataFrame:
     """Replace each row's ``component`` by ``group_id``, its least ``key``, and ``group_size``."""
     members = stage(members.select(key, "component"))

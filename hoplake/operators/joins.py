@@ -53,6 +53,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame | None:
+    """A broadcast list of the keys with several pieces' worth of rows, or None if a thin sample shows none.
+
+    It has each key's ``xxhash64`` as ``_key_hash``, and as ``_sampled`` about how many pieces the key fills.
+    """
+    sample = rows.where(draw([*keys, *spread_by], rows_per_piece, seed=1) == 0)
+    frequent = count_by(sample, [F.xxhash64(*keys).alias("_key_hash")], "_sampled").where(F.col("_sampled") > 1)
+    hottest = frequent.orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -76,15 +89,12 @@ def salted_join(
     if fits_one_piece(facts, rows_per_piece) or _gets_broadcast(lookup):
         return null_safe_join(facts, lookup, keys, how)
 
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sample = facts.where(draw([*keys, *spread_by], rows_per_piece, seed=1) == 0)
-    frequent = count_by(sample, [key_hash], "_sampled").where(F.col("_sampled") > 1)
-    hottest = frequent.orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS).toArrow()
-    if not hottest.num_rows:
+    hot = hot_keys(facts, keys, spread_by, rows_per_piece)
+    if hot is None:
         return null_safe_join(facts, lookup, keys, how)
 
-    hot_keys = F.broadcast(facts.sparkSession.createDataFrame(hottest))
-    facts, lookup = (side.select("*", key_hash).join(hot_keys, "_key_hash", "left") for side in (facts, lookup))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    facts, lookup = (side.select("*", key_hash).join(hot, "_key_hash", "left") for side in (facts, lookup))
     pieces = F.least(F.coalesce("_sampled", F.lit(1)), F.lit(4 * shuffle_width(facts))).cast("int")
     dealt = facts.withColumn("_piece", draw(spread_by, pieces))
     repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -19,6 +19,9 @@ TUNING = {
 # Creating a file costs far more than a task does, so even a small partitioned write should use all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Shuffle files otherwise stay until the driver happens to collect garbage, so those of a loop add up.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Without its native library, Hadoop starts a process for each local file that it creates or renames.
 # These settings make that cheaper, and leave out the checksum files that would double the count.
 _CHEAP_LOCAL_FILES = {

@@ -1,12 +1,15 @@
 """The language model: exact unigram counts, probabilities that sum to 1, and gains on held-out text."""
 
+import pickle
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hoplake.llm.compression import Packed
 from hoplake.llm.lm_scoring import TrainingSettings, split_words, train_language_model
 from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WordTree, cells_of, keys_of
 from hoplake.llm.queries import language_model_scores
@@ -42,6 +45,39 @@ def test_several_tasks_learn_a_rule_that_skips_a_word(spark):
     assert obeying.score > breaking.score + 30 and abs(obeying.base_score - breaking.base_score) < 3
 
 
+def test_training_leaves_no_changes_of_its_steps_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    docs = frame(spark, [(number, prose(random.Random(number), 300)) for number in range(30)])
+    train_language_model(docs, TrainingSettings(table_bits=12))
+    assert shuffle_files() <= earlier
+
+
+def test_the_tree_of_words_is_broadcast_once_for_all_steps_and_for_scoring(spark, monkeypatch):
+    broadcast, pickles = spark.sparkContext.broadcast, []
+
+    def recorded_broadcast(value):
+        pickles.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded_broadcast)
+    docs = frame(spark, [(number, prose(random.Random(number), 50)) for number in range(9)])
+    assert train_language_model(docs, TrainingSettings(table_bits=12)).score(docs).count() == 9
+    assert sum(b"WordTree" in pickled for pickled in pickles) == 1
+
+
+@pytest.mark.parametrize("shape", [(0,), (1,), (9_001, 32)])
+@pytest.mark.parametrize("dtype", [np.float16, np.float32, np.uint64])
+def test_a_packed_array_comes_back_bit_for_bit(shape, dtype):
+    content = random.Random(1).randbytes(int(np.prod(shape)) * np.dtype(dtype).itemsize)
+    unpacked = pickle.loads(pickle.dumps(Packed(np.frombuffer(content, dtype).reshape(shape))))
+    assert (unpacked.shape, unpacked.dtype, unpacked.tobytes()) == (shape, dtype, content)
+
+
 @pytest.mark.parametrize("pattern", ["aa{0}zz close{1}", "open{0} aa{1}zz", "aa{0}zz gap bb{1}yy"])
 def test_words_of_one_cell_differ_as_history_and_as_outcome(spark, pattern):
     commoner = " ".join(f"common{number}" for number in range(OWN_CELL_WORDS))

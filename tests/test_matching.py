@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.matching.names import name_pairs
+from hoplake.matching.premises import EVIDENCE, match_premises
 from hoplake.matching.queries import gold_distinct_premises, learned_listing_matching
 from hoplake.matching.spelling import canonical_cities
-from hoplake.operators.components import linked_groups, shared_value_edges
+from hoplake.operators.components import linked_groups, shared_value_edges, shared_value_edges_by_block
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.linkage import count_patterns
 from hoplake.scratch import stage_counted
@@ -54,6 +55,20 @@ def test_a_value_held_by_a_third_of_the_rows_makes_one_edge_per_holder(spark):
     assert_rows(groups, [(0, 50_002, 50_002), (4, 2, 2)])
 
 
+@pytest.mark.parametrize("rows_per_piece", [1, 20, 10_000])
+def test_values_link_the_same_rows_in_ordinary_and_in_crowded_blocks(spark, rows_per_piece):
+    chance = random.Random(8)
+    blocks = [0] * 200 + [None] * 5 + chance.choices(range(1, 150), k=300)
+    rows = [
+        (number, block, [chance.choice([None, f"{block} {chance.randrange(150 if block == 0 else 4)}"]) for _ in "ab"])
+        for number, block in enumerate(blocks)
+    ]
+    pairs = [(a[0], b[0]) for a, b in combinations(rows, 2) if set(a[2]) & set(b[2]) - {None}]
+    table = spark.createDataFrame(rows, "id int, block int, held array<string>")
+    edges = shared_value_edges_by_block(table, "id", ["block"], F.col("held"), rows_per_piece)
+    assert_rows(linked_groups(table.select("id"), "id", edges), brute_force_groups(range(len(rows)), pairs))
+
+
 @pytest.mark.parametrize(("max_edits", "block_size"), [(1, 2), (2, 8), (2, 1_000)])
 def test_similar_texts_finds_every_pair(spark, max_edits, block_size):
     chance = random.Random(4)
@@ -166,6 +181,27 @@ def test_matching_merges_duplicates_and_keeps_branches_apart(spark, planted_dupl
     assert sum(row.is_counted for row in matched) == 417
 
 
+def test_more_rules_do_not_mean_more_to_shuffle(spark, monkeypatch):
+    def lone_listing(number):
+        own = dict.fromkeys(["name", "address_1", "postal_code", "cleaned_postal_code"], str(number))
+        contacts = {"cleaned_phone": f"55501{number:04}", "website_url": f"http://{number}.example"}
+        return listing(f"{number:04}", (10 + number / 100, 20.0), **own, **contacts)
+
+    listings, context = frame(spark, "silver_snapshot", [lone_listing(n) for n in range(3_000)]), spark._jsc.sc()
+
+    def written_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def shuffled_bytes(rules):
+        monkeypatch.setattr("hoplake.matching.premises.learn_rules", lambda *_: list(map(frozenset, rules)))
+        earlier = written_bytes()
+        assert match_premises(listings).where("premises_size = 1").count() == 3_000
+        return written_bytes() - earlier
+
+    assert 0 < shuffled_bytes(list(combinations(EVIDENCE, 3))) < 1.5 * shuffled_bytes([EVIDENCE])
+
+
 def test_premises_are_counted_once(spark, planted_duplicates):
     totals = gold_distinct_premises(spark, planted_duplicates).agg(F.sum("total_premises"), F.sum("total_listings"))
     assert_rows(totals, [(417, 559)])
