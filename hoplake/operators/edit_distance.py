@@ -1,10 +1,13 @@
-"""An exact self-join on edit distance that never compares all texts of a group with each other.
+"""An exact self-join on edit distance that never compares all texts of a large group with each other.
 
-Cut a text into k + 1 segments. A text at most k edits away contains one of them unchanged, at
-nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So each text is filed in one
-*block* per segment, and looks into the few blocks that a partner no longer than itself could be in.
+Each text is filed in the *block* of its group and length, and looks into the few blocks that a
+partner no longer than itself could be in. Most blocks are small and are searched as they are.
 
-A common segment, such as "brewingcompany", makes a crowded block. Its texts are at most k edits
+Only the texts of a crowded block are cut into k + 1 segments, since that multiplies the rows to
+shuffle. A text at most k edits away contains one of them unchanged, at nearly the same place (Li,
+Deng, Wang and Feng, "Pass-Join", 2011). So these texts are filed anew, in one block per segment.
+
+A common segment, such as "brewingcompany", makes a crowded block again. Its texts are at most k edits
 apart only if they still are without that segment, and without the beginning and the end that all
 of them share. The same cut is applied to what remains, until no block is crowded. A stem that a
 chain's branches have in common so goes in one step, however long it is.
@@ -42,17 +45,15 @@ def similar_texts(
 
     candidates = []
     while True:
-        entries = _cut_segments(entries, max_edits)
         divisible = entries.where(F.col("is_filed") & (F.length("rest") > max_edits))
         sizes = count_by(divisible, ["block"], "texts")
         crowded, crowded_count = stage_counted(sizes.where(F.col("texts") > block_size).select("block"))
         if not crowded_count:
             candidates.append(_search_blocks(entries, max_edits))
             return _measure(reduce(DataFrame.union, candidates).distinct(), texts, max_edits)
-        is_crowded = crowded.withColumn("is_crowded", F.lit(True))
-        marked = stage(salted_join(entries, is_crowded, ["block"], ["number"], "left"))
-        candidates.append(_search_blocks(marked.where(F.isnull("is_crowded")), max_edits))
-        entries = _trim_shared_ends(marked.where("is_crowded").drop("is_crowded"))
+        candidates.append(_search_blocks(salted_join(entries, crowded, ["block"], ["number"], "left_anti"), max_edits))
+        crowds = stage(salted_join(entries, crowded, ["block"], ["number"], "left_semi"))
+        entries = _cut_segments(stage(_trim_shared_ends(crowds)), max_edits)
 
 
 def _constants(rows: Sequence[tuple], *names: str) -> Column:

@@ -15,10 +15,18 @@ from hoplake.operators.components import linked_groups, shared_value_edges, shar
 from hoplake.operators.edit_distance import similar_texts
 from hoplake.operators.linkage import count_patterns
 from hoplake.scratch import stage_counted
+from hoplake.session import session_defaults
 from tests.support import assert_rows, brute_force_groups
 from tests.tables import frame, listing, write_tables
 
 
+def shuffled_so_far(spark):
+    """The bytes that the session has written to shuffles."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def edit_distance(a, b):
     costs = list(range(len(b) + 1))
     for row, left in enumerate(a, start=1):
@@ -116,6 +124,16 @@ def test_a_name_with_many_listings_gives_each_pair_once(spark):
     assert_rows(name_pairs(rows, tile_size=2), expected)
 
 
+def test_texts_of_small_groups_are_not_shuffled_segment_by_segment(spark):
+    chance = random.Random(8)
+    rows = [(number % 100, "".join(chance.choices("abcdefghijklmnop", k=24))) for number in range(3_000)]
+    texts = spark.createDataFrame([*rows, (0, rows[0][1] + "z")], "city int, name string")
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        earlier = shuffled_so_far(spark)
+        assert_rows(similar_texts(texts, ["city"], "name", 2), [(*rows[0], rows[0][1] + "z", 1)])
+        assert 0 < shuffled_so_far(spark) - earlier < 300 * len(rows)
+
+
 def test_spelling_pointers_are_followed_to_the_end(spark):
     chain = [("X", "Y", "a" * length, 100 + length) for length in range(1, 12)]
     tied = [("X", "Z", "ab", 5), ("X", "Z", "aa", 5), ("X", "Z", "a", 1)]
