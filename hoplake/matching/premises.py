@@ -9,7 +9,7 @@ shares an address or a spot, so listings meet there, and more rules do not mean
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import all_present
@@ -147,14 +147,12 @@ def match_premises(listings: DataFrame, min_chance: float = 0.9) -> DataFrame:
 
 def merge_premises(matched: DataFrame) -> DataFrame:
     """One row per premises, with its number of ``listings`` and the city and type that most of them give."""
-    premises = ["premises_id", *STATE]
-
-    def elect(column: str) -> DataFrame:
-        votes = count_by(matched, [*premises, column], "votes")
-        winner = most_frequent(column, "votes").alias(column)
-        return votes.groupBy(*premises).agg(winner, F.sum("votes").alias("listings"))
-
-    return elect("city").drop("listings").join(elect("brewery_type"), premises)
+    premises, elected = ["premises_id", *STATE], ["city", "brewery_type"]
+    # Counting first leaves few rows of even the largest premises, so both elections can share one shuffle.
+    votes = count_by(matched.dropna(subset=premises), [*premises, *elected], "votes").repartition(*premises)
+    tallies = {f"{name}_votes": F.sum("votes").over(Window.partitionBy(*premises, name)) for name in elected}
+    winners = [most_frequent(name, f"{name}_votes").alias(name) for name in elected]
+    return votes.withColumns(tallies).groupBy(*premises).agg(*winners, F.sum("votes").alias("listings"))
 
 
 def count_premises(premises: DataFrame) -> DataFrame:

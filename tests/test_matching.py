@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.matching.names import name_pairs
-from hoplake.matching.premises import EVIDENCE, match_premises
+from hoplake.matching.premises import EVIDENCE, match_premises, merge_premises
 from hoplake.matching.queries import gold_distinct_premises, learned_listing_matching
 from hoplake.matching.spelling import canonical_cities
 from hoplake.operators.components import linked_groups, shared_value_edges, shared_value_edges_by_block
@@ -223,3 +223,15 @@ def test_more_rules_do_not_mean_more_to_shuffle(spark, monkeypatch):
 def test_premises_are_counted_once(spark, planted_duplicates):
     totals = gold_distinct_premises(spark, planted_duplicates).agg(F.sum("total_premises"), F.sum("total_listings"))
     assert_rows(totals, [(417, 559)])
+
+
+def test_city_and_type_are_elected_apart_in_one_pass_over_the_listings(spark):
+    votes = [("Ash", "micro")] * 2 + [("Elm", "nano"), ("Elm", "bar"), ("Elm", None)] + [(None, "nano")] * 4
+    rows = [("1", "X", "Y", *vote) for vote in votes]
+    rows += [("2", "X", "Y", "Elm", "bar"), ("2", "X", "Y", "Ash", "nano"), ("3", "X", "Y", None, None)]
+    columns = ["premises_id", "country", "state_province", "city", "brewery_type"]
+    merged = merge_premises(spark.createDataFrame(rows, columns))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    expected = [("1", "Elm", "nano", 9), ("2", "Ash", "bar", 2), ("3", None, None, 1)]
+    assert_rows(merged.drop("country", "state_province"), expected)
+    assert (plan.count("Scan "), plan.count("Exchange ")) == (1, 2)
