@@ -3,6 +3,9 @@
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.typing import DTypeLike
+
+_ALIGNMENT_BYTES = 128
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -38,6 +41,13 @@ def bounded_runs(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def aligned_empty(shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
+    """An unfilled array that starts with a cache line, so that reading a row fetches as few lines as it can."""
+    n_bytes = int(np.prod(shape)) * np.dtype(dtype).itemsize
+    space = np.empty(n_bytes + _ALIGNMENT_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, space, -space.ctypes.data % _ALIGNMENT_BYTES)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values so that every bit of a result depends on all bits of its input."""
     # The multipliers of the SplitMix64 generator.

@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+from hoplake.llm.arrays import aligned_empty
+
 _HEADER_BYTES = 8
 _PIECE_VALUES = 1 << 17
 
@@ -21,13 +23,13 @@ def decompress(compressed: bytes, dtype: DTypeLike) -> np.ndarray:
 
 
 class Packed:
-    """An array that is pickled compressed as ``stored`` and unpickled as ``dtype``, by default both its own type.
+    """An array that is pickled compressed as ``stored``, by default its own type, and unpickled as its own type.
 
     Either way it is converted piece by piece, so that no second whole copy is ever in memory.
     """
 
-    def __init__(self, values: np.ndarray, stored: type | None = None, dtype: type | None = None) -> None:
-        stored, dtype = stored or values.dtype, dtype or values.dtype
+    def __init__(self, values: np.ndarray, stored: type | None = None) -> None:
+        stored, dtype = stored or values.dtype, values.dtype
         self._parts = [compress(piece.astype(stored)) for piece in _pieces(values)], stored, values.shape, dtype
 
     def __reduce__(self) -> tuple:
@@ -39,7 +41,7 @@ def _pieces(values: np.ndarray) -> list[np.ndarray]:
 
 
 def _unpack(compressed: list[bytes], stored: DTypeLike, shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
-    values = np.empty(shape, dtype)
+    values = aligned_empty(shape, dtype)
     for piece, content in zip(_pieces(values), compressed):
         piece[:] = decompress(content, stored)
     return values

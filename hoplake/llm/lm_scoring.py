@@ -5,31 +5,40 @@ Tokens are the runs of anything but ASCII white space, with A to Z in lower case
 Training mixes parameters (McDonald, Hall and Mann, "Distributed Training Strategies for the
 Structured Perceptron", 2010). Each step broadcasts the weights, tasks descend the gradient on their
 part of that step's texts, and Spark averages the changes to each row. Every text is learnt from in
-exactly one step. Texts are never shuffled, and the weights have a fixed size and travel in half
-precision, compressed. A step's changes leave the disk when it ends. The tree of words grows with the
-vocabulary and is broadcast once.
+exactly one step. The weights have a fixed size and travel in half precision, compressed, and a task
+unpacks only the one copy that it works on. A step's changes leave the disk when it ends. The tree of
+words is broadcast once. Texts are shuffled only if there are too many words to list in it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import draw
-from hoplake.llm.arrays import offsets_of
-from hoplake.llm.batches import map_batches, map_texts, text_slices, whole_text
+from hoplake.llm.arrays import aligned_empty, bounded_runs, offsets_of
+from hoplake.llm.batches import SLICE_BYTES, map_batches, utf8, whole_text
 from hoplake.llm.compression import Packed, compress, decompress
-from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WIDTH, MaxentModel, WordTree, keys_of
+from hoplake.llm.lexicon import Lexicon, build_lexicon
+from hoplake.llm.maxent import CELLS, WIDTH, MaxentModel
 from hoplake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
 from hoplake.scratch import stage, staged_briefly
 from hoplake.session import PROMPT_SHUFFLE_CLEANUP, session_defaults
+from hoplake.shipping import ship_package
+
+# Spark's usual batches of thousands of texts take tens of MB each. An executor holds several copies of them for
+# each task, on its heap, beside it and in Python, where the table of weights needs the room.
+_SESSION_SETTINGS = {
+    **PROMPT_SHUFFLE_CLEANUP,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 # The table is averaged in this many parts, each by one task.
 _BLOCKS = 256
@@ -45,6 +54,9 @@ class TrainingSettings:
 
     Every task sends its changes to the table into the shuffle, so partitions are merged until a task
     has at least about ``tokens_per_task`` to learn from in a step, and there are at most ``max_tasks``.
+
+    At most ``broadcast_words`` words are sent to every task, in 12 bytes each. Rarer ones are joined
+    to the texts, which takes longer and gives the same model.
     """
 
     table_bits: int = 20
@@ -52,6 +64,7 @@ class TrainingSettings:
     rate: float = 0.4
     tokens_per_task: int = 4_800_000
     max_tasks: int = 8_192
+    broadcast_words: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -62,14 +75,13 @@ class LanguageModel:
     n_texts: int
     n_tokens: int
     n_types: int
-    commonest: pa.Array
-    tree: Broadcast[WordTree]
+    lexicon: Lexicon
     weights: np.ndarray
 
     @property
     def maxent(self) -> MaxentModel:
         """The model for use in this process."""
-        return MaxentModel(self.commonest, self.tree.value, self.weights)
+        return MaxentModel(self.lexicon.commonest, self.lexicon.tree.value, self.weights)
 
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score`` for each whole text.
@@ -80,15 +92,20 @@ class LanguageModel:
         Every row gives one row, even if it is repeated or its id is null, and an empty table gives
         none. A null or empty text is an end alone. Other columns are ignored.
         """
-        commonest, tree = self.commonest, self.tree
-        shared = docs.sparkSession.sparkContext.broadcast(Packed(self.weights, np.float16))
+        spark, commonest, tree = docs.sparkSession, self.lexicon.commonest, self.lexicon.tree
+        shared = spark.sparkContext.broadcast(Packed(self.weights, np.float16))
 
-        def gains(texts: pa.Array) -> pa.Array:
-            return pa.array(MaxentModel(commonest, tree.value, shared.value).gains(split_words(texts)))
+        def gains(texts: pa.Array, rare_words: pa.Array) -> pa.Array:
+            model = MaxentModel(commonest, tree.value, shared.value)
+            slices = _word_slices([pa.record_batch({"text": texts, "rare": rare_words})])
+            return pa.array(np.concatenate([model.gains(words, rare) for words, rare in slices]))
 
-        gain = map_texts("text", gains, "double")
+        ship_package(spark)
+        gain = F.arrow_udf(gains, "double")(whole_text(), "rare")
+        texts = self.lexicon.with_rare_words(docs.select("doc_id", "text"), split_words)
         table = self.word_counts.withColumn("value", F.log10(F.col("occurrences") + 1))
-        sums = sum_over_terms(docs, ["doc_id", gain.alias("gain")], split_words, table, broadcast_bytes)
+        with session_defaults(spark, _SESSION_SETTINGS):
+            sums = sum_over_terms(texts, ["doc_id", gain.alias("gain")], split_words, table, broadcast_bytes)
         shared.destroy()
         n_tokens = F.col("n_terms") + 1
 
@@ -119,45 +136,60 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     The counts are exact, and equally common words are ranked by their spelling. The weights depend a
     little on how the texts are partitioned. From an empty table, all cells are equally likely.
     """
-    with session_defaults(docs.sparkSession, PROMPT_SHUFFLE_CLEANUP):
-        model = _unigram_model(docs, settings.table_bits)
+    with session_defaults(docs.sparkSession, _SESSION_SETTINGS):
+        model = _unigram_model(docs, settings)
         tasks = min(1 + model.n_tokens // (settings.steps * settings.tokens_per_task), settings.max_tasks)
         visits = np.zeros(len(model.weights), np.int64)
         for step in range(settings.steps):
-            texts = docs.where(draw(["doc_id", "text"], settings.steps) == step).select(whole_text().alias("text"))
-            _take_step(texts.coalesce(tasks), model, visits, settings.rate)
+            drawn = docs.select("doc_id", "text").where(draw(["doc_id", "text"], settings.steps) == step)
+            _take_step(_deal_texts(drawn, model.lexicon, tasks), model, visits, settings.rate)
     return model
 
 
-def _unigram_model(docs: DataFrame, table_bits: int) -> LanguageModel:
+def _unigram_model(docs: DataFrame, settings: TrainingSettings) -> LanguageModel:
     """The model before training, which ignores the history."""
     word_counts, n_texts = stage(count_terms(docs, split_words)), docs.count()
-    ranked = word_counts.orderBy(F.desc("occurrences"), "term").limit(OWN_CELL_WORDS)
-    commonest = pa.array([row.term for row in ranked.collect()], pa.large_string())
+    n_words, n_types = word_counts.agg(F.zeroifnull(F.sum("occurrences")), F.count("*")).first()
+    lexicon = build_lexicon(word_counts, n_texts, settings.broadcast_words)
+    weights = np.zeros((1 << settings.table_bits, WIDTH), np.float32)
+    return LanguageModel(word_counts, n_texts, n_words + n_texts, n_types + min(n_texts, 1), lexicon, weights)
 
-    tree, n_words, n_types = _grow_tree(word_counts, commonest, n_texts)
-    shared = docs.sparkSession.sparkContext.broadcast(WordTree(*map(Packed, vars(tree).values())))
-    pa.default_memory_pool().release_unused()
-    weights = np.zeros((1 << table_bits, WIDTH), np.float32)
-    return LanguageModel(word_counts, n_texts, n_words + n_texts, n_types + min(n_texts, 1), commonest, shared, weights)
+
+def _deal_texts(docs: DataFrame, lexicon: Lexicon, tasks: int) -> DataFrame:
+    """Each ``text`` with its ``rare`` words. After a join, it returns to its task and to its turn there."""
+    dealt = docs.coalesce(tasks).withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
+    texts = lexicon.with_rare_words(dealt, split_words)
+    if lexicon.rare is not None:
+        texts = texts.repartitionById(tasks, "task").sortWithinPartitions("turn")
+    return texts.select(whole_text().alias("text"), "rare")
 
 
-def _grow_tree(word_counts: DataFrame, commonest: pa.Array, n_texts: int) -> tuple[WordTree, int, int]:
-    """The tree of all counted words, with the number of their occurrences and their own."""
-    key = map_texts("term", lambda words: pa.array(keys_of(words, commonest).view(np.int64)), "long")
-    keys, occurrences = (column.to_numpy() for column in word_counts.select(key, "occurrences").toArrow().columns)
+def _word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.LargeListArray, pa.StructArray]]:
+    """The words of bounded runs of whole texts, and the rare ones among them, wherever Spark ends its batches."""
+    runs = []
+    for batch in batches:
+        # Arrow lower-cases the wrong bytes of texts that were cast after slicing, so the cast comes first.
+        widened = pa.record_batch({"text": batch["text"].cast(pa.large_string()), "rare": batch["rare"]})
+        rows = pa.concat_batches([*runs[-1:], widened])
+        runs = [rows[run] for run in bounded_runs(utf8(rows["text"])[1], SLICE_BYTES)]
+        yield from map(_words_of, runs[:-1])
+    yield from map(_words_of, runs[-1:])
     pa.default_memory_pool().release_unused()
-    return WordTree.grow(keys.view(np.uint64), occurrences, n_texts), int(occurrences.sum()), len(keys)
+
+
+def _words_of(rows: pa.RecordBatch) -> tuple[pa.LargeListArray, pa.StructArray]:
+    return split_words(rows["text"]), rows["rare"].flatten()
 
 
 def _take_step(texts: DataFrame, model: LanguageModel, visits: np.ndarray, rate: float) -> None:
     """Move each row of the weights by the tasks' mean change, weighted by how often each task visited it."""
-    spark, commonest, tree = texts.sparkSession, model.commonest, model.tree
-    shared = spark.sparkContext.broadcast((Packed(model.weights, np.float16, np.float16), Packed(visits)))
+    spark, commonest, tree, shape = texts.sparkSession, model.lexicon.commonest, model.lexicon.tree, model.weights.shape
+    halves = (block.astype(np.float16) for block in np.split(model.weights, _BLOCKS))
+    shared = spark.sparkContext.broadcast(list(zip(map(compress, np.split(visits, _BLOCKS)), map(compress, halves))))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, earlier_visits = shared.value
-        return _descend(batches, MaxentModel(commonest, tree.value, weights), earlier_visits, rate)
+        local = MaxentModel(commonest, tree.value, aligned_empty(shape, np.float32))
+        return _descend(batches, local, shared.value, rate)
 
     changes = map_batches(texts, descend, _CHANGES).repartition("block").sortWithinPartitions("block")
     with staged_briefly(spark, map_batches(changes, _average, _CHANGES)) as merged:
@@ -169,15 +201,18 @@ def _take_step(texts: DataFrame, model: LanguageModel, visits: np.ndarray, rate:
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], start: MaxentModel, earlier_visits: np.ndarray, rate: float
+    batches: Iterator[pa.RecordBatch], local: MaxentModel, start: list[tuple[bytes, bytes]], rate: float
 ) -> Iterator[pa.RecordBatch]:
-    local, visits = replace(start, weights=start.weights.astype(np.float32)), earlier_visits.copy()
-    for batch in batches:
-        for texts in text_slices(batch[0]):
-            local.learn(split_words(texts), visits, rate)
-    change = np.subtract(local.weights, start.weights, out=local.weights)
-    blocks = zip(np.split(visits - earlier_visits, _BLOCKS), np.split(change, _BLOCKS))
-    yield from (_changed_block(number, *block) for number, block in enumerate(blocks) if block[0].any())
+    """Fill the model from the compressed visits and weights of each block, and tell how the texts change them."""
+    visits = np.empty(len(local.weights), np.int64)
+    blocks = list(zip(visits.reshape(_BLOCKS, -1), local.weights.reshape(_BLOCKS, -1), start))
+    for seen, weights, (earlier_seen, earlier_weights) in blocks:
+        seen[:], weights[:] = decompress(earlier_seen, np.int64), decompress(earlier_weights, np.float16)
+    for words, rare in _word_slices(batches):
+        local.learn(words, visits, rate, rare)
+    for block, (seen, weights, (earlier_seen, earlier_weights)) in enumerate(blocks):
+        if (new_visits := seen - decompress(earlier_seen, np.int64)).any():
+            yield _changed_block(block, new_visits, weights - decompress(earlier_weights, np.float16))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ with the logarithm of the vocabulary, and probabilities sum to 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -40,9 +40,11 @@ TEMPLATES = ((1,), (1, 2), (2,))
 # Further features see only the cells of those words, and so still tell something after a rare or unseen one.
 CELL_TEMPLATES = ((1,), (2,))
 
-_REACH = max(map(max, TEMPLATES + CELL_TEMPLATES))
+# A word's key is its cell, followed by a hash.
 _CELL_BITS = (CELLS - 1).bit_length()
-_HASH_BITS = 64 - _CELL_BITS
+HASH_BITS = 64 - _CELL_BITS
+
+_REACH = max(map(max, TEMPLATES + CELL_TEMPLATES))
 _BATCH_EVENTS = 1024
 _RUNNING_SUMS = np.tri(WIDTH, dtype=np.float32)
 _BYTE_PAIR_HASHES = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(WIDTH)).astype(np.int32)
@@ -70,59 +72,94 @@ def keys_of(words: pa.Array, commonest: pa.Array) -> np.ndarray:
     data, offsets = utf8(words)
     _, places = unroll(np.diff(offsets))
     hashes = np.add.reduceat(mix(((places + 1) << 8 | data).view(np.uint64)), offsets[:-1])
-    return cells_of(words, commonest).astype(np.uint64) << _HASH_BITS | hashes >> _CELL_BITS
+    return cells_of(words, commonest).astype(np.uint64) << HASH_BITS | hashes >> _CELL_BITS
 
 
 @dataclass(frozen=True)
 class WordTree:
-    """The softmaxes that lead to each word, in about 16 bytes a word. A *branch* is ``softmax * WIDTH + outcome``.
+    """The softmaxes that lead to each word. A *branch* is ``softmax * WIDTH + outcome``.
+
+    A *listed* word takes about 12 bytes. A *rare* word has a leaf like any other but takes less than
+    half a byte, because its key is left out: whoever asks for it gives its *place*, the number of
+    branches by which its leaf lies before that of the cell's unseen words.
 
     Attributes:
-        keys: The keys of the end and of all training words, in order.
+        keys: The keys of the end and of all listed words, in order.
         leaves: The last branch on the way to each key.
         unseen: The last branch on the way to an unseen word of each cell.
         parents: The branch that leads to each softmax. The first softmax is the root, and chooses the class.
-        priors: The unigram log probabilities of each softmax's outcomes.
+        shares: Unigram log probabilities of outcomes. Neighbouring softmaxes with equal counts have one row.
+        share_rows: The row of ``shares`` for each softmax.
     """
 
     keys: np.ndarray
     leaves: np.ndarray
     unseen: np.ndarray
     parents: np.ndarray
-    priors: np.ndarray
+    shares: np.ndarray
+    share_rows: np.ndarray
 
     @classmethod
-    def grow(cls, keys: np.ndarray, occurrences: np.ndarray, n_texts: int) -> WordTree:
-        """The tree for the training words. Each of them gets one more count, and so does each cell."""
+    def grow(
+        cls, keys: np.ndarray, occurrences: np.ndarray, n_texts: int, rare: Sequence[tuple[int, int, int]] = ()
+    ) -> WordTree:
+        """The tree for the training words. Each of them gets one more count, and so does each cell.
+
+        ``rare`` has a cell, a number of occurrences and how many rare words have both. They occur less
+        often than any listed word. The leaves of a cell are ordered by falling count and then by key.
+        """
         keys = np.append(keys, np.uint64(END))
         counts = np.append(occurrences + 1, n_texts)[keys.argsort()]
         keys.sort()
-        starts = [*np.searchsorted(keys, np.arange(CELLS, dtype=np.uint64) << _HASH_BITS), len(keys)]
+        starts = [*np.searchsorted(keys, np.arange(CELLS, dtype=np.uint64) << HASH_BITS), len(keys)]
+        rare = np.asarray(rare, np.int64).reshape(-1, 3)
+        rare = rare[np.lexsort((-rare[:, 1], rare[:, 0]))]
+        rare_by_cell = np.split(rare[:, 1:], np.searchsorted(rare[:, 0], np.arange(1, CELLS)))
 
         unseen, cell_counts = WIDTH + np.arange(CELLS), np.ones(CELLS, np.int64)
         leaves = np.repeat(unseen.astype(np.uint32), np.diff(starts))
-        parents, priors, next_branch = [np.arange(-1, WIDTH)], [], WIDTH + CELLS
+        parents, shares, is_new, next_branch = [np.arange(-1, WIDTH)], [], [np.ones(1 + WIDTH, bool)], WIDTH + CELLS
         for cell, (start, stop) in enumerate(pairwise(starts)):
-            cell_counts[cell] += counts[start:stop].sum()
-            if cell <= OWN_CELL_WORDS or start == stop:
-                continue
             ranked = start + np.argsort(-counts[start:stop], kind="stable")
-            below = _complete_tree(np.append(counts[ranked], 1))
-            inner, outer = np.split(next_branch + np.arange(below.size), [len(below) - 1])
-            leaves[ranked], unseen[cell] = outer[: len(ranked)], outer[len(ranked)]
-            parents.append(np.append(WIDTH + cell, inner))
-            priors.append(_log_shares(below))
+            rare_occurrences, n_rare = rare_by_cell[cell].T
+            leaf_counts = np.concatenate((counts[ranked], np.repeat(rare_occurrences + 1, n_rare), [1]))
+            cell_counts[cell] = leaf_counts.sum()
+            if cell <= OWN_CELL_WORDS or len(leaf_counts) == 1:
+                continue
+            below = _complete_tree(leaf_counts)
+            first_leaf = next_branch + len(below) - 1
+            leaves[ranked], unseen[cell] = first_leaf + np.arange(len(ranked)), first_leaf + len(leaf_counts) - 1
+            parents.append(np.append(WIDTH + cell, np.arange(next_branch, first_leaf)))
+            is_new.append(np.append(True, (below[1:] != below[:-1]).any(axis=1)))
+            shares.append(_log_shares(below[is_new[-1]]))
             next_branch += below.size
 
         by_class = cell_counts.reshape(WIDTH, WIDTH)
         top = _log_shares(np.vstack((by_class.sum(axis=1), by_class)))
-        return cls(keys, leaves, unseen, np.concatenate(parents), np.vstack((top, *priors)))
+        share_rows = np.cumsum(np.concatenate(is_new), dtype=np.int32) - 1
+        return cls(keys, leaves, unseen, np.concatenate(parents), np.vstack((top, *shares)), share_rows)
 
-    def paths(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a key's position and a branch on the way to it."""
+    @property
+    def priors(self) -> np.ndarray:
+        """The unigram log probabilities of each softmax's outcomes, written out in full."""
+        return self.shares[self.share_rows]
+
+    def lists(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is that of a listed word."""
+        distinct, which = np.unique(keys, return_inverse=True)
+        return (self.keys[np.searchsorted(self.keys, distinct, "right") - 1] == distinct)[which]
+
+    def paths(self, keys: np.ndarray, rare: pa.StructArray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a key's position and a branch on the way to it.
+
+        ``rare`` has the ``key`` and the ``place`` of each rare word among them, any number of times.
+        """
         distinct, which = np.unique(keys, return_inverse=True)
         places = np.searchsorted(self.keys, distinct, "right") - 1
-        leaves = np.where(self.keys[places] == distinct, self.leaves[places], self.unseen[distinct >> _HASH_BITS])
+        leaves = np.where(self.keys[places] == distinct, self.leaves[places], self.unseen[distinct >> HASH_BITS])
+        if rare is not None:
+            rare_keys, rare_places = rare.field("key").to_numpy().view(np.uint64), rare.field("place").to_numpy()
+            leaves[np.searchsorted(distinct, rare_keys)] = self.unseen[rare_keys >> HASH_BITS] - rare_places
         tokens, branches = [np.arange(len(keys))], [leaves[which]]
         while (below_root := branches[-1] >= WIDTH).any():
             tokens.append(tokens[-1][below_root])
@@ -150,25 +187,34 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 class Events:
     """The choices that the model makes for some texts, each on the way to the word of one of their tokens."""
 
+    contexts: np.ndarray
     tokens: np.ndarray
-    rows: np.ndarray
     softmaxes: np.ndarray
+    share_rows: np.ndarray
     outcomes: np.ndarray
 
-    def batches(self) -> Iterator[slice]:
-        """Runs of events whose working arrays fit into a core's cache."""
-        return (slice(first, first + _BATCH_EVENTS) for first in range(0, len(self.outcomes), _BATCH_EVENTS))
+    def batches(self, table_rows: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of events whose working arrays fit into a core's cache, with the row of each of their features."""
+        for first in range(0, len(self.outcomes), _BATCH_EVENTS):
+            batch = slice(first, first + _BATCH_EVENTS)
+            rows = self.contexts.take(self.tokens[batch], axis=1)
+            rows += self.softmaxes[batch]
+            rows &= table_rows - 1
+            yield batch, rows
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """The words with a cell of their own, the tree of all words, and the weights."""
+    """The words with a cell of their own, the tree of all words, and the weights.
+
+    If the tree has rare words, the methods need those of the texts as ``rare``, like ``WordTree.paths``.
+    """
 
     commonest: pa.Array
     tree: WordTree
     weights: np.ndarray
 
-    def events(self, words: pa.LargeListArray) -> Events:
+    def events(self, words: pa.LargeListArray, rare: pa.StructArray | None = None) -> Events:
         """The events for each text's words followed by an end."""
         encoded = words.values.dictionary_encode()
         keys = keys_of(encoded.dictionary, self.commonest)[encoded.indices.to_numpy()]
@@ -180,35 +226,35 @@ class MaxentModel:
             shifted = np.insert(earlier[-1][:-1], 0, END)
             earlier.append(shifted if distance == 1 else np.where(earlier[-1] == END, END, shifted))
         kinds = [[earlier[back] for back in template] for template in TEMPLATES]
-        kinds += [[earlier[back] >> _HASH_BITS for back in template] for template in CELL_TEMPLATES]
+        kinds += [[earlier[back] >> HASH_BITS for back in template] for template in CELL_TEMPLATES]
         contexts = np.empty((len(kinds), len(keys)), np.uint64)
         for kind, parts in enumerate(kinds):
             contexts[kind] = (1 + kind) * CELLS
             for part in parts:
                 contexts[kind] = mix(contexts[kind] + part)
 
-        tokens, branches = self.tree.paths(keys)
-        softmaxes, outcomes = np.divmod(branches, WIDTH)
-        rows = contexts.view(np.int64).take(tokens, axis=1)
-        rows += softmaxes
-        rows &= len(self.weights) - 1
-        return Events(tokens, rows, softmaxes, outcomes)
+        tokens, branches = self.tree.paths(keys, rare)
+        softmaxes = branches // WIDTH
+        outcomes = branches - softmaxes * WIDTH
+        return Events(contexts.view(np.int64), tokens, softmaxes, self.tree.share_rows.take(softmaxes), outcomes)
 
-    def token_gains(self, words: pa.LargeListArray) -> np.ndarray:
+    def token_gains(self, words: pa.LargeListArray, rare: pa.StructArray | None = None) -> np.ndarray:
         """For each word and end, by how many nats its log probability exceeds that under the unigram model."""
-        events = self.events(words)
+        events = self.events(words, rare)
         chances = np.empty(len(events.outcomes), np.float32)
-        for batch in events.batches():
-            odds = self._odds(events, batch)
+        for batch, rows in events.batches(len(self.weights)):
+            odds = self._odds(events.share_rows[batch], rows)
             chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / (odds @ _RUNNING_SUMS[-1])
-        return np.bincount(events.tokens, np.log(chances) - self.tree.priors[events.softmaxes, events.outcomes])
+        return np.bincount(events.tokens, np.log(chances) - self.tree.shares[events.share_rows, events.outcomes])
 
-    def gains(self, words: pa.LargeListArray) -> np.ndarray:
+    def gains(self, words: pa.LargeListArray, rare: pa.StructArray | None = None) -> np.ndarray:
         """The sum of ``token_gains`` over each text."""
         firsts = words.offsets.to_numpy()[:-1] + np.arange(len(words))
-        return np.add.reduceat(self.token_gains(words), firsts, dtype=np.float64)
+        return np.add.reduceat(self.token_gains(words, rare), firsts, dtype=np.float64)
 
-    def learn(self, words: pa.LargeListArray, visits: np.ndarray, rate: float) -> None:
+    def learn(
+        self, words: pa.LargeListArray, visits: np.ndarray, rate: float, rare: pa.StructArray | None = None
+    ) -> None:
         """Take gradient steps over the texts, changing the weights and the count of ``visits`` to each row.
 
         The gradient raises the outcome that occurred and lowers all by their probabilities. One outcome
@@ -216,14 +262,14 @@ class MaxentModel:
         A row's step falls with the root of its visits. A batch never moves a row by more than its mean
         gradient, so a text that repeats one word cannot throw it off.
         """
-        events = self.events(words)
+        events = self.events(words, rare)
         chance = np.random.default_rng(visits.sum()).random(len(events.outcomes), np.float32)
         weights = self.weights.ravel()
-        for batch in events.batches():
-            running_odds = _RUNNING_SUMS @ self._odds(events, batch).T
+        for batch, feature_rows in events.batches(len(self.weights)):
+            running_odds = _RUNNING_SUMS @ self._odds(events.share_rows[batch], feature_rows).T
             drawn = (running_odds < chance[batch] * running_odds[-1]).sum(axis=0, dtype=np.uint8)
 
-            rows, starts = events.rows[:, batch].ravel(), events.rows[:, batch] * WIDTH
+            rows, starts = feature_rows.ravel(), feature_rows * WIDTH
             earlier = visits.take(rows)
             np.add.at(visits, rows, 1)
             visited = visits.take(rows)
@@ -232,9 +278,9 @@ class MaxentModel:
             np.subtract.at(weights, (starts + drawn.astype(np.int64)).ravel(), steps)
         self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
-    def _odds(self, events: Events, batch: slice) -> np.ndarray:
+    def _odds(self, share_rows: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
         """The unnormalised probabilities of every outcome of each event."""
-        logits = self.tree.priors.take(events.softmaxes[batch], axis=0)
-        for rows in events.rows[:, batch]:
+        logits = self.tree.shares.take(share_rows, axis=0)
+        for rows in feature_rows:
             logits += self.weights.take(rows, axis=0)
         return np.exp(logits, out=logits)

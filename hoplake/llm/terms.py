@@ -19,7 +19,7 @@ from hoplake.scratch import stage
 
 BROADCAST_BYTES = 16 << 20
 
-# Larger than the usual slice, because each one pays for a hash table of the terms.
+# Larger than the usual slice, because each one pays for a pass over the common terms.
 _SLICE_BYTES = 6 << 20
 _ENTRY_OVERHEAD_BYTES = 12
 _PARTIAL_SUMS = "n_terms long, n_found long, total double, rest array<struct<term: string, frequency: long>>"
@@ -85,7 +85,7 @@ def _sum_common(terms: pa.LargeListArray, common: pa.Table) -> pa.StructArray:
     """Per text, the sums over its common terms and the frequencies of the rest."""
     offsets = terms.offsets.to_numpy()
     texts = owners(offsets)
-    entries = pc.index_in(terms.values, common["term"].cast(pa.large_string())).fill_null(-1).to_numpy()
+    entries = _entries(terms.values, common["term"])
     found = entries >= 0
     n_found = np.bincount(texts[found], minlength=len(terms))
     total = np.bincount(texts[found], common["value"].to_numpy()[entries[found]], len(terms)).astype(np.float64)
@@ -99,3 +99,13 @@ def _sum_common(terms: pa.LargeListArray, common: pa.Table) -> pa.StructArray:
     )
     fields = {"n_terms": np.diff(offsets), "n_found": n_found, "total": total, "rest": per_text}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _entries(terms: pa.Array, common: pa.ChunkedArray) -> np.ndarray:
+    """The place of each term among the common ones, or -1. Only the far fewer terms of the slice fill a hash table."""
+    encoded = terms.dictionary_encode()
+    in_slice = pc.index_in(common, encoded.dictionary.cast(common.type)).fill_null(-1).to_numpy()
+    met = np.flatnonzero(in_slice >= 0)
+    entries = np.full(len(encoded.dictionary), -1, np.int32)
+    entries[in_slice[met]] = met
+    return entries[encoded.indices.to_numpy()]

@@ -3,18 +3,21 @@
 import pickle
 import random
 import zlib
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hoplake.llm import lm_scoring
 from hoplake.llm.compression import Packed
 from hoplake.llm.lm_scoring import TrainingSettings, split_words, train_language_model
 from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WordTree, cells_of, keys_of
 from hoplake.llm.queries import language_model_scores
 from hoplake.plain_sql import plain_sql
-from tests.llm.corpus import frame, prose
+from hoplake.session import session_defaults
+from tests.llm.corpus import awkward_rows, frame, prose
 from tests.support import assert_same_rows, open_tables
 
 
@@ -120,3 +123,51 @@ def test_the_probabilities_of_all_next_words_sum_to_one(spark):
     unigram = np.array([count for _, count in choices]) / (model.n_tokens + model.n_types + CELLS - 1)
     assert unigram.sum() == pytest.approx(1)
     assert unigram @ np.exp(maxent.token_gains(words)[third_tokens]) == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 2_000])
+def test_joining_the_rare_words_gives_the_same_model_and_scores_as_broadcasting_them(spark, broadcast_words):
+    rows = [*awkward_rows(), *((number % 7 or None, prose(random.Random(number), 200)) for number in range(40))]
+    training = frame(spark, rows + rows[-5:])
+    docs = training.union(frame(spark, [(1, prose(random.Random(1), 200, "south"))]))
+    settings = TrainingSettings(table_bits=12, steps=2, tokens_per_task=30_000)
+    listed = train_language_model(training, settings)
+    joined = train_language_model(training, replace(settings, broadcast_words=broadcast_words))
+
+    assert len(joined.maxent.tree.keys) <= broadcast_words + 1 < len(listed.maxent.tree.keys) == joined.n_types
+    assert listed.weights.any() and np.array_equal(joined.weights, listed.weights)
+    scores, expected = (model.score(docs).orderBy("doc_id", "base_score").collect() for model in (joined, listed))
+    assert list(map(tuple, scores)) == [pytest.approx(tuple(row), abs=1e-6) for row in expected]
+
+
+def test_the_tree_keeps_equal_priors_once():
+    words = pa.array([f"aa{number}zz" for number in range(200_000)], pa.large_string())
+    tree = WordTree.grow(keys_of(words, words[:0]), 1 + np.arange(len(words)) % 7, n_texts=5)
+    assert sum(part.nbytes for part in vars(tree).values()) < 13 * len(words)
+
+
+def test_a_rare_word_takes_less_than_half_a_byte_of_the_tree():
+    rare = [(cell, occurrences, 50_000) for cell in range(CELLS - 10, CELLS) for occurrences in (1, 2)]
+    tree = WordTree.grow(np.empty(0, np.uint64), np.empty(0, np.int64), 5, rare)
+    assert np.isfinite(tree.priors).sum() > 1_000_000 > 2 * sum(part.nbytes for part in vars(tree).values())
+
+
+def test_training_reads_small_batches_and_does_not_depend_on_their_size(spark, monkeypatch):
+    large_batches, map_batches = spark.sparkContext.accumulator(0), lm_scoring.map_batches
+
+    def watched_map_batches(rows, function, schema):
+        def watched(batch):
+            large_batches.add(batch.nbytes > 5_000_000)
+            return batch
+
+        return map_batches(rows, lambda batches: function(map(watched, batches)), schema)
+
+    monkeypatch.setattr(lm_scoring, "map_batches", watched_map_batches)
+    texts = [prose(random.Random(number), 100) + " " * 30_000 for number in range(400)]
+    docs, settings = frame(spark, enumerate(texts)), TrainingSettings(table_bits=12, steps=1)
+    weights = train_language_model(docs, settings).weights
+    assert large_batches.value == 0
+
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        assert np.array_equal(train_language_model(docs, settings).weights, weights)
+    assert large_batches.value == 1
