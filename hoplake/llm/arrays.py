@@ -6,6 +6,7 @@ import numpy as np
 from numpy.typing import DTypeLike
 
 _ALIGNMENT_BYTES = 128
+_CACHE_LINE_BYTES = 64
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,6 +49,20 @@ def aligned_empty(shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
     return np.ndarray(shape, dtype, space, -space.ctypes.data % _ALIGNMENT_BYTES)
 
 
+def add_rows(totals: np.ndarray, table: np.ndarray, rows: np.ndarray, spare: np.ndarray) -> None:
+    """Add ``table[chosen]`` to the totals for each ``chosen`` of ``rows``, from a table far larger than the cache.
+
+    Copying rows waits for memory once for each of them, while reads of single values wait together.
+    So one value of each cache line is read first, and the copy into ``spare`` finds its rows in the cache.
+    """
+    values, width = table.ravel(), table.shape[1]
+    for chosen, starts in zip(rows, rows * width):
+        for column in range(0, width, _CACHE_LINE_BYTES // table.itemsize):
+            values[column:].take(starts)
+        # The reads above have checked the bounds. In its checking mode, ``take`` would fill a second buffer.
+        totals += table.take(chosen, axis=0, out=spare, mode="clip")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values so that every bit of a result depends on all bits of its input."""
     # The multipliers of the SplitMix64 generator.

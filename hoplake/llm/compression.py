@@ -9,6 +9,9 @@ from hoplake.llm.arrays import aligned_empty
 _HEADER_BYTES = 8
 _PIECE_VALUES = 1 << 17
 
+# Looking half-precision numbers up is several times as fast as NumPy's conversion.
+_HALVES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
+
 
 def compress(values: np.ndarray) -> bytes:
     """The values in few bytes. Their bytes are grouped by significance first, since the high ones vary little."""
@@ -22,6 +25,11 @@ def decompress(compressed: bytes, dtype: DTypeLike) -> np.ndarray:
     return np.column_stack(np.split(np.frombuffer(planes, np.uint8), np.dtype(dtype).itemsize)).view(dtype).ravel()
 
 
+def widen(values: np.ndarray) -> np.ndarray:
+    """Half-precision numbers in single precision, and any others as they are."""
+    return _HALVES.take(values.view(np.uint16)) if values.dtype == np.float16 else values
+
+
 class Packed:
     """An array that is pickled compressed as ``stored``, by default its own type, and unpickled as its own type.
 
@@ -43,5 +51,6 @@ def _pieces(values: np.ndarray) -> list[np.ndarray]:
 def _unpack(compressed: list[bytes], stored: DTypeLike, shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
     values = aligned_empty(shape, dtype)
     for piece, content in zip(_pieces(values), compressed):
-        piece[:] = decompress(content, stored)
+        unpacked = decompress(content, stored)
+        piece[:] = widen(unpacked) if values.dtype == np.float32 else unpacked
     return values

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import draw
 from hoplake.llm.arrays import aligned_empty, bounded_runs, offsets_of
 from hoplake.llm.batches import SLICE_BYTES, map_batches, utf8, whole_text
-from hoplake.llm.compression import Packed, compress, decompress
+from hoplake.llm.compression import Packed, compress, decompress, widen
 from hoplake.llm.lexicon import Lexicon, build_lexicon
 from hoplake.llm.maxent import CELLS, WIDTH, MaxentModel
 from hoplake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
@@ -196,7 +196,7 @@ def _take_step(texts: DataFrame, model: LanguageModel, visits: np.ndarray, rate:
         shared.destroy()
         for part in range(_PARTS):
             for block, most_visits, change in merged.where(F.col("block") % _PARTS == part).collect():
-                model.weights.reshape(_BLOCKS, -1)[block] += decompress(change, np.float16)
+                model.weights.reshape(_BLOCKS, -1)[block] += widen(decompress(change, np.float16))
                 visits.reshape(_BLOCKS, -1)[block] += decompress(most_visits, np.int64)
 
 
@@ -207,12 +207,11 @@ def _descend(
     visits = np.empty(len(local.weights), np.int64)
     blocks = list(zip(visits.reshape(_BLOCKS, -1), local.weights.reshape(_BLOCKS, -1), start))
     for seen, weights, (earlier_seen, earlier_weights) in blocks:
-        seen[:], weights[:] = decompress(earlier_seen, np.int64), decompress(earlier_weights, np.float16)
-    for words, rare in _word_slices(batches):
-        local.learn(words, visits, rate, rare)
+        seen[:], weights[:] = decompress(earlier_seen, np.int64), widen(decompress(earlier_weights, np.float16))
+    local.learn(_word_slices(batches), visits, rate)
     for block, (seen, weights, (earlier_seen, earlier_weights)) in enumerate(blocks):
         if (new_visits := seen - decompress(earlier_seen, np.int64)).any():
-            yield _changed_block(block, new_visits, weights - decompress(earlier_weights, np.float16))
+            yield _changed_block(block, new_visits, weights - widen(decompress(earlier_weights, np.float16)))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +220,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted_changes = all_visits = most_visits = 0
         for _, packed_visits, change in of_tasks:
             visits = decompress(packed_visits.as_py(), np.int64)[:, None]
-            weighted_changes += visits * decompress(change.as_py(), np.float16).reshape(len(visits), -1)
+            weighted_changes += visits * widen(decompress(change.as_py(), np.float16)).reshape(len(visits), -1)
             all_visits, most_visits = all_visits + visits, np.maximum(most_visits, visits)
         yield _changed_block(block, most_visits, weighted_changes / np.maximum(all_visits, 1))
 

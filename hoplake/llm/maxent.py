@@ -15,7 +15,7 @@ with the logarithm of the vocabulary, and probabilities sum to 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hoplake.llm.arrays import mix, unroll
+from hoplake.llm.arrays import add_rows, aligned_empty, mix, unroll
 from hoplake.llm.batches import utf8
 
 # The number of classes, and of slots in each.
@@ -46,12 +46,18 @@ HASH_BITS = 64 - _CELL_BITS
 
 _REACH = max(map(max, TEMPLATES + CELL_TEMPLATES))
 _BATCH_EVENTS = 1024
-_RUNNING_SUMS = np.tri(WIDTH, dtype=np.float32)
+_SPACE = (2, _BATCH_EVENTS, WIDTH)
+_ONES = np.ones(WIDTH, np.float32)
+_RUNNING_SUMS = np.triu(_ONES)
 _BYTE_PAIR_HASHES = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(WIDTH)).astype(np.int32)
 
 # No sum of such weights overflows an exponential in single precision.
 _LARGEST_WEIGHT = 12.0
 
+# More than rounding can add to one step of a weight within that limit.
+_ROUNDING = 2.0**-18
+_CLIPPED_ROWS = 2000
+
 
 def cells_of(words: pa.Array, commonest: pa.Array) -> np.ndarray:
     """The cell of each non-empty word, given the words that have their own."""
@@ -149,8 +155,10 @@ class WordTree:
         distinct, which = np.unique(keys, return_inverse=True)
         return (self.keys[np.searchsorted(self.keys, distinct, "right") - 1] == distinct)[which]
 
-    def paths(self, keys: np.ndarray, rare: pa.StructArray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a key's position and a branch on the way to it.
+    def paths(
+        self, keys: np.ndarray, rare: pa.StructArray | None = None, uses: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a position in ``keys[uses]`` and a branch on the way to the key there.
 
         ``rare`` has the ``key`` and the ``place`` of each rare word among them, any number of times.
         """
@@ -160,10 +168,11 @@ class WordTree:
         if rare is not None:
             rare_keys, rare_places = rare.field("key").to_numpy().view(np.uint64), rare.field("place").to_numpy()
             leaves[np.searchsorted(distinct, rare_keys)] = self.unseen[rare_keys >> HASH_BITS] - rare_places
-        tokens, branches = [np.arange(len(keys))], [leaves[which]]
-        while (below_root := branches[-1] >= WIDTH).any():
-            tokens.append(tokens[-1][below_root])
-            branches.append(self.parents[branches[-1][below_root] // WIDTH])
+        leaves = leaves[which][uses]
+        tokens, branches = [np.arange(len(leaves))], [leaves]
+        while len(below_root := np.flatnonzero(branches[-1] >= WIDTH)):
+            tokens.append(tokens[-1].take(below_root))
+            branches.append(self.parents.take(branches[-1].take(below_root) // WIDTH))
         return np.concatenate(tokens), np.concatenate(branches)
 
 
@@ -215,25 +224,25 @@ class MaxentModel:
     weights: np.ndarray
 
     def events(self, words: pa.LargeListArray, rare: pa.StructArray | None = None) -> Events:
-        """The events for each text's words followed by an end."""
+        """The events for each text's words followed by an end. Each distinct word is looked up and hashed once."""
         encoded = words.values.dictionary_encode()
-        keys = keys_of(encoded.dictionary, self.commonest)[encoded.indices.to_numpy()]
-        keys = np.insert(keys, words.offsets.to_numpy()[1:], END)
+        keys, end = np.append(keys_of(encoded.dictionary, self.commonest), np.uint64(END)), len(encoded.dictionary)
+        uses = np.insert(encoded.indices.to_numpy(), words.offsets.to_numpy()[1:], end).astype(np.int64)
 
         # Going back stops at the end of the text before, so no history reaches into it.
-        earlier = [keys]
+        earlier = [uses]
         for distance in range(1, _REACH + 1):
-            shifted = np.insert(earlier[-1][:-1], 0, END)
-            earlier.append(shifted if distance == 1 else np.where(earlier[-1] == END, END, shifted))
-        kinds = [[earlier[back] for back in template] for template in TEMPLATES]
-        kinds += [[earlier[back] >> HASH_BITS for back in template] for template in CELL_TEMPLATES]
-        contexts = np.empty((len(kinds), len(keys)), np.uint64)
-        for kind, parts in enumerate(kinds):
-            contexts[kind] = (1 + kind) * CELLS
-            for part in parts:
-                contexts[kind] = mix(contexts[kind] + part)
-
-        tokens, branches = self.tree.paths(keys, rare)
+            shifted = np.insert(earlier[-1][:-1], 0, end)
+            earlier.append(shifted if distance == 1 else np.where(earlier[-1] == end, end, shifted))
+        kinds = [(keys, template) for template in TEMPLATES]
+        kinds += [(keys >> HASH_BITS, template) for template in CELL_TEMPLATES]
+        contexts = np.empty((len(kinds), len(uses)), np.uint64)
+        for kind, (parts, (nearest, *further)) in enumerate(kinds):
+            contexts[kind] = mix((1 + kind) * CELLS + parts).take(earlier[nearest])
+            for back in further:
+                contexts[kind] = mix(contexts[kind] + parts.take(earlier[back]))
+
+        tokens, branches = self.tree.paths(keys, rare, uses)
         softmaxes = branches // WIDTH
         outcomes = branches - softmaxes * WIDTH
         return Events(contexts.view(np.int64), tokens, softmaxes, self.tree.share_rows.take(softmaxes), outcomes)
@@ -242,10 +251,13 @@ class MaxentModel:
         """For each word and end, by how many nats its log probability exceeds that under the unigram model."""
         events = self.events(words, rare)
         chances = np.empty(len(events.outcomes), np.float32)
+        space = aligned_empty(_SPACE, np.float32)
         for batch, rows in events.batches(len(self.weights)):
-            odds = self._odds(events.share_rows[batch], rows)
-            chances[batch] = odds[np.arange(len(odds)), events.outcomes[batch]] / (odds @ _RUNNING_SUMS[-1])
-        return np.bincount(events.tokens, np.log(chances) - self.tree.shares[events.share_rows, events.outcomes])
+            odds = self._odds(events.share_rows[batch], rows, space)
+            occurred = odds.take(np.arange(0, odds.size, WIDTH) + events.outcomes[batch])
+            chances[batch] = occurred / (odds @ _ONES)
+        priors = self.tree.shares.take(events.share_rows * np.int64(WIDTH) + events.outcomes)
+        return np.bincount(events.tokens, np.log(chances) - priors)
 
     def gains(self, words: pa.LargeListArray, rare: pa.StructArray | None = None) -> np.ndarray:
         """The sum of ``token_gains`` over each text."""
@@ -253,34 +265,62 @@ class MaxentModel:
         return np.add.reduceat(self.token_gains(words, rare), firsts, dtype=np.float64)
 
     def learn(
-        self, words: pa.LargeListArray, visits: np.ndarray, rate: float, rare: pa.StructArray | None = None
+        self, slices: Iterable[tuple[pa.LargeListArray, pa.StructArray | None]], visits: np.ndarray, rate: float
     ) -> None:
-        """Take gradient steps over the texts, changing the weights and the count of ``visits`` to each row.
+        """Learn from slices of words and their rare ones, changing the weights and the ``visits`` to each row.
+
+        Each slice leaves all weights within their limits. A visit moves a weight by a known step at
+        most, so a row is clipped again only once it has had enough visits to reach a limit.
+        """
+        safe_visits = np.full(len(visits), -1)
+        for words, rare in slices:
+            self._descend(self.events(words, rare), visits, rate)
+            due = np.flatnonzero(visits > safe_visits)
+            for rows in np.split(due, range(_CLIPPED_ROWS, len(due), _CLIPPED_ROWS)):
+                largest_step = rate / np.sqrt(visits[rows] + 1) + _ROUNDING
+                safe_visits[rows] = visits[rows] + (self._clip(rows) / largest_step).astype(np.int64)
+
+    def _clip(self, rows: np.ndarray) -> np.ndarray:
+        """Bring the rows within the limits, and tell how far each then is from the nearer one."""
+        room = _LARGEST_WEIGHT - np.abs(self.weights.take(rows, axis=0).T, order="C").max(axis=0)
+        beyond = rows[room < 0]
+        self.weights[beyond] = self.weights[beyond].clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT)
+        return np.maximum(room, 0)
+
+    def _descend(self, events: Events, visits: np.ndarray, rate: float) -> None:
+        """Take gradient steps over the events.
 
         The gradient raises the outcome that occurred and lowers all by their probabilities. One outcome
         drawn from the model is an unbiased stand-in for the second part, and makes the step sparse.
         A row's step falls with the root of its visits. A batch never moves a row by more than its mean
         gradient, so a text that repeats one word cannot throw it off.
         """
-        events = self.events(words, rare)
         chance = np.random.default_rng(visits.sum()).random(len(events.outcomes), np.float32)
-        weights = self.weights.ravel()
+        weights, space = self.weights.ravel(), aligned_empty(_SPACE, np.float32)
         for batch, feature_rows in events.batches(len(self.weights)):
-            running_odds = _RUNNING_SUMS @ self._odds(events.share_rows[batch], feature_rows).T
-            drawn = (running_odds < chance[batch] * running_odds[-1]).sum(axis=0, dtype=np.uint8)
+            odds = self._odds(events.share_rows[batch], feature_rows, space)
+            drawn = _draw(odds, chance[batch], space[1, : len(odds)])
 
             rows, starts = feature_rows.ravel(), feature_rows * WIDTH
             earlier = visits.take(rows)
             np.add.at(visits, rows, 1)
             visited = visits.take(rows)
-            steps = np.minimum(rate / np.sqrt(visited, dtype=np.float32), 1 / (visited - earlier).astype(np.float32))
+            steps = np.minimum(rate / np.sqrt(visited.astype(np.float32)), 1 / (visited - earlier).astype(np.float32))
             np.add.at(weights, (starts + events.outcomes[batch]).ravel(), steps)
             np.subtract.at(weights, (starts + drawn.astype(np.int64)).ravel(), steps)
-        self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
-    def _odds(self, share_rows: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
-        """The unnormalised probabilities of every outcome of each event."""
-        logits = self.tree.shares.take(share_rows, axis=0)
-        for rows in feature_rows:
-            logits += self.weights.take(rows, axis=0)
+    def _odds(self, share_rows: np.ndarray, feature_rows: np.ndarray, space: np.ndarray) -> np.ndarray:
+        """The unnormalised probabilities of every outcome of each event, in the first half of the working space."""
+        logits, spare = space[:, : len(share_rows)]
+        self.tree.shares.take(share_rows, axis=0, out=logits, mode="clip")
+        add_rows(logits, self.weights, feature_rows, spare)
         return np.exp(logits, out=logits)
+
+
+def _draw(odds: np.ndarray, chances: np.ndarray, running_odds: np.ndarray) -> np.ndarray:
+    """The outcome at which each event's running odds reach their chance's share of the total."""
+    # BLAS multiplies matrices of half a batch as they lie, and copies larger ones first.
+    for half in slice(_BATCH_EVENTS // 2), slice(_BATCH_EVENTS // 2, None):
+        np.matmul(odds[half], _RUNNING_SUMS, out=running_odds[half])
+    is_short = running_odds < (chances * running_odds[:, -1])[:, None]
+    return np.bitwise_count(np.packbits(is_short).view(f"u{WIDTH // 8}"))

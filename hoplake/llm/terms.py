@@ -6,6 +6,8 @@ and since each of them is rare, no task gets a large share. The result is the sa
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,58 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm.arrays import offsets_of, owners
-from hoplake.llm.batches import map_batches, map_texts, text_slices, whole_text
+from hoplake.llm.arrays import mix, offsets_of, owners
+from hoplake.llm.batches import map_batches, map_texts, text_slices, utf8, whole_text
 from hoplake.scratch import stage
 
 BROADCAST_BYTES = 16 << 20
 
-# Larger than the usual slice, because each one pays for a pass over the common terms.
+# Larger than the usual slice, because each one pays for a pass over the common terms without a slot.
 _SLICE_BYTES = 6 << 20
 _ENTRY_OVERHEAD_BYTES = 12
+_SLOTS_PER_TERM = 3
+_SPELT_BYTES = 15
+_HEAD_MASKS = np.array([256 ** min(length, 8) - 1 for length in range(_SPELT_BYTES + 2)], np.uint64)
+_TAIL_MASKS = np.pad(_HEAD_MASKS, (8, 0))
+_CACHED_TERMS = 1 << 14
 _PARTIAL_SUMS = "n_terms long, n_found long, total double, rest array<struct<term: string, frequency: long>>"
 
 type Splitter = Callable[[pa.Array], pa.LargeListArray]
 
 
+@dataclass
+class CommonTerms:
+    """Distinct terms and their values, with a table of slots that each process fills once and then keeps."""
+
+    terms: pa.Array
+    values: pa.Array
+
+    def entries(self, terms: pa.Array) -> np.ndarray:
+        """The place of each term among the common ones, or -1. A hash only proposes a place; the bytes decide."""
+        entries = np.full(len(terms), -1, np.int32)
+        if not len(self.terms):
+            return entries
+        holders, spellings, other_places, other_terms = self._slots
+        for run, heads, tails, slots in _spelt_runs(terms, len(holders)):
+            proposed = holders.take(slots)
+            held_heads, held_tails = spellings.take(proposed, axis=0).T
+            entries[run] += ((heads == held_heads) & (tails == held_tails) & _is_whole(tails)) * (proposed + 1)
+        missed = np.flatnonzero(entries < 0)
+        entries[missed] = np.append(other_places, -1)[_entries(terms.take(missed), other_terms)]
+        return entries
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """The place of each slot's term, each term's head and tail, and the places and terms that no slot finds."""
+        holders = np.zeros(_SLOTS_PER_TERM * len(self.terms), np.int32)
+        spellings, is_other = np.empty((len(self.terms), 2), np.uint64), np.ones(len(self.terms), bool)
+        for run, heads, tails, slots in _spelt_runs(self.terms, len(holders)):
+            holders[slots], spellings[run] = np.arange(run.start, run.stop), np.column_stack((heads, tails))
+        for run, _, tails, slots in _spelt_runs(self.terms, len(holders)):
+            is_other[run] = (holders[slots] != np.arange(run.start, run.stop)) | ~_is_whole(tails)
+        return holders, spellings, np.flatnonzero(is_other), self.terms.filter(pa.array(is_other))
+
+
 def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     """Each distinct ``term`` of all texts with its ``occurrences``, counted in each task before the shuffle."""
 
@@ -49,7 +89,8 @@ def sum_over_terms(
     them the table has) and ``total``, the sum of their values.
     """
     is_common = _common_terms(table, broadcast_bytes)
-    common = table.where(is_common).select("term", F.col("value").cast("double")).toArrow().combine_chunks()
+    common = table.where(is_common).select("term", F.col("value").cast("double")).toArrow()
+    common = CommonTerms(*(column.combine_chunks() for column in common.columns))
     shared = docs.sparkSession.sparkContext.broadcast(common)
     sums = map_texts("text", lambda texts: _sum_common(split(texts), shared.value), _PARTIAL_SUMS, _SLICE_BYTES)
     summed = docs.select(F.struct(*carried).alias("carried"), sums.alias("sums"))
@@ -81,28 +122,49 @@ def _common_terms(table: DataFrame, broadcast_bytes: int) -> Column:
     return F.lit(True)
 
 
-def _sum_common(terms: pa.LargeListArray, common: pa.Table) -> pa.StructArray:
+def _sum_common(terms: pa.LargeListArray, common: CommonTerms) -> pa.StructArray:
     """Per text, the sums over its common terms and the frequencies of the rest."""
     offsets = terms.offsets.to_numpy()
     texts = owners(offsets)
-    entries = _entries(terms.values, common["term"])
-    found = entries >= 0
-    n_found = np.bincount(texts[found], minlength=len(terms))
-    total = np.bincount(texts[found], common["value"].to_numpy()[entries[found]], len(terms)).astype(np.float64)
+    entries = common.entries(terms.values)
+    found, missed = entries >= 0, np.flatnonzero(entries < 0)
+    n_found = np.diff(offsets) - np.bincount(texts[missed], minlength=len(terms))
+    total = np.bincount(texts[found], common.values.to_numpy(zero_copy_only=False).take(entries[found]), len(terms))
 
-    rest = terms.values.filter(pa.array(~found)).dictionary_encode()
-    pairs, frequencies = np.unique(texts[~found] << 32 | rest.indices.to_numpy(), return_counts=True)
+    rest = terms.values.take(missed).dictionary_encode()
+    pairs, frequencies = np.unique(texts[missed] << 32 | rest.indices.to_numpy(), return_counts=True)
     rest_terms = rest.dictionary.take(pairs & 0xFFFFFFFF).cast(pa.string())
     per_text = pa.ListArray.from_arrays(
         offsets_of(np.bincount(pairs >> 32, minlength=len(terms))),
         pa.StructArray.from_arrays([rest_terms, frequencies], ["term", "frequency"]),
     )
-    fields = {"n_terms": np.diff(offsets), "n_found": n_found, "total": total, "rest": per_text}
+    fields = {"n_terms": np.diff(offsets), "n_found": n_found, "total": total.astype(np.float64), "rest": per_text}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _entries(terms: pa.Array, common: pa.ChunkedArray) -> np.ndarray:
-    """The place of each term among the common ones, or -1. Only the far fewer terms of the slice fill a hash table."""
+def _spelt_runs(terms: pa.Array, n_slots: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of terms that fit into a core's cache, with the head, the tail and the slot of each.
+
+    A head holds a term's first eight bytes, and a tail the next seven and its length. Longer terms have one length.
+    """
+    data, offsets = utf8(terms)
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    for first in range(0, len(terms), _CACHED_TERMS):
+        run = slice(first, min(first + _CACHED_TERMS, len(terms)))
+        starts = offsets[run]
+        lengths = np.minimum(offsets[1:][run] - starts, _SPELT_BYTES + 1)
+        heads = eight_bytes[starts] & _HEAD_MASKS.take(lengths)
+        tails = (eight_bytes[8:][starts] & _TAIL_MASKS.take(lengths)) << 8 | lengths.view(np.uint64)
+        yield run, heads, tails, ((mix(mix(heads) + tails) >> 32) * n_slots >> 32).view(np.int64)
+
+
+def _is_whole(tails: np.ndarray) -> np.ndarray:
+    """Whether the head and the tail hold all bytes of each term."""
+    return tails.astype(np.uint8) <= _SPELT_BYTES
+
+
+def _entries(terms: pa.Array, common: pa.Array) -> np.ndarray:
+    """The place of each term among some common ones, or -1, by a pass over all of those."""
     encoded = terms.dictionary_encode()
     in_slice = pc.index_in(common, encoded.dictionary.cast(common.type)).fill_null(-1).to_numpy()
     met = np.flatnonzero(in_slice >= 0)

@@ -11,9 +11,9 @@ import pyarrow as pa
 import pytest
 
 from hoplake.llm import lm_scoring
-from hoplake.llm.compression import Packed
+from hoplake.llm.compression import Packed, compress
 from hoplake.llm.lm_scoring import TrainingSettings, split_words, train_language_model
-from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WordTree, cells_of, keys_of
+from hoplake.llm.maxent import CELLS, OWN_CELL_WORDS, WIDTH, MaxentModel, WordTree, cells_of, keys_of
 from hoplake.llm.queries import language_model_scores
 from hoplake.plain_sql import plain_sql
 from hoplake.session import session_defaults
@@ -171,3 +171,49 @@ def test_training_reads_small_batches_and_does_not_depend_on_their_size(spark, m
     with session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
         assert np.array_equal(train_language_model(docs, settings).weights, weights)
     assert large_batches.value == 1
+
+
+def model_of(texts, weights):
+    words, counts = split_words(texts).values.value_counts().flatten()
+    tree = WordTree.grow(keys_of(words, words[:20]), counts.to_numpy(), len(texts))
+    return MaxentModel(words[:20], tree, weights)
+
+
+def test_a_task_does_not_clip_the_whole_table_after_each_slice(monkeypatch):
+    clipped = []
+
+    class WatchedWeights(np.ndarray):
+        def clip(self, *limits, **options):
+            clipped.append(self.size)
+            return super().clip(*limits, **options)
+
+    monkeypatch.setattr(lm_scoring, "SLICE_BYTES", 1)
+    texts = pa.array([prose(random.Random(number), 50) for number in range(20)], pa.large_string())
+    rare = pa.nulls(len(texts), pa.list_(pa.struct({"key": pa.int64(), "place": pa.int32()})))
+    model = model_of(texts, np.empty((256 * 16, WIDTH), np.float32).view(WatchedWeights))
+    start = [(compress(np.zeros(16, np.int64)), compress(np.zeros((16, WIDTH), np.float16)))] * 256
+    assert list(lm_scoring._descend([pa.record_batch({"text": texts, "rare": rare})], model, start, 0.4))
+    assert sum(clipped) < model.weights.size
+
+
+@pytest.mark.parametrize("start", [-11.5, 11.0, 12.5])
+def test_weights_near_their_limits_end_as_if_every_row_were_clipped_after_each_slice(start):
+    texts = [prose(random.Random(number % 3), 200) for number in range(60)]
+    slices = [(split_words(pa.array([text], pa.large_string())), None) for text in texts]
+
+    def weights_after(calls):
+        model = model_of(pa.array(texts, pa.large_string()), np.full((4096, WIDTH), start, np.float32))
+        visits = np.zeros(4096, np.int64)
+        for call in calls:
+            model.learn(call, visits, 0.4)
+            assert np.abs(model.weights).max() <= 12
+        return model.weights
+
+    weights = weights_after([slices])
+    assert np.abs(weights).max() == 12 and np.array_equal(weights, weights_after([one] for one in slices))
+
+
+def test_every_half_precision_weight_is_unpacked_exactly():
+    halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
+    weights = halves[~np.isnan(halves)].astype(np.float32)
+    assert pickle.loads(pickle.dumps(Packed(weights, np.float16))).tobytes() == weights.tobytes()
